@@ -1,0 +1,102 @@
+"""The small trees that boosting tasks grow and apply, over features that have been cut into at most 256 bins."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from cartloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MAX_BINS = 256
+
+
+class TreeShape(NamedTuple):
+    """The splits of a tree, by node. A row moves to node `left`, or to `left + 1` if its bin is above `cut`.
+
+    Nodes are in level order. A leaf is its own `left`, with a cut that no bin exceeds.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+
+class GrowthLimits(NamedTuple):
+    n_bins: int
+    max_depth: int
+    max_leaves: int
+    min_leaf_rows: int
+
+
+def to_bins(features: np.ndarray, thresholds: list[list[float]]) -> np.ndarray:
+    """For each value, how many of its feature's thresholds lie below it."""
+    bins = [np.searchsorted(cuts, values) for cuts, values in zip(thresholds, features.T, strict=True)]
+    return np.column_stack(bins).astype(np.uint8)
+
+
+def leaves_of(shape: TreeShape, bins: np.ndarray) -> np.ndarray:
+    """The leaf that each row ends in."""
+    cells, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+    n_splits_up_to = np.cumsum(shape.left != np.arange(len(shape.left)))
+    nodes, last_of_level = np.zeros(len(bins), np.intp), 0
+    while last_of_level < len(shape.left) - 1:
+        nodes = shape.left[nodes] + (cells[row_starts + shape.feature[nodes]] > shape.cut[nodes])
+        last_of_level = 2 * n_splits_up_to[last_of_level]
+    return nodes
+
+
+def grow(bins: np.ndarray, residuals: np.ndarray, limits: GrowthLimits) -> TreeShape:
+    """The tree whose splits best reduce the squared error of the residuals.
+
+    Levels are grown whole. A split is worth the least gain on its path from the root, and only the best
+    `max_leaves - 1` stay, which gives the tree of best-first growth.
+    """
+    splits: dict[int, tuple[float, int, int]] = {}
+    # Open nodes are numbered as in a heap: the children of node i are 2i and 2i + 1.
+    nodes, ceilings, slots = np.array([1]), np.array([np.inf]), np.zeros(len(bins), np.intp)
+    for _ in range(limits.max_depth):
+        gains, features, cuts = _best_splits(bins, residuals, slots, len(nodes), limits)
+        worths = np.minimum(gains, ceilings)
+        found = zip(nodes.tolist(), worths.tolist(), features.tolist(), cuts.tolist(), strict=True)
+        splits |= {node: (worth, feature, cut) for node, worth, feature, cut in found if worth > 0}
+        splits = dict(sorted(splits.items(), key=lambda item: (-item[1][0], item[0]))[: limits.max_leaves - 1])
+
+        children = 2 * slots + (bins[np.arange(len(bins)), features[slots]] > cuts[slots])
+        large_enough = np.bincount(children, minlength=2 * len(nodes)) >= 2 * limits.min_leaf_rows
+        is_open = np.isin(nodes, list(splits)).repeat(2) & large_enough
+        if not is_open.any():
+            break
+        nodes, ceilings = (2 * nodes[:, None] + [0, 1]).ravel()[is_open], worths.repeat(2)[is_open]
+        rows = np.flatnonzero(is_open[children])
+        bins, residuals, slots = bins.take(rows, axis=0), residuals[rows], (is_open.cumsum() - 1)[children[rows]]
+    return _to_shape(splits)
+
+
+def _best_splits(
+    bins: np.ndarray, residuals: np.ndarray, slots: np.ndarray, n_nodes: int, limits: GrowthLimits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gain, feature and cut of the best split of each open node; `slots` says which of them a row is in."""
+    counts, sums = np.empty((2, bins.shape[1], n_nodes * limits.n_bins))
+    first_cells = slots * limits.n_bins
+    for feature, values in enumerate(bins.T):
+        cells = first_cells + values
+        counts[feature] = np.bincount(cells, minlength=counts.shape[1])
+        sums[feature] = np.bincount(cells, residuals, minlength=counts.shape[1])
+    counts, sums = (totals.reshape(-1, n_nodes, limits.n_bins).cumsum(axis=2) for totals in (counts, sums))
+
+    n_rows, others = counts[..., -1:], counts[..., -1:] - counts
+    gains = (sums - counts * (sums[..., -1:] / n_rows)) ** 2 * n_rows / np.maximum(counts * others, 1)
+    gains *= np.minimum(counts, others) >= limits.min_leaf_rows
+    by_node = gains.swapaxes(0, 1).reshape(n_nodes, -1)
+    return by_node.max(axis=1), *np.divmod(by_node.argmax(axis=1), limits.n_bins)
+
+
+def _to_shape(splits: dict[int, tuple[float, int, int]]) -> TreeShape:
+    nodes = sorted([1, *[2 * node + side for node in splits for side in (0, 1)]])
+    position = {node: index for index, node in enumerate(nodes)}
+    rows = [
+        (*splits[node][1:], position[2 * node]) if node in splits else (0, MAX_BINS - 1, position[node])
+        for node in nodes
+    ]
+    return TreeShape(*np.array(rows, np.intp).T.copy())
