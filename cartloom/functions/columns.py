@@ -12,20 +12,27 @@ NON_FEATURES = ("user_id", "product_id", "order_id", "reordered")
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(_quoted(name))
 
 
 def present(df: DataFrame, name: str) -> Column:
     """The column with NaN read as null. Spark would otherwise count NaN as a value above all numbers."""
-    value = column(name)
     if isinstance(df.schema[name].dataType, FloatType | DoubleType):
-        return F.when(~F.isnan(value), value)
-    return value
+        return F.expr(f"nanvl({_quoted(name)}, NULL)")
+    return column(name)
 
 
-def number(df: DataFrame, name: str) -> Column:
+def number(name: str) -> Column:
     """The column as a double, with NaN read as null."""
-    return present(df, name).cast("double")
+    return F.expr(f"nanvl(double({_quoted(name)}), NULL)")
+
+
+def numbered_cells(names: Iterable[str]) -> Column:
+    """One output row per column: its position `index`, and its `value` as a `number`.
+
+    Grouping these by `index` stays within generated code, which an aggregate over many columns would outgrow.
+    """
+    return F.posexplode(F.array(*map(number, names)).cast("array<double>")).alias("index", "value")
 
 
 def feature_columns(df: DataFrame, excluded: Collection[str] = NON_FEATURES) -> list[str]:
@@ -38,3 +45,7 @@ def numeric_columns(df: DataFrame, among: Iterable[str] | None = None, booleans:
     kinds = (NumericType, BooleanType) if booleans else NumericType
     numeric = {field.name for field in df.schema if isinstance(field.dataType, kinds)}
     return [name for name in (df.columns if among is None else among) if name in numeric]
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

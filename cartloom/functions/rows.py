@@ -34,6 +34,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def with_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with its counts, which are 0 where nothing was counted for it."""
+    return rows.join(counts, keys, "left").fillna(0, [name for name in counts.columns if name not in keys])
+
+
 def one_row_each(key: str, names: Iterable[str], measured: DataFrame) -> DataFrame:
     """The row of `measured` for each name, with nulls for a name that an empty input left without one."""
     return small_table(measured.sparkSession, [[name] for name in names], f"{key} string").join(measured, key, "left")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartloom.functions.columns import number
@@ -13,14 +13,14 @@ from cartloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def required_number(df: DataFrame, name: str) -> Column:
+def required_number(name: str) -> Column:
     """The column as a double. A missing value fails the job, where it would otherwise distort a model unnoticed."""
-    return F.coalesce(number(df, name), F.raise_error(F.lit(f"{name} has missing values; fill them first.")))
+    return F.coalesce(number(name), F.raise_error(F.lit(f"{name} has missing values; fill them first.")))
 
 
-def vector(df: DataFrame, features: Sequence[str]) -> Column:
+def vector(features: Sequence[str]) -> Column:
     """The features as an array of doubles."""
-    return F.array(*[required_number(df, name) for name in features])
+    return F.array(*[required_number(name) for name in features])
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

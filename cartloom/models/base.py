@@ -20,8 +20,8 @@ from cartloom.operators.stage import Setting, Stage
 
 log = logging.getLogger(__name__)
 
-# How a model's raw output is presented: as it is, as a classifier's margin, or as the log-odds of label 1.
-VALUE, MARGIN, PROBABILITY = "value", "margin", "probability"
+# What a model's raw output is: a regressor's value, or a classifier's margin, log-odds or share of label 1.
+VALUE, MARGIN, LOG_ODDS, SHARE = "value", "margin", "log_odds", "share"
 
 MAX_PARTITION_ROWS = 500_000
 
@@ -54,7 +54,7 @@ class Regressor(Learner):
 
 
 class Classifier(Learner):
-    output = PROBABILITY
+    output = LOG_ODDS
 
     def _fit(self, df: DataFrame) -> Transformer:
         counts = class_counts(df, self.settings.label)
@@ -62,7 +62,7 @@ class Classifier(Learner):
             return self._learn(TrainingSet(df, sum(counts.values()), balanced_weights(counts)))
         log.warning("%s was not given both classes, and will predict a constant.", type(self).__name__)
         # Log-odds of 30 are certainty to twelve decimals, and a margin of 1 already has no loss.
-        size = 30.0 if self.output == PROBABILITY else 1.0
+        size = 30.0 if self.output == LOG_ODDS else 1.0
         return LinearModel.constant(self.settings.features, size if 1 in counts else -size, self.output)
 
 
@@ -71,7 +71,7 @@ class LinearModel(Stage, Model):
 
     coefficients = Setting("The weight of each feature.")
     intercept = Setting("The output when every feature is 0.", 0.0)
-    output = Setting("How the sum is presented: 'value', 'margin' or 'probability'.", VALUE)
+    output = Setting("How the sum is presented: 'value', 'margin' or 'log_odds'.", VALUE)
 
     @classmethod
     def of(cls, features: Sequence[str], weights: Sequence[float], intercept: float, output: str) -> "LinearModel":
@@ -88,7 +88,7 @@ class LinearModel(Stage, Model):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         settings = self.settings
-        weighted = (number(df, name) * weight for name, weight in settings.coefficients.items())
+        weighted = (number(name) * weight for name, weight in settings.coefficients.items())
         return with_outputs(df, sum(weighted, F.lit(settings.intercept)), settings.output)
 
 
@@ -96,7 +96,8 @@ def with_outputs(df: DataFrame, raw: Column, output: str) -> DataFrame:
     """Add a model's output columns, given its raw output."""
     if output == VALUE:
         return df.withColumn("prediction", raw)
-    score, cutoff = (raw, 0.0) if output == MARGIN else (probability(raw), 0.5)
+    score = probability(raw) if output == LOG_ODDS else raw
+    cutoff = 0.0 if output == MARGIN else 0.5
     return df.withColumn("score", score).withColumn("prediction", (F.col("score") > cutoff).cast("int"))
 
 

@@ -51,7 +51,7 @@ class Blocks:
         self.n_rows = training.n_rows
         self.n_blocks = partition_count(training, MIN_BLOCK_ROWS)
         dealt = deal_rows(training.rows, self.n_blocks, settings.keys, settings.seed)
-        rows = dealt.select(vector(dealt, [*settings.features, settings.label]).alias("row"))
+        rows = dealt.select(vector([*settings.features, settings.label]).alias("row"))
         self._frames = [rows.mapInArrow(_pack_partition, _BLOCK_SCHEMA).persist()]
         self._n_updates = 0
 

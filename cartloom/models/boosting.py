@@ -20,7 +20,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from cartloom.functions.vectors import apply_to_matrix, vector
-from cartloom.models.base import PROBABILITY, VALUE, Classifier, Learner, Regressor, TrainingSet, with_outputs
+from cartloom.models.base import LOG_ODDS, VALUE, Classifier, Learner, Regressor, TrainingSet, with_outputs
 from cartloom.models.binned_trees import MAX_BINS, GrowthLimits, TreeShape, grow, leaves_of, to_bins
 from cartloom.models.blocks import Block, Blocks
 from cartloom.operators.stage import Setting, TableStage
@@ -44,7 +44,7 @@ class BoostedModel(TableStage, Model):
     features = Setting("The feature columns.", ())
     thresholds = Setting("The bin boundaries of each feature.")
     base = Setting("The output before any tree.", 0.0)
-    output = Setting("How the sum is presented: 'value' or 'probability'.", VALUE)
+    output = Setting("How the sum is presented: 'value' or 'log_odds'.", VALUE)
 
     @property
     def trees(self) -> list[Tree]:
@@ -58,7 +58,7 @@ class BoostedModel(TableStage, Model):
         def predict(features: np.ndarray) -> np.ndarray:
             return settings.base + _sum_of_trees(trees, to_bins(features, settings.thresholds))
 
-        return with_outputs(df, apply_to_matrix(predict, vector(df, settings.features), "double"), settings.output)
+        return with_outputs(df, apply_to_matrix(predict, vector(settings.features), "double"), settings.output)
 
 
 class _Booster(Learner):
@@ -107,7 +107,7 @@ class BoostedClassifier(_Booster, Classifier):
 
     def _learn(self, training: TrainingSet) -> BoostedModel:
         # Log loss flattens out near certainty, where a free Newton step would overshoot without bound.
-        return self._boost(training, _log_loss, lambda share: math.log(share / (1 - share)), 2.0, PROBABILITY)
+        return self._boost(training, _log_loss, lambda share: math.log(share / (1 - share)), 2.0, LOG_ODDS)
 
 
 class BoostedRegressor(_Booster, Regressor):

@@ -22,14 +22,14 @@ def impute_with_forest(
     """
     if name not in df.columns:
         return df
-    df, target = df.withColumn(name, number(df, name)), column(name)
+    df, target = df.withColumn(name, number(name)), column(name)
     others = [other for other in numeric_columns(df) if other != name]
     n_rows, n_present = df.agg(F.count("*"), F.count(target)).first()
     if not others or n_present in (0, n_rows):
         return df
 
     predictors = [f"_predictor_{index}" for index in range(len(others))]
-    rows = df.withColumns({alias: number(df, other) for alias, other in zip(predictors, others, strict=True)})
+    rows = df.withColumns({alias: number(other) for alias, other in zip(predictors, others, strict=True)})
     rows = Imputer(columns=predictors, strategy="mean").fit(rows).transform(rows).fillna(0.0, predictors)
     forest = ForestRegressor(
         features=predictors,

@@ -4,7 +4,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.models.base import Classifier, Learner, Regressor, TrainingSet
+from cartloom.models.base import SHARE, VALUE, Classifier, Learner, Regressor, TrainingSet, with_outputs
 from cartloom.operators.neighbours import nearest_neighbours
 from cartloom.operators.stage import Setting, TableStage
 
@@ -25,8 +25,7 @@ class NeighboursModel(TableStage, Model):
         found = nearest_neighbours(df, self.table, settings.features, settings.k, settings.reach)
         label_sum = F.aggregate("neighbours", F.lit(0.0), lambda running, entry: running + entry["point"]["_label"])
         mean = label_sum / F.size("neighbours")
-        outputs = {"score": mean, "prediction": (mean > 0.5).cast("int")} if settings.classify else {"prediction": mean}
-        return found.withColumns(outputs).drop("neighbours")
+        return with_outputs(found, mean, SHARE if settings.classify else VALUE).drop("neighbours")
 
 
 class _Neighbours(Learner):

@@ -1,19 +1,18 @@
 """Least-squares and logistic models. No penalty touches the intercept, and features are used as given."""
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.vectors import required_number, vector
-from cartloom.models.base import MARGIN, PROBABILITY, VALUE, Classifier, LinearModel, Regressor, TrainingSet
+from cartloom.functions.vectors import required_number
+from cartloom.models.base import LOG_ODDS, MARGIN, VALUE, Classifier, LinearModel, Regressor, TrainingSet
+from cartloom.models.blocks import Blocks
+from cartloom.models.newton import Basis, class_weighted, log_loss, minimise, minimise_quadratic
 from cartloom.operators.moments import pairwise_moments
-from cartloom.operators.sampling import class_weight
 from cartloom.operators.stage import Setting
 
-_MAX_SWEEPS = 100_000
-_TOLERANCE = 1e-12
+# Directions with less variance than this, relative to the largest, count as exact collinearity.
+_SINGULAR_BELOW = 1e-12
 
 
 class LeastSquaresRegressor(Regressor):
@@ -57,7 +56,8 @@ class LogisticClassifier(Classifier):
 
     C = Setting("The weight of the losses against the penalty.", 1.0)
     penalty = Setting("'l2', or 'l1', which can switch features off.", "l2")
-    max_iter = Setting("The most solver iterations.", 200)
+    max_iter = Setting("The most passes over the training rows.", 200)
+    tolerance = Setting("How close to its minimum the objective must come, relatively.", 1e-11)
 
     @classmethod
     def lasso(cls, alpha: float, **settings) -> "LogisticClassifier":
@@ -68,21 +68,12 @@ class LogisticClassifier(Classifier):
         settings = self.settings
         if settings.penalty not in ("l1", "l2"):
             raise ValueError(f"Unknown penalty {settings.penalty!r}; expected 'l1' or 'l2'.")
-        instances = training.rows.select(
-            array_to_vector(vector(training.rows, settings.features)).alias("features"),
-            F.col(settings.label).alias("label"),
-            class_weight(training.class_weights, settings.label).alias("weight"),
-        )
-        # MLlib penalises against the mean loss, and balanced weights add up to the row count.
-        fitted = LogisticRegression(
-            regParam=1 / (settings.C * training.n_rows),
-            elasticNetParam=float(settings.penalty == "l1"),
-            weightCol="weight",
-            standardization=False,
-            maxIter=settings.max_iter,
-            tol=1e-9,
-        ).fit(instances)
-        return LinearModel.of(settings.features, fitted.coefficients.toArray(), fitted.intercept, PROBABILITY)
+        basis, loss = Basis.identity(len(settings.features)), class_weighted(log_loss, training.class_weights)
+        with Blocks(training, self) as blocks:
+            solution = minimise(
+                blocks, basis, loss, settings.C, settings.max_iter, settings.tolerance, l1=settings.penalty == "l1"
+            )
+        return LinearModel.of(settings.features, *solution, LOG_ODDS)
 
 
 def _fit_squared_error(
@@ -95,26 +86,13 @@ def _fit_squared_error(
     """
     names = [*features, label]
     means, covariance = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for pair in pairwise_moments(df.select([required_number(df, name).alias(name) for name in names]), names).collect():
+    for pair in pairwise_moments(df.select([required_number(name).alias(name) for name in names]), names).collect():
         means[pair.a] = pair.mean_a
         covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.scatter_ab / pair.n
 
     curvature, target = covariance[:-1, :-1] + ridge * np.eye(len(features)), covariance[:-1, -1]
-    weights = np.linalg.lstsq(curvature, target, rcond=_TOLERANCE)[0]
+    weights = np.linalg.lstsq(curvature, target, rcond=_SINGULAR_BELOW)[0]
     if lasso:
-        weights = _coordinate_descent(curvature, target, lasso, weights)
+        weights = minimise_quadratic(curvature, target, np.full(len(features), lasso), weights)
     weights[covariance.diagonal()[:-1] == 0] = 0.0
     return LinearModel.of(features, weights, means[-1] - means[:-1] @ weights, output)
-
-
-def _coordinate_descent(curvature: np.ndarray, target: np.ndarray, lasso: float, weights: np.ndarray) -> np.ndarray:
-    """Minimise w'Aw / 2 - b'w + lasso * |w|₁ by soft thresholding (Friedman, Hastie and Tibshirani, 2010)."""
-    for _ in range(_MAX_SWEEPS):
-        previous = weights.copy()
-        for index in np.flatnonzero(curvature.diagonal()):
-            own = curvature[index, index]
-            pull = target[index] - curvature[index] @ weights + own * weights[index]
-            weights[index] = (pull - np.clip(pull, -lasso, lasso)) / own
-        if np.allclose(weights, previous, rtol=_TOLERANCE, atol=_TOLERANCE):
-            break
-    return weights

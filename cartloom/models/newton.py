@@ -1,8 +1,8 @@
-"""Penalised linear fits for the losses that MLlib lacks, such as squared hinge and ε-insensitive.
+"""Penalised linear fits by Newton's method: each pass over the data sums a gradient and a Hessian.
 
-Newton's method needs a dozen or two passes over the data, where gradient methods need hundreds. A loss with a kink
-is rounded off within a band around it, and the band shrinks until the duality gap shows that it no longer matters
-(Chapelle, 2007).
+With a few dozen features that takes ten or twenty passes, where MLlib's quasi-Newton solvers take hundreds, and it
+covers losses that MLlib lacks. A loss with a kink is rounded off within a band around it, and the band shrinks until
+the duality gap shows that it no longer matters (Chapelle, 2007).
 """
 
 import logging
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 _STEP_FRACTIONS = np.array([1, 2**-1, 2**-2, 2**-3, 2**-5, 2**-8, 2**-12, 2**-18, 0])
 _BAND_SHRINK = 4
 _CHUNK_ROWS = 4096
+_MAX_SWEEPS = 1000
 
 
 class RowLoss(NamedTuple):
@@ -48,12 +49,12 @@ class Basis(NamedTuple):
         return cls(np.asarray, np.eye(width))
 
 
-def hinge_loss(class_weights: dict[int, float], squared: bool) -> Loss:
+def hinge_loss(squared: bool) -> Loss:
     def loss(labels: np.ndarray, outputs: np.ndarray, band: float) -> RowLoss:
-        signs, weights = 2 * labels - 1, np.where(labels == 1, class_weights[1], class_weights[0])
+        signs = 2 * labels - 1
         shortfall = 1 - signs * outputs
         value, slope, curvature, gap = _squared_ramp(shortfall) if squared else _rounded_ramp(shortfall, band)
-        return RowLoss(weights * value, -signs * weights * slope, weights * curvature, weights * gap)
+        return RowLoss(value, -signs * slope, curvature, gap)
 
     return loss
 
@@ -73,6 +74,14 @@ def log_loss(labels: np.ndarray, outputs: np.ndarray, band: float) -> RowLoss:
     return RowLoss(np.logaddexp(0, outputs) - labels * outputs, chance - labels, chance * (1 - chance), np.zeros(1))
 
 
+def class_weighted(loss: Loss, class_weights: dict[int, float]) -> Loss:
+    def weighted_loss(labels: np.ndarray, outputs: np.ndarray, band: float) -> RowLoss:
+        weights = np.where(labels == 1, class_weights[1], class_weights[0])
+        return RowLoss(*[weights * term for term in loss(labels, outputs, band)])
+
+    return weighted_loss
+
+
 def minimise(
     blocks: Blocks,
     basis: Basis,
@@ -82,31 +91,38 @@ def minimise(
     tolerance: float,
     start: float = 0.0,
     band: float = 1.0,
+    l1: bool = False,
 ) -> tuple[np.ndarray, float]:
-    """Minimise |w|² / 2 + C * sum of losses to a relative `tolerance`, from the constant output `start`.
+    """Minimise penalty + C * sum of losses to a relative `tolerance`, from the constant output `start`.
 
-    Returns the weights of the expanded features, and the intercept, which is not penalised.
+    The penalty is |w|² / 2, or |w|₁ if `l1` is set. Returns the weights of the expanded features, and the intercept,
+    which is not penalised.
     """
     n_expanded, n_weights = basis.mixing.shape
     mixing = np.block([[basis.mixing, np.zeros((n_expanded, 1))], [np.zeros(n_weights), 1]])
     penalised = np.append(np.ones(n_weights), 0)
+    lasso, ridge = penalised * l1, penalised * (not l1)
     point, step = np.append(np.zeros(n_weights), start), np.zeros(n_weights + 1)
 
     for _ in range(max_iter):
         measure = _measure(basis.expand, loss, mixing @ point, mixing @ step, band)
         losses, gradient, hessian, gap = (C * total for total in blocks.total(measure))
-        objectives = losses + (point + _STEP_FRACTIONS[:, None] * step) ** 2 @ penalised / 2
+        trials = point + _STEP_FRACTIONS[:, None] * step
+        objectives = losses + trials**2 @ ridge / 2 + np.abs(trials) @ lasso
         if objectives[0] > objectives[-1]:
             step = step * _STEP_FRACTIONS[objectives[:-1].argmin()]
             continue
 
         point = point + step
-        gradient = mixing.T @ gradient + penalised * point
-        hessian = mixing.T @ hessian @ mixing + np.diag(penalised)
+        gradient = mixing.T @ gradient + ridge * point
+        hessian = mixing.T @ hessian @ mixing + np.diag(ridge)
         # With no row in the band the intercept has no curvature, so it is given that of a single row.
         hessian[-1, -1] = hessian[-1, -1] or C / band
-        step = -np.linalg.solve(hessian, gradient)
-        expected_gain = -gradient @ step / 2
+        if l1:
+            step = minimise_quadratic(hessian, hessian @ point - gradient, lasso, point) - point
+        else:
+            step = -np.linalg.solve(hessian, gradient)
+        expected_gain = -(gradient + hessian @ step / 2) @ step - (np.abs(point + step) - np.abs(point)) @ lasso
         if expected_gain + gap <= tolerance * objectives[0]:
             break
         if expected_gain <= gap:
@@ -117,6 +133,34 @@ def minimise(
     return solution[:-1], float(solution[-1])
 
 
+def minimise_quadratic(curvature: np.ndarray, target: np.ndarray, lasso: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise w'Aw / 2 - b'w + lasso'|w|.
+
+    A sweep of soft thresholding decides which weights are in use. Sweeps alone would crawl where features are nearly
+    collinear, so the weights in use are then solved for together (Lee, Battle, Raina and Ng, 2007).
+    """
+    weights, varying = start.copy(), np.flatnonzero(curvature.diagonal())
+    for _ in range(_MAX_SWEEPS):
+        previous = weights.copy()
+        for index in varying:
+            own = curvature[index, index]
+            pull = target[index] - curvature[index] @ weights + own * weights[index]
+            weights[index] = (pull - np.clip(pull, -lasso[index], lasso[index])) / own
+        if np.allclose(weights, previous, rtol=1e-12, atol=1e-12):
+            break
+        while len(used := varying[weights[varying] != 0]):
+            pull = (target - curvature @ weights - lasso * np.sign(weights))[used]
+            step = np.linalg.solve(curvature[np.ix_(used, used)] * (1 + 1e-12 * np.eye(len(used))), pull)
+            # A penalised weight may not change sign: the step ends where the first one reaches zero.
+            crossing = np.flatnonzero((lasso[used] > 0) & (weights[used] * (weights[used] + step) < 0))
+            fractions = -weights[used[crossing]] / step[crossing]
+            weights[used] += step * fractions.min(initial=1)
+            if len(crossing) == 0:
+                break
+            weights[used[crossing[fractions.argmin()]]] = 0
+    return weights
+
+
 def _measure(expand: Callable, loss: Loss, point: np.ndarray, step: np.ndarray, band: float) -> Callable:
     """A block's losses along the step, and its gradient, Hessian and duality gap at the end of the step."""
 

@@ -25,7 +25,7 @@ from cartloom.models.base import (
 )
 from cartloom.models.blocks import Block, Blocks
 from cartloom.models.kernels import LandmarkKernel
-from cartloom.models.newton import Basis, Loss, hinge_loss, insensitive_loss, log_loss, minimise
+from cartloom.models.newton import Basis, Loss, class_weighted, hinge_loss, insensitive_loss, log_loss, minimise
 from cartloom.operators.sampling import sample_rows
 from cartloom.operators.stage import Setting, Stage
 from cartloom.sources.store import materialize
@@ -48,7 +48,7 @@ class KernelModel(Stage, Model):
         settings = self.settings
         kernel = LandmarkKernel(settings.kernel, settings.gamma, np.array(settings.landmarks))
         weighted_sum = partial(kernel.weighted_sum, weights=np.array(settings.weights))
-        raw = apply_to_matrix(weighted_sum, vector(df, settings.features), "double") + settings.intercept
+        raw = apply_to_matrix(weighted_sum, vector(settings.features), "double") + settings.intercept
         if settings.calibration is None:
             return with_outputs(df, raw, VALUE)
         slope, offset = settings.calibration
@@ -83,7 +83,7 @@ class _KernelMachine(_Machine):
     def _choose_kernel(self, training: TrainingSet, blocks: Blocks) -> LandmarkKernel:
         settings = self.settings
         drawn = sample_rows(training.rows, settings.n_landmarks, settings.keys, settings.seed)
-        landmarks = to_matrix(drawn.select(vector(drawn, settings.features)).toArrow().column(0))
+        landmarks = to_matrix(drawn.select(vector(settings.features)).toArrow().column(0))
         gamma = settings.gamma
         if gamma is None:
             _, variance = _mean_and_variance(blocks, "features")
@@ -109,7 +109,7 @@ class LinearSvmClassifier(_Machine, Classifier):
     tolerance = Setting("How close to its minimum the objective must come, relatively.", 1e-10)
 
     def _learn(self, training: TrainingSet) -> LinearModel:
-        features, loss = self.settings.features, hinge_loss(training.class_weights, squared=True)
+        features, loss = self.settings.features, class_weighted(hinge_loss(squared=True), training.class_weights)
         with Blocks(training, self) as blocks:
             return LinearModel.of(features, *self._minimise(blocks, Basis.identity(len(features)), loss), MARGIN)
 
@@ -134,7 +134,7 @@ class KernelSvmClassifier(_KernelMachine, Classifier):
     """
 
     def _learn(self, training: TrainingSet) -> KernelModel:
-        loss = hinge_loss(training.class_weights, squared=False)
+        loss = class_weighted(hinge_loss(squared=False), training.class_weights)
         with Blocks(training, self) as blocks:
             kernel = self._choose_kernel(training, blocks)
             weights, intercept = self._minimise(blocks, Basis(kernel.similarities, kernel.whitening()), loss)

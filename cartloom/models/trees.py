@@ -1,31 +1,47 @@
 """Decision trees and random forests, grown by MLlib."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, regression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.models.base import Classifier, Learner, Regressor, TrainingSet, deal_rows, partition_count
+from cartloom.models.base import (
+    SHARE,
+    VALUE,
+    Classifier,
+    Learner,
+    Regressor,
+    TrainingSet,
+    deal_rows,
+    partition_count,
+    with_outputs,
+)
 from cartloom.operators.sampling import class_weight
 from cartloom.operators.stage import Setting, Stage
-from cartloom.sources.store import cached
+from cartloom.session import MAX_CONCURRENT_ACTIONS, map_concurrently
+from cartloom.sources.store import cached, shared_folder
 
 MLLIB_MAX_DEPTH = 30
 
 # Each partition ships a histogram per open node whatever its size, so small partitions only add work.
-_MIN_PARTITION_ROWS = 5_000
-_FEATURES, _WEIGHT, _PROBABILITIES = "_features", "_weight", "_probabilities"
+_MIN_PARTITION_ROWS = 100_000
+_FEATURES, _WEIGHT = "_features", "_weight"
 
 
 class TreeOutputs(Stage, Transformer):
-    """Replaces MLlib's vector columns by this package's output columns."""
+    """Averages the outputs of the MLlib models before it into this package's output columns."""
+
+    tree_counts = Setting("The output column of each of those models, with its number of trees.")
+    classify = Setting("Whether the outputs are class probabilities rather than values.", False)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        if _PROBABILITIES in df.columns:
-            scored = df.withColumn("score", vector_to_array(F.col(_PROBABILITIES))[1])
-            df = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
-        return df.drop(_FEATURES, _PROBABILITIES)
+        counts, classify = self.settings.tree_counts, self.settings.classify
+        values = {name: vector_to_array(F.col(name))[1] if classify else F.col(name) for name in counts}
+        mean = sum(values[name] * count for name, count in counts.items()) / sum(counts.values())
+        return with_outputs(df, mean, SHARE if classify else VALUE).drop(_FEATURES, *counts)
 
 
 class _Tree(Learner):
@@ -33,48 +49,65 @@ class _Tree(Learner):
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 1)
     max_bins = Setting("The most candidate thresholds per feature, plus one.", 64)
 
-    def _grow(self, grower: Estimator, training: TrainingSet) -> PipelineModel:
-        settings = self.settings
-        grower.setParams(
-            featuresCol=_FEATURES,
-            labelCol=settings.label,
-            maxDepth=MLLIB_MAX_DEPTH if settings.max_depth is None else settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
+    def _grow(self, growers: Sequence[Estimator], training: TrainingSet) -> PipelineModel:
+        settings, classify = self.settings, isinstance(self, Classifier)
         assembler = VectorAssembler(inputCols=list(settings.features), outputCol=_FEATURES)
         rows = deal_rows(training.rows, partition_count(training, _MIN_PARTITION_ROWS), settings.keys, settings.seed)
         instances = assembler.transform(rows).select(_FEATURES, settings.label)
-        if training.class_weights:
+        if classify:
             instances = instances.withColumn(_WEIGHT, class_weight(training.class_weights, settings.label))
-            # With only probabilities asked for, a row goes through the trees once.
-            grower.setParams(weightCol=_WEIGHT, probabilityCol=_PROBABILITIES, rawPredictionCol="", predictionCol="")
+
+        tree_counts = {}
+        for index, grower in enumerate(growers):
+            output = f"_output_{index}"
+            tree_counts[output] = grower.getNumTrees() if grower.hasParam("numTrees") else 1
+            grower.setParams(
+                featuresCol=_FEATURES,
+                labelCol=settings.label,
+                predictionCol=output,
+                maxDepth=MLLIB_MAX_DEPTH if settings.max_depth is None else settings.max_depth,
+                minInstancesPerNode=settings.min_leaf_rows,
+                maxBins=settings.max_bins,
+                # MLlib adds the partition number to a seed, so the growers' seeds have to lie far apart.
+                seed=settings.seed + (index << 32),
+            )
+            if classify:
+                # With only probabilities asked for, a row goes through the trees once.
+                grower.setParams(weightCol=_WEIGHT, probabilityCol=output, rawPredictionCol="", predictionCol="")
         with cached(instances):
-            return PipelineModel([assembler, grower.fit(instances), TreeOutputs()])
+            models = map_concurrently(rows.sparkSession, lambda grower: grower.fit(instances), growers)
+        return PipelineModel([assembler, *models, TreeOutputs(tree_counts=tree_counts, classify=classify)])
 
 
 class _Forest(_Tree):
-    n_trees = Setting("The number of trees, each grown on a bootstrap draw.", 100)
+    n_trees = Setting("The number of trees, each grown on a bootstrap draw of all training rows.", 100)
     features_per_split = Setting("How many features a split tries: 'sqrt', 'all' or another MLlib strategy.", "sqrt")
+    max_bins = Setting("The most candidate thresholds per feature, plus one.", 32)
 
-    def _grow(self, grower: Estimator, training: TrainingSet) -> PipelineModel:
-        grower.setParams(numTrees=self.settings.n_trees, featureSubsetStrategy=self.settings.features_per_split)
-        return super()._grow(grower, training)
+    def _grow_forest(self, grower: type[Estimator], training: TrainingSet) -> PipelineModel:
+        """If the rows fill only some of the task slots, the trees are shared among forests that grow side by side."""
+        settings, spark = self.settings, training.rows.sparkSession
+        spare = spark.sparkContext.defaultParallelism // partition_count(training, _MIN_PARTITION_ROWS)
+        n_parts = max(min(2 * spare - 1, MAX_CONCURRENT_ACTIONS, settings.n_trees), 1)
+        sizes = [len(range(part, settings.n_trees, n_parts)) for part in range(n_parts)]
+        # Remembering each row's node halves the time of deep forests. MLlib checkpoints that in the shared folder.
+        shared_folder(spark)
+        options = {"featureSubsetStrategy": settings.features_per_split, "cacheNodeIds": True}
+        return self._grow([grower(numTrees=size, **options) for size in sizes], training)
 
 
 class TreeClassifier(_Tree, Classifier):
     """One class-balanced Gini tree. Its score is the weighted share of label 1 in the row's leaf."""
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow(classification.DecisionTreeClassifier(), training)
+        return self._grow([classification.DecisionTreeClassifier()], training)
 
 
 class TreeRegressor(_Tree, Regressor):
     """One squared-error tree. It predicts the mean training label in the row's leaf."""
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow(regression.DecisionTreeRegressor(), training)
+        return self._grow([regression.DecisionTreeRegressor()], training)
 
 
 class ForestClassifier(_Forest, Classifier):
@@ -83,7 +116,7 @@ class ForestClassifier(_Forest, Classifier):
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 5)
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow(classification.RandomForestClassifier(), training)
+        return self._grow_forest(classification.RandomForestClassifier, training)
 
 
 class ForestRegressor(_Forest, Regressor):
@@ -92,4 +125,4 @@ class ForestRegressor(_Forest, Regressor):
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 10)
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow(regression.RandomForestRegressor(), training)
+        return self._grow_forest(regression.RandomForestRegressor, training)

@@ -12,8 +12,8 @@ ship_with_tasks(__name__)
 
 # Every radius is widened by this, so that a point which ties with the furthest neighbour is never pruned.
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
-_LEAF_POINTS = 256
-_QUERIES_PER_STEP = 4096
+_LEAF_POINTS = 512
+_QUERIES_PER_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,8 @@ class _BestSoFar:
         """Pairs that may be neighbours, from a matrix product that is fast but only accurate up to `slack`."""
         queries, points = self.queries[rows], self.points[members]
         query_norms, point_norms = (queries**2).sum(axis=1), (points**2).sum(axis=1)
-        squares = queries @ (-2 * points.T) + point_norms
+        squares = queries @ (-2 * points.T)
+        squares += point_norms
         radii = self.radii[rows]
         slack = 1e-13 * (query_norms + point_norms.max())
         if len(members) > self.k and np.isinf(radii).any():

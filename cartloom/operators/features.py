@@ -3,16 +3,19 @@
 Lines are first reduced to totals: sums, counts and maxima, which can be added up again at any coarser grain. Each
 step therefore combines on the map side, and a hot user, order or product is a handful of rows by the time it is
 grouped on its own. The `summarise_*` functions turn totals into features, for batch and streaming jobs alike.
+
+User and product summaries are stored before they are joined back to the pairs. Spark can then broadcast one that is
+small, and split a hot key of one that is not; it does neither for a join side that ends in an aggregate of many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import total
-from cartloom.operators.joins import in_catalog, product_catalog
+from cartloom.operators.joins import in_catalog
 from cartloom.operators.labels import PAIR, gap_targets, label_pairs, next_order_products
 from cartloom.sources.schemas import GAP
-from cartloom.sources.store import materialize
+from cartloom.sources.store import materialize, materialize_all
 from cartloom.sources.tables import BasketTables
 
 USER_BASKET_FEATURES = ["user_total_orders", "user_total_items", "user_reorder_rate", "user_avg_basket_size"]
@@ -48,28 +51,34 @@ def product_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def pair_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user and product bought. The recency features are left out if `orders` has no `order_number`."""
     names = PAIR_FEATURES if "order_number" in orders.columns else PAIR_PURCHASE_FEATURES
-    users = summarise_users(order_totals(lines, orders))
+    users = materialize(_user_summary(lines, orders, ["user_last_order_number"]))
     return summarise_pairs(pair_totals(lines, orders), users).select(*PAIR, *names)
 
 
 def feature_matrix(tables: BasketTables) -> DataFrame:
     """Every candidate pair with its label `reordered` and the 18 reorder features."""
-    totals = materialize(purchase_totals(tables.prior_lines, tables.orders))
-    features = _all_features(_labelled_candidates(totals, tables), totals, tables.prior_lines, tables.orders)
-    return features.select(*PAIR, "reordered", *REORDER_FEATURES)
+    lines, orders = tables.prior_lines, tables.orders
+    # The labels join while the totals are still partitioned by pair, which spares a shuffle.
+    features = _with_reorder_features(_labelled(purchase_totals(lines, orders), tables), lines, orders)
+    return in_catalog(features, tables).select(*PAIR, "reordered", *REORDER_FEATURES)
 
 
 def attach_features(pairs: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Any table of pairs, followed by the 18 reorder features; a feature with no history behind it is null."""
-    totals = materialize(purchase_totals(lines, orders))
-    features = _all_features(pairs.join(totals, PAIR, "left"), totals, lines, orders)
-    return features.select(*pairs.columns, *REORDER_FEATURES)
+    """Any table of pairs, followed by the features of its user, its product and itself, and by the derived ones.
+
+    Features without any history behind them are null, and those that `orders` cannot support are left out.
+    """
+    users, products = materialize_all(user_features(lines, orders), product_features(lines, orders))
+    joined = pairs
+    for features, key in ((users, ["user_id"]), (products, ["product_id"]), (pair_features(lines, orders), PAIR)):
+        joined = joined.join(features, key, "left").select(*joined.columns, *features.drop(*key).columns)
+    return _with_derived_features(joined)
 
 
 def purchase_share_rule(tables: BasketTables) -> DataFrame:
     """The baseline classifier: a labelled pair's `score` is its purchases per order, and above half it predicts 1."""
-    pairs = _labelled_candidates(pair_totals(tables.prior_lines, tables.orders), tables)
-    users = summarise_users(order_totals(tables.prior_lines, tables.orders))
+    pairs = _labelled(pair_totals(in_catalog(tables.prior_lines, tables), tables.orders), tables)
+    users = materialize(_user_summary(tables.prior_lines, tables.orders, ["user_total_orders"]))
     score = F.col("n_lines") / F.col("user_total_orders")
     return pairs.join(users, "user_id").select(
         *PAIR, "reordered", score.alias("score"), (score > 0.5).cast("int").alias("prediction")
@@ -173,33 +182,38 @@ def summarise_products(totals: DataFrame) -> DataFrame:
 def summarise_pairs(totals: DataFrame, users: DataFrame) -> DataFrame:
     """Pair totals with the pair features and the columns of `users`, which include `user_last_order_number`."""
     orders_since = F.coalesce(F.col("user_last_order_number") - F.col("last_order_number"), F.lit(0))
-    return totals.join(users, "user_id", "left").withColumns(
+    return totals.join(users, "user_id").withColumns(
         {
             "up_purchase_count": F.col("n_lines"),
             "up_avg_reorder_rate": F.try_divide("reordered_sum", "reordered_count"),
             "up_last_order_number": F.col("last_order_number"),
-            "up_orders_since_last_purchase": F.when(F.col("n_lines").isNotNull(), orders_since),
+            "up_orders_since_last_purchase": orders_since,
         }
     )
 
 
-def _labelled_candidates(totals: DataFrame, tables: BasketTables) -> DataFrame:
-    candidates = in_catalog(totals.where(F.col("user_id").isNotNull()), product_catalog(tables))
-    return label_pairs(candidates, next_order_products(tables.train_lines.where("reordered = 1"), tables.orders))
+def _user_summary(lines: DataFrame, orders: DataFrame, columns: list[str]) -> DataFrame:
+    return summarise_users(order_totals(lines, orders)).select("user_id", *columns)
+
+
+def _labelled(totals: DataFrame, tables: BasketTables) -> DataFrame:
+    return label_pairs(totals, next_order_products(tables.train_lines.where("reordered = 1"), tables.orders))
 
 
-def _all_features(pairs: DataFrame, totals: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the reorder features to pairs that already carry their own totals."""
-    return (
-        summarise_pairs(pairs, summarise_users(order_totals(lines, orders)))
-        .join(summarise_products(totals), "product_id", "left")
-        .withColumns(
-            {
-                "log_up_purchase_count": F.log1p("up_purchase_count"),
-                "user_orders_x_up_count": F.col("user_total_orders") * F.col("up_purchase_count"),
-                "user_orders_x_product_orders": F.col("user_total_orders") * F.col("product_orders"),
-            }
-        )
+def _with_reorder_features(totals: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    users = _user_summary(lines, orders, [*USER_BASKET_FEATURES, "user_last_order_number"])
+    totals, users = materialize_all(totals, users)
+    products = materialize(summarise_products(totals))
+    return _with_derived_features(summarise_pairs(totals, users).join(products, "product_id"))
+
+
+def _with_derived_features(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns(
+        {
+            "log_up_purchase_count": F.log1p("up_purchase_count"),
+            "user_orders_x_up_count": F.col("user_total_orders") * F.col("up_purchase_count"),
+            "user_orders_x_product_orders": F.col("user_total_orders") * F.col("product_orders"),
+        }
     )
 
 

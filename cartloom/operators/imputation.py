@@ -53,7 +53,7 @@ class Imputer(Stage, Estimator):
 
 
 def _means(df: DataFrame, names: list[str]) -> Sequence[float | None]:
-    return df.agg(*[F.avg(number(df, name)) for name in names]).first()
+    return df.agg(*[F.avg(number(name)) for name in names]).first()
 
 
 def _medians(df: DataFrame, names: list[str]) -> Sequence[float | None]:

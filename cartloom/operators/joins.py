@@ -17,28 +17,32 @@ from cartloom.sources.tables import BasketTables
 
 def product_catalog(tables: BasketTables) -> DataFrame:
     """The products whose aisle and department are known, with the names of both."""
-    named = tables.products.join(tables.aisles, "aisle_id").join(tables.departments, "department_id")
-    return named.select(*tables.products.columns, "aisle", "department")
+    return _with_shelf_names(tables.products, tables)
 
 
-def in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose product is in the catalog."""
-    return rows.join(catalog, "product_id", "left_semi").select(rows.columns)
+def in_catalog(rows: DataFrame, tables: BasketTables) -> DataFrame:
+    """The rows whose product is in `product_catalog`."""
+    shelved = tables.products.join(tables.aisles, "aisle_id", "semi").join(tables.departments, "department_id", "semi")
+    return rows.join(shelved, "product_id", "semi").select(rows.columns)
 
 
-def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose product is in the catalog, followed by the catalog's columns."""
-    return rows.join(catalog, "product_id").select(*rows.columns, *catalog.drop("product_id").columns)
+def with_catalog(rows: DataFrame, tables: BasketTables) -> DataFrame:
+    """The rows whose product is in `product_catalog`, followed by its columns.
+
+    The three tables are joined one by one. Spark knows the size of each, but not that of their join, and would
+    shuffle all the rows by product before finding it small.
+    """
+    return _with_shelf_names(_looked_up(rows, tables.products, "product_id"), tables)
 
 
-def matched_lines(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def matched_lines(lines: DataFrame, tables: BasketTables) -> DataFrame:
     """The rows of `wide_lines` without the catalog's columns, whose long names are costly to store or shuffle."""
-    return in_catalog(lines, catalog).join(orders, "order_id")
+    return in_catalog(lines, tables).join(tables.orders, "order_id")
 
 
-def wide_lines(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def wide_lines(lines: DataFrame, tables: BasketTables) -> DataFrame:
     """Lines with their order and catalog entry; lines that lack either are left out. Names join last."""
-    return with_catalog(lines.join(orders, "order_id"), catalog)
+    return with_catalog(lines.join(tables.orders, "order_id"), tables)
 
 
 def order_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -82,3 +86,11 @@ def summarise_outcomes(outcomes: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("n_products"),
         F.sum(F.col("count") - 1).alias("n_repeats"),
     )
+
+
+def _with_shelf_names(rows: DataFrame, tables: BasketTables) -> DataFrame:
+    return _looked_up(_looked_up(rows, tables.aisles, "aisle_id"), tables.departments, "department_id")
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return rows.join(table, key).select(*rows.columns, *[name for name in table.columns if name != key])

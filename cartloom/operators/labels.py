@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.joins import in_catalog
 from cartloom.sources.schemas import GAP
+from cartloom.sources.tables import BasketTables
 
 PAIR = ["user_id", "product_id"]
 
@@ -14,9 +15,9 @@ def with_user(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.select("order_id", "user_id"), "order_id")
 
 
-def candidate_pairs(prior_lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def candidate_pairs(tables: BasketTables) -> DataFrame:
     """Each user with each catalog product that they have bought: the only pairs that can be reordered."""
-    return with_user(in_catalog(prior_lines, catalog), orders).select(PAIR).distinct()
+    return with_user(in_catalog(tables.prior_lines, tables), tables.orders).select(PAIR).distinct()
 
 
 def next_order_products(next_lines: DataFrame, orders: DataFrame) -> DataFrame:

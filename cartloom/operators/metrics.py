@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import TIE_DECIMALS, ratio_or_zero, total
-from cartloom.functions.columns import number
+from cartloom.functions.columns import numbered_cells
 from cartloom.functions.rows import small_table
 from cartloom.sources.store import materialize
 
@@ -40,7 +40,7 @@ def feature_auc(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     # `round` goes through BigDecimal for every cell. Whole numbers are left alone, as scaling could blur large ones.
     value, scale = F.col("value"), 10.0**TIE_DECIMALS
     score = F.when(value == F.rint(value), value).otherwise(F.rint(value * scale) / scale)
-    cells = df.select(label, F.posexplode(F.array(*[number(df, name) for name in features])).alias("index", "value"))
+    cells = df.select(label, numbered_cells(features))
     measured = ranking_metrics(cells.where(value.isNotNull()).withColumn("score", score), label, by=["index"])
     names = small_table(df.sparkSession, enumerate(features), "index int, feature string")
     every_feature = names.join(measured, "index", "left").fillna(0, ["n_positive", "n_negative"])

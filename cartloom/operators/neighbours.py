@@ -19,18 +19,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import TIE_DECIMALS
+from cartloom.functions.rows import small_table
 from cartloom.functions.vectors import apply_to_matrix, to_matrix, vector
 from cartloom.operators.cells import Cells, depth_for, search
 from cartloom.operators.sampling import sample_rows
-from cartloom.session import map_concurrently
-from cartloom.sources.store import materialize
+from cartloom.sources.store import materialize, materialize_all
 
 
 @dataclass(frozen=True)
 class Layout:
     """How the join is cut into tasks. It affects speed and memory, but never the exact result."""
 
-    min_cell_rows: int = 2_000
+    min_cell_rows: int = 4_000
     max_cell_rows: int = 100_000
     # The most rows of either side that one task holds.
     shard_rows: int = 200_000
@@ -54,50 +54,50 @@ def nearest_neighbours(
 
     With `reach` 1 the result is exact. With less, a query visits only the cells within that share of its radius; it
     still gets `k` neighbours, none further away than its true k-th distance divided by `reach`.
+
+    `points` is read three times, so pass a stored table.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError(f"k must be at least 1 and reach within (0, 1], but got {k} and {reach}.")
-    spark = queries.sparkSession
-    numbered = queries.withColumn("_query", F.monotonically_increasing_id())
-    queries, points = map_concurrently(spark, materialize, [numbered, _thin_copies(points, features, k)])
-
+    points = points.select(vector(features).alias("vector"), F.struct(*points.drop(*features)).alias("point"))
     cells = _draw_cells(points, layout)
     home = apply_to_matrix(cells.locate, F.col("vector"), "long")
-    points = points.withColumn("cell", home)
+    # The row numbers are stored at once, so that a retried task cannot hand out different ones.
+    numbered = queries.select(
+        F.monotonically_increasing_id().alias("query"), vector(features).alias("vector"), F.struct("*").alias("row")
+    )
+    queries, points = materialize_all(*[side.withColumn("cell", home) for side in (numbered, _thin_copies(points, k))])
     boxes = _bounding_boxes(points, len(features)).toArrow()
-    point_counts = spark.createDataFrame(boxes.select(["cell", "n_points"]))
-
-    def search_cells(visits: DataFrame) -> DataFrame:
-        return _search_cells(materialize(visits), points, point_counts, k, layout)
+    populations = dict(zip(boxes["cell"].to_pylist(), boxes["n_points"].to_pylist(), strict=True))
 
-    vectors = queries.select("_query", vector(queries, features).alias("vector"))
-    found = search_cells(vectors.withColumns({"radius": F.lit(math.inf), "cell": home}))
+    vectors = queries.select("query", "vector", "cell")
+    found = _search_cells(vectors.withColumn("radius", F.lit(math.inf)), points, populations, k, layout)
     if cells.depth > 0:
         found = materialize(_keep_nearest(found, k))
         radius = F.coalesce(F.get("found", k - 1)["distance"], F.lit(math.inf)).alias("radius")
-        bounded = vectors.join(found, "_query", "left").select("_query", "vector", radius)
+        bounded = vectors.join(found, "query", "left").select("query", "vector", radius)
         boxed = cells.boxed(boxes["cell"].to_numpy(), to_matrix(boxes["low"]), to_matrix(boxes["high"]))
-        found = found.unionByName(search_cells(_further_visits(bounded, boxed, reach)))
+        visits = materialize(_further_visits(bounded, boxed, reach))
+        found = found.unionByName(_search_cells(visits, points, populations, k, layout))
 
     neighbours = F.coalesce(F.transform("found", lambda entry: entry.dropFields("rounded")), F.array())
-    joined = queries.join(_keep_nearest(found, k), "_query", "left")
-    return joined.withColumn("neighbours", neighbours).drop("_query", "found")
+    return queries.join(_keep_nearest(found, k), "query", "left").select("row.*", neighbours.alias("neighbours"))
 
 
-def _thin_copies(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+def _thin_copies(points: DataFrame, k: int) -> DataFrame:
     """At most `k` points per distinct vector. Spark applies this limit on the map side too, before the shuffle."""
-    packed = points.select(vector(points, features).alias("vector"), F.struct(*points.drop(*features)).alias("point"))
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("point"))
-    return packed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
+    # The hash changes no group, but is far quicker to sort by than an array.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("point"))
+    return points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
 
 
 def _draw_cells(points: DataFrame, layout: Layout) -> Cells:
-    """Enough cells to occupy the cluster, as long as each keeps a worthwhile number of points."""
+    """About two cells per task slot, as long as each keeps a worthwhile number of points."""
     n_points, n_slots = points.count(), points.sparkSession.sparkContext.defaultParallelism
-    cell_rows = min(max(math.ceil(n_points / n_slots), layout.min_cell_rows), layout.max_cell_rows)
+    cell_rows = min(max(math.ceil(n_points / (2 * n_slots)), layout.min_cell_rows), layout.max_cell_rows)
     depth = min(depth_for(n_points, cell_rows), layout.max_depth)
-    sample = sample_rows(points.select("vector"), layout.samples_per_cell * 2**depth)
-    return Cells.around(to_matrix(sample.toArrow()["vector"]), depth)
+    sample = sample_rows(points, layout.samples_per_cell * 2**depth).select("vector")
+    return Cells.around(np.unique(to_matrix(sample.toArrow()["vector"]), axis=0), depth)
 
 
 def _bounding_boxes(points: DataFrame, width: int) -> DataFrame:
@@ -117,27 +117,32 @@ def _further_visits(queries: DataFrame, cells: Cells, reach: float) -> DataFrame
                 targets, rows = zip(*visits, strict=True)
                 yield batch.take(np.concatenate(rows)).append_column("cell", np.repeat(targets, list(map(len, rows))))
 
-    return queries.mapInArrow(route, "_query long, vector array<double>, radius double, cell long")
+    return queries.mapInArrow(route, "query long, vector array<double>, radius double, cell long")
 
 
-def _search_cells(visits: DataFrame, points: DataFrame, point_counts: DataFrame, k: int, layout: Layout) -> DataFrame:
-    """Per visit and shard of its cell, `found`: up to `k` points within the visit's radius, if there are any."""
-
-    def n_shards(count: str) -> Column:
-        return F.ceil(F.col(count) / layout.shard_rows)
+def _search_cells(
+    visits: DataFrame, points: DataFrame, populations: dict[int, int], k: int, layout: Layout
+) -> DataFrame:
+    """Per visit and shard of its cell, `found`: up to `k` points within the visit's radius, if there are any.
 
+    Every pairing of a cell's shard of visits with one of its shards of points is a task of its own.
+    """
+    plan, n_tasks = [], 0
+    for cell, n_visits in visits.groupBy("cell").count().collect():
+        if cell in populations:
+            visit_shards, point_shards = (math.ceil(n / layout.shard_rows) for n in (n_visits, populations[cell]))
+            plan.append((cell, n_tasks, visit_shards, point_shards))
+            n_tasks += visit_shards * point_shards
     # One row per cell, so at most 2 ** max_depth.
-    grid = F.broadcast(
-        visits.groupBy("cell")
-        .count()
-        .join(point_counts, "cell")
-        .select("cell", n_shards("count").alias("query_shards"), n_shards("n_points").alias("point_shards"))
-    )
+    columns = "cell long, first_task int, visit_shards int, point_shards int"
+    grid = F.broadcast(small_table(visits.sparkSession, plan, columns))
 
-    def shards(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        spread = rows.join(grid, "cell").withColumn(f"{own}_shard", F.pmod(F.xxhash64(key), F.col(f"{own}_shards")))
+    def by_task(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        spread = rows.join(grid, "cell").withColumn(f"{own}_shard", F.pmod(F.hash(key), F.col(f"{own}_shards")))
         copied = spread.withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
-        return copied.drop("query_shards", "point_shards").groupBy("cell", "query_shard", "point_shard")
+        task = F.expr("first_task + visit_shard * point_shards + point_shard").alias("task")
+        routed = copied.select(task, *rows.drop("cell").columns)
+        return routed.repartitionById(max(n_tasks, 1), "task").groupBy("task")
 
     def search_shard(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         tie_order = [(field.name, "ascending") for field in residents["point"].type]
@@ -149,15 +154,15 @@ def _search_cells(visits: DataFrame, points: DataFrame, point_counts: DataFrame,
         entries = pa.StructArray.from_arrays(fields, ["rounded", "point", "distance"])
         answered, starts = np.unique(rows, return_index=True)
         found = pa.ListArray.from_arrays(np.append(starts, len(rows)), entries)
-        return pa.table({"_query": visitors["_query"].take(answered), "found": found})
+        return pa.table({"query": visitors["query"].take(answered), "found": found})
 
     entry = F.struct(F.lit(0.0).alias("rounded"), "point", F.lit(0.0).alias("distance"))
-    schema = points.select(F.col("cell").alias("_query"), F.array(entry).alias("found")).schema.toNullable()
-    paired = shards(visits, "_query", "query", "point").cogroup(shards(points, "vector", "point", "query"))
+    schema = points.select(F.col("cell").alias("query"), F.array(entry).alias("found")).schema.toNullable()
+    paired = by_task(visits, "query", "visit", "point").cogroup(by_task(points, "vector", "point", "visit"))
     return paired.applyInArrow(search_shard, schema)
 
 
 def _keep_nearest(found: DataFrame, k: int) -> DataFrame:
     """Merge each query's finds. It has one short list per shard that it visited, and structs sort in tie order."""
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    return found.groupBy("_query").agg(nearest.alias("found"))
+    return found.groupBy("query").agg(nearest.alias("found"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import clip, double, percent
-from cartloom.functions.columns import number, numeric_columns
-from cartloom.functions.rows import as_rows, record, small_table
+from cartloom.functions.columns import number, numbered_cells, numeric_columns
+from cartloom.functions.rows import small_table, with_counts
 from cartloom.operators.quantiles import exact_quantiles
 from cartloom.operators.stage import Setting, Stage
 
@@ -21,25 +21,30 @@ class WinsorizerModel(Stage, Model):
     bounds = Setting("The lower and upper bound of each column.")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: clip(number(df, name), *pair) for name, pair in self.settings.bounds.items()})
+        return df.withColumns({name: clip(number(name), *pair) for name, pair in self.settings.bounds.items()})
 
     def report(self, df: DataFrame) -> DataFrame:
         """Per column of the unclipped `df`: values that clipping changes, and values on a bound afterwards."""
-        counts = []
-        for name, pair in self.settings.bounds.items():
-            value, (lower, upper) = number(df, name), map(double, pair)
-            counts.append(
-                record(
-                    column_name=name,
-                    n_rows=F.count("*"),
-                    lower_bound=lower,
-                    upper_bound=upper,
-                    n_clipped=F.count_if((value < lower) | (value > upper)),
-                    n_at_bound=F.count_if((value <= lower) | (value >= upper)),
-                )
-            )
-        shares = {f"pct_{kind}": percent(F.col(f"n_{kind}"), F.col("n_rows")) for kind in ("clipped", "at_bound")}
-        return df.select(as_rows(counts)).withColumns(shares)
+        rows = [(index, name, *pair) for index, (name, pair) in enumerate(self.settings.bounds.items())]
+        schema = "index int, column_name string, lower_bound double, upper_bound double"
+        bounds = small_table(df.sparkSession, rows, schema)
+        cells = df.select(numbered_cells(self.settings.bounds)).join(bounds, "index")
+        value, lower, upper = F.col("value"), F.col("lower_bound"), F.col("upper_bound")
+        counts = cells.groupBy("index").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if((value < lower) | (value > upper)).alias("n_clipped"),
+            F.count_if((value <= lower) | (value >= upper)).alias("n_at_bound"),
+        )
+        return with_counts(bounds, counts, ["index"]).select(
+            "column_name",
+            "n_rows",
+            "lower_bound",
+            "upper_bound",
+            "n_clipped",
+            "n_at_bound",
+            percent(F.col("n_clipped"), F.col("n_rows")).alias("pct_clipped"),
+            percent(F.col("n_at_bound"), F.col("n_rows")).alias("pct_at_bound"),
+        )
 
 
 class Winsorizer(Stage, Estimator):
@@ -65,26 +70,24 @@ class IqrFilterModel(Stage, Model):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         for step in self.settings.steps:
-            df = df.where(_passes(df, step))
+            df = df.where(_passes(step))
         return df
 
     def report(self, df: DataFrame) -> DataFrame:
         """Per column, in order: the rows of `df` that reach it, and the count and percent of them that it removes."""
         steps = dict(enumerate(self.settings.steps, start=1))
-        first_failed = F.coalesce(*[F.when(~_passes(df, step), no) for no, step in steps.items()], F.lit(len(steps) + 1))
-        counts = [
-            record(
-                step_no=no,
-                column_name=step["column"],
-                n_before=F.count_if(F.col("first_failed") >= no),
-                q1=double(step["q1"]),
-                q3=double(step["q3"]),
-                n_removed=F.count_if(F.col("first_failed") == no),
-            )
-            for no, step in steps.items()
-        ]
-        report = df.select(first_failed.alias("first_failed")).select(as_rows(counts))
-        return report.withColumn("pct_removed", percent(F.col("n_removed"), F.col("n_before")))
+        failures = [F.when(~_passes(step), no) for no, step in steps.items()]
+        endings = df.groupBy(F.coalesce(*failures, F.lit(len(steps) + 1)).alias("ends_at")).count()
+        reached = endings.withColumn("step_no", F.explode(F.sequence(F.lit(1), "ends_at")))
+        counts = reached.groupBy("step_no").agg(
+            F.sum("count").alias("n_before"),
+            F.sum(F.when(F.col("ends_at") == F.col("step_no"), F.col("count"))).alias("n_removed"),
+        )
+        rows = [(no, step["column"], step["q1"], step["q3"]) for no, step in steps.items()]
+        quartiles = small_table(df.sparkSession, rows, "step_no int, column_name string, q1 double, q3 double")
+        share = percent(F.col("n_removed"), F.col("n_before")).alias("pct_removed")
+        report = with_counts(quartiles, counts, ["step_no"])
+        return report.select("step_no", "column_name", "n_before", "q1", "q3", "n_removed", share)
 
 
 class IqrFilter(Stage, Estimator):
@@ -102,7 +105,7 @@ class IqrFilter(Stage, Estimator):
         for name in numeric_columns(df, self.settings.columns):
             q1, q3 = exact_quantiles(df, [name], [0.25, 0.75])[name]
             steps.append({"column": name, "q1": q1, "q3": q3, "fences": self._fences(q1, q3)})
-            df = df.where(_passes(df, steps[-1]))
+            df = df.where(_passes(steps[-1]))
         return IqrFilterModel(steps=steps)
 
     def _fences(self, q1: float | None, q3: float | None) -> list[float | None] | None:
@@ -119,10 +122,10 @@ def outlier_histogram(df: DataFrame, bounds: Bounds, n_bins: int = 30) -> DataFr
     """
     series = {}
     for name, pair in bounds.items():
-        value = number(df, name)
+        value = number(name)
         series[name, "before"] = value
         series[name, "after"] = F.when(value.between(*map(double, pair)), value)
-    ranges = df.agg(*[F.array(F.min(value), F.max(value)) for value in series.values()]).first()
+    ranges = df.agg(*[F.array(F.min(value), F.max(value)) for value in series.values()]).first() if series else ()
 
     bins, bin_numbers = [], []
     for index, ((key, value), (low, high)) in enumerate(zip(series.items(), ranges, strict=True)):
@@ -132,17 +135,14 @@ def outlier_histogram(df: DataFrame, bounds: Bounds, n_bins: int = 30) -> DataFr
         bin_no = F.floor(n_bins * (value - low) / (high - low)) if n_used > 1 else F.lit(0)
         bin_numbers.append(F.when(value.isNotNull(), F.least(bin_no, F.lit(n_bins - 1)).cast("int")))
 
-    counts = df.select(F.posexplode(F.array(*bin_numbers)).alias("series", "bin_no")).groupBy("series", "bin_no")
+    cells = df.select(F.posexplode(F.array(*bin_numbers)).alias("series", "bin_no"))
+    counts = cells.groupBy("series", "bin_no").agg(F.count("*").alias("n_values"))
     schema = "series int, column_name string, stage string, bin_no int, bin_start double, bin_end double"
-    return (
-        small_table(df.sparkSession, bins, schema)
-        .join(counts.agg(F.count("*").alias("n_values")), ["series", "bin_no"], "left")
-        .fillna(0, ["n_values"])
-        .select("column_name", "stage", "bin_no", "bin_start", "bin_end", "n_values")
-    )
+    histogram = with_counts(small_table(df.sparkSession, bins, schema), counts, ["series", "bin_no"])
+    return histogram.select("column_name", "stage", "bin_no", "bin_start", "bin_end", "n_values")
 
 
-def _passes(df: DataFrame, step: Mapping) -> Column:
+def _passes(step: Mapping) -> Column:
     if step["fences"] is None:
         return F.lit(True)
-    return F.coalesce(number(df, step["column"]).between(*map(double, step["fences"])), F.lit(False))
+    return F.coalesce(number(step["column"]).between(*map(double, step["fences"])), F.lit(False))

@@ -43,7 +43,7 @@ def exact_quantiles(
         raise ValueError(f"Probabilities must lie between 0 and 1, but got {probabilities}.")
     if not columns:
         return {}
-    values = {name: number(df, name) for name in columns}
+    values = {name: number(name) for name in columns}
     counts = dict(zip(values, _count_buckets(df, [(value, _log_bucket(value)) for value in values.values()])))
 
     positions, located = {}, {}
@@ -58,7 +58,7 @@ def exact_quantiles(
 
     def interpolate(name: str, position: Fraction) -> float:
         below, above = ranked[name, math.floor(position)], ranked[name, math.ceil(position)]
-        return below if below == above else below + (above - below) * float(position % 1)
+        return below if below == above or math.isinf(below) else below + (above - below) * float(position % 1)
 
     return {name: [interpolate(name, at) for at in positions[name]] or [None] * len(probabilities) for name in values}
 
@@ -73,8 +73,8 @@ def approximate_quantiles(
     sketches = [
         record(
             column_name=name,
-            n_values=F.count(number(df, name)),
-            estimates=F.percentile_approx(number(df, name), fractions, accuracy),
+            n_values=F.count(number(name)),
+            estimates=F.percentile_approx(number(name), fractions, accuracy),
         )
         for name in columns
     ]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import double
-from cartloom.functions.columns import number, numeric_columns
+from cartloom.functions.columns import number, numbered_cells, numeric_columns
 from cartloom.operators.stage import Setting, Stage
 
 METHODS = ("standard", "minmax")
@@ -21,7 +21,7 @@ class ScalerModel(Stage, Model):
         settings = self.settings
         return df.withColumns(
             {
-                name: F.coalesce((number(df, name) - double(offset)) / divisor, double(settings.fill_value))
+                name: F.coalesce((number(name) - double(offset)) / divisor, double(settings.fill_value))
                 for name, (offset, divisor) in settings.statistics.items()
             }
         )
@@ -43,11 +43,10 @@ class Scaler(Stage, Estimator):
         if settings.method not in METHODS:
             raise ValueError(f"Unknown scaling method {settings.method!r}; expected one of {METHODS}.")
         names = [name for name in numeric_columns(df, settings.columns) if name not in settings.excluded]
-        aggregates = []
-        for name in names:
-            value = number(df, name)
-            low, high = F.min(value), F.max(value)
-            varying = (F.avg(value), F.stddev_pop(value)) if settings.method == "standard" else (low, high - low)
-            aggregates.append(F.when(low < high, F.array(*varying)).otherwise(F.array(low, F.lit(1.0))))
-        statistics = dict(zip(names, df.agg(*aggregates).first(), strict=True)) if names else {}
+        value = F.col("value")
+        low, high = F.min(value), F.max(value)
+        varying = (F.avg(value), F.stddev_pop(value)) if settings.method == "standard" else (low, high - low)
+        offset_and_divisor = F.when(low < high, F.array(*varying)).otherwise(F.array(low, F.lit(1.0)))
+        measured = dict(df.select(numbered_cells(names)).groupBy("index").agg(offset_and_divisor).collect())
+        statistics = {name: measured.get(index, [None, 1.0]) for index, name in enumerate(names)}
         return ScalerModel(statistics=statistics, fill_value=settings.fill_value)

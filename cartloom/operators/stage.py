@@ -1,12 +1,15 @@
 """The `pyspark.ml` plumbing that this package's estimators and models share."""
 
+import json
 from types import SimpleNamespace
 from typing import Any
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from cartloom.functions.rows import small_table
+
 
 class Setting(Param):
     """A `Param` that is named after the attribute holding it, and carries its default."""
@@ -19,7 +22,7 @@ class Setting(Param):
         self.name = name
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, MLWritable):
     """A pipeline stage that takes its `Setting`s as keyword arguments, and can be saved and loaded."""
 
     def __init__(self, **settings: Any):
@@ -32,6 +35,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         """The current value of every setting."""
         return SimpleNamespace(**{param.name: self.getOrDefault(param) for param in self.params})
 
+    def write(self) -> MLWriter:
+        return _SettingsWriter(self)
+
 
 class TableStage(Stage):
     """A stage whose fitted state is too large for settings. It is kept in `table` and saved as Parquet."""
@@ -40,7 +46,7 @@ class TableStage(Stage):
         super().__init__(**settings)
         self.table = table
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> MLWriter:
         return _TableWriter(self)
 
     @classmethod
@@ -48,7 +54,26 @@ class TableStage(Stage):
         return _TableReader(cls)
 
 
-class _TableWriter(DefaultParamsWriter):
+class _SettingsWriter(MLWriter):
+    """Writes the standard `pyspark.ml` metadata. The stock writer runs one Python call per core of the cluster."""
+
+    def __init__(self, instance: Stage):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        stage_class = type(self.instance)
+        metadata = {
+            "class": f"{stage_class.__module__}.{stage_class.__name__}",
+            "sparkVersion": self.sparkSession.version,
+            "uid": self.instance.uid,
+            "paramMap": vars(self.instance.settings),
+            "defaultParamMap": {},
+        }
+        small_table(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
+
+
+class _TableWriter(_SettingsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         self.instance.table.write.parquet(f"{path}/data")

@@ -118,13 +118,12 @@ def impute_by_forest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def write_cleaned_lines(tables: BasketTables, store: Store) -> CleanedLines:
     """The lines are joined to their orders once; every statistic is then a scan of a few stored columns."""
-    catalog = joins.product_catalog(tables)
-    lines = materialize(joins.matched_lines(tables.prior_lines, tables.orders, catalog))
+    lines = materialize(joins.matched_lines(tables.prior_lines, tables))
     filled = _fill_measures(lines)
     clipper = outliers.Winsorizer(columns=LONG_TAILED).fit(filled)
-    cleaned = store.write("clean_order_lines", joins.with_catalog(clipper.transform(filled), catalog))
+    cleaned = store.write("clean_order_lines", joins.with_catalog(clipper.transform(filled), tables))
     reports = {
-        "cleaning_fill_report": fill_report(joins.with_catalog(lines, catalog), cleaned),
+        "cleaning_fill_report": fill_report(joins.with_catalog(lines, tables), cleaned),
         "cleaning_clip_report": clipper.report(filled),
     }
     return CleanedLines(cleaned, *store.write_all(reports).values())
@@ -132,8 +131,7 @@ def write_cleaned_lines(tables: BasketTables, store: Store) -> CleanedLines:
 
 def _stored_lines(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     tables = BasketTables.read(spark, data_dir)
-    lines = joins.matched_lines(tables.prior_lines, tables.orders, joins.product_catalog(tables))
-    return materialize(lines.select(*columns))
+    return materialize(joins.matched_lines(tables.prior_lines, tables).select(*columns))
 
 
 def _filled_long_tails(spark: SparkSession, data_dir: str) -> DataFrame:

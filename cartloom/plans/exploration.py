@@ -17,7 +17,7 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every past order line to its order and catalog entry, uncleaned; lines that lack either are left out."""
     tables = BasketTables.read(spark, data_dir)
-    return joins.wide_lines(tables.prior_lines, tables.orders, joins.product_catalog(tables))
+    return joins.wide_lines(tables.prior_lines, tables)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators import features, labels
-from cartloom.operators.joins import order_history, product_catalog
+from cartloom.operators.joins import order_history
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables
 
@@ -66,5 +66,4 @@ def write_feature_matrix(tables: BasketTables, store: Store) -> DataFrame:
 
 
 def _candidates_and_next_products(tables: BasketTables) -> tuple[DataFrame, DataFrame]:
-    candidates = labels.candidate_pairs(tables.prior_lines, tables.orders, product_catalog(tables))
-    return candidates, labels.next_order_products(tables.train_lines, tables.orders)
+    return labels.candidate_pairs(tables), labels.next_order_products(tables.train_lines, tables.orders)

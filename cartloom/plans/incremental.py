@@ -7,7 +7,7 @@ with the same `output_dir`, it resumes from its checkpoint and neither loses nor
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators.features import PAIR_FEATURES, purchase_share_rule
-from cartloom.operators.joins import product_catalog, wide_lines
+from cartloom.operators.joins import wide_lines
 from cartloom.operators.labels import PAIR
 from cartloom.sources.keyed_table import KeyedTable
 from cartloom.sources.store import Store, materialize
@@ -29,9 +29,7 @@ def stream_order_upserts(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_order_lines_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving order lines, with their order and catalog entry, to the exploration table."""
     tables, store, name = BasketTables.read(spark, data_dir), Store(spark, output_dir), "order_lines_wide"
-    # Stored, the catalog is joined once rather than in every batch, and Spark knows its size.
-    catalog = materialize(product_catalog(tables))
-    wide = wide_lines(replay(data_dir, "prior_lines", store), tables.orders, catalog)
+    wide = wide_lines(replay(data_dir, "prior_lines", store), tables)
     start(wide.writeStream.format("parquet").option("path", store.path(name)), store, name).awaitTermination()
     return spark.read.schema(wide.schema).parquet(store.path(name))
 

@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 6
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -13,7 +13,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.session import map_concurrently
@@ -60,6 +61,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_reopen(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return map_concurrently(frames[0].sparkSession, materialize, frames)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """`df` kept on the executors inside a `with` block. Its lineage stays, so lost partitions are rebuilt."""
@@ -109,14 +115,16 @@ class Store:
         matches = map(_VERSION_FOLDER.fullmatch, list_paths(self.spark, self.path(name), "v*/_SUCCESS"))
         return sorted(Version(int(match["number"]), match["label"], match["path"]) for match in matches if match)
 
-    def save_model(self, name: str, model: PipelineModel) -> None:
-        path = self._next_path(name, "model")
-        model.save(path)
+    def save_model(self, name: str, model: Transformer) -> None:
+        """Store a fitted model or pipeline as the next version of `name`, one `pyspark.ml` folder per stage."""
+        path, stages = self._next_path(name, "model"), _stages_of(model)
+        map_concurrently(self.spark, lambda index: stages[index].save(f"{path}/stage-{index:03d}"), range(len(stages)))
         file_system, marker = _locate(self.spark, f"{path}/_SUCCESS")
         file_system.createNewFile(marker)
 
     def load_model(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self._newest_path(name))
+        folders = sorted(list_paths(self.spark, self._newest_path(name), "stage-*"))
+        return PipelineModel([DefaultParamsReader.loadParamsInstance(folder, self.spark) for folder in folders])
 
     def _next_path(self, name: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
@@ -134,6 +142,12 @@ class Store:
         return versions[-1].path
 
 
+def _stages_of(model: Transformer) -> list[Transformer]:
+    if isinstance(model, PipelineModel):
+        return [stage for part in model.stages for stage in _stages_of(part)]
+    return [model]
+
+
 def _write_and_reopen(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(path, partitionBy=partition_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)

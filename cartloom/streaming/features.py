@@ -63,5 +63,5 @@ def merge_pair_features(table: KeyedTable, lines: DataFrame, orders: DataFrame,
     if table.exists():
         earlier = table.read().join(totals.select("user_id").distinct(), "user_id", "left_semi")
         totals = materialize(features.merge_pair_totals(earlier.select(totals.columns).unionByName(totals)))
-    users = totals.groupBy("user_id").agg(F.max("last_order_number").alias("user_last_order_number"))
+    users = materialize(totals.groupBy("user_id").agg(F.max("last_order_number").alias("user_last_order_number")))
     table.upsert(features.summarise_pairs(totals, users).select(*totals.columns, *features.PAIR_FEATURES), batch)
