@@ -25,7 +25,8 @@ ship_with_tasks(__name__)
 
 Result = TypeVar("Result")
 
-MIN_BLOCK_ROWS = 500
+# A smaller block is no longer a fair sample of the rows, and not worth a task.
+MIN_BLOCK_ROWS = 3000
 # The most partial sums that any one task, or the application itself, adds up.
 FAN_IN = 64
 UPDATES_PER_CHECKPOINT = 8

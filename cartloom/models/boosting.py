@@ -1,18 +1,20 @@
 """Gradient-boosted trees in a few dozen passes over the data.
 
-MLlib's boosting makes one pass per level of every tree: 5,000 passes for 500 trees of depth 10. Here trees are added
-in groups, at two passes per group:
+MLlib's boosting makes one pass per level of every tree: 5,000 passes for 500 trees of depth 10. Here the training rows
+lie in random blocks, and trees are added in groups, at two passes per group:
 
-1. Each tree of the group takes its splits from the residuals of a different random block of the training rows, as in
-   stochastic gradient boosting (Friedman, 2002). The blocks take turns, and grow their trees side by side.
-2. Every training row is sent through every tree of the group, and each leaf takes a Newton step from the summed
-   gradients of all its rows.
+1. The blocks take turns to choose the splits of the group's trees, side by side, each from its own rows. This is the
+   row subsampling of stochastic gradient boosting (Friedman, 2002).
+2. Every block sends all its rows through every tree of the group, and each leaf takes a Newton step from the gradients
+   summed over all blocks.
 
-Residuals are brought up to date between groups. With `trees_per_pass` 1 that is after every tree.
+Within a pass a block estimates leaf values from its own rows, so that each tree meets the residuals left by the trees
+before it. Between groups those estimates give way to the summed values. With one block this is classic boosting.
 """
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,38 @@ from cartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The share of its block that a tree is grown on, so that two trees from one block differ.
-ROW_SHARE = 0.8
+# Log loss flattens out near certainty, where a free Newton step would overshoot without bound.
+MAX_LOG_ODDS_STEP = 2.0
 
 # A tree's shape, and the value of each of its nodes.
 Tree = tuple[TreeShape, np.ndarray]
 
-# Gives each row's residual and the curvature of its loss.
-Derivatives = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+
+class _Objective(NamedTuple):
+    """A loss, and the rule by which leaves descend on it."""
+
+    log_loss: bool
+    learning_rate: float
+    leaf_penalty: float
+
+    def derivatives(self, labels: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's residual, and the curvature of its loss."""
+        if not self.log_loss:
+            return labels - outputs, np.ones(len(labels))
+        chance = (1 + np.tanh(outputs / 2)) / 2
+        return labels - chance, chance * (1 - chance)
+
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """The shrunken Newton step of each node, from its summed `derivatives`."""
+        steps = sums[0] / np.maximum(sums[1] + self.leaf_penalty, np.finfo(float).eps)
+        return self.learning_rate * (steps.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.log_loss else steps)
+
+    def try_tree(self, shape: TreeShape, block: Block) -> tuple[np.ndarray, Block]:
+        """The block's sums per node of a tree, and the block after the step that these sums alone would give."""
+        leaves = leaves_of(shape, block.features)
+        terms = self.derivatives(block.labels, block.outputs)
+        sums = np.array([np.bincount(leaves, term, len(shape.left)) for term in terms])
+        return sums, block._replace(outputs=block.outputs + self.leaf_values(sums)[leaves])
 
 
 class BoostedModel(TableStage, Model):
@@ -69,62 +95,42 @@ class _Booster(Learner):
     min_leaf_rows = Setting("The fewest rows of its block that a split leaves on either side.", 20)
     leaf_penalty = Setting("The L2 penalty on leaf values, added to each leaf's curvature.", 1.0)
     max_bins = Setting(f"The most candidate thresholds per feature, plus one; up to {MAX_BINS}.", 64)
-    trees_per_pass = Setting("Trees per group; by default 1 / learning_rate, so that a group takes one Newton step.")
+    trees_per_group = Setting("How many trees are added per two passes over the data.", 32)
 
-    def _boost(
-        self, training: TrainingSet, derivatives: Derivatives, link: Callable, max_step: float, output: str
-    ) -> BoostedModel:
-        settings = self.settings
+    def _learn(self, training: TrainingSet) -> BoostedModel:
+        settings, classify = self.settings, isinstance(self, Classifier)
         if not 2 <= settings.max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}, but got {settings.max_bins}.")
         max_leaves = settings.max_leaves or 2**settings.max_depth
         limits = GrowthLimits(settings.max_bins, settings.max_depth, max_leaves, settings.min_leaf_rows)
-        group_size = settings.trees_per_pass or max(round(1 / settings.learning_rate), 1)
+        objective = _Objective(classify, settings.learning_rate, settings.leaf_penalty)
 
         trees: list[Tree] = []
         with Blocks(training, self) as blocks:
             mean_label, thresholds = _mean_label_and_thresholds(blocks, settings.max_bins)
-            blocks.update(_start(thresholds, link(mean_label)))
-            while len(trees) < settings.n_trees:
-                numbers = range(len(trees), min(len(trees) + group_size, settings.n_trees))
-                shapes = _propose(blocks, numbers, derivatives, limits, settings.seed)
-                steps = _newton_steps(blocks, shapes, derivatives, settings.leaf_penalty)
-                values = [settings.learning_rate * step.clip(-max_step, max_step) for step in steps]
-                group = list(zip(shapes, values, strict=True))
+            base = math.log(mean_label / (1 - mean_label)) if classify else mean_label
+            blocks.update(_start(thresholds, base))
+            for turn, first in enumerate(range(0, settings.n_trees, settings.trees_per_group)):
+                n_new = min(settings.trees_per_group, settings.n_trees - first)
+                group = _fit_leaves(blocks, _choose_splits(blocks, turn, n_new, objective, limits), objective)
                 blocks.update(_advance(group))
                 trees += group
         return BoostedModel(
             training.rows.sparkSession.createDataFrame(_tree_table(trees)),
             features=settings.features,
             thresholds=thresholds,
-            base=link(mean_label),
-            output=output,
+            base=base,
+            output=LOG_ODDS if classify else VALUE,
         )
 
 
 class BoostedClassifier(_Booster, Classifier):
     """Boosted trees for log loss, with unweighted rows. Its score is the probability of label 1."""
 
-    def _learn(self, training: TrainingSet) -> BoostedModel:
-        # Log loss flattens out near certainty, where a free Newton step would overshoot without bound.
-        return self._boost(training, _log_loss, lambda share: math.log(share / (1 - share)), 2.0, LOG_ODDS)
-
 
 class BoostedRegressor(_Booster, Regressor):
     """Boosted trees for squared error."""
 
-    def _learn(self, training: TrainingSet) -> BoostedModel:
-        return self._boost(training, _squared_error, float, math.inf, VALUE)
-
-
-def _log_loss(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    chance = (1 + np.tanh(block.outputs / 2)) / 2
-    return block.labels - chance, chance * (1 - chance)
-
-
-def _squared_error(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    return block.labels - block.outputs, np.ones(len(block.labels))
-
 
 def _mean_label_and_thresholds(blocks: Blocks, n_bins: int) -> tuple[float, list[list[float]]]:
     """The mean label, and each feature's candidate thresholds: its quantiles, averaged over the random blocks."""
@@ -151,38 +157,41 @@ def _advance(trees: list[Tree]) -> Callable[[Block], Block]:
     return lambda block: block._replace(outputs=block.outputs + _sum_of_trees(trees, block.features))
 
 
-def _propose(
-    blocks: Blocks, numbers: range, derivatives: Derivatives, limits: GrowthLimits, seed: int
-) -> list[TreeShape]:
-    """The shapes of the trees with these numbers, each grown on a fresh draw from the block whose turn it is."""
-    n_blocks = blocks.n_blocks
+def _choose_splits(blocks: Blocks, turn: int, n_new: int, objective: _Objective, limits: GrowthLimits) -> list[TreeShape]:
+    """The shapes of the next `n_new` trees, dealt out among the blocks whose turn it is.
+
+    About 1 / learning_rate trees can usefully start from the same residuals, so no more blocks than that take part.
+    Between two of its own trees, a block steps as far as the other blocks' trees in between will have gone.
+    """
+    width = min(blocks.n_blocks, n_new, math.ceil(1 / objective.learning_rate))
+    chosen = [(turn * width + offset) % blocks.n_blocks for offset in range(width)]
+    ahead = objective._replace(learning_rate=1 - (1 - objective.learning_rate) ** width)
 
-    def propose(block: Block) -> list[tuple[np.ndarray, ...]]:
-        residuals, _ = derivatives(block)
+    def grow_trees(block: Block) -> list[tuple[int, tuple[np.ndarray, ...]]]:
         shapes = []
-        for number in numbers:
-            if number % n_blocks == block.number:
-                rows = np.random.default_rng([seed, number]).permutation(len(residuals))
-                rows = np.sort(rows[: math.ceil(ROW_SHARE * len(rows))])
-                shapes.append(tuple(grow(block.features.take(rows, axis=0), residuals[rows], limits)))
+        for position in range(chosen.index(block.number), n_new, width):
+            residuals, _ = objective.derivatives(block.labels, block.outputs)
+            shape = grow(block.features, residuals, limits)
+            _, block = ahead.try_tree(shape, block)
+            shapes.append((position, tuple(shape)))
         return shapes
 
-    answers = blocks.ask({number % n_blocks for number in numbers}, propose)
-    return [TreeShape(*shape) for shapes in answers for shape in shapes]
+    by_position = dict(entry for answer in blocks.ask(chosen, grow_trees) for entry in answer)
+    return [TreeShape(*by_position[position]) for position in range(n_new)]
 
 
-def _newton_steps(
-    blocks: Blocks, shapes: list[TreeShape], derivatives: Derivatives, penalty: float
-) -> list[np.ndarray]:
-    """For each node of each tree: summed residuals over summed curvature, from all training rows that end there."""
+def _fit_leaves(blocks: Blocks, shapes: list[TreeShape], objective: _Objective) -> list[Tree]:
+    """The shapes with leaf values from all training rows."""
+    per_block = objective._replace(leaf_penalty=objective.leaf_penalty / blocks.n_blocks)
 
     def leaf_sums(block: Block) -> list[np.ndarray]:
-        terms = derivatives(block)
-        ends = ((leaves_of(shape, block.features), len(shape.left)) for shape in shapes)
-        return [np.array([np.bincount(leaves, term, n_nodes) for term in terms]) for leaves, n_nodes in ends]
+        all_sums = []
+        for shape in shapes:
+            sums, block = per_block.try_tree(shape, block)
+            all_sums.append(sums)
+        return all_sums
 
-    tiny = np.finfo(float).eps
-    return [residual / np.maximum(curvature + penalty, tiny) for residual, curvature in blocks.total(leaf_sums)]
+    return list(zip(shapes, map(objective.leaf_values, blocks.total(leaf_sums)), strict=True))
 
 
 def _sum_of_trees(trees: list[Tree], bins: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Clipping and dropping extreme values. Columns that are absent or not numeric are skipped."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from cartloom.functions.rows import small_table, with_counts
 from cartloom.operators.quantiles import exact_quantiles
 from cartloom.operators.stage import Setting, Stage
 
-Bounds = Mapping[str, Sequence[float | None]]
+HISTOGRAM_BINS = 30
 
 
 class WinsorizerModel(Stage, Model):
@@ -46,6 +46,14 @@ class WinsorizerModel(Stage, Model):
             percent(F.col("n_at_bound"), F.col("n_rows")).alias("pct_at_bound"),
         )
 
+    def histogram(self, df: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+        """Per column of the unclipped `df`: stage 'before' with all values, and 'after' with those within bounds."""
+        series = {}
+        for name, pair in self.settings.bounds.items():
+            series[name, "before"] = number(name)
+            series[name, "after"] = F.when(number(name).between(*map(double, pair)), number(name))
+        return _histograms(df, series, n_bins)
+
 
 class Winsorizer(Stage, Estimator):
     """Learns each column's clipping bounds from its exact quantiles."""
@@ -64,10 +72,6 @@ class IqrFilterModel(Stage, Model):
 
     steps = Setting("Per column, in order: its name, q1, q3, and its fences or None if it drops nothing.", ())
 
-    @property
-    def bounds(self) -> Bounds:
-        return {step["column"]: step["fences"] for step in self.settings.steps if step["fences"]}
-
     def _transform(self, df: DataFrame) -> DataFrame:
         for step in self.settings.steps:
             df = df.where(_passes(step))
@@ -89,6 +93,15 @@ class IqrFilterModel(Stage, Model):
         report = with_counts(quartiles, counts, ["step_no"])
         return report.select("step_no", "column_name", "n_before", "q1", "q3", "n_removed", share)
 
+    def histogram(self, df: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+        """Per column: stage 'before' with the rows of `df` that reach it, and 'after' with those that it keeps."""
+        series, kept = {}, F.lit(True)
+        for step in self.settings.steps:
+            series[step["column"], "before"] = F.when(kept, number(step["column"]))
+            kept &= _passes(step)
+            series[step["column"], "after"] = F.when(kept, number(step["column"]))
+        return _histograms(df, series, n_bins)
+
 
 class IqrFilter(Stage, Estimator):
     """Learns interquartile fences column by column, each from the rows that the earlier columns leave.
@@ -115,16 +128,11 @@ class IqrFilter(Stage, Estimator):
         return None if q1 == q3 else [q1 - reach - tolerance, q3 + reach + tolerance]
 
 
-def outlier_histogram(df: DataFrame, bounds: Bounds, n_bins: int = 30) -> DataFrame:
-    """Equal-width histograms of each column: stage 'before' with all values, 'after' with those within bounds.
+def _histograms(df: DataFrame, series: Mapping[tuple[str, str], Column], n_bins: int) -> DataFrame:
+    """Equal-width histograms of the non-null values of each (column name, stage) series.
 
-    Each histogram spans its own minimum to maximum and lists its empty bins too. A constant has a single bin.
+    Each spans its own minimum to maximum and lists its empty bins too. A constant has a single bin.
     """
-    series = {}
-    for name, pair in bounds.items():
-        value = number(name)
-        series[name, "before"] = value
-        series[name, "after"] = F.when(value.between(*map(double, pair)), value)
     ranges = df.agg(*[F.array(F.min(value), F.max(value)) for value in series.values()]).first() if series else ()
 
     bins, bin_numbers = [], []

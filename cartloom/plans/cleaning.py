@@ -53,7 +53,7 @@ def winsorize_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 30-bin distributions of gap and cart position, with and without the values that cleaning would clip."""
     filled = _filled_long_tails(spark, data_dir)
-    return outliers.outlier_histogram(filled, outliers.Winsorizer(columns=LONG_TAILED).fit(filled).settings.bounds)
+    return outliers.Winsorizer(columns=LONG_TAILED).fit(filled).histogram(filled)
 
 
 def remove_outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,6 +64,12 @@ def remove_outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | No
     return fences.transform(lines)
 
 
+def iqr_outlier_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give 30-bin distributions of gap and cart position just before and after `remove_outliers_iqr` filters each."""
+    lines = _stored_lines(spark, data_dir, LONG_TAILED)
+    return outliers.IqrFilter(columns=LONG_TAILED).fit(lines).histogram(lines)
+
+
 def trim_feature_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Filter the feature matrix by the interquartile fences of each feature in turn, and report what each removes."""
     matrix = materialize(feature_matrix(BasketTables.read(spark, data_dir)))

@@ -41,6 +41,26 @@ def _iqr_steps(source: str, columns: list[str], tolerance: float) -> str:
     return ", ".join([f"left_0 AS MATERIALIZED ({source})", *steps])
 
 
+def _histogram(source: str) -> str:
+    """Thirty bins of the values `x` of each `column_name` and `stage` of a statement."""
+    return f"""
+    WITH staged AS MATERIALIZED (
+        SELECT column_name, stage, x, min(x) OVER same AS lo, max(x) OVER same AS hi
+        FROM ({source}) WHERE x IS NOT NULL WINDOW same AS (PARTITION BY column_name, stage)
+    ), bins AS (
+        SELECT *, unnest(range(CASE WHEN lo = hi THEN 1 ELSE 30 END))::INTEGER AS bin_no
+        FROM (SELECT DISTINCT column_name, stage, lo, hi FROM staged)
+    ), counts AS (
+        SELECT column_name, stage, count(*) AS n,
+            CASE WHEN lo = hi THEN 0 WHEN x = hi THEN 29 ELSE floor(30 * (x - lo) / (hi - lo)) END::INTEGER AS bin_no
+        FROM staged GROUP BY ALL
+    )
+    SELECT column_name, stage, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_start,
+        lo + (bin_no + 1) * (hi - lo) / 30 AS bin_end, coalesce(n, 0) AS n_values
+    FROM bins LEFT JOIN counts USING (column_name, stage, bin_no)
+    """
+
+
 FILLED_LINES = f"""
 SELECT * REPLACE (
     {_median_filled("add_to_cart_order")}, {_median_filled("reordered")}, {_median_filled("order_number")},
@@ -73,30 +93,25 @@ FROM (
 )
 """
 
-OUTLIER_HISTOGRAM = f"""
-WITH staged AS MATERIALIZED (
-    SELECT column_name, stage, x, min(x) OVER same AS lo, max(x) OVER same AS hi
-    FROM (SELECT *, unnest(['before', 'after']) AS stage FROM ({_BOUNDED_VALUES}))
-    WHERE x IS NOT NULL AND (stage = 'before' OR x BETWEEN lower_bound AND upper_bound)
-    WINDOW same AS (PARTITION BY column_name, stage)
-), bins AS (
-    SELECT *, unnest(range(CASE WHEN lo = hi THEN 1 ELSE 30 END))::INTEGER AS bin_no
-    FROM (SELECT DISTINCT column_name, stage, lo, hi FROM staged)
-), counts AS (
-    SELECT column_name, stage, count(*) AS n,
-        CASE WHEN lo = hi THEN 0 WHEN x = hi THEN 29 ELSE floor(30 * (x - lo) / (hi - lo)) END::INTEGER AS bin_no
-    FROM staged GROUP BY ALL
-)
-SELECT column_name, stage, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_start,
-    lo + (bin_no + 1) * (hi - lo) / 30 AS bin_end, coalesce(n, 0) AS n_values
-FROM bins LEFT JOIN counts USING (column_name, stage, bin_no)
-"""
+OUTLIER_HISTOGRAM = _histogram(f"""
+FROM (SELECT *, unnest(['before', 'after']) AS stage FROM ({_BOUNDED_VALUES}))
+WHERE stage = 'before' OR x BETWEEN lower_bound AND upper_bound
+""")
+
+_LINE_STEPS = _iqr_steps(ORDER_LINES_WIDE, ["days_since_prior_order", "add_to_cart_order"], 0)
 
 LINES_WITHOUT_OUTLIERS = f"""
-WITH {_iqr_steps(ORDER_LINES_WIDE, ["days_since_prior_order", "add_to_cart_order"], 0)}
-SELECT order_id, product_id, user_id, days_since_prior_order, add_to_cart_order FROM left_2
+WITH {_LINE_STEPS} SELECT order_id, product_id, user_id, days_since_prior_order, add_to_cart_order FROM left_2
 """
 
+IQR_OUTLIER_HISTOGRAM = _histogram(f"""
+WITH {_LINE_STEPS}
+SELECT 'days_since_prior_order' AS column_name, 'before' AS stage, days_since_prior_order AS x FROM left_0
+UNION ALL SELECT 'days_since_prior_order', 'after', days_since_prior_order FROM left_1
+UNION ALL SELECT 'add_to_cart_order', 'before', add_to_cart_order FROM left_1
+UNION ALL SELECT 'add_to_cart_order', 'after', add_to_cart_order FROM left_2
+""")
+
 _TRIM_STEPS = " UNION ALL ".join(
     f"""SELECT {no} AS round_no, '{name}' AS feature, *, n_before - (SELECT count(*) FROM left_{no}) AS n_removed
     FROM quartiles_{no}"""

@@ -41,6 +41,12 @@ def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.agg(F.count("*").alias("n_lines"), *estimates)
 
 
+def next_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the user to every line of a known next order: the evidence behind the reorder labels."""
+    tables = BasketTables.read(spark, data_dir)
+    return labels.with_user(tables.train_lines, tables.orders)
+
+
 def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every catalog product that a user has bought by whether their next order contains it again."""
     return labels.label_pairs(*_candidates_and_next_products(BasketTables.read(spark, data_dir)))

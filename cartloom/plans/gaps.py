@@ -13,6 +13,7 @@ from cartloom.functions.rows import one_row_each
 from cartloom.models.base import Regressor
 from cartloom.models.boosting import BoostedRegressor
 from cartloom.models.datasets import Dataset, prepare_dataset
+from cartloom.models.kernels import KERNELS
 from cartloom.models.knn import NeighboursRegressor
 from cartloom.models.linear import ElasticNetRegressor, LeastSquaresRegressor
 from cartloom.models.svm import KernelSvmRegressor, LinearSvmRegressor
@@ -57,6 +58,13 @@ def gap_regressor_comparison(spark: SparkSession, data_dir: str, output_dir: str
     return compare_regressors(*_prepare(spark, data_dir, output_dir))
 
 
+def gap_kernel_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the kernel regressor with each of the four kernels, and write their errors and three-day hit rates."""
+    learner = REGRESSORS["gap_kernel_svm"]
+    learners = {kernel: learner.copy({learner.kernel: kernel}) for kernel in KERNELS}
+    return compare_regressors(*_prepare(spark, data_dir, output_dir), learners, "kernel_comparison")
+
+
 def gap_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how each penalty shrinks or drops features: the terms of the four squared-error models, in days."""
     dataset, _ = _prepare(spark, data_dir, output_dir)
@@ -137,7 +145,10 @@ def build_gap_dataset(training_rows: DataFrame, store: Store) -> Dataset:
 
 
 def compare_regressors(
-    dataset: Dataset, store: Store, learners: Mapping[str, Regressor] = COMPARED_REGRESSORS
+    dataset: Dataset,
+    store: Store,
+    learners: Mapping[str, Regressor] = COMPARED_REGRESSORS,
+    table: str = "regressor_comparison",
 ) -> DataFrame:
     """Write one row per regressor: the sizes of the dataset, its test errors, and its hit rate on either side."""
     by_side = regression_metrics(dataset.predictions(learners, dataset.rows), dataset.label, by=["model", "split"])
@@ -146,7 +157,7 @@ def compare_regressors(
         *[F.max(F.when(in_split(side), F.col("accuracy"))).alias(f"{side}_accuracy") for side in (TRAIN, TEST)],
     )
     comparison = one_row_each("model", learners, measured)
-    return store.write("regressor_comparison", comparison.select("model", *dataset.size_columns(), *REGRESSOR_MEASURES))
+    return store.write(table, comparison.select("model", *dataset.size_columns(), *REGRESSOR_MEASURES))
 
 
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Store]:

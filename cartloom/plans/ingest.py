@@ -32,6 +32,11 @@ def parse_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", accepted.alias("accepted"), *fields)
 
 
+def check_basket_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each input table's rows, and the null or repeated ids with which joins would lose or multiply lines."""
+    return BasketTables.read(spark, data_dir).integrity()
+
+
 def narrow_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the narrowest type for every numeric column of the six tables."""
     profile = compaction.column_profile(BasketTables.read(spark, data_dir).named(), numeric_only=True)

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in `ingest`."""
 
-from cartloom.sources.schemas import BASKET_SCHEMAS, REQUIRED_IDS
+from cartloom.sources.schemas import BASKET_SCHEMAS, REQUIRED_IDS, UNIQUE_IDS
 
 _COLUMNS = [
     (table, position, field.name, field.dataType.simpleString())
@@ -86,6 +86,13 @@ LEFT JOIN (FROM every_cell WHERE line_no <> 1 AND line_text <> '') d USING (file
 GROUP BY h.file_name, h.field_no, h.txt
 """
 
+TABLE_INTEGRITY = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS n_rows, count(*) - count({" | ".join(ids)}) AS n_null_ids,
+        CASE WHEN {table in UNIQUE_IDS} THEN count({ids[0]}) - count(DISTINCT {ids[0]}) ELSE 0 END AS n_repeated_ids
+    FROM {table}"""
+    for table, ids in REQUIRED_IDS.items()
+)
+
 _EXTREMES = " UNION ALL ".join(
     f"SELECT '{table}', '{name}', '{kind}', min({value})::BIGINT, max({value})::BIGINT FROM {table}"
     for table, _, name, kind in _COLUMNS

@@ -57,6 +57,16 @@ def prune_collinear_features(spark: SparkSession, data_dir: str, output_dir: str
     return decisions
 
 
+def sampled_pruning_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feature whether pruning on a sample of 5,000 training rows decides as pruning on all of them does."""
+    train = holdout_split(materialize(_matrix(spark, data_dir))).where(in_split(TRAIN))
+    exact, sampled = (
+        correlation.pruning_decisions(correlation.pair_statistics(rows, REORDER_FEATURES)).select("feature", "removed")
+        for rows in (train, sample_rows(train, SAMPLE_ROWS, PAIR))
+    )
+    return exact.join(sampled.withColumnRenamed("removed", "removed_by_sample"), "feature")
+
+
 def collinear_pair_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten strongest pairs behind `prune_collinear_features`, with the feature that each one removes."""
     return correlation.collinear_ranking(_training_statistics(materialize(_matrix(spark, data_dir))))

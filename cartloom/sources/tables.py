@@ -101,20 +101,30 @@ class BasketTables:
         """The given tables, by default all six, keyed by name."""
         return {table: self[table] for table in tables or BASKET_SCHEMAS}
 
+    def integrity(self) -> DataFrame:
+        """One row per table: its rows, those that lack a required id, and those that repeat a unique one."""
+        return union_all(_integrity_of(table, rows) for table, rows in self.named().items())
+
     def check(self) -> None:
         """Raise `ValueError` for null or repeated ids, with which joins would silently lose or multiply lines."""
-        null_ids = [
-            self[table].where(F.col(name).isNull()).select(F.lit(f"null {table}.{name}").alias("problem"))
-            for table, names in REQUIRED_IDS.items()
-            for name in names
-        ]
-        repeated_ids = [
-            self[table].groupBy(name).count().where("count > 1").select(F.lit(f"repeated {table}.{name}").alias("problem"))
-            for table, name in UNIQUE_IDS.items()
+        problems = [
+            f"{row.table_name} has {row.n_null_ids} rows with a null id and {row.n_repeated_ids} with a repeated id"
+            for row in self.integrity().where("n_null_ids + n_repeated_ids > 0").collect()
         ]
-        problems = union_all(null_ids + repeated_ids).groupBy("problem").count().collect()
         if problems:
-            raise ValueError("Invalid input: " + ", ".join(f"{count} {problem}" for problem, count in sorted(problems)))
+            raise ValueError("; ".join(sorted(problems)))
+
+
+def _integrity_of(table: str, rows: DataFrame) -> DataFrame:
+    lacks_id = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_IDS[table]))
+    unique_id = UNIQUE_IDS.get(table)
+    n_repeated = F.count(unique_id) - F.count_distinct(unique_id) if unique_id else F.lit(0).cast("long")
+    return rows.agg(
+        F.lit(table).alias("table_name"),
+        F.count("*").alias("n_rows"),
+        F.count_if(lacks_id).alias("n_null_ids"),
+        n_repeated.alias("n_repeated_ids"),
+    )
 
 
 def _csv_path(spark: SparkSession, folder: str, table: str) -> str:

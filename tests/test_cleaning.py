@@ -7,7 +7,7 @@ from pytest import approx
 
 from cartloom.models.forest_imputer import impute_with_forest
 from cartloom.operators.imputation import Imputer
-from cartloom.operators.outliers import IqrFilter, Winsorizer, outlier_histogram
+from cartloom.operators.outliers import IqrFilter, Winsorizer, WinsorizerModel
 from cartloom.operators.profiling import columns_with_missing, fill_report
 from cartloom.plans import cleaning, cleaning_sql, exploration_sql
 from tests.support import assert_same_rows, rows_of, run_sql, table_of, values_of
@@ -106,13 +106,12 @@ def test_reports_on_no_usable_column_are_empty(spark):
     table = table_of(spark, text=["a"])
     for estimator in (Winsorizer(columns=["text"]), IqrFilter(columns=["absent"])):
         model = estimator.fit(table)
-        assert (model.transform(table).count(), model.report(table).count()) == (1, 0)
-    assert outlier_histogram(table, {}).count() == 0
+        assert (model.transform(table).count(), model.report(table).count(), model.histogram(table).count()) == (1, 0, 0)
 
 
 def test_histograms_close_their_last_bin_and_give_a_constant_one_bin(spark):
     table = table_of(spark, x=[0, 5, 5, 9, None], none=pa.nulls(5, "int32"))
-    assert rows_of(outlier_histogram(table, {"x": (4, 6), "none": (None, None)}, n_bins=3)) == [
+    assert rows_of(WinsorizerModel(bounds={"x": (4, 6), "none": (None, None)}).histogram(table, n_bins=3)) == [
         ("x", "after", 0, 5, 5, 2),
         ("x", "before", 0, 0, 3, 1),
         ("x", "before", 1, 3, 6, 2),

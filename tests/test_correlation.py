@@ -78,3 +78,11 @@ def test_sampled_correlations_are_close(spark, medium_shop):
 def test_sampled_correlations_of_a_small_table_are_exact(spark, odd_shop):
     exact = run_sql(selection_sql.FEATURE_CORRELATIONS, odd_shop).drop_columns("n_rows")
     assert_same_rows(selection.sampled_feature_correlations(spark, odd_shop).drop("n_sampled"), exact)
+
+
+def test_pruning_on_a_sample_agrees_where_correlations_are_far_from_the_threshold(spark, medium_shop):
+    exact = run_sql(f"SELECT feature, removed FROM ({selection_sql.PRUNING_DECISIONS})", medium_shop)
+    clear = run_sql(f"FROM ({selection_sql.COLLINEAR_PAIR_RANKING}) WHERE abs_corr > 0.9", medium_shop)["removed_feature"]
+    agreement = selection.sampled_pruning_agreement(spark, medium_shop).toArrow()
+    assert_same_rows(agreement.select(["feature", "removed"]), exact)
+    assert len(clear) and set(clear.to_pylist()) <= {feature for feature, _, removed in rows_of(agreement) if removed}

@@ -30,6 +30,7 @@ STATEMENTS = {
     ingest.load_basket_csv_files: ingest_sql.LOAD_REPORT,
     ingest.infer_csv_column_types: ingest_sql.INFERRED_COLUMN_TYPES,
     ingest.parse_product_csv: ingest_sql.PARSED_PRODUCTS,
+    ingest.check_basket_tables: ingest_sql.TABLE_INTEGRITY,
     ingest.narrow_numeric_types: ingest_sql.NARROW_TYPES,
     ingest.encode_low_cardinality: ingest_sql.CATEGORY_DICTIONARY,
     ingest.compact_basket_tables: ingest_sql.FOOTPRINT_REPORT,
@@ -41,6 +42,7 @@ STATEMENTS = {
     features.user_features: features_sql.USER_FEATURES,
     features.product_features: features_sql.PRODUCT_FEATURES,
     features.user_product_features: features_sql.USER_PRODUCT_FEATURES,
+    features.next_order_lines: features_sql.NEXT_ORDER_LINES,
     features.reorder_labels: features_sql.REORDER_LABELS,
     features.label_coverage: features_sql.LABEL_COVERAGE,
     features.reorder_feature_matrix: features_sql.FEATURE_MATRIX,
@@ -49,6 +51,7 @@ STATEMENTS = {
     cleaning.winsorize_report: cleaning_sql.WINSORIZE_REPORT,
     cleaning.outlier_histogram: cleaning_sql.OUTLIER_HISTOGRAM,
     cleaning.remove_outliers_iqr: cleaning_sql.LINES_WITHOUT_OUTLIERS,
+    cleaning.iqr_outlier_histogram: cleaning_sql.IQR_OUTLIER_HISTOGRAM,
     cleaning.trim_feature_outliers: cleaning_sql.FEATURE_TRIM_REPORT,
     cleaning.winsorize_features: cleaning_sql.WINSORIZED_FEATURES,
     cleaning.impute_mean: cleaning_sql.MEAN_FILLED_ORDERS,

@@ -180,6 +180,11 @@ def test_every_user_with_a_history_gets_a_forecast(spark, odd_shop):
     assert forecasts.predicted_days.to_numpy() == approx(data.linear_outputs(EXACT_REGRESSORS["gap_ridge"], scaled))
 
 
+def test_kernels_are_compared_on_held_out_users(spark, medium_shop):
+    r2 = {row.model: row.r2 for row in gaps.gap_kernel_comparison(spark, medium_shop).collect()}
+    assert set(r2) == {"rbf", "linear", "poly", "sigmoid"} and min(r2["rbf"], r2["linear"]) >= 0.2
+
+
 def test_comparisons_of_an_empty_shop_list_every_model(spark, empty_shop):
     assert [row.n_train for row in gaps.gap_regressor_comparison(spark, empty_shop).collect()] == [0] * 10
     assert [row.f1 for row in reorders.reorder_classifier_comparison(spark, empty_shop).collect()] == [0] * 9

@@ -168,9 +168,10 @@ def test_a_tree_predicts_the_mean_of_its_leaf(spark):
     assert all(value == approx(data.labels[predictions == value].mean()) for value in set(predictions))
 
 
-def test_boosted_leaves_take_their_step_from_all_rows(spark):
-    data = Planted(spark, plane)
-    model = BoostedRegressor(n_trees=12, trees_per_pass=1, learning_rate=0.3, **COLUMNS).fit(data.table)
+@pytest.mark.parametrize(("n_rows", "group"), [(10_000, 1), (1500, 5)], ids=["several blocks", "one block"])
+def test_boosted_leaves_take_their_step_from_all_rows(spark, n_rows, group):
+    data = Planted(spark, plane, n_rows)
+    model = BoostedRegressor(n_trees=12, trees_per_group=group, learning_rate=0.3, **COLUMNS).fit(data.table)
     bins = binned_trees.to_bins(data.features, model.settings.thresholds)
     outputs = np.full(len(bins), data.labels.mean())
     for shape, values in model.trees:

@@ -59,5 +59,5 @@ def test_upserts_replace_by_precedence_then_by_age_also_across_snapshots(spark,
 def test_the_input_check_names_null_and_repeated_ids(spark):
     shops.in_memory(spark, shops.TINY).check()
     broken = shops.TINY | {"aisles": [(1, "a"), (1, "b")], "train_lines": [(14, None, 1, 1)]}
-    with pytest.raises(ValueError, match="1 null train_lines.product_id, 1 repeated aisles.aisle_id"):
+    with pytest.raises(ValueError, match="aisles has 0 .* 1 with a repeated id; train_lines has 1 rows with a null"):
         shops.in_memory(spark, broken).check()
