@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="the folder with the input tables, as Parquet or CSV")
     parser.add_argument("--output", help="the folder for the result, and for the job's tables, reports and models")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
     return parser
 

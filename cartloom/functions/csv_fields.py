@@ -23,13 +23,13 @@ _DECIMAL = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote never closes."""
+    """The fields of a line, without their quoting; null if a quote never closes."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     quotes_close = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, F.transform(quoted_fields, _unquote))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """The field without enclosing quotes, and with the doubled quotes inside them made single."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
@@ -40,7 +40,7 @@ def is_missing(text: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
-    """An unquoted field as a value of the type; null if it is missing, is no such value or overflows the type."""
+    """A field as a value of the type; null if it is missing, is no such value or overflows the type."""
     if isinstance(data_type, StringType):
         return F.when(~is_missing(text), text)
     value = text.try_cast(data_type)
@@ -50,7 +50,7 @@ def parse_value(text: Column, data_type: DataType) -> Column:
 
 
 def type_rank(text: Column) -> Column:
-    """How wide a type the unquoted field needs; null if it is missing. A column needs the maximum of its fields."""
+    """How wide a type the field needs; null if it is missing. A column needs the maximum of its fields."""
     return (
         F.when(text.isNull() | is_missing(text), None)
         .when(parse_value(text, LongType()).isNotNull(), _INFERRED_TYPES.index("bigint"))

@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # What a model's raw output is: a regressor's value, or a classifier's margin, log-odds or share of label 1.
 VALUE, MARGIN, LOG_ODDS, SHARE = "value", "margin", "log_odds", "share"
 
+# The raw outputs that stand for a certain 0 and a certain 1. Log-odds of 30 are certainty to twelve decimals.
+_CERTAIN = {MARGIN: (-1.0, 1.0), LOG_ODDS: (-30.0, 30.0), SHARE: (0.0, 1.0)}
+
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -54,16 +57,14 @@ class Regressor(Learner):
 
 
 class Classifier(Learner):
-    output = LOG_ODDS
+    output = SHARE
 
     def _fit(self, df: DataFrame) -> Transformer:
         counts = class_counts(df, self.settings.label)
         if len(counts) == 2:
             return self._learn(TrainingSet(df, sum(counts.values()), balanced_weights(counts)))
         log.warning("%s was not given both classes, and will predict a constant.", type(self).__name__)
-        # Log-odds of 30 are certainty to twelve decimals, and a margin of 1 already has no loss.
-        size = 30.0 if self.output == LOG_ODDS else 1.0
-        return LinearModel.constant(self.settings.features, size if 1 in counts else -size, self.output)
+        return LinearModel.constant(self.settings.features, _CERTAIN[self.output][1 in counts], self.output)
 
 
 class LinearModel(Stage, Model):
@@ -71,7 +72,7 @@ class LinearModel(Stage, Model):
 
     coefficients = Setting("The weight of each feature.")
     intercept = Setting("The output when every feature is 0.", 0.0)
-    output = Setting("How the sum is presented: 'value', 'margin' or 'log_odds'.", VALUE)
+    output = Setting("What the sum is: 'value', 'margin', 'log_odds' or 'share'.", VALUE)
 
     @classmethod
     def of(cls, features: Sequence[str], weights: Sequence[float], intercept: float, output: str) -> "LinearModel":

@@ -70,7 +70,7 @@ class BoostedModel(TableStage, Model):
     features = Setting("The feature columns.", ())
     thresholds = Setting("The bin boundaries of each feature.")
     base = Setting("The output before any tree.", 0.0)
-    output = Setting("How the sum is presented: 'value' or 'log_odds'.", VALUE)
+    output = Setting("What the sum is: 'value' or 'log_odds'.", VALUE)
 
     @property
     def trees(self) -> list[Tree]:
@@ -157,7 +157,9 @@ def _advance(trees: list[Tree]) -> Callable[[Block], Block]:
     return lambda block: block._replace(outputs=block.outputs + _sum_of_trees(trees, block.features))
 
 
-def _choose_splits(blocks: Blocks, turn: int, n_new: int, objective: _Objective, limits: GrowthLimits) -> list[TreeShape]:
+def _choose_splits(
+    blocks: Blocks, turn: int, n_new: int, objective: _Objective, limits: GrowthLimits
+) -> list[TreeShape]:
     """The shapes of the next `n_new` trees, dealt out among the blocks whose turn it is.
 
     About 1 / learning_rate trees can usefully start from the same residuals, so no more blocks than that take part.

@@ -54,6 +54,7 @@ class RidgeClassifier(Classifier):
 class LogisticClassifier(Classifier):
     """Minimises penalty + C * class-balanced sum of log losses, the penalty being |w|² / 2 ('l2') or |w|₁ ('l1')."""
 
+    output = LOG_ODDS
     C = Setting("The weight of the losses against the penalty.", 1.0)
     penalty = Setting("'l2', or 'l1', which can switch features off.", "l2")
     max_iter = Setting("The most passes over the training rows.", 200)

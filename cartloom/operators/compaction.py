@@ -93,7 +93,7 @@ def encode(df: DataFrame, categories: Categories) -> DataFrame:
         coded = F.when(column(name).isNull(), NULL_CODE)
         for index, value in enumerate(values):
             coded = coded.when(column(name) == value, index)
-        return coded.otherwise(F.raise_error(F.lit(f"{name} holds a value that is not in its dictionary."))).cast("byte")
+        return coded.otherwise(F.raise_error(F.lit(f"{name} has a value that is not in its dictionary."))).cast("byte")
 
     return df.withColumns({name: code(name, values) for name, values in categories.items()})
 

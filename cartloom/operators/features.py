@@ -122,21 +122,26 @@ def purchase_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     purchases = lines.groupBy("order_id", "product_id").agg(
         F.count("*").alias("n_lines"), *_sum_and_count("reordered"), *_sum_and_count("add_to_cart_order")
     )
-    pairs = purchases.join(order_sequence(orders), "order_id", "left").groupBy(PAIR)
+    measures = ("reordered", "add_to_cart_order", "order_number")
+    pairs = with_order_numbers(purchases, orders).groupBy(PAIR)
     return pairs.agg(
         F.count("*").alias("n_orders"),
         F.col("user_id").isNotNull().cast("int").alias("n_users"),
-        *_sums("n_lines", "reordered_sum", "reordered_count", "add_to_cart_order_sum", "add_to_cart_order_count"),
-        F.sum(F.col("order_number") * F.col("n_lines")).alias("order_number_sum"),
-        F.sum(F.when(F.col("order_number").isNotNull(), F.col("n_lines"))).alias("order_number_count"),
-        F.max("order_number").alias("last_order_number"),
+        *_sums("n_lines", *[f"{name}_{part}" for name in measures for part in ("sum", "count")]),
+        F.max("last_order_number").alias("last_order_number"),
     )
 
 
-def line_terms(*names: str) -> list[Column]:
-    """What a single line adds to the sum and to the count of each of these columns."""
-    sums = [F.col(name).alias(f"{name}_sum") for name in names]
-    return sums + [F.col(name).isNotNull().cast("int").alias(f"{name}_count") for name in names]
+def with_order_numbers(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Totals within one order each, with that order's user and the totals of its number; null if it is unknown."""
+    order_number, n_lines = F.col("order_number"), F.col("n_lines")
+    return totals.join(order_sequence(orders), "order_id", "left").withColumns(
+        {
+            "order_number_sum": order_number * n_lines,
+            "order_number_count": F.when(order_number.isNotNull(), n_lines),
+            "last_order_number": order_number,
+        }
+    )
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:

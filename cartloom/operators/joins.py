@@ -59,22 +59,12 @@ def line_outcomes(line_tables: Mapping[str, DataFrame], tables: BasketTables) ->
     """
     lines = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in line_tables.items())
     unknown_orders = materialize(lines.select("order_id").distinct().join(tables.orders, "order_id", "left_anti"))
-    product_outcomes = (
-        tables.products.join(tables.aisles.withColumn("has_aisle", F.lit(True)), "aisle_id", "left")
-        .join(tables.departments.withColumn("has_department", F.lit(True)), "department_id", "left")
-        .select(
-            "product_id",
-            F.when(F.col("has_aisle").isNull(), "no_aisle")
-            .when(F.col("has_department").isNull(), "no_department")
-            .otherwise("matched")
-            .alias("product_outcome"),
-        )
-    )
-    return (
-        lines.join(unknown_orders.withColumn("order_outcome", F.lit("no_order")), "order_id", "left")
-        .join(product_outcomes, "product_id", "left")
-        .select(*lines.columns, F.coalesce("order_outcome", "product_outcome", F.lit("no_product")).alias("outcome"))
-    )
+    marked = lines.join(unknown_orders.withColumn("no_order", F.lit(True)), "order_id", "left")
+    outcome = F.when(F.col("no_order"), "no_order")
+    for kind, table in (("product", tables.products), ("aisle", tables.aisles), ("department", tables.departments)):
+        marked = marked.join(table.withColumn(f"has_{kind}", F.lit(True)), f"{kind}_id", "left")
+        outcome = outcome.when(F.col(f"has_{kind}").isNull(), f"no_{kind}")
+    return marked.select(*lines.columns, outcome.otherwise("matched").alias("outcome"))
 
 
 def summarise_outcomes(outcomes: DataFrame) -> DataFrame:

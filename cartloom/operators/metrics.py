@@ -69,7 +69,8 @@ def regression_metrics(
     """
     error = F.abs(F.col("prediction").cast("double") - F.col(label))
     mse, n_within = F.avg(error * error), F.count_if(error <= tolerance)
-    r2 = F.when(F.min(label) < F.max(label), 1 - F.try_divide(mse, F.var_pop(label))).otherwise((mse == 0).cast("double"))
+    explained = 1 - F.try_divide(mse, F.var_pop(label))
+    r2 = F.when(F.min(label) < F.max(label), explained).otherwise((mse == 0).cast("double"))
     return predicted.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         mse.alias("mse"),
@@ -88,7 +89,8 @@ def _score_curve(scored: DataFrame, label: str, by: Sequence[str], extras: Seque
     ranges, the sums run within each range, and each range adds the totals of the ranges before it.
     """
     classes = {"positives": F.col(label) == 1, "negatives": F.col(label) != 1}
-    counts = scored.groupBy(*by, "score").agg(*[F.count_if(test).alias(name) for name, test in classes.items()], *extras)
+    class_counts = [F.count_if(test).alias(name) for name, test in classes.items()]
+    counts = scored.groupBy(*by, "score").agg(*class_counts, *extras)
     # Range boundaries come from a sample, so they are stored: both readers below must see the same ones.
     ranges = materialize(counts.repartitionByRange(*by, F.desc("score")).withColumn("range", F.spark_partition_id()))
     ranges = ranges.withColumn("range_key", F.struct(*by, "range"))

@@ -17,7 +17,7 @@ from cartloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SIDE_STATISTICS = [f"{name}_{side}" for name in ("mean", "scatter", "low", "high") for side in "ab"]
-_PARTIAL_SCHEMA = "a int, b int, n bigint, scatter_ab double, " + ", ".join(f"{name} double" for name in _SIDE_STATISTICS)
+_PARTIAL_SCHEMA = "a int, b int, n bigint, scatter_ab double" + "".join(f", {name} double" for name in _SIDE_STATISTICS)
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     partials = values.mapInArrow(_partition_moments, _PARTIAL_SCHEMA)
 
     n, same_pair = F.col("n"), Window.partitionBy("a", "b")
-    overall = {f"overall_{side}": F.sum(n * F.col(f"mean_{side}")).over(same_pair) / F.sum(n).over(same_pair) for side in "ab"}
+    n_total = F.sum(n).over(same_pair)
+    overall = {f"overall_{side}": F.sum(n * F.col(f"mean_{side}")).over(same_pair) / n_total for side in "ab"}
 
     def offset(side: str) -> Column:
         return F.col(f"mean_{side}") - F.col(f"overall_{side}")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import TIE_DECIMALS
@@ -103,7 +103,9 @@ def _draw_cells(points: DataFrame, layout: Layout) -> Cells:
 def _bounding_boxes(points: DataFrame, width: int) -> DataFrame:
     axes = [F.col("vector")[axis] for axis in range(width)]
     return points.groupBy("cell").agg(
-        F.count("*").alias("n_points"), F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")
+        F.count("*").alias("n_points"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
     )
 
 

@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.columns import number
-from cartloom.functions.rows import as_rows, record
+from cartloom.functions.columns import number, numbered_cells
+from cartloom.functions.rows import small_table
 
 # The first pass knows no range, so it uses a logarithmic scale, on which all doubles span under 400,000 buckets.
 LOG_BUCKETS_PER_UNIT = 256
@@ -69,18 +69,13 @@ def approximate_quantiles(
     """One sketch pass: per column and percent, a value of the column whose rank is off by at most `rank_error` * n."""
     # Half of the allowance is left for rounding the wanted rank to a whole one.
     accuracy = math.ceil(2 / rank_error)
-    fractions = [pct / 100 for pct in percents]
-    sketches = [
-        record(
-            column_name=name,
-            n_values=F.count(number(name)),
-            estimates=F.percentile_approx(number(name), fractions, accuracy),
-        )
-        for name in columns
-    ]
-    estimates = [record(pct=pct, estimate=F.get("estimates", index)) for index, pct in enumerate(percents)]
-    rows = df.select(as_rows(sketches)).select("column_name", "n_values", as_rows(estimates))
-    return rows.select("column_name", "pct", "n_values", "estimate")
+    sketch = F.percentile_approx("value", [pct / 100 for pct in percents], accuracy).alias("estimates")
+    sketches = df.select(numbered_cells(columns)).groupBy("index").agg(F.count("value").alias("n_values"), sketch)
+    wanted = [(index, name, place, pct) for index, name in enumerate(columns) for place, pct in enumerate(percents)]
+    rows = small_table(df.sparkSession, wanted, "index int, column_name string, place int, pct int")
+    return rows.join(sketches, "index", "left").select(
+        "column_name", "pct", F.zeroifnull("n_values").alias("n_values"), F.get("estimates", "place").alias("estimate")
+    )
 
 
 def _zoom_in(

@@ -18,7 +18,8 @@ WITH split AS (
     SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),', 1) AS fields
     FROM csv_lines
 ), cells AS (
-    SELECT * EXCLUDE (fields), len(fields) AS n_fields, unnest(fields) AS raw, generate_subscripts(fields, 1) AS field_no
+    SELECT * EXCLUDE (fields), len(fields) AS n_fields,
+        unnest(fields) AS raw, generate_subscripts(fields, 1) AS field_no
     FROM split WHERE array_to_string(fields, ',') = line_text
 ), unquoted AS (
     SELECT *, CASE WHEN regexp_full_match(raw, '"(?:[^"]|"")*"') THEN replace(raw[2:-2], '""', '"') ELSE raw END AS txt
@@ -129,8 +130,9 @@ QUALIFY count(*) OVER (PARTITION BY table_name, column_name) < 10
 """
 
 _COLUMN_SIZES = " UNION ALL ".join(
-    f"SELECT '{table}', '{name}', count(*), coalesce(sum({f'strlen({name})' if kind == 'string' else 8}), 0) FROM {table}"
+    f"SELECT '{table}', '{name}', count(*), coalesce(sum({size}), 0) FROM {table}"
     for table, _, name, kind in _COLUMNS
+    for size in [f"strlen({name})" if kind == "string" else 8]
 )
 
 FOOTPRINT_REPORT = f"""

@@ -28,7 +28,8 @@ def scaled(name: str, method: str = "standard", fitted_on: str = "true") -> str:
 ORDER_SPLIT = with_split("SELECT order_id, user_id FROM basket_orders")
 
 BALANCED_CLASS_WEIGHTS = f"""
-SELECT *, count(*) OVER () / (count(DISTINCT reordered) OVER () * count(*) OVER (PARTITION BY reordered)) AS class_weight
+SELECT *,
+    count(*) OVER () / (count(DISTINCT reordered) OVER () * count(*) OVER (PARTITION BY reordered)) AS class_weight
 FROM ({features_sql.REORDER_LABELS})
 """
 

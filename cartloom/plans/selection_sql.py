@@ -11,7 +11,8 @@ def _pair_statistics(source: str, columns: list[str]) -> str:
     """One row per two columns at positions a < b, with their correlation and each one's own variance."""
     pairs = ", ".join(
         f"""{{a: {a}, b: {b}, feature_a: '{x}', feature_b: '{y}', n_rows: count({x}::DOUBLE + {y}),
-            abs_corr: nullif(abs(corr({x}, {y})), 'NaN'::DOUBLE), variance_a: var_samp({x}), variance_b: var_samp({y})}}"""
+            abs_corr: nullif(abs(corr({x}, {y})), 'NaN'::DOUBLE),
+            variance_a: var_samp({x}), variance_b: var_samp({y})}}"""
         for a, x in enumerate(columns)
         for b, y in enumerate(columns)
         if a < b

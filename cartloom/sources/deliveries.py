@@ -16,9 +16,10 @@ from cartloom.functions import csv_fields
 from cartloom.functions.arithmetic import total
 from cartloom.functions.rows import union_all
 from cartloom.sources.schemas import BASKET_SCHEMAS, REQUIRED_IDS
-from cartloom.sources.store import Store
+from cartloom.sources.store import Store, materialize
 
 QUARANTINE = "rejected_lines"
+_QUARANTINE_COLUMNS = ["source_table", "file_name", "line_no", "line_id", "line_text", "rejection"]
 
 
 class LoadedDeliveries(NamedTuple):
@@ -31,25 +32,33 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The data lines delivered for `table`, with that table's typed columns and `rejection` added.
+def parse_lines(lines: DataFrame, *tables: str) -> DataFrame:
+    """The data lines delivered for the given tables, with those tables' typed columns and `rejection` added.
 
-    `rejection` is null for a readable line. Otherwise it is 'unclosed_quote', 'field_count', 'bad_number' or
-    'missing_id', whichever applies first, and the typed columns are not to be trusted.
+    A column is null in the lines of a table that lacks it. `rejection` is null for a readable line. Otherwise it is
+    'unclosed_quote', 'field_count', 'bad_number' or 'missing_id', whichever applies first, and the typed columns are
+    not to be trusted.
     """
-    schema = BASKET_SCHEMAS[table]
-    own_lines = _with_fields(data_lines(lines).where(F.col("source_table") == table))
-    texts = {f"_{name}": csv_fields.unquote(F.get("fields", index)) for index, name in enumerate(schema.names)}
-    values = {field.name: csv_fields.parse_value(F.col(f"_{field.name}"), field.dataType) for field in schema}
-    unreadable = [F.col(name).isNull() & ~csv_fields.is_missing(F.col(f"_{name}")) for name in schema.names]
+    schemas = {table: BASKET_SCHEMAS[table] for table in tables}
+    types = {field.name: field.dataType for schema in schemas.values() for field in schema}
+    texts, values, unreadable, absent = {}, {}, [], []
+    for name, data_type in types.items():
+        positions = {table: schema.names.index(name) for table, schema in schemas.items() if name in schema.names}
+        texts[f"{name}_text"] = F.get("fields", _by_table(positions))
+        text, no_value = F.col(f"{name}_text"), F.col(name).isNull()
+        values[name] = csv_fields.parse_value(text, data_type)
+        unreadable.append(no_value & ~csv_fields.is_missing(text))
+        if requiring := [table for table in tables if name in REQUIRED_IDS[table]]:
+            absent.append(no_value & F.col("source_table").isin(requiring))
     rejection = (
         F.when(F.col("fields").isNull(), "unclosed_quote")
-        .when(F.size("fields") != len(schema), "field_count")
+        .when(F.size("fields") != _by_table({table: len(schema) for table, schema in schemas.items()}), "field_count")
         .when(reduce(operator.or_, unreadable), "bad_number")
-        .when(reduce(operator.or_, [F.col(name).isNull() for name in REQUIRED_IDS[table]]), "missing_id")
+        .when(reduce(operator.or_, absent), "missing_id")
     )
+    own_lines = _with_fields(data_lines(lines).where(F.col("source_table").isin(*tables)))
     parsed = own_lines.withColumns(texts).withColumns(values)
-    return parsed.select(*lines.columns, *schema.names, _evaluated_once(rejection).alias("rejection"))
+    return parsed.select(*lines.columns, *types, _evaluated_once(rejection).alias("rejection"))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -58,16 +67,24 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines, with their origin and the reason."""
-    rejected = parsed.where(F.col("rejection").isNotNull())
-    return rejected.select("source_table", "file_name", "line_no", "line_id", "line_text", "rejection")
+    return parsed.where(F.col("rejection").isNotNull()).select(_QUARANTINE_COLUMNS)
 
 
 def load_deliveries(lines: DataFrame, store: Store) -> LoadedDeliveries:
-    """Write the six typed tables and the quarantine. Repeated lines and keys all load."""
-    parsed = {table: parse_lines(lines, table) for table in BASKET_SCHEMAS}
-    tables = {table: accepted_lines(rows).select(BASKET_SCHEMAS[table].names) for table, rows in parsed.items()}
-    stored = store.write_all({QUARANTINE: union_all(map(rejected_lines, parsed.values()))} | tables)
-    return LoadedDeliveries({table: stored[table] for table in tables}, stored[QUARANTINE])
+    """Write the six typed tables and the quarantine. Repeated lines and keys all load.
+
+    The text is read and parsed once, into a scratch table partitioned by destination.
+    """
+    rejected = F.col("rejection").isNotNull()
+    routed = parse_lines(lines, *BASKET_SCHEMAS).withColumns(
+        {"destination": F.when(rejected, QUARANTINE).otherwise(F.col("source_table"))}
+        | {name: F.when(rejected, F.col(name)) for name in lines.columns}
+    )
+    staged = materialize(routed, partition_by="destination")
+    columns = {table: schema.names for table, schema in BASKET_SCHEMAS.items()} | {QUARANTINE: _QUARANTINE_COLUMNS}
+    parts = {name: staged.where(F.col("destination") == name).select(names) for name, names in columns.items()}
+    stored = store.write_all(parts)
+    return LoadedDeliveries({table: stored[table] for table in BASKET_SCHEMAS}, stored[QUARANTINE])
 
 
 def load_report(lines: DataFrame, loaded: LoadedDeliveries) -> DataFrame:
@@ -111,6 +128,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _by_table(numbers: dict[str, int]) -> Column:
+    """The number given for the line's `source_table`, or null."""
+    return F.coalesce(*[F.when(F.col("source_table") == table, number) for table, number in numbers.items()])
+
+
 def _evaluated_once(value: Column) -> Column:
     """The value behind a one-row generator. Catalyst would otherwise copy its expression into every later filter."""
     return F.explode(F.array(value))
@@ -123,8 +145,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per field of every line whose quotes close."""
     counted = _with_fields(lines).withColumn("n_fields", F.size("fields"))
-    cells = counted.select("file_name", "n_fields", F.posexplode_outer("fields").alias("field_index", "field"))
-    return cells.where(F.col("field_index").isNotNull()).withColumn("text", csv_fields.unquote(F.col("field")))
+    cells = counted.select("file_name", "n_fields", F.posexplode_outer("fields").alias("field_index", "text"))
+    return cells.where(F.col("field_index").isNotNull())
 
 
 def _control_totals(table: str, rows: DataFrame) -> DataFrame:

@@ -56,9 +56,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, so that later passes scan only the columns they need."""
-    return _write_and_reopen(df, f"{scratch_folder(df.sparkSession)}/rows")
+    return _write_and_reopen(df, f"{scratch_folder(df.sparkSession)}/rows", partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -98,9 +98,11 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, label: str = "full", partition_by: str | None = None) -> DataFrame:
-        """Store `df` as the next version of a table, and return the stored rows."""
-        return _write_and_reopen(df, self._next_path(name, label), partition_by)
+    def write(
+        self, name: str, df: DataFrame, label: str = "full", partition_by: str | None = None, **options
+    ) -> DataFrame:
+        """Store `df` as the next version of a table, with any Parquet writer options, and return the stored rows."""
+        return _write_and_reopen(df, self._next_path(name, label), partition_by, **options)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side, and return the stored rows by name."""
@@ -148,8 +150,8 @@ def _stages_of(model: Transformer) -> list[Transformer]:
     return [model]
 
 
-def _write_and_reopen(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    df.write.parquet(path, partitionBy=partition_by)
+def _write_and_reopen(df: DataFrame, path: str, partition_by: str | None, **options) -> DataFrame:
+    df.write.options(**options).parquet(path, partitionBy=partition_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
 

@@ -1,0 +1,40 @@
+"""Map-side combining for streams.
+
+A stream may end in only one running aggregate, and gets no adaptive splitting of hot keys. So the steps before that
+aggregate reduce their rows within each task instead, without state or shuffle.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+CHUNK_ROWS = 1_000_000
+
+
+def partial_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with equal keys merged within each chunk of a task's input. The other columns are longs to add up."""
+    names = rows.columns
+    sums = [(name, "sum") for name in names if name not in keys]
+
+    def merged(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        totals = pa.Table.from_batches(chunk).group_by(keys, use_threads=False).aggregate(sums)
+        return totals.rename_columns({f"{name}_sum": name for name, _ in sums}).select(names).to_batches()
+
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, n_rows = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            n_rows += batch.num_rows
+            if n_rows >= CHUNK_ROWS:
+                yield from merged(chunk)
+                chunk, n_rows = [], 0
+        if chunk:
+            yield from merged(chunk)
+
+    return rows.mapInArrow(merge_chunks, rows.schema)
+
+
+def first_sightings(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch where it first appears, however late its repeats come."""
+    return partial_sums(keys, keys.columns).dropDuplicates()

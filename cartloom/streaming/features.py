@@ -14,12 +14,12 @@ from cartloom.operators import features
 from cartloom.sources.keyed_table import KeyedTable
 from cartloom.sources.schemas import GAP
 from cartloom.sources.store import materialize
-from cartloom.streaming.runner import first_sightings
+from cartloom.streaming.combining import first_sightings, partial_sums
 
 
 def running_user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """`features.user_features` of all lines so far. An order's gap enters once, when its first line arrives."""
-    line_totals = lines.select("order_id", F.lit(1).alias("n_lines"), *features.line_terms("reordered"))
+    line_totals = _line_totals(lines, ["order_id"], ["reordered"])
     new_orders = first_sightings(lines.select("order_id")).withColumn("n_orders", F.lit(1))
     totals = union_all([line_totals, new_orders]).join(features.order_sequence(orders), "order_id")
     once_per_order = totals.withColumn(GAP, F.when(F.col("n_orders") == 1, F.col(GAP)))
@@ -28,16 +28,12 @@ def running_user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def running_product_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """`features.product_features` of all lines so far, with exact distinct counts."""
-    history = lines.join(features.order_sequence(orders), "order_id", "left")
-    line_totals = history.select(
-        "product_id",
-        *features.line_terms("reordered", "add_to_cart_order", "order_number"),
-        F.col("order_number").alias("last_order_number"),
-    )
+    purchases = _line_totals(lines, ["order_id", "product_id"], ["reordered", "add_to_cart_order"])
+    history = features.with_order_numbers(purchases, orders)
     # Orders and users share one state store; the two counters tell them apart.
     buyers = [record(id=F.col("order_id"), n_orders=1, n_users=0), record(id=F.col("user_id"), n_orders=0, n_users=1)]
     new_buyers = first_sightings(history.select("product_id", as_rows(buyers)).where(F.col("id").isNotNull()))
-    return features.summarise_products(union_all([line_totals, new_buyers]))
+    return features.summarise_products(union_all([history, new_buyers]))
 
 
 def upsert_changes(running: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -65,3 +61,11 @@ def merge_pair_features(table: KeyedTable, lines: DataFrame, orders: DataFrame,
         totals = materialize(features.merge_pair_totals(earlier.select(totals.columns).unionByName(totals)))
     users = materialize(totals.groupBy("user_id").agg(F.max("last_order_number").alias("user_last_order_number")))
     table.upsert(features.summarise_pairs(totals, users).select(*totals.columns, *features.PAIR_FEATURES), batch)
+
+
+def _line_totals(lines: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Partial totals per key: the number of lines, and the sum and count of each measure."""
+    terms = {"n_lines": F.lit(1)}
+    for name in measures:
+        terms |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull()}
+    return partial_sums(lines.select(*keys, *[term.cast("long").alias(name) for name, term in terms.items()]), keys)

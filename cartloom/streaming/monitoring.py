@@ -9,7 +9,7 @@ from cartloom.functions.rows import union_all
 from cartloom.operators.labels import PAIR, with_user
 from cartloom.operators.metrics import with_confusion_rates
 from cartloom.sources.store import Store
-from cartloom.streaming.runner import first_sightings
+from cartloom.streaming.combining import first_sightings
 
 _COUNTS = ["n_users", "tp", "fp", "fn", "tn"]
 

@@ -1,8 +1,7 @@
 """Reading tables as streams, and starting queries that resume where they stopped."""
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,6 +10,7 @@ from cartloom.sources.store import Store
 from cartloom.sources.tables import read_table, table_path
 
 MAX_FILES_PER_BATCH = 1000
+REPLAY_FILE_ROWS = 250_000
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -19,7 +19,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay(data_dir: str, table: str, store: Store, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least about `n_batches` batches, to backfill a streaming job.
+    """A stored table as a stream of about `n_batches` batches, or more if it is huge, to backfill a streaming job.
 
     A table of enough files is streamed where it lies. A smaller one is first cut into files in the store, once, so
     that a restarted job finds the files that its checkpoint names.
@@ -29,9 +29,11 @@ def replay(data_dir: str, table: str, store: Store, n_batches: int = 3) -> DataF
     if len(rows.inputFiles()) < max(n_batches, 2):
         landing = f"landing/{table}"
         if not store.versions(landing):
-            store.write(landing, rows.repartition(n_batches))
+            n_rows = max(rows.count(), 1)
+            n_files = n_batches * math.ceil(n_rows / n_batches / REPLAY_FILE_ROWS)
+            store.write(landing, rows, maxRecordsPerFile=math.ceil(n_rows / n_files))
         rows, folder = store.read(landing), store.versions(landing)[-1].path
-    files_per_batch = min(max(len(rows.inputFiles()) // n_batches, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(round(len(rows.inputFiles()) / n_batches), 1), MAX_FILES_PER_BATCH)
     return read_stream(spark, folder, table, files_per_batch)
 
 
@@ -42,18 +44,3 @@ def start(writer: DataStreamWriter, store: Store, name: str, interval: str | Non
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
-
-
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch where it first appears, however late its repeats come.
-
-    Streaming deduplication shuffles every row, so repeats within an Arrow batch are dropped first. A hot key then
-    reaches its task once per Arrow batch rather than once per row.
-    """
-
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return keys.mapInArrow(drop_repeats, keys.schema).dropDuplicates()

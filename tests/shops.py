@@ -47,7 +47,7 @@ TINY = {
 
 # These lines are made up, and damaged on purpose.
 DAMAGED_LINES = {
-    "products": ['7,"cut off, in quotes', "8,short,1", "9,long,1,1,1", ",no id,1,1", "10,words,one,1", "", '11,"NA","",'],
+    "products": ['7,"cut off, quoted', "8,short,1", "9,long,1,1,1", ",no id,1,1", "10,words,one,1", "", '11,"NA","",'],
     "basket_orders": [
         "1,,prior,1,1,1,",
         "2,5,prior,3000000000,1,1,",

@@ -36,7 +36,7 @@ def rows_of(table) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal column names, types and rows, in any order, with doubles equal up to the tolerance."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names and actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     def same(first, second):

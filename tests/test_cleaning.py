@@ -106,7 +106,7 @@ def test_reports_on_no_usable_column_are_empty(spark):
     table = table_of(spark, text=["a"])
     for estimator in (Winsorizer(columns=["text"]), IqrFilter(columns=["absent"])):
         model = estimator.fit(table)
-        assert (model.transform(table).count(), model.report(table).count(), model.histogram(table).count()) == (1, 0, 0)
+        assert [view(table).count() for view in (model.transform, model.report, model.histogram)] == [1, 0, 0]
 
 
 def test_histograms_close_their_last_bin_and_give_a_constant_one_bin(spark):

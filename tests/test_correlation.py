@@ -32,7 +32,7 @@ def test_each_pair_uses_the_rows_where_both_are_present(spark):
 
 
 def test_undefined_correlations_are_null(spark):
-    table = table_of(spark, x=[0.1, 0.1, 0.1, 9.0, 7.0], where_x_is_constant=[1, 2, 4, None, None], once=[1, *[None] * 4])
+    table = table_of(spark, x=[0.1, 0.1, 0.1, 9.0, 7.0], while_x_is_flat=[1, 2, 4, None, None], once=[1, *[None] * 4])
     pairs = correlation.correlation_matrix(pair_statistics(table, table.columns[1:]))
     assert [row[2:] for row in rows_of(pairs)] == [(1, None), (1, None), (3, None)]
 
@@ -82,7 +82,8 @@ def test_sampled_correlations_of_a_small_table_are_exact(spark, odd_shop):
 
 def test_pruning_on_a_sample_agrees_where_correlations_are_far_from_the_threshold(spark, medium_shop):
     exact = run_sql(f"SELECT feature, removed FROM ({selection_sql.PRUNING_DECISIONS})", medium_shop)
-    clear = run_sql(f"FROM ({selection_sql.COLLINEAR_PAIR_RANKING}) WHERE abs_corr > 0.9", medium_shop)["removed_feature"]
+    severe_pairs = f"FROM ({selection_sql.COLLINEAR_PAIR_RANKING}) WHERE abs_corr > 0.9"
+    clear = run_sql(severe_pairs, medium_shop)["removed_feature"]
     agreement = selection.sampled_pruning_agreement(spark, medium_shop).toArrow()
     assert_same_rows(agreement.select(["feature", "removed"]), exact)
     assert len(clear) and set(clear.to_pylist()) <= {feature for feature, _, removed in rows_of(agreement) if removed}

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, rows_of, session_settings, table_of,
 
 
 def fields_of(spark, lines):
-    fields = F.transform(csv_fields.split_fields(F.col("line")), csv_fields.unquote)
+    fields = csv_fields.split_fields(F.col("line"))
     return values_of(table_of(spark, line=lines).withColumn("fields", fields), "fields")
 
 

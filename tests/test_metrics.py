@@ -8,7 +8,8 @@ from tests.support import rows_of, session_settings, table_of
 
 def test_tied_scores_enter_together(spark):
     scored = table_of(spark, score=[0.9, 0.8, 0.8, 0.4, 0.3, 0.1], y=[1, 0, 1, 0, 1, 0], prediction=[1, 1, 1, 0, 0, 0])
-    assert rows_of(metrics.classification_metrics(scored, "y")) == [approx((2, 1, 1, 2, *[2 / 3] * 4, 13 / 18, 34 / 45))]
+    (measured,) = rows_of(metrics.classification_metrics(scored, "y"))
+    assert measured == approx((2, 1, 1, 2, *[2 / 3] * 4, 13 / 18, 34 / 45))
 
 
 def test_one_class_has_no_ranking_and_zero_denominators_give_zero(spark):
@@ -21,8 +22,9 @@ def test_running_sums_carry_across_score_ranges_also_for_a_null_group(spark):
     groups = draw.choice(np.array(["hot", "hot", "hot", "rare", None]), 6000)
     scores = np.where(draw.random(6000) < 1 / 3, 0.5, draw.normal(size=6000).round(3))
     labels = (draw.random(6000) < brute_force.sigmoid(scores - 1)).astype(int)
+    scored = table_of(spark, group=groups, score=scores, y=labels)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = metrics.ranking_metrics(table_of(spark, group=groups, score=scores, y=labels), "y", ["group"]).collect()
+        result = metrics.ranking_metrics(scored, "y", ["group"]).collect()
     assert len(result) == 3
     for row in result:
         member = groups == row.group

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -91,7 +91,8 @@ def test_collinear_and_constant_features(spark):
 @pytest.mark.parametrize("rule", [plane, lambda x, y, error: np.where(error > 2.5, 1e6, (x > 1) * 7.0)])
 def test_linear_svr_reaches_its_minimum(spark, rule):
     data = Planted(spark, rule, n_copies=500)
-    solutions = terms(LinearSvmRegressor(**COLUMNS).fit(data.table)), brute_force.insensitive(data.features, data.labels, 0.05)
+    model = LinearSvmRegressor(**COLUMNS).fit(data.table)
+    solutions = terms(model), brute_force.insensitive(data.features, data.labels, 0.05)
     reached, best = (brute_force.insensitive_objective(data.features, data.labels, each, 0.05) for each in solutions)
     assert reached == approx(best, rel=3e-4)
 
@@ -188,7 +189,7 @@ def test_boosting_in_groups_is_as_accurate_as_mllib(spark):
 
     data, held_out = Planted(spark, rule, 6000), Planted(spark, rule, seed=1)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    mllib = PipelineModel([assembler, GBTRegressor(maxIter=40, maxDepth=5, seed=0).fit(assembler.transform(data.table))])
+    mllib = Pipeline(stages=[assembler, GBTRegressor(maxIter=40, maxDepth=5, seed=0)]).fit(data.table)
     grouped = BoostedRegressor(n_trees=40, max_depth=5, **COLUMNS).fit(data.table)
     ours, theirs = (brute_force.r_squared(held_out.labels, held_out.outputs(model)) for model in (grouped, mllib))
     assert ours > theirs - 0.03
@@ -219,7 +220,9 @@ def test_grown_trees_equal_best_first_growth(max_depth, max_leaves):
 
 
 @pytest.mark.parametrize(
-    "learner", [ForestRegressor(n_trees=3, max_depth=4, **COLUMNS), BoostedRegressor(n_trees=5, **COLUMNS)], ids=class_name
+    "learner",
+    [ForestRegressor(n_trees=3, max_depth=4, **COLUMNS), BoostedRegressor(n_trees=5, **COLUMNS)],
+    ids=class_name,
 )
 def test_random_fits_do_not_depend_on_the_layout_of_their_input(spark, learner):
     table = Planted(spark, wave).table

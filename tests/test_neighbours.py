@@ -59,7 +59,7 @@ def test_a_missing_feature_is_an_error(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(seed=st.integers(0, 10**6), n_points=st.integers(1, 5000), k=st.integers(1, 12), offset=st.sampled_from([0, 1e6]))
+@given(st.integers(0, 10**6), st.integers(1, 5000), st.integers(1, 12), st.sampled_from([0, 1e6]))
 def test_the_search_within_a_task_equals_brute_force(seed, n_points, k, offset):
     queries, points = awkward_points(60, seed) + offset, awkward_points(n_points, seed + 1) + offset
     _, matches = cells.search(queries, np.full(60, np.inf), points, k)

@@ -85,7 +85,8 @@ def test_the_stages_work_in_a_standard_pipeline(spark, tmp_path):
 def test_test_rows_never_reach_the_fitted_statistics(spark, store):
     draw = np.random.default_rng(0)
     rows = table_of(spark, user_id=np.arange(80) % 8 + 1, x=draw.random(80), y=draw.random(80), label=np.zeros(80))
-    distorted = rows.withColumns({name: F.when(F.col("user_id").isin(5, 8), 1e6).otherwise(F.col(name)) for name in "xy"})
+    is_held_out = F.col("user_id").isin(5, 8)
+    distorted = rows.withColumns({name: F.when(is_held_out, 1e6).otherwise(F.col(name)) for name in "xy"})
     plain, changed = (
         prepare_dataset(table, ["id"], ["x", "y"], "label", store, "dataset", CollinearityPruner())
         for table in (rows, distorted)

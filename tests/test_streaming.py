@@ -55,8 +55,8 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_late_rows(spark, tmp_path,
 def test_rejected_order_lines_are_quarantined_once(spark, odd_shop, store):
     for _ in range(2):
         incremental.stream_order_upserts(spark, odd_shop, store.root)
-    report = run_sql(f"SELECT n_rejected FROM ({ingest_sql.LOAD_REPORT}) WHERE source_table = 'basket_orders'", odd_shop)
-    assert rows_of(report) == [(CurrentOrders(store).quarantine.read().count(),)] == [(5,)]
+    statement = f"SELECT n_rejected FROM ({ingest_sql.LOAD_REPORT}) WHERE source_table = 'basket_orders'"
+    assert rows_of(run_sql(statement, odd_shop)) == [(CurrentOrders(store).quarantine.read().count(),)] == [(5,)]
 
 
 def test_metrics_are_recorded_after_every_batch(spark, odd_shop, store):

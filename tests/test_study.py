@@ -41,7 +41,8 @@ def figures(output, stage):
 )
 def test_the_report_restates_the_exact_stages(output, odd_shop, stage, statement, item, measures):
     rows = run_sql(f"SELECT {item} AS item, * FROM ({statement})", odd_shop).to_pylist()
-    assert figures(output, stage) == approx({(row["item"], name): float(row[name]) for row in rows for name in measures})
+    expected = {(row["item"], name): float(row[name]) for row in rows for name in measures}
+    assert figures(output, stage) == approx(expected)
 
 
 def test_classifiers_are_measured_on_the_held_out_users(output, odd_shop):
