@@ -8,6 +8,7 @@ import io
 import math
 import pickle
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple, Self, TypeVar
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.vectors import to_matrix, vector
 from cartloom.models.base import Learner, TrainingSet, deal_rows, partition_count
 from cartloom.session import ship_with_tasks
-from cartloom.sources.store import shared_folder
+from cartloom.sources.store import cached, shared_folder
 
 ship_with_tasks(__name__)
 
@@ -53,18 +54,20 @@ class Blocks:
         self.n_blocks = partition_count(training, MIN_BLOCK_ROWS)
         dealt = deal_rows(training.rows, self.n_blocks, settings.keys, settings.seed)
         rows = dealt.select(vector([*settings.features, settings.label]).alias("row"))
-        self._frames = [rows.mapInArrow(_pack_partition, _BLOCK_SCHEMA).persist()]
+        self._cache, self._earlier_caches = ExitStack(), ExitStack()
+        self._frame = self._cache.enter_context(cached(rows.mapInArrow(_pack_partition, _BLOCK_SCHEMA)))
         self._n_updates = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._release(keep=0)
+        self._cache.close()
+        self._earlier_caches.close()
 
     def total(self, measure: Callable[[Block], Sequence[np.ndarray | float]]) -> list[np.ndarray]:
         """The sums over all blocks of each array that `measure` returns, added up in a tree of shuffles."""
-        partials, n_partials = _results(self._frames[-1], measure), self.n_blocks
+        partials, n_partials = _results(self._frame, measure), self.n_blocks
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             partials = partials.repartition(n_partials, "number").mapInArrow(_add_partition, partials.schema)
@@ -72,7 +75,7 @@ class Blocks:
 
     def ask(self, numbers: Collection[int], question: Callable[[Block], Result]) -> list[Result]:
         """The small answers of the given blocks, in the order of their numbers."""
-        return self._collect(_results(self._frames[-1].where(F.col("number").isin(*numbers)), question))
+        return self._collect(_results(self._frame.where(F.col("number").isin(*numbers)), question))
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block as part of the next pass. Lineage is cut in the shared folder every few updates."""
@@ -80,22 +83,20 @@ class Blocks:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_to_batch(change(block)) for block in _from_batches(batches))
 
-        frame = self._frames[-1].mapInArrow(apply, _BLOCK_SCHEMA)
+        frame = self._frame.mapInArrow(apply, _BLOCK_SCHEMA)
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
             shared_folder(frame.sparkSession)
             frame = frame.checkpoint()
-        self._frames.append(frame.persist())
+        # The old blocks stay cached until a pass has built the new ones from them.
+        self._earlier_caches.push(self._cache.pop_all())
+        self._frame = self._cache.enter_context(cached(frame))
 
     def _collect(self, results: DataFrame) -> list:
         rows = sorted(results.collect())
-        self._release(keep=1)
+        self._earlier_caches.close()
         return [pickle.loads(row.result) for row in rows]
 
-    def _release(self, keep: int) -> None:
-        while len(self._frames) > keep:
-            self._frames.pop(0).unpersist()
-
 
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if matrices := [to_matrix(batch.column(0)) for batch in batches if batch.num_rows]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import total
+from cartloom.functions.rows import union_all
 from cartloom.operators.joins import in_catalog
 from cartloom.operators.labels import PAIR, gap_targets, label_pairs, next_order_products
 from cartloom.sources.schemas import GAP
@@ -35,6 +36,8 @@ DERIVED_FEATURES = ["log_up_purchase_count", "user_orders_x_up_count", "user_ord
 # The order is significant: it breaks ties in correlation rankings and in pruning.
 REORDER_FEATURES = USER_BASKET_FEATURES + PRODUCT_FEATURES + PAIR_FEATURES + DERIVED_FEATURES
 
+_PAIR_SUMS = ["n_lines", "reordered_sum", "reordered_count"]
+
 
 def user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user with a line. The rhythm features are left out if `orders` has no gap column."""
@@ -45,7 +48,8 @@ def user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def product_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per product with a line. The trend features are left out if `orders` has no `order_number`."""
     names = PRODUCT_FEATURES if "order_number" in orders.columns else PRODUCT_SALES_FEATURES
-    return summarise_products(purchase_totals(lines, orders)).select("product_id", *names)
+    totals = union_all([purchase_totals(lines, orders), _orders_per_product(lines)])
+    return summarise_products(totals).select("product_id", *names)
 
 
 def pair_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -58,8 +62,14 @@ def pair_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def feature_matrix(tables: BasketTables) -> DataFrame:
     """Every candidate pair with its label `reordered` and the 18 reorder features."""
     lines, orders = tables.prior_lines, tables.orders
-    # The labels join while the totals are still partitioned by pair, which spares a shuffle.
-    features = _with_reorder_features(_labelled(purchase_totals(lines, orders), tables), lines, orders)
+    pairs, reach, users = materialize_all(
+        # The labels join while the totals are still partitioned by pair, which spares a shuffle.
+        _labelled(purchase_totals(lines, orders), tables),
+        _orders_per_product(lines),
+        _user_summary(lines, orders, [*USER_BASKET_FEATURES, "user_last_order_number"]),
+    )
+    products = materialize(summarise_products(union_all([pairs, reach])))
+    features = _with_derived_features(summarise_pairs(pairs, users).join(products, "product_id"))
     return in_catalog(features, tables).select(*PAIR, "reordered", *REORDER_FEATURES)
 
 
@@ -86,9 +96,9 @@ def purchase_share_rule(tables: BasketTables) -> DataFrame:
 
 
 def gap_training_rows(tables: BasketTables, users: DataFrame | None = None) -> DataFrame:
-    """Each next order with a known gap, with the `user_features` of its user; pass `users` if they are at hand."""
+    """Each next order with a known gap, with the `user_features` of its user; pass `users` if they are stored."""
     if users is None:
-        users = user_features(tables.prior_lines, tables.orders)
+        users = materialize(user_features(tables.prior_lines, tables.orders))
     return gap_targets(tables.orders).join(users, "user_id").select("order_id", "user_id", *USER_FEATURES, GAP)
 
 
@@ -98,50 +108,32 @@ def order_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.join(order_sequence(orders), "order_id").withColumn("n_orders", F.lit(1))
 
 
-def pair_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row of totals per user and product, over the lines of known orders."""
-    pairs = lines.join(order_sequence(orders), "order_id").groupBy(PAIR)
-    return pairs.agg(
-        F.count("*").alias("n_lines"), *_sum_and_count("reordered"), F.max("order_number").alias("last_order_number")
-    )
-
-
-def merge_pair_totals(totals: DataFrame) -> DataFrame:
-    """Add up `pair_totals` rows that come from different sets of lines."""
-    return totals.groupBy(PAIR).agg(
-        *_sums("n_lines", "reordered_sum", "reordered_count"), F.max("last_order_number").alias("last_order_number")
-    )
-
-
 def purchase_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """`pair_totals` with everything that product features need; lines of unknown orders fall under a null user.
+    """One row of totals per user and product; lines of unknown orders fall under a null user.
 
-    An order has one user, so a product's distinct orders are the sum of its pairs' distinct orders, and its distinct
-    users are its pairs. That replaces two distinct counts, each of which would shuffle the lines again.
+    Pair features and product features both come from these rows: a product's distinct users are simply its pairs.
     """
-    purchases = lines.groupBy("order_id", "product_id").agg(
-        F.count("*").alias("n_lines"), *_sum_and_count("reordered"), *_sum_and_count("add_to_cart_order")
-    )
-    measures = ("reordered", "add_to_cart_order", "order_number")
-    pairs = with_order_numbers(purchases, orders).groupBy(PAIR)
+    pairs = lines.join(order_sequence(orders), "order_id", "left").groupBy(PAIR)
     return pairs.agg(
-        F.count("*").alias("n_orders"),
         F.col("user_id").isNotNull().cast("int").alias("n_users"),
-        *_sums("n_lines", *[f"{name}_{part}" for name in measures for part in ("sum", "count")]),
-        F.max("last_order_number").alias("last_order_number"),
+        F.count("*").alias("n_lines"),
+        *_sum_and_count("reordered"),
+        *_sum_and_count("add_to_cart_order"),
+        *_sum_and_count("order_number"),
+        F.max("order_number").alias("last_order_number"),
     )
 
 
-def with_order_numbers(totals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Totals within one order each, with that order's user and the totals of its number; null if it is unknown."""
-    order_number, n_lines = F.col("order_number"), F.col("n_lines")
-    return totals.join(order_sequence(orders), "order_id", "left").withColumns(
-        {
-            "order_number_sum": order_number * n_lines,
-            "order_number_count": F.when(order_number.isNotNull(), n_lines),
-            "last_order_number": order_number,
-        }
-    )
+def pair_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows and columns of `purchase_totals` that pair features need."""
+    known = purchase_totals(lines, orders).where(F.col("user_id").isNotNull())
+    return known.select(*PAIR, *_PAIR_SUMS, "last_order_number")
+
+
+def merge_pair_totals(totals: DataFrame) -> DataFrame:
+    """Add up `pair_totals` rows that come from different sets of lines."""
+    sums = [F.sum(name).alias(name) for name in _PAIR_SUMS]
+    return totals.groupBy(PAIR).agg(*sums, F.max("last_order_number").alias("last_order_number"))
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
@@ -205,11 +197,8 @@ def _labelled(totals: DataFrame, tables: BasketTables) -> DataFrame:
     return label_pairs(totals, next_order_products(tables.train_lines.where("reordered = 1"), tables.orders))
 
 
-def _with_reorder_features(totals: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    users = _user_summary(lines, orders, [*USER_BASKET_FEATURES, "user_last_order_number"])
-    totals, users = materialize_all(totals, users)
-    products = materialize(summarise_products(totals))
-    return _with_derived_features(summarise_pairs(totals, users).join(products, "product_id"))
+def _orders_per_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("n_orders"))
 
 
 def _with_derived_features(pairs: DataFrame) -> DataFrame:
@@ -226,9 +215,5 @@ def _sum_and_count(name: str) -> list[Column]:
     return [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def _mean(name: str) -> Column:
     return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))

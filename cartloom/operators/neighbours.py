@@ -55,7 +55,7 @@ def nearest_neighbours(
     With `reach` 1 the result is exact. With less, a query visits only the cells within that share of its radius; it
     still gets `k` neighbours, none further away than its true k-th distance divided by `reach`.
 
-    `points` is read three times, so pass a stored table.
+    `points` is read several times, so pass a stored table.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError(f"k must be at least 1 and reach within (0, 1], but got {k} and {reach}.")

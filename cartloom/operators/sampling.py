@@ -7,9 +7,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.functions.columns import column
+from cartloom.sources.store import cached
+
 SEED = 42
 TRAIN, TEST = "train", "test"
 
+# Ruling rows out of a sample is not worth a pass unless it leaves less than this share of them.
+MAX_SORTED_SHARE = 0.02
+
 # Each pass of the search for a split's boundary fixes three hex digits, and so returns at most 4,096 counts.
 DIGITS_PER_PASS = 3
 DIGEST_LENGTH = 32
@@ -18,12 +24,21 @@ DIGEST_LENGTH = 32
 def sample_rows(df: DataFrame, n: int | None, keys: Sequence[str] | None = None, seed: int = SEED) -> DataFrame:
     """Exactly `n` rows without replacement; all rows if there are no more, or if `n` is None or 0.
 
-    `keys` should identify a row, and default to all columns. Rows with equal keys are drawn together.
+    `keys` should identify a row, and default to all columns. Rows with equal keys are drawn together. `df` is
+    read up to three times, so materialize a costly one first.
     """
     if not n:
         return df
-    keys = list(keys or df.columns)
-    return df.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(n)
+    key_columns = list(map(column, keys or df.columns))
+    draw = F.xxhash64(F.lit(seed), *key_columns)
+    # A top-n alone would send n rows from every partition to one task, so all but about 2n are ruled out first.
+    share = 2 * (n + 50) / max(df.count(), 1)
+    while share < MAX_SORTED_SHARE:
+        lowest = df.where(draw < int((share - 0.5) * 2**64))
+        if lowest.count() >= n:
+            return lowest.orderBy(draw, *key_columns).limit(n)
+        share *= 4
+    return df.orderBy(draw, *key_columns).limit(n)
 
 
 def holdout_split(df: DataFrame, test_share: float = 0.25, seed: int = SEED, group: str = "user_id") -> DataFrame:
@@ -31,13 +46,13 @@ def holdout_split(df: DataFrame, test_share: float = 0.25, seed: int = SEED, gro
 
     The test groups are those with the lowest MD5 digest of '<seed>:<group>'. Only the boundary between the sides is
     searched for; each row then compares its own digest with it, which needs neither a sort nor a join. The search
-    takes a few passes over the group column, so materialize a costly `df` first.
+    reads the group column, so materialize a costly `df` first.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, but got {test_share}.")
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(group).cast("string")))
-    digests = df.select(group).distinct().select(digest.alias("digest"))
-    boundary = _digest_at_share(digests, Fraction(test_share).limit_denominator(10**12))
+    with cached(df.select(group).distinct().select(digest.alias("digest"))) as digests:
+        boundary = _digest_at_share(digests, Fraction(test_share).limit_denominator(10**12))
     return df.withColumn("split", F.when(digest <= boundary, TEST).otherwise(TRAIN))
 
 

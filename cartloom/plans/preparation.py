@@ -17,7 +17,7 @@ SAMPLE_PAIRS = 5000
 
 def sample_labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of exactly 5,000 labelled pairs."""
-    return sampling.sample_rows(reorder_labels(spark, data_dir), SAMPLE_PAIRS, PAIR)
+    return sampling.sample_rows(materialize(reorder_labels(spark, data_dir)), SAMPLE_PAIRS, PAIR)
 
 
 def user_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate `feature_correlation_matrix` from a repeatable random sample of 5,000 rows."""
-    sample = materialize(sample_rows(_matrix(spark, data_dir), SAMPLE_ROWS, PAIR))
+    sample = materialize(sample_rows(materialize(_matrix(spark, data_dir)), SAMPLE_ROWS, PAIR))
     pairs = correlation.correlation_matrix(correlation.pair_statistics(sample, REORDER_FEATURES))
     return pairs.select("feature_a", "feature_b", F.lit(sample.count()).cast("long").alias("n_sampled"), "abs_corr")
 

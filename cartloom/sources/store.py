@@ -9,6 +9,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -25,14 +26,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _LABEL = r"[\w.-]+"
 _VERSION_FOLDER = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<label>{_LABEL})-[0-9a-f]{{12}})/_SUCCESS")
-_folder_lock = threading.Lock()
+_lock = threading.Lock()
+_cache_holders: Counter[int] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    with _folder_lock:
+    with _lock:
         if context.getCheckpointDir() is None:
             if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
@@ -68,12 +70,22 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """`df` kept on the executors inside a `with` block. Its lineage stays, so lost partitions are rebuilt."""
-    df.persist()
+    """`df` kept on the executors inside a `with` block. Its lineage stays, so lost partitions are rebuilt.
+
+    Spark keeps one copy of equal plans, so concurrent blocks share it and the last one to end releases it.
+    """
+    plan = df.semanticHash()
+    with _lock:
+        _cache_holders[plan] += 1
+        df.persist()
     try:
         yield df
     finally:
-        df.unpersist()
+        with _lock:
+            _cache_holders[plan] -= 1
+            if not _cache_holders[plan]:
+                del _cache_holders[plan]
+                df.unpersist()
 
 
 class Version(NamedTuple):

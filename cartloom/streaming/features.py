@@ -29,7 +29,14 @@ def running_user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def running_product_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """`features.product_features` of all lines so far, with exact distinct counts."""
     purchases = _line_totals(lines, ["order_id", "product_id"], ["reordered", "add_to_cart_order"])
-    history = features.with_order_numbers(purchases, orders)
+    order_number, n_lines = F.col("order_number"), F.col("n_lines")
+    history = purchases.join(features.order_sequence(orders), "order_id", "left").withColumns(
+        {
+            "order_number_sum": order_number * n_lines,
+            "order_number_count": F.when(order_number.isNotNull(), n_lines),
+            "last_order_number": order_number,
+        }
+    )
     # Orders and users share one state store; the two counters tell them apart.
     buyers = [record(id=F.col("order_id"), n_orders=1, n_users=0), record(id=F.col("user_id"), n_orders=0, n_users=1)]
     new_buyers = first_sightings(history.select("product_id", as_rows(buyers)).where(F.col("id").isNotNull()))

@@ -77,10 +77,9 @@ def insensitive(features, targets, epsilon):
 def neighbours(queries, points, k):
     """Indices and distances of each query's nearest points; distances equal to nine decimals go to the lower index."""
     k = min(k, len(points))
-    indices, distances = [], []
+    indices, distances, axes = [], [], np.ascontiguousarray(points.T)
     for query in queries:
-        differences = points - query
-        to_all = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+        to_all = np.sqrt(sum(np.square(values - value) for values, value in zip(axes, query)))
         close = np.flatnonzero(to_all <= np.partition(to_all, k - 1)[k - 1] + 1e-8)
         indices.append(close[np.argsort(to_all[close].round(9), kind="stable")[:k]])
         distances.append(to_all[indices[-1]])

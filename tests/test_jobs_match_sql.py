@@ -24,6 +24,7 @@ from cartloom.plans import (
     selection,
     selection_sql,
 )
+from cartloom.session import map_concurrently
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -86,8 +87,10 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_same_rows(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
+def test_job_matches_its_statement(spark, subtests, job, small_shop, odd_shop, empty_shop):
+    shops = {"ordinary": small_shop, "odd": odd_shop, "empty": empty_shop}
+    results = map_concurrently(spark, lambda data_dir: job(spark, data_dir).toArrow(), shops.values())
+    for (kind, data_dir), result in zip(shops.items(), results, strict=True):
+        with subtests.test(kind):
+            assert_same_rows(result, run_sql(STATEMENTS[job], data_dir))

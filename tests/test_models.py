@@ -246,6 +246,21 @@ def test_a_single_training_row(spark, learner):
     assert rows_of(learner(features=["x"]).fit(table).transform(table)) == [(0, 0, 7, 7)]
 
 
+def test_boosting_is_unchanged_by_losing_its_cached_blocks(spark, monkeypatch):
+    data, learner = Planted(spark, wave, 7000), BoostedRegressor(n_trees=10, trees_per_group=2, **COLUMNS)
+    undisturbed = data.outputs(learner.fit(data.table))
+    total = blocks.Blocks.total
+
+    def total_after_loss(self, measure):
+        for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_rdd.unpersist(True)
+        return total(self, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_loss)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)
+    assert (data.outputs(learner.fit(data.table)) == undisturbed).all()
+
+
 def test_fits_release_their_caches(spark):
     table = Planted(spark, ring, 600).table
     spark.catalog.clearCache()

@@ -42,6 +42,14 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert [sampling.sample_rows(rows, n).count() for n in (None, 0, 5000)] == [1000] * 3
 
 
+def test_a_small_sample_of_many_rows_is_the_start_of_a_large_one(spark):
+    rows = spark.range(50_000)
+    assert sampling.sample_rows(rows, 10).collect() == sampling.sample_rows(rows, 5000).collect()[:10]
+
+    nearly_all_copies = rows.select(F.least("id", F.lit(500)).alias("id"))
+    assert sampling.sample_rows(nearly_all_copies, 10).count() == 10
+
+
 def test_sampled_pairs_resemble_the_whole(spark, medium_shop):
     whole = run_sql(features_sql.REORDER_LABELS, medium_shop).to_pandas()
     sample = preparation.sample_labelled_pairs(spark, medium_shop).toPandas()

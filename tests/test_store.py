@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.rows import small_table
 from cartloom.sources.keyed_table import KeyedTable
-from cartloom.sources.store import Store, materialize, shared_folder
+from cartloom.sources.store import Store, cached, materialize, shared_folder
 from tests import shops
 from tests.support import rows_of
 
@@ -24,6 +24,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_shared_cache_lasts_until_its_last_user_is_done(spark):
+    with cached(spark.range(7)) as outer:
+        with cached(spark.range(7)):
+            pass
+        assert outer.storageLevel.useMemory
+    assert not outer.storageLevel.useMemory
+
+
 def test_a_rewrite_replaces_a_table_and_a_failed_one_does_not(spark, store):
     store.write("numbers", spark.range(5))
     store.write("numbers", spark.range(2))
