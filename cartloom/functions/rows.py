@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 def record(**fields: Column | str | int | float) -> Column:
     """A struct with the given fields; plain values become literals."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
 
 
 def as_rows(records: Iterable[Column]) -> Column:

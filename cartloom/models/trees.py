@@ -87,8 +87,9 @@ class _Forest(_Tree):
     def _grow_forest(self, grower: type[Estimator], training: TrainingSet) -> PipelineModel:
         """If the rows fill only some of the task slots, the trees are shared among forests that grow side by side."""
         settings, spark = self.settings, training.rows.sparkSession
-        spare = spark.sparkContext.defaultParallelism // partition_count(training, _MIN_PARTITION_ROWS)
-        n_parts = max(min(2 * spare - 1, MAX_CONCURRENT_ACTIONS, settings.n_trees), 1)
+        n_fitting = spark.sparkContext.defaultParallelism // partition_count(training, _MIN_PARTITION_ROWS)
+        # A forest leaves its slots idle between levels, so nearly twice as many run as would fit at once.
+        n_parts = max(min(2 * n_fitting - 1, MAX_CONCURRENT_ACTIONS, settings.n_trees), 1)
         sizes = [len(range(part, settings.n_trees, n_parts)) for part in range(n_parts)]
         # Remembering each row's node halves the time of deep forests. MLlib checkpoints that in the shared folder.
         shared_folder(spark)

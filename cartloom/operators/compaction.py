@@ -40,11 +40,14 @@ def column_profile(tables: Mapping[str, DataFrame], numeric_only: bool = False)
     """
     if numeric_only:
         tables = {table: df.select(*map(column, numeric_columns(df))) for table, df in tables.items()}
-    return union_all(
-        df.select(as_rows(_profile_of(table, field) for field in df.schema))
+    measured = union_all(
+        df.select(as_rows(_measures_of(table, field) for field in df.schema))
         for table, df in tables.items()
         if df.columns
     )
+    kind = F.col("kind")
+    narrow_type = F.when(kind == "integer", _narrowest_integer()).when(kind == "fraction", "float")
+    return measured.withColumn("narrow_type", narrow_type).drop("kind")
 
 
 def category_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -151,29 +154,28 @@ def footprint_report(profile: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_total.fillna("total", ["table_name"]).withColumn("pct_saved", saved)
 
 
-def _profile_of(table: str, field: StructField) -> Column:
-    value = column(field.name)
-    low = high = text_bytes = F.lit(None).cast("long")
-    narrow_type = F.lit(None).cast("string")
+def _measures_of(table: str, field: StructField) -> Column:
+    value, kind = column(field.name), "other"
+    low = high = text_bytes = F.expr("bigint(NULL)")
     if isinstance(field.dataType, IntegralType):
-        low, high = F.min(value).cast("long"), F.max(value).cast("long")
-        narrow_type = _narrowest_integer(low, high)
+        kind, low, high = "integer", F.min(value).cast("long"), F.max(value).cast("long")
     elif isinstance(field.dataType, FloatType | DoubleType):
-        narrow_type = F.lit("float")
+        kind = "fraction"
     elif isinstance(field.dataType, StringType):
         text_bytes = total(F.octet_length(value))
     return record(
         table_name=table,
         column_name=field.name,
+        kind=kind,
         n_rows=F.count("*"),
         min_value=low,
         max_value=high,
-        narrow_type=narrow_type,
         text_bytes=text_bytes,
     )
 
 
-def _narrowest_integer(low: Column, high: Column) -> Column:
+def _narrowest_integer() -> Column:
+    low, high = F.col("min_value"), F.col("max_value")
     limits = {narrow_type: 2 ** (8 * n_bytes - 1) for narrow_type, n_bytes in NARROW_INTEGERS.items()}
     fitting = [F.when((low > -limit) & (high < limit - 1), narrow_type) for narrow_type, limit in limits.items()]
     return F.coalesce(*fitting, F.lit("bigint"))

@@ -126,5 +126,6 @@ def _weaker() -> Column:
 
 
 def _ranked(pairs: DataFrame, top_n: int) -> DataFrame:
+    """The limit comes first, so the unpartitioned window numbers only `top_n` rows."""
     order = [F.round("abs_corr", TIE_DECIMALS).desc(), "a", "b"]
     return pairs.orderBy(*order).limit(top_n).withColumn("pair_rank", F.row_number().over(Window.orderBy(*order)))

@@ -6,6 +6,8 @@ aggregates over the columns `score` and `prediction`, so many models or segments
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ ERROR_MEASURES = ["mse", "rmse", "mae", "r2"]
 TOLERANCE_DAYS = 3
 
 
+def score_predictions(model: Transformer, df: DataFrame) -> DataFrame:
+    """Any classifier's output with a `score`: its own, else its probability of label 1, margin or prediction."""
+    predicted = model.transform(df)
+    if "score" in predicted.columns:
+        return predicted
+    vectors = [name for name in ("probability", "rawPrediction") if name in predicted.columns]
+    return predicted.withColumn("score", vector_to_array(F.col(vectors[0]))[1] if vectors else F.col("prediction"))
+
+
 def classification_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The confusion counts and `CLASSIFIER_MEASURES`, with label 1 as the positive class."""
     positive, flagged = F.col(label) == 1, F.col("prediction") == 1
@@ -95,6 +106,7 @@ def _score_curve(scored: DataFrame, label: str, by: Sequence[str], extras: Seque
     ranges = materialize(counts.repartitionByRange(*by, F.desc("score")).withColumn("range", F.spark_partition_id()))
     ranges = ranges.withColumn("range_key", F.struct(*by, "range"))
 
+    # This window sees one row per range, however many scores there are.
     earlier_ranges = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy("range_key", *by, "range")

@@ -60,12 +60,17 @@ def stream_reorder_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read(name)
 
 
-def refresh_user_product_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the user-product features of the past lines, then merge in the next orders' lines as new history."""
+def refresh_user_product_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "next-orders"
+) -> DataFrame:
+    """Store the user-product features of the past lines, then merge in the next orders' lines as new history.
+
+    Each step applies once per `output_dir`. To merge a later set of `train_lines`, give it a `batch` name of its own.
+    """
     tables = BasketTables.read(spark, data_dir)
     stored = KeyedTable(Store(spark, output_dir), "current_user_product_features", PAIR)
-    for batch, lines in tables.named("prior_lines", "train_lines").items():
-        features.merge_pair_features(stored, lines, tables.orders, batch)
+    features.merge_pair_features(stored, tables.prior_lines, tables.orders, "history")
+    features.merge_pair_features(stored, tables.train_lines, tables.orders, batch)
     return stored.read().select(*PAIR, *PAIR_FEATURES)
 
 

@@ -13,7 +13,8 @@ from cartloom.sources.tables import BasketTables, read_delivered_lines
 def load_basket_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV lines into the six typed tables, quarantine unreadable ones, and account for every line.
 
-    Other jobs can take `output_dir` as their data folder.
+    Other jobs can take `output_dir` as their data folder, provided that `check_basket_tables` finds no repeated ids
+    there: an order or product that is delivered twice is loaded twice.
     """
     lines = read_delivered_lines(spark, data_dir)
     return deliveries.load_report(lines, deliveries.load_deliveries(lines, Store(spark, output_dir)))

@@ -1,5 +1,6 @@
 """Session set-up, and helpers for running work on a session."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,12 +15,15 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code is compiled over again for every stream and cached plan.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -28,7 +32,19 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under `spark-submit`."""
     builder = SparkSession.builder.appName("cartloom").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # Spark's defaults suit a cluster: 200 partitions for every shuffle, and one task for any file under 4 MB.
+        n_cores = spark.sparkContext.defaultParallelism
+        for key, value in {"spark.sql.shuffle.partitions": n_cores, "spark.sql.files.openCostInBytes": "256k"}.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

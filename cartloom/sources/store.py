@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.session import map_concurrently
+from cartloom.session import is_local, map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _lock:
         if context.getCheckpointDir() is None:
-            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+            if not configured and not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cartloom-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, on any file system that Spark can read."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
@@ -77,7 +77,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     plan = df.semanticHash()
     with _lock:
         _cache_holders[plan] += 1
-        df.persist()
+        if _cache_holders[plan] == 1:
+            df.persist()
     try:
         yield df
     finally:

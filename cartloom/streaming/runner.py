@@ -21,18 +21,14 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def replay(data_dir: str, table: str, store: Store, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `n_batches` batches, or more if it is huge, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into files in the store, once, so
-    that a restarted job finds the files that its checkpoint names.
+    A table of enough files is streamed where it lies, and a later run picks up the files added since. A smaller one
+    is first cut into files in the store, once, so that a restarted job finds the files that its checkpoint names.
     """
-    spark, folder = store.spark, table_path(data_dir, table)
+    spark, folder, landing = store.spark, table_path(data_dir, table), f"landing/{table}"
     rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(n_batches, 2):
-        landing = f"landing/{table}"
-        if not store.versions(landing):
-            n_rows = max(rows.count(), 1)
-            n_files = n_batches * math.ceil(n_rows / n_batches / REPLAY_FILE_ROWS)
-            store.write(landing, rows, maxRecordsPerFile=math.ceil(n_rows / n_files))
-        rows, folder = store.read(landing), store.versions(landing)[-1].path
+    if store.versions(landing) or len(rows.inputFiles()) < max(n_batches, 2):
+        folder = _cut_into_files(rows, store, landing, n_batches)
+        rows = spark.read.schema(rows.schema).parquet(folder)
     files_per_batch = min(max(round(len(rows.inputFiles()) / n_batches), 1), MAX_FILES_PER_BATCH)
     return read_stream(spark, folder, table, files_per_batch)
 
@@ -44,3 +40,16 @@ def start(writer: DataStreamWriter, store: Store, name: str, interval: str | Non
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+
+
+def _cut_into_files(rows: DataFrame, store: Store, name: str, n_batches: int) -> str:
+    """The folder of a copy of the rows that has enough files for the batches."""
+    n_rows = rows.count()
+    label = f"{n_rows}-rows"
+    if not store.versions(name):
+        n_files = n_batches * max(math.ceil(n_rows / n_batches / REPLAY_FILE_ROWS), 1)
+        store.write(name, rows, label, maxRecordsPerFile=math.ceil(n_rows / n_files))
+    copy = store.versions(name)[-1]
+    if copy.label != label:
+        raise ValueError(f"The table has changed since it was copied to {copy.path}; use a new output folder.")
+    return copy.path

@@ -1,9 +1,11 @@
 import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pytest import approx
 
 from cartloom.operators import metrics
 from tests import brute_force
-from tests.support import rows_of, session_settings, table_of
+from tests.support import rows_of, session_settings, table_of, values_of
 
 
 def test_tied_scores_enter_together(spark):
@@ -32,6 +34,18 @@ def test_running_sums_carry_across_score_ranges_also_for_a_null_group(spark):
         assert row.avg_precision == approx(brute_force.average_precision(labels[member], scores[member]), abs=1e-12)
 
 
+def test_classifiers_from_elsewhere_get_the_best_score_that_they_offer(spark):
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(table_of(spark, label=[0, 0, 1, 0, 1, 1]))
+    rule = SQLTransformer(statement="SELECT *, int(id > 2) AS prediction FROM __THIS__")
+    chances, margins, votes = (
+        values_of(metrics.score_predictions(model, rows).select("id", "score"), "score")
+        for model in (LogisticRegression(maxIter=3).fit(rows), LinearSVC(maxIter=3).fit(rows), rule)
+    )
+    assert chances == sorted(chances) and 0 < chances[0] < 0.5 < chances[-1] < 1
+    assert margins == sorted(margins) and margins[0] < 0 < margins[-1]
+    assert votes == [0, 0, 0, 1, 1, 1]
+
+
 def test_an_error_of_exactly_the_tolerance_is_a_hit(spark):
     predicted = table_of(spark, y=[10, 3, 7, 20], prediction=[7, 4, 7, 14])
     assert rows_of(metrics.regression_metrics(predicted, "y")) == [approx((4, 11.5, 11.5**0.5, 2.5, 56 / 79, 3, 0.75))]

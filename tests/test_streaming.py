@@ -10,6 +10,7 @@ from cartloom.plans import exploration_sql, features_sql, incremental, increment
 from cartloom.sources.keyed_table import KeyedTable
 from cartloom.streaming.features import merge_pair_features
 from cartloom.streaming.orders import CurrentOrders
+from cartloom.streaming.runner import replay
 from tests import shops
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -59,6 +60,13 @@ def test_rejected_order_lines_are_quarantined_once(spark, odd_shop, store):
     assert rows_of(run_sql(statement, odd_shop)) == [(CurrentOrders(store).quarantine.read().count(),)] == [(5,)]
 
 
+def test_a_replay_refuses_a_table_that_changed_after_it_was_copied(tmp_path, store):
+    replay(shops.write_parquet(shops.TINY, tmp_path), "prior_lines", store)
+    shops.write_file("prior_lines", shops.TINY["prior_lines"] * 2, tmp_path / "prior_lines.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        replay(str(tmp_path), "prior_lines", store)
+
+
 def test_metrics_are_recorded_after_every_batch(spark, odd_shop, store):
     incremental.stream_reorder_metrics(spark, odd_shop, store.root)
     history = [spark.read.parquet(version.path).first() for version in store.versions("running_reorder_metrics")]
