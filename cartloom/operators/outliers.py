@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.arithmetic import clip, double, percent
-from cartloom.functions.columns import number, numbered_cells, numeric_columns
+from cartloom.functions.columns import column, number, numbered_cells, numeric_columns
 from cartloom.functions.rows import small_table, with_counts
 from cartloom.operators.quantiles import exact_quantiles
 from cartloom.operators.stage import Setting, Stage
@@ -80,7 +80,7 @@ class IqrFilterModel(Stage, Model):
     def report(self, df: DataFrame) -> DataFrame:
         """Per column, in order: the rows of `df` that reach it, and the count and percent of them that it removes."""
         steps = dict(enumerate(self.settings.steps, start=1))
-        failures = [F.when(~_passes(step), no) for no, step in steps.items()]
+        failures = [F.when(_passes(step), None).otherwise(no) for no, step in steps.items()]
         endings = df.groupBy(F.coalesce(*failures, F.lit(len(steps) + 1)).alias("ends_at")).count()
         reached = endings.withColumn("step_no", F.explode(F.sequence(F.lit(1), "ends_at")))
         counts = reached.groupBy("step_no").agg(
@@ -151,6 +151,7 @@ def _histograms(df: DataFrame, series: Mapping[tuple[str, str], Column], n_bins:
 
 
 def _passes(step: Mapping) -> Column:
+    """Whether a row is within a step's fences; null for a null. NaN needs no care, as Spark puts it above any fence."""
     if step["fences"] is None:
         return F.lit(True)
-    return F.coalesce(number(step["column"]).between(*map(double, step["fences"])), F.lit(False))
+    return column(step["column"]).between(*map(double, step["fences"]))
