@@ -24,7 +24,7 @@ class NeighboursModel(TableStage, Model):
         settings = self.settings
         found = nearest_neighbours(df, self.table, settings.features, settings.k, settings.reach)
         label_sum = F.aggregate("neighbours", F.lit(0.0), lambda running, entry: running + entry["point"]["_label"])
-        mean = label_sum / F.size("neighbours")
+        mean = F.try_divide(label_sum, F.size("neighbours"))
         return with_outputs(found, mean, SHARE if settings.classify else VALUE).drop("neighbours")
 
 
@@ -32,6 +32,10 @@ class _Neighbours(Learner):
     k = Setting("The number of neighbours.", 5)
     reach = Setting("1 for an exact search, or less for a cheaper, approximate one.", 1.0)
 
+    def _fit(self, df: DataFrame) -> NeighboursModel:
+        """No constant stands in for a degenerate fit: the mean of no neighbours is null."""
+        return self._learn(TrainingSet(df, df.count()))
+
     def _learn(self, training: TrainingSet) -> NeighboursModel:
         settings = self.settings
         return NeighboursModel(

@@ -55,6 +55,11 @@ def odd_shop(tmp_path_factory):
     return shops.write_parquet(shops.odd_tables(), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def blank_shop(tmp_path_factory):
+    return shops.write_parquet(shops.blank_tables(), tmp_path_factory.mktemp("blank"))
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return shops.write_parquet({}, tmp_path_factory.mktemp("empty"))

@@ -130,6 +130,13 @@ def odd_tables(seed: int = 7, n_users: int = 60) -> dict[str, list[tuple]]:
     return tables | {"csv_lines": _deliveries(tables, draw)}
 
 
+def blank_tables() -> dict[str, list[tuple]]:
+    """The odd shop with every number null but the ids, the next orders' lines and their gaps."""
+    tables = odd_tables()
+    orders = [(*row[:3], None, None, None, row[6] if row[2] == "train" else None) for row in tables["basket_orders"]]
+    return tables | {"basket_orders": orders, "prior_lines": [(*row[:2], None, None) for row in tables["prior_lines"]]}
+
+
 def _deliveries(tables, draw) -> list[tuple]:
     """Three deliveries, of which the last to arrive is not the last exported, then damaged and headless files."""
     files = []

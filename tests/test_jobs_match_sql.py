@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that statement, on ordinary, odd and empty tables."""
+"""Every job whose result SQL can state is compared with that statement, on ordinary, odd, blank and empty tables."""
 
 import pytest
 
@@ -88,8 +88,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, subtests, job, small_shop, odd_shop, empty_shop):
-    shops = {"ordinary": small_shop, "odd": odd_shop, "empty": empty_shop}
+def test_job_matches_its_statement(spark, subtests, job, small_shop, odd_shop, blank_shop, empty_shop):
+    shops = {"ordinary": small_shop, "odd": odd_shop, "blank": blank_shop, "empty": empty_shop}
     results = map_concurrently(spark, lambda data_dir: job(spark, data_dir).toArrow(), shops.values())
     for (kind, data_dir), result in zip(shops.items(), results, strict=True):
         with subtests.test(kind):

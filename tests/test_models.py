@@ -246,6 +246,11 @@ def test_a_single_training_row(spark, learner):
     assert rows_of(learner(features=["x"]).fit(table).transform(table)) == [(0, 0, 7, 7)]
 
 
+def test_no_neighbours_give_no_prediction(spark):
+    table = table_of(spark, x=[0.0], label=[7.0])
+    assert values_of(NeighboursRegressor(features=["x"]).fit(table.limit(0)).transform(table), "prediction") == [None]
+
+
 def test_boosting_is_unchanged_by_losing_its_cached_blocks(spark, monkeypatch):
     data, learner = Planted(spark, wave, 7000), BoostedRegressor(n_trees=10, trees_per_group=2, **COLUMNS)
     undisturbed = data.outputs(learner.fit(data.table))
