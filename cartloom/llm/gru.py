@@ -21,10 +21,10 @@ ship_with_tasks(__name__)
 class Architecture(NamedTuple):
     """The sizes of the network, and of the windows that it reads."""
 
-    n_classes: int = 48
-    class_size: int = 48
+    n_classes: int = 32
+    class_size: int = 32
     embedding_size: int = 16
-    state_size: int = 24
+    state_size: int = 16
     window_steps: int = 16
     n_lanes: int = 256
 
