@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.sources.store import materialize
+from cartloom.llm.frames import materialize_narrow
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_links: int) -> DataFrame:
     """From a table of two node columns: each linked `node` with its `root`, the smallest node that it can reach.
 
-    Roots themselves get no row. In each step every node takes its smallest neighbour as its parent. The link to the
-    parent then moves up to the grandparent, and any other link to the parents of its ends (Liu and Tarjan, 2019). The
-    links never grow in number, and paths shrink geometrically until only stars are left. Every step is stored, which
-    cuts the lineage and lets adaptive execution split the joins on a node with very many links.
+    Roots themselves get no row. `max_links` only sizes the stored steps, and may be a rough guess.
+
+    In each step every node takes its smallest neighbour as its parent. The link to the parent then moves up to the
+    grandparent, and any other link to the parents of its ends (Liu and Tarjan, 2019). The links never grow in number,
+    and paths shrink geometrically until only stars are left. Every step is stored, which cuts the lineage and lets
+    adaptive execution split the joins on a node with very many links.
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    edges = materialize(edges.where("node > root").distinct())
-    while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    edges = materialize_narrow(edges.where("node > root").distinct(), max_links)
+    while not _only_stars(edges):
+        parents = materialize_narrow(edges.groupBy("node").agg(F.min("root").alias("parent")), max_links)
         parent, other = F.col("parent"), F.coalesce("other", "root")
         to_parent = F.col("root") == parent
         moved = (
@@ -29,9 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.least(parent, other).alias("root"),
             )
         )
-        edges = materialize(moved.where("node > root").distinct())
-        if _only_stars(edges):
-            return edges
+        edges = materialize_narrow(moved.where("node > root").distinct(), max_links)
+    return edges
 
 
 def _only_stars(edges: DataFrame) -> bool:

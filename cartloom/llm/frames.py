@@ -1,5 +1,6 @@
 """DataFrame building blocks that stay spread over the cluster when one key holds most of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cartloom.sources.store import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
+NARROW_ROWS_PER_FILE = 100_000
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -23,6 +25,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def materialize_narrow(df: DataFrame, max_rows: int) -> DataFrame:
+    """Store a table of a few ids per row in as many files as its rows need, however widely the corpus is spread."""
+    return materialize(df.coalesce(max(1, math.ceil(max_rows / NARROW_ROWS_PER_FILE))))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """`df`, marked for broadcast only if it measures at most `MAX_BROADCAST_BYTES` as text. This scans it once."""
     row_bytes = F.octet_length(F.struct("*").cast("string"))

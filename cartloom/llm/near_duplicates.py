@@ -8,11 +8,13 @@
 No bucket is capped, and no step makes a row per pair; see `cartloom.llm.tiles`.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.llm.frames import broadcast_if_small, document_key, unused_name
+from cartloom.llm.frames import broadcast_if_small, document_key, materialize_narrow, unused_name
 from cartloom.llm.minhash import SIGNATURE, Resemblance
 from cartloom.llm.tiles import connect_within_groups
 from cartloom.sources.store import materialize
@@ -83,22 +85,20 @@ def _classes(docs: DataFrame, resemblance: Resemblance, block_documents: int) ->
     distinct = signed.where("n_shingles > 0").dropDuplicates(["digest"])
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
+    store = partial(materialize_narrow, max_rows=signed.count())
     buckets = _without_hopeless(_shared_buckets(nodes), nodes, keyed, resemblance, block_documents)
     buckets = buckets.select("group", "node", F.lit(1 / block_documents).alias("load"))
     near = connect_within_groups(buckets, nodes.select("node", "n_shingles", "sketch"), resemblance.may_resemble)
 
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    neighbours = materialize(
-        near.union(near.select("root", "root").distinct())
-        .join(nodes, "node")
-        .select(F.col("root").alias("group"), "node", F.least(places / block_documents, F.lit(0.5)).alias("load"), "key")
-    )
+    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_documents, F.lit(0.5))
+    neighbours = near.union(near.select("root", "root").distinct()).join(nodes, "node")
+    neighbours = store(neighbours.select(F.col("root").alias("group"), "node", load.alias("load"), "key"))
     components = connect_within_groups(neighbours, materialize(_texts(neighbours, keyed)), resemblance.resemble)
 
-    roots = materialize(nodes.join(components, "node", "left").select("digest", F.coalesce("root", "node").alias("root")))
-    members = materialize(signed.join(roots, "digest", "left").select("key", "n_shingles", "root"))
+    roots = store(nodes.join(components, "node", "left").select("digest", F.coalesce("root", "node").alias("root")))
+    members = store(signed.join(roots, "digest", "left").select("key", "n_shingles", "root"))
     winner = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("winner")
-    return members.join(materialize(members.groupBy("root").agg(winner)), "root", "left")
+    return members.join(store(members.groupBy("root").agg(winner)), "root", "left")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("group"))
         .drop("roster")
     )
-    return materialize(banded.join(broadcast_if_small(materialize(shared)), "group"))
+    store = partial(materialize_narrow, max_rows=nodes.agg(F.zeroifnull(F.sum(F.size("buckets")))).first()[0])
+    return store(banded.join(broadcast_if_small(store(shared)), "group"))
 
 
 def _without_hopeless(
@@ -131,7 +132,8 @@ def _without_hopeless(
     def shingles(texts: pa.Array) -> pa.Array:
         return resemblance.shingles(texts)
 
-    crowd = materialize(nodes.join(crowded, "node", "left_semi").select("node", "key", "n_shingles"))
+    store = partial(materialize_narrow, max_rows=buckets.count())
+    crowd = store(nodes.join(crowded, "node", "left_semi").select("node", "key", "n_shingles"))
     private = (
         _texts(crowd, keyed)
         .select("node", F.explode_outer(shingles("text")).alias("shingle"))
@@ -141,12 +143,12 @@ def _without_hopeless(
         .groupBy("node")
         .agg(F.count("*").alias("private"))
     )
-    crowded = materialize(crowded.join(crowd.join(private, "node", "left").fillna(0, "private"), "node").drop("key"))
-    fewest = materialize(crowded.groupBy("group").agg(F.min("private").alias("fewest")))
+    crowded = store(crowded.join(crowd.join(private, "node", "left").fillna(0, "private"), "node").drop("key"))
+    fewest = store(crowded.groupBy("group").agg(F.min("private").alias("fewest")))
     size, threshold = F.col("n_shingles"), resemblance.threshold
     has_hope = threshold.denominator * (size - F.col("private")) >= threshold.numerator * (size + F.col("fewest"))
     hopeful = crowded.join(fewest, "group").where(has_hope).select(buckets.columns)
-    return materialize(buckets.where(F.col("size") <= block_documents).union(hopeful))
+    return store(buckets.where(F.col("size") <= block_documents).union(hopeful))
 
 
 def _texts(nodes: DataFrame, keyed: DataFrame) -> DataFrame:

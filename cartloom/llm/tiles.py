@@ -5,6 +5,7 @@ spanning forest, so fewer links than it has members.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm.components import connected_components
+from cartloom.llm.frames import materialize_narrow
 from cartloom.session import ship_with_tasks
-from cartloom.sources.store import materialize
 
 ship_with_tasks(__name__)
 
@@ -32,39 +33,45 @@ def connect_within_groups(members: DataFrame, details: DataFrame, test: PairTest
     connects a crowd of similar members at linear cost. Pairs within the group's largest component can then add
     nothing, so only the members outside it have to meet everyone. No pair that could matter is skipped.
     """
-    loads = materialize(members.groupBy("group").agg(F.sum("load").alias("total")))
+    n_members = members.count()
+    store = partial(materialize_narrow, max_rows=n_members)
+    loads = store(members.groupBy("group").agg(F.sum("load").alias("total")))
     is_anchor = (F.col("total") <= 1) | (F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / _ANCHOR_LOAD)) == 0)
-    members = materialize(members.join(loads, "group").select("group", "node", "load", is_anchor.alias("meets_all")))
-    components = connected_components(_links(members, details, test))
+    members = store(members.join(loads, "group").select("group", "node", "load", is_anchor.alias("meets_all")))
+    components = connected_components(_links(members, store(_layouts(members)), details, test), n_members)
 
     others = members.where("NOT meets_all")
     if not others.count():
         return components
-    others = materialize(others.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    others = store(others.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
     sizes = others.groupBy("group", "root").count()
-    largest = materialize(sizes.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("largest")))
-    others = materialize(others.join(largest, "group").withColumn("meets_all", F.col("root") != F.col("largest")))
+    largest = store(sizes.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("largest")))
+    others = store(others.join(largest, "group").withColumn("meets_all", F.col("root") != F.col("largest")))
     if not others.where("meets_all").count():
         return components
-    return connected_components(components.union(_links(others, details, test)))
+    return connected_components(components.union(_links(others, store(_layouts(others)), details, test)), n_members)
 
 
-def _links(members: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
-    """Spanning forests of tiles in which each member that `meets_all` is together with every other of its group."""
+def _layouts(members: DataFrame) -> DataFrame:
+    """Per group with members that meet all: the number of their blocks, and that of the other members' blocks."""
     meets_all, load = F.col("meets_all"), F.col("load")
-    layouts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(meets_all, load))).alias("n_front"),
-        F.ceil(F.sum(F.when(meets_all, 0.0).otherwise(load))).alias("n_back"),
-    )
-    n_front, n_back, block = F.col("n_front"), F.col("n_back"), F.col("block")
+    n_front, n_back = F.sum(F.when(meets_all, load)), F.sum(F.when(meets_all, 0.0).otherwise(load))
+    layouts = members.groupBy("group").agg(F.ceil(n_front).alias("n_front"), F.ceil(n_back).alias("n_back"))
+    return layouts.where("n_front > 0")
+
+
+def _links(members: DataFrame, layouts: DataFrame, details: DataFrame, test: PairTest) -> DataFrame:
+    """Spanning forests of tiles in which each member that `meets_all` is together with every other of its group."""
+    meets_all, n_front, n_back = map(F.col, ("meets_all", "n_front", "n_back"))
     draw = F.xxhash64("node", "group")
     partners = F.sequence(F.lit(0), F.when(meets_all, n_front + n_back).otherwise(n_front) - 1)
     tiled = (
-        members.join(materialize(layouts.where(n_front > 0)), "group")
+        members.join(layouts, "group")
         .withColumn("block", F.when(meets_all, F.pmod(draw, n_front)).otherwise(n_front + F.pmod(draw, n_back)))
         .join(details, "node")
         .withColumn("partner", F.explode(partners))
-        .select("group", F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high"), *details.columns)
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("group", "low", "high", *details.columns)
     )
     return tiled.groupBy("group", "low", "high").applyInArrow(lambda tile: _forest(tile, test), "node long, root long")
 
