@@ -38,17 +38,15 @@ def fingerprint_documents(
 ) -> DataFrame:
     """One row per row of `docs`: its `keys`, the columns named in `keep`, and the `fingerprint` of its `text`.
 
-    Terms are the distinct lower-cased runs of letters and digits. A fingerprint is a list of signatures with dots
-    between them. The first hashes the sorted terms that are in the lexicon. Each further one hashes those in one
-    random subset of the lexicon, and is empty if there are none. With fewer than `min_terms` terms in the lexicon the
-    first signature hashes the whole text, so that short texts do not all match. Null counts as an empty text.
+    Terms are the distinct lower-cased runs of letters, marks, digits and underscores. A fingerprint is a list of
+    signatures with dots between them. The first hashes the sorted terms that are in the lexicon. Each further one
+    hashes those in one random subset of it, and is empty if there are none. With fewer than `min_terms` terms in the
+    lexicon the first hashes the whole text, so that short texts do not all match. Null counts as an empty text.
 
     Equal texts have equal fingerprints under the same lexicon. Where `docs` is already partitioned by some of the
     `keys` and the lexicon is small enough to broadcast, nothing is shuffled.
     """
-    if len(subset_shares) > 63:
-        raise ValueError(f"At most 63 subsets are supported, but got {len(subset_shares)}.")
-    members = lexicon.select(F.col("term").alias("_term"), _subset_bits(subset_shares, seed).alias("_subsets"))
+    members = materialize(lexicon.select(F.col("term").alias("_term"), _entries(subset_shares, seed).alias("_entries")))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         *keys,
@@ -57,7 +55,7 @@ def fingerprint_documents(
         _terms(text).alias("_terms"),
     )
     # A document's first term carries its kept columns, and so tells how many equal rows there are.
-    is_first, in_lexicon = F.col("_place") == 0, F.col("_subsets").isNotNull()
+    is_first, in_lexicon = F.col("_place") == 0, F.col("_entries").isNotNull()
     gathered = (
         rows.select(*keys, "_row", "_kept", F.posexplode_outer("_terms").alias("_place", "_term"))
         .withColumn("_kept", F.when(is_first, F.col("_kept")))
@@ -67,18 +65,20 @@ def fingerprint_documents(
         .agg(
             F.first("_kept", ignorenulls=True).alias("_kept"),
             F.count_if(is_first).cast("int").alias("_copies"),
-            F.collect_set(F.when(in_lexicon, F.struct("_term", "_subsets"))).alias("_terms"),
+            F.collect_list("_entries").alias("_entries"),
         )
-        .withColumn("_terms", F.sort_array("_terms"))
     )
-    terms = F.col("_terms")
-    whole = F.when(F.size(terms) >= min_terms, F.xxhash64(terms["_term"])).otherwise(F.col("_kept._text_hash"))
-    subsets = F.transform(
-        F.lit([1 << bit for bit in range(len(subset_shares))]).cast("array<long>"),
-        lambda bit: F.filter(terms, lambda term: term["_subsets"].bitwiseAND(bit) != 0),
-    )
-    signatures = F.transform(subsets, lambda some: F.when(F.size(some) > 0, F.hex(F.xxhash64(some["_term"]))))
-    fingerprint = F.array_join(F.array_prepend(signatures, F.hex(whole)), _SEPARATOR, null_replacement="")
+    # One sort orders the terms of all subsets, and puts each subset's end mark behind them.
+    n_parts = len(subset_shares) + 1
+    end_marks = ",".join(f"{_tag(subset)};" for subset in range(n_parts))
+    in_order = F.sort_array(F.split(F.concat_ws(",", "_entries", F.lit(end_marks)), ","))
+    parts = F.slice(F.split(F.array_join(in_order, ","), ";"), 1, n_parts)
+
+    def signature(part: Column, subset: Column) -> Column:
+        too_short = (subset == 0) & (F.size("_entries") < max(min_terms, 1))
+        return F.hex(F.when(too_short, F.col("_kept._text_hash")).when(part.contains(":"), F.xxhash64(part)))
+
+    fingerprint = F.array_join(F.transform(parts, signature), _SEPARATOR, null_replacement="")
     once = gathered.select(*keys, "_kept", "_copies", fingerprint.alias("_fingerprint"))
     return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
         *keys, *[F.col("_kept")[name].alias(name) for name in keep], F.col("_fingerprint").alias("fingerprint")
@@ -94,13 +94,19 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 def _terms(text: Column | str) -> Column:
     """The distinct terms, and perhaps an empty string. Only a null text has neither."""
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
+    return F.array_distinct(F.split(F.lower(text), r"\P{javaUnicodeIdentifierPart}++"))
+
+
+def _entries(shares: Sequence[float], seed: int) -> Column:
+    """`<subset>:<term>` for the whole lexicon, which is subset 0, and for each random subset that holds the term."""
+    entries = []
+    for subset, share in enumerate([1.0, *shares]):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(subset), "term"), 32)
+        entries.append(F.when(draw < share * 2**32, F.concat(F.lit(f"{_tag(subset)}:"), "term")))
+    return F.concat_ws(",", *entries)
 
 
-def _subset_bits(shares: Sequence[float], seed: int) -> Column:
-    """One bit for each random subset that holds the term."""
-    bits = F.lit(0).cast("long")
-    for bit, share in enumerate(shares):
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(bit), "term"), 32)
-        bits += F.when(draw < share * 2**32, F.lit(1 << bit)).otherwise(0)
-    return bits
+def _tag(subset: int) -> str:
+    if subset > 99:
+        raise ValueError("At most 99 subsets of the lexicon are supported.")
+    return f"{subset:02d}"
