@@ -86,8 +86,10 @@ def _with_overlap(
 ) -> DataFrame:
     for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
         found = _search(text, _Windows(items, window))
-        # Storing the findings so far means that no task needs more than one block.
-        docs = materialize(docs).withColumn(name, _united(F.col(name), found)) if number else docs.withColumn(name, found)
+        if number:
+            # Storing the findings so far means that no task needs more than one block.
+            docs, found = materialize(docs), _united(F.col(name), found)
+        docs = docs.withColumn(name, found)
     return docs
 
 

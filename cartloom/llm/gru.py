@@ -34,7 +34,7 @@ class Architecture(NamedTuple):
 
     @property
     def weight_shapes(self) -> list[tuple[int, ...]]:
-        """Embeddings, input and state weights of the three gates, their bias, and class and member weights with bias."""
+        """Embeddings; input weights, state weights and bias of the gates; class and member weights with bias."""
         gates, outputs = 3 * self.state_size, self.state_size + 1
         return [
             (self.n_symbols, self.embedding_size),
@@ -142,7 +142,8 @@ class Network:
             with_ones = np.ones((*inputs.shape, len(state) + 1), state.dtype)
             with_ones[:, :, :-1] = states.transpose(0, 2, 1)
             outputs, targets = with_ones.reshape(inputs.size, -1).take(cells, axis=0), symbols[places]
-            yield places, _Trace(inputs, embedded, *recurrence, cells, targets, outputs, *self._predict(outputs, targets))
+            probabilities = self._predict(outputs, targets)
+            yield places, _Trace(inputs, embedded, *recurrence, cells, targets, outputs, *probabilities)
 
     def _recur(self, embedded: np.ndarray, continues: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         size, continues = len(state), continues.astype(state.dtype)
@@ -173,8 +174,8 @@ class Network:
 
     def _back_through_softmax(self, trace: _Trace, gradient: "Network") -> np.ndarray:
         """Fill in the gradient of the output weights, and return that of the states."""
-        class_errors, member_errors, each = trace.class_probabilities, trace.member_probabilities, np.arange(len(trace.cells))
-        classes, members = np.divmod(trace.targets, self.architecture.class_size)
+        class_errors, member_errors = trace.class_probabilities, trace.member_probabilities
+        (classes, members), each = np.divmod(trace.targets, self.architecture.class_size), np.arange(len(trace.cells))
         class_errors[classes, each] -= 1
         member_errors[members, each] -= 1
         np.matmul(class_errors, trace.outputs, out=gradient.to_class)

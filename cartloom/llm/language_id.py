@@ -125,8 +125,9 @@ def fit_language_identifier(docs: DataFrame, order: int = 4, max_grams: int = 2_
     """
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.select(F.col("lang").cast("string"), "text", calibrates.alias("calibrates")).dropna()
+    counted = "lang string, calibrates boolean, gram string, n long"
     counts = materialize(
-        labelled.mapInArrow(lambda rows: _count_grams(rows, order), "lang string, calibrates boolean, gram string, n long")
+        labelled.mapInArrow(lambda batches: _count_grams(batches, order), counted)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("final"), F.sum(F.when(~F.col("calibrates"), F.col("n"))).alias("draft"))
         .unpivot(["lang", "gram"], ["final", "draft"], "version", "n")
@@ -148,7 +149,7 @@ def cross_entropies(models: Sequence[CharacterModel], order: int, texts: list[st
     lengths, bits = np.array([len(text) + 1 for text in texts], np.int64), np.zeros((len(texts), len(models)))
     for grams, codes, owners, starts in _gram_windows(texts, order):
         lookups = [
-            (np.unique(_hashes(grams[:, first:]), return_inverse=True), np.unique(_hashes(grams[:, first:-1]), return_inverse=True))
+            [np.unique(_hashes(part), return_inverse=True) for part in (grams[:, first:], grams[:, first:-1])]
             for first in reversed(range(order))
         ]
         for column, model in enumerate(models):
@@ -208,7 +209,7 @@ def _calibrate(
 
     def log_loss(temperature: float) -> Column:
         scale, lowest = F.sqrt("length") / temperature, F.array_min("entropies")
-        odds = F.aggregate("entropies", F.lit(0.0), lambda total, entropy: total + F.pow(2.0, (lowest - entropy) * scale))
+        odds = F.aggregate("entropies", F.lit(0.0), lambda total, each: total + F.pow(2.0, (lowest - each) * scale))
         # The floor keeps a few wrong labels from deciding the temperature.
         return F.zeroifnull(F.avg(-F.log(F.pow(2.0, (lowest - own) * scale) / odds + 0.01)))
 

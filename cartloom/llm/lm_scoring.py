@@ -67,7 +67,8 @@ class _Vocabulary(NamedTuple):
         codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary)).astype(np.intp)
         bounds = offsets_of(words.counts + 1)
 
-        ranks, pools = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy(), _pools(distinct, len(self.pool_symbols))
+        ranks = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy()
+        pools = _pools(distinct, len(self.pool_symbols))
         is_rare, is_pooled = ranks < 0, (ranks < 0) | (ranks >= len(self.own_symbols))
         symbols = np.where(is_pooled, self.pool_symbols[pools], self.own_symbols.take(ranks, mode="clip"))
         log_counts = np.where(is_rare, 0, np.log10(self.counts[ranks] + SMOOTHING))
@@ -100,7 +101,8 @@ class RecurrentLanguageModel:
 
         self._vocabulary, frequencies = _build_vocabulary(self._counts, training)
         self._corpus = self._encode(docs, learns)
-        untrained = Network.untrained(training.architecture, self._vocabulary.own_symbols[0], frequencies, training.seed)
+        end_symbol = self._vocabulary.own_symbols[0]
+        untrained = Network.untrained(training.architecture, end_symbol, frequencies, training.seed)
         self.network = _train(untrained, self._corpus.where("NOT held_out"), self.n_tokens, training)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
@@ -147,7 +149,9 @@ class RecurrentLanguageModel:
             return pa.concat_arrays([vocabulary.encode(chunk) for chunk in in_chunks(texts)])
 
         encoded = docs.select("doc_id", (~learns).alias("held_out"), encode("text").alias("encoded"))
-        return materialize(encoded.select("doc_id", "held_out", "encoded.*", F.monotonically_increasing_id().alias("row")))
+        # The row numbers are stored at once, so that a retried task cannot hand out different ones.
+        row = F.monotonically_increasing_id().alias("row")
+        return materialize(encoded.select("doc_id", "held_out", "encoded.*", row))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +209,9 @@ def _train(network: Network, encoded: DataFrame, n_tokens: int, training: Traini
     return network
 
 
-def _train_and_average(network: Network, shards: DataFrame, n_tokens: int, first_rate: float, last_rate: float) -> Network:
+def _train_and_average(
+    network: Network, shards: DataFrame, n_tokens: int, first_rate: float, last_rate: float
+) -> Network:
     """The mean of the shards' trained weights, by their tokens. Integer sums make it the same in any order."""
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +223,6 @@ def _train_and_average(network: Network, shards: DataFrame, n_tokens: int, first
         if sums[-1]:
             yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
 
-    totals = shards.mapInArrow(train_shards, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
-    totals = totals.toArrow().sort_by("place")["total"].to_numpy()
+    per_task = shards.mapInArrow(train_shards, "place long, total long")
+    totals = per_task.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
     return network.with_weights((totals[:-1] / totals[-1]).astype(np.float32)) if len(totals) else network

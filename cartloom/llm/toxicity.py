@@ -137,7 +137,7 @@ def _choose_features(
 
     cases = list(product(names, [*range(n_folds), _NO_FOLD]))
     sums = [
-        F.sum(F.when((F.col(name) == label) & (F.col("fold") != fold), F.col("n")).otherwise(0)).alias(f"n_{case}_{label}")
+        F.expr(f"sum(if({name} = {label} AND fold != {fold}, n, 0)) AS n_{case}_{label}")
         for case, (name, fold) in enumerate(cases)
         for label in (0, 1)
     ]
