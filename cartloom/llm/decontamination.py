@@ -5,7 +5,8 @@ words of each shard, and searches it backwards for all windows of the benchmark
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,15 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.fm_index import FMIndex
 from cartloom.llm.frames import unused_name
-from cartloom.llm.words import ASCII_NON_ALPHANUMERIC, Words, as_lists, in_chunks, positions_within, split_words
+from cartloom.llm.words import (
+    ASCII_NON_ALPHANUMERIC,
+    Words,
+    as_lists,
+    in_chunks,
+    offsets_of,
+    positions_within,
+    split_words,
+)
 from cartloom.session import ship_with_tasks
 from cartloom.sources.store import materialize
 
@@ -25,7 +34,7 @@ WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
 _SPANS = "array<struct<first_word long, end_word long, first_byte long, end_byte long>>"
-_OVERLAP = f"struct<n_words long, item_ids array<string>, spans {_SPANS}>"
+_FINDINGS = f"struct<text binary, n_words long, item_ids array<string>, spans {_SPANS}>"
 # In a shard's index 0 ends the shard, 1 ends a document, and the words follow.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 
@@ -39,14 +48,23 @@ def find_contamination(
     words of an item are a window, and so is the whole of a shorter item. A word inside an occurring window is hit.
 
     The columns are `doc_id`, `n_words`, `n_hit`, the `item_ids` with occurring windows as sorted strings, and `spans`:
-    the maximal runs of hit words, as half-open ranges of words and of UTF-8 bytes. Null and empty texts have no words.
-    Benchmark rows that share an id are one item; one without an id hits words but is not listed.
+    the maximal runs of hit words, as half-open ranges of words and of UTF-8 bytes. `clean_text` has a line break in
+    place of each span, and is null without spans. Null and empty texts have no words. Benchmark rows that share an id
+    are one item; one without an id hits words but is not listed.
 
     The benchmark travels with the tasks in blocks of about `block_bytes`. Each block takes a pass over the corpus.
     """
-    marked = _with_overlap(docs.select("doc_id", "text"), F.col("text"), "overlap", benchmark, window, block_bytes)
-    n_hit = F.aggregate("overlap.spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
-    return marked.select("doc_id", "overlap.n_words", n_hit.alias("n_hit"), "overlap.item_ids", "overlap.spans")
+    blocks = _benchmark_blocks(benchmark, block_bytes)
+    docs, findings = _searched(docs.select("doc_id", "text"), F.struct("text"), "found", blocks, window)
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
+    return docs.withColumn("found", _step(_cut)(findings)).select(
+        "doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        "found.item_ids",
+        "found.spans",
+        F.col("found.text").cast("string").alias("clean_text"),
+    )
 
 
 def remove_contamination(
@@ -57,94 +75,94 @@ def remove_contamination(
     Clean rows pass unchanged, also null and empty ones. A contaminated document goes altogether if no word of it is
     left, or if the cut brings the halves of another window together. So no window occurs in the result.
     """
-    before, after = unused_name(docs, "overlap_before"), unused_name(docs, "overlap_after")
-    was_hit = F.size(F.col(before).spans) > 0
-    cut = _with_overlap(docs, F.col("text"), before, benchmark, window, block_bytes).withColumn(
-        "text", F.when(was_hit, _without_spans(F.col("text"), F.col(before).spans)).otherwise(F.col("text"))
-    )
+    name, blocks = unused_name(docs, "found"), _benchmark_blocks(benchmark, block_bytes)
+    docs, findings = _searched(docs, F.struct("text"), name, blocks, window)
+    docs, findings = _searched(docs, _step(_cut)(findings), name, blocks, window)
+    left = F.col(name)
+    clean_text, is_mended = left.text.cast("string"), (left.n_words > 0) & (F.size(left.spans) == 0)
+    changes = {"text": F.coalesce(clean_text, "text")}
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(was_hit, n_chars).otherwise(F.col("n_chars")))
-    rechecked = _with_overlap(cut, F.when(was_hit, F.col("text")), after, benchmark, window, block_bytes)
-    is_mended = (F.col(after).n_words > 0) & (F.size(F.col(after).spans) == 0)
-    return rechecked.where(~was_hit | is_mended).drop(before, after)
-
-
-def _without_spans(text: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["first_byte"], F.octet_length(text).cast("long"))
-
-    def kept_parts(raw: Column) -> Column:
-        return F.zip_with(starts, ends, lambda start, end: raw.substr(start + 1, end - start).cast("string"))
-
-    # The one-element array makes the text into bytes once, instead of once per span.
-    return F.array_join(F.transform(F.array(text.cast("binary")), kept_parts)[0], "\n")
-
-
-def _with_overlap(
-    docs: DataFrame, text: Column, name: str, benchmark: DataFrame, window: int, block_bytes: int
-) -> DataFrame:
-    for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        found = _search(text, _Windows(items, window))
-        if number:
-            # Storing the findings so far means that no task needs more than one block.
-            docs, found = materialize(docs), _united(F.col(name), found)
-        docs = docs.withColumn(name, found)
-    return docs
+        changes["n_chars"] = F.coalesce(F.length(clean_text).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumn(name, findings).where(clean_text.isNull() | is_mended).withColumns(changes).drop(name)
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
     n_bytes = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block) for block in range(n_blocks)]
 
 
-def _search(text: Column, windows: "_Windows") -> Column:
-    @F.arrow_udf(_OVERLAP)
-    def search_shards(texts: pa.Array) -> pa.Array:
-        shards = (split_words(shard, ASCII_NON_ALPHANUMERIC) for shard in in_chunks(texts))
-        return pa.concat_arrays([windows.overlap_with(shard) for shard in shards])
+def _searched(
+    docs: DataFrame, findings: Column, name: str, blocks: list[DataFrame], window: int
+) -> tuple[DataFrame, Column]:
+    """The findings of all blocks in the field `text` of `findings`, and the rows on which they can be evaluated."""
+    for number, items in enumerate(blocks):
+        findings = _step(partial(_Windows(items.toArrow(), window).search, adds=number > 0))(findings)
+        if len(blocks) > 1:
+            # Storing the findings so far means that no task needs more than one block.
+            docs, findings = materialize(docs.withColumn(name, findings)), F.col(name)
+    return docs, findings
 
-    # So marked, the search is not repeated for each filter and field that uses it.
-    return search_shards.asNondeterministic()(text)
 
+def _step(function: Callable[[pa.StructArray], pa.StructArray]) -> Callable[[Column], Column]:
+    """A step from findings to findings. Spark runs steps that feed one another in a single Python worker."""
 
-def _united(first: Column, second: Column) -> Column:
-    """The findings of two blocks of the benchmark as one."""
+    @F.arrow_udf(_FINDINGS)
+    def decontaminate(findings: pa.Array) -> pa.Array:
+        return function(findings)
 
-    def absorb(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word)).withField(
-            "end_byte", F.greatest(last.end_byte, span.end_byte)
-        )
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(merged, span))
+    # So marked, the search is not repeated for each filter and field that uses it.
+    return decontaminate.asNondeterministic()
 
-    def unite(new: Column) -> Column:
-        spans = F.aggregate(F.sort_array(F.concat(first.spans, new.spans)), F.array().cast(_SPANS), absorb)
-        item_ids = F.sort_array(F.array_union(first.item_ids, new.item_ids))
-        return F.struct(new.n_words.alias("n_words"), item_ids.alias("item_ids"), spans.alias("spans"))
 
-    return F.transform(F.array(second), unite)[0]
+def _cut(findings: pa.StructArray) -> pa.StructArray:
+    """The findings with the spans cut out of each text, and with null for the texts that have none."""
+    texts, *others, spans = findings.flatten()
+    cleaned = [None] * len(texts)
+    for row in np.flatnonzero(pc.list_value_length(spans)):
+        raw, cuts = texts[row].as_py(), spans[row].as_py()
+        starts, ends = [0, *(cut["end_byte"] for cut in cuts)], [*(cut["first_byte"] for cut in cuts), len(raw)]
+        cleaned[row] = b"\n".join(raw[start:end] for start, end in zip(starts, ends))
+    return pa.StructArray.from_arrays([pa.array(cleaned, pa.binary()), *others, spans], findings.type.names)
 
 
 class _Windows:
     """The windows of some benchmark items, as ranges of their words."""
 
     def __init__(self, items: pa.Table, window: int):
-        items = items.sort_by("item_id")
-        ids = items["item_id"].combine_chunks().cast(pa.string()).dictionary_encode()
         words = split_words(items["text"].combine_chunks().cast(pa.large_binary()), ASCII_NON_ALPHANUMERIC)
         lengths = np.minimum(words.counts, window)
         n_windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        self.vocabulary, self.codes, self.item_ids = words.vocabulary, words.codes, ids.dictionary
-        self.items = np.repeat(ids.indices.fill_null(-1).to_numpy(), n_windows)
+        self.vocabulary, self.codes, self.item_ids = words.vocabulary, words.codes, items["item_id"].cast(pa.string())
+        self.items = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
         self.lengths = np.repeat(lengths.astype(np.int32), n_windows)
         self.ends = (np.repeat(words.offsets[:-1] + lengths, n_windows) + positions_within(n_windows)).astype(np.int32)
 
-    def overlap_with(self, shard: Words) -> pa.StructArray:
+    def search(self, findings: pa.StructArray, adds: bool) -> pa.StructArray:
+        """The findings of these windows in each text; if `adds`, together with those that it has already."""
+        results, first = [], 0
+        for texts in in_chunks(findings.field("text")):
+            shard = split_words(texts, ASCII_NON_ALPHANUMERIC)
+            hits, items = self._occurrences(shard)
+            if adds:
+                *_, item_ids, spans = findings.slice(first, len(texts)).flatten()
+                hits = np.hstack([hits, [pc.list_parent_indices(spans), *spans.flatten().flatten()[:2]]])
+                earlier_items = pa.table([pc.list_parent_indices(item_ids), item_ids.flatten()], schema=items.schema)
+                items = pa.concat_tables([items, earlier_items])
+            items = _distinct(items).sort_by([("doc", "ascending"), ("item", "ascending")])
+            fields = {
+                "text": findings.field("text").slice(first, len(texts)).cast(pa.binary()),
+                "n_words": pa.array(shard.counts),
+                "item_ids": as_lists(items["item"].combine_chunks(), items["doc"].to_numpy(), len(texts)),
+                "spans": _merged_spans(shard, *hits),
+            }
+            results.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+            first += len(texts)
+        return pa.concat_arrays(results)
+
+    def _occurrences(self, shard: Words) -> tuple[np.ndarray, pa.Table]:
+        """The document, first word and end word of each occurrence; and which `doc` has a window of which `item`."""
         index = FMIndex(np.insert(shard.codes + _FIRST_WORD, shard.offsets[1:], _DOCUMENT_END))
         in_shard = pc.index_in(self.vocabulary, shard.vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
         low, high = index.search(in_shard[self.codes], self.ends, self.lengths)
@@ -156,37 +174,33 @@ class _Windows:
         first_rows, n_rows, lengths = phrases.T
         phrase_of_hit = np.repeat(np.arange(len(phrases)), n_rows)
         positions = index.locate(first_rows[phrase_of_hit] + positions_within(n_rows))
-        docs = np.searchsorted(shard.offsets + np.arange(len(shard.offsets)), positions, "right") - 1
-
-        item_ids = self._item_ids(
-            pa.table({"phrase": phrase_of_hit, "doc": docs}),
-            pa.table({"phrase": phrase_of_window.ravel(), "item": self.items[found]}),
-            len(shard.counts),
-        )
-        spans = _merged_spans(shard, positions, lengths[phrase_of_hit], docs)
-        return pa.StructArray.from_arrays([pa.array(shard.counts), item_ids, spans], ["n_words", "item_ids", "spans"])
-
-    def _item_ids(self, hits: pa.Table, windows: pa.Table, n_docs: int) -> pa.ListArray:
-        def distinct(table: pa.Table) -> pa.Table:
-            return table.group_by(table.column_names, use_threads=False).aggregate([])
-
-        named = distinct(windows.filter(pc.field("item") >= 0))
-        pairs = distinct(hits).join(named, "phrase", join_type="inner", use_threads=False).select(["doc", "item"])
-        pairs = distinct(pairs).sort_by([("doc", "ascending"), ("item", "ascending")])
-        return as_lists(self.item_ids.take(pairs["item"].to_numpy()), pairs["doc"].to_numpy(), n_docs)
-
-
-def _merged_spans(shard: Words, positions: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> pa.ListArray:
-    """Unite occurrences that overlap or touch. Positions count the end marks, which keeps documents apart."""
-    order = np.argsort(positions)
-    starts, reach, docs = positions[order], np.maximum.accumulate((positions + lengths)[order]), docs[order]
-    opens = starts > np.append(-1, reach)[:-1]
-    docs = docs[opens]
-    first, last = starts[opens] - docs, reach[np.roll(opens, -1)] - docs - 1
+        doc_starts = offsets_of(shard.counts + 1)
+        docs = np.searchsorted(doc_starts, positions, "right") - 1
+        first_words = positions - doc_starts[docs]
+
+        in_docs = _distinct(pa.table({"phrase": phrase_of_hit, "doc": docs}))
+        in_items = pa.table({"phrase": phrase_of_window.ravel(), "item": self.item_ids.take(self.items[found])})
+        pairs = in_docs.join(_distinct(in_items.drop_null()), "phrase", join_type="inner", use_threads=False)
+        return np.stack([docs, first_words, first_words + lengths[phrase_of_hit]]), pairs.select(["doc", "item"])
+
+
+def _distinct(table: pa.Table) -> pa.Table:
+    return table.group_by(table.column_names, use_threads=False).aggregate([])
+
+
+def _merged_spans(shard: Words, docs: np.ndarray, first_words: np.ndarray, end_words: np.ndarray) -> pa.ListArray:
+    """Unite the occurrences that overlap or touch. A gap between documents keeps theirs apart."""
+    order = np.lexsort((first_words, docs))
+    doc_starts = offsets_of(shard.counts + 1)[docs[order]]
+    reach = np.maximum.accumulate(doc_starts + end_words[order])
+    opens = doc_starts + first_words[order] > np.append(-1, reach)[:-1]
+    docs, first_words = docs[order[opens]], first_words[order[opens]]
+    end_words = (reach - doc_starts)[np.roll(opens, -1)]
+    last = shard.offsets[docs] + end_words - 1
     fields = {
-        "first_word": first - shard.offsets[docs],
-        "end_word": last + 1 - shard.offsets[docs],
-        "first_byte": shard.first_bytes[first],
+        "first_word": first_words,
+        "end_word": end_words,
+        "first_byte": shard.first_bytes[shard.offsets[docs] + first_words],
         "end_byte": shard.first_bytes[last] + shard.n_bytes[last],
     }
     return as_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), docs, len(shard.counts))

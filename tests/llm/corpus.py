@@ -24,7 +24,7 @@ ODD_TEXTS = [None, "", " \t\n", "?!", "A", "one two", "x\u00a0y\x1fz \x00 É é
 
 # Names that operators use for results and for working columns.
 CLASHING_NAMES = """score size key row node group root n n_words n_tokens held_out kept language probability plan
-    quality source_key rated_id overlap_before overlap_after host verdict fingerprint term side place a.b""".split()
+    quality source_key rated_id found host verdict fingerprint term side place a.b""".split()
 
 
 def words(n_words: int, seed: int, language: str = "ka") -> list[str]:

@@ -48,7 +48,7 @@ def test_a_text_too_long_for_packed_keys_is_sorted_too():
 def test_findings_equal_a_plain_search(spark, block_bytes):
     draw = random.Random(1)
     mixed = ["".join(draw.choices(["a ", "B,", "é-", "c\n", "d_"], k=length)) for length in [*range(40), 30_000]]
-    texts = [*ODD_TEXTS, *mixed, mixed[20]]
+    texts = [*ODD_TEXTS, *mixed[:30], "z" * 5_000_000, *mixed[30:], mixed[20]]
     ids = [None, *range(len(texts) - 2), 28]
     items = [(10, "A b c d é a"), (9, "d d"), (9, "c c c c"), (None, "é é b")]
     items += [(2, "..."), (3, None), (11, "d, d"), (4, "漢字")]
@@ -66,11 +66,13 @@ def test_findings_equal_a_plain_search(spark, block_bytes):
         assert tokens(spanned, WORD) == [word for place, word in enumerate(tokens(text, WORD)) if place in hit]
 
 
-def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 60], ids=["one block", "several blocks"])
+def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark, block_bytes):
     passage = prose(15, 0)
     texts = [f"Été: {passage.upper()}, fin. {passage}!", passage, "the the very end end", prose(50, 1), None, ""]
     docs = with_clashing_columns(documents(spark, texts))
-    cleaned = remove_contamination(docs, table(spark, "benchmark", [(1, passage), (2, "very"), (3, "the end")]))
+    benchmark = table(spark, "benchmark", [(1, passage), (2, "very"), (3, "the end")])
+    cleaned = remove_contamination(docs, benchmark, block_bytes=block_bytes)
     assert cleaned.dtypes == docs.dtypes
     assert rows_of(cleaned.where("doc_id = 0").select("text", "n_chars")) == [("Été: \n, fin. \n!", 15)]
     assert rows_of(cleaned.where("doc_id > 0")) == rows_of(docs.where("doc_id > 2"))
@@ -78,6 +80,6 @@ def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark):
 
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["some words"]), table(spark, "benchmark", [(1, "some")])
-    assert rows_of(find_contamination(docs, benchmark.limit(0))) == [(0, 2, 0, [], [])]
+    assert rows_of(find_contamination(docs, benchmark.limit(0))) == [(0, 2, 0, [], [], None)]
     assert find_contamination(docs.limit(0), benchmark).isEmpty()
     assert remove_contamination(docs.limit(0), benchmark).isEmpty()
