@@ -52,6 +52,8 @@ def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> Data
         .groupBy("_group")
         .agg(F.min("n").alias("_least"))
     )
+    if not by:
+        return counts.where(F.col("n") >= F.lit(cuts.agg(F.min("_least")).first()[0]))
     with_cuts = grouped.join(broadcast_if_small(materialize(cuts)), "_group")
     return with_cuts.where("n >= _least").select(counts.columns)
 
