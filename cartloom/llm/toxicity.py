@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 # Besides whole words, their first bytes are features, so that an insult is recognised under an unseen ending.
 _PREFIX_BYTES = (4, 5, 6, 7)
 _NO_FOLD = -1
+# Five features per word take about forty times the memory of the text.
+_CHUNK_BYTES = 1 << 20
 
 
 class _Features(NamedTuple):
@@ -51,7 +53,7 @@ class ClassifierChain(NamedTuple):
 
         @F.arrow_udf(f"struct<{', '.join(f'`{category}` double' for category in self.categories)}>")
         def run_chain(texts: pa.Array) -> pa.Array:
-            columns = np.concatenate([self._predict(chunk) for chunk in in_chunks(texts)], axis=1)
+            columns = np.concatenate([self._predict(chunk) for chunk in in_chunks(texts, _CHUNK_BYTES)], axis=1)
             return pa.StructArray.from_arrays(list(columns), list(self.categories))
 
         # So marked, the texts are not scored again for each filter and field that uses the result.
@@ -130,7 +132,7 @@ def _choose_features(
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, rows in batch.select(groups).to_pandas().groupby(groups).indices.items():
-                for chunk in in_chunks(batch["text"].take(rows)):
+                for chunk in in_chunks(batch["text"].take(rows), _CHUNK_BYTES):
                     hashes, features, _ = _featurise(chunk)
                     counts = {"feature": hashes, "n": np.bincount(features.columns)}
                     yield pa.record_batch(counts | {name: np.full(len(hashes), int(v)) for name, v in zip(groups, key)})
@@ -162,7 +164,7 @@ def _collect_features(examples: DataFrame, vocabulary: np.ndarray) -> tuple[pa.T
     @F.arrow_udf("array<struct<column int, value float>>")
     def sparse_rows(texts: pa.Array) -> pa.Array:
         parts = []
-        for chunk in in_chunks(texts):
+        for chunk in in_chunks(texts, _CHUNK_BYTES):
             _, found, _ = _featurise(chunk, vocabulary)
             entries = [found.columns.astype(np.int32), found.values.astype(np.float32)]
             parts.append(as_lists(pa.StructArray.from_arrays(entries, ["column", "value"]), found.rows, found.n_rows))
