@@ -26,6 +26,7 @@ VALUE, MARGIN, LOG_ODDS, SHARE = "value", "margin", "log_odds", "share"
 # The raw outputs that stand for a certain 0 and a certain 1. Log-odds of 30 are certainty to twelve decimals.
 _CERTAIN = {MARGIN: (-1.0, 1.0), LOG_ODDS: (-30.0, 30.0), SHARE: (0.0, 1.0)}
 
+SINGLE_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -106,10 +107,13 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def partition_count(training: TrainingSet, min_rows: int) -> int:
-    """One partition per task slot, unless that leaves each under `min_rows` or over `MAX_PARTITION_ROWS`."""
-    n_slots = training.rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(n_slots, math.ceil(training.n_rows / min_rows)), math.ceil(training.n_rows / MAX_PARTITION_ROWS))
+def partition_count(n_rows: int) -> int:
+    """How many partitions a fit uses. Random draws follow the partitions, so the cluster has no say in their number.
+
+    Every partition ships its statistics whatever its size. So number and size both grow with the root of the rows,
+    until the partitions are full.
+    """
+    return math.ceil(max(math.sqrt(n_rows / SINGLE_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
 
 
 def deal_rows(df: DataFrame, n_partitions: int, keys: Sequence[str], seed: int) -> DataFrame:

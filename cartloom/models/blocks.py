@@ -7,42 +7,35 @@ becomes a single DataFrame row whose columns hold the arrays of a `Block`.
 import io
 import math
 import pickle
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from typing import NamedTuple, Self, TypeVar
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartloom.functions.vectors import to_matrix, vector
 from cartloom.models.base import Learner, TrainingSet, deal_rows, partition_count
 from cartloom.session import ship_with_tasks
-from cartloom.sources.store import cached, shared_folder
+from cartloom.sources.store import cached
 
 ship_with_tasks(__name__)
 
-Result = TypeVar("Result")
-
-# A smaller block is no longer a fair sample of the rows, and not worth a task.
-MIN_BLOCK_ROWS = 3000
 # The most partial sums that any one task, or the application itself, adds up.
 FAN_IN = 64
-UPDATES_PER_CHECKPOINT = 8
 
 
 class Block(NamedTuple):
-    """Up to about `MAX_PARTITION_ROWS` random training rows. `outputs` carries a model's progress on them."""
+    """Up to about `MAX_PARTITION_ROWS` random training rows."""
 
     number: int
     features: np.ndarray
     labels: np.ndarray
-    outputs: np.ndarray
 
 
-_BLOCK_SCHEMA = "number long, features binary, labels binary, outputs binary"
+_BLOCK_SCHEMA = "number long, features binary, labels binary"
 
 
 class Blocks:
@@ -51,12 +44,11 @@ class Blocks:
     def __init__(self, training: TrainingSet, learner: Learner):
         settings = learner.settings
         self.n_rows = training.n_rows
-        self.n_blocks = partition_count(training, MIN_BLOCK_ROWS)
+        self.n_blocks = partition_count(training.n_rows)
         dealt = deal_rows(training.rows, self.n_blocks, settings.keys, settings.seed)
         rows = dealt.select(vector([*settings.features, settings.label]).alias("row"))
         self._cache, self._earlier_caches = ExitStack(), ExitStack()
         self._frame = self._cache.enter_context(cached(rows.mapInArrow(_pack_partition, _BLOCK_SCHEMA)))
-        self._n_updates = 0
 
     def __enter__(self) -> Self:
         return self
@@ -73,21 +65,13 @@ class Blocks:
             partials = partials.repartition(n_partials, "number").mapInArrow(_add_partition, partials.schema)
         return _add(self._collect(partials))
 
-    def ask(self, numbers: Collection[int], question: Callable[[Block], Result]) -> list[Result]:
-        """The small answers of the given blocks, in the order of their numbers."""
-        return self._collect(_results(self._frame.where(F.col("number").isin(*numbers)), question))
-
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block as part of the next pass. Lineage is cut in the shared folder every few updates."""
+        """Replace every block as part of the next pass."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_to_batch(change(block)) for block in _from_batches(batches))
 
         frame = self._frame.mapInArrow(apply, _BLOCK_SCHEMA)
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            shared_folder(frame.sparkSession)
-            frame = frame.checkpoint()
         # The old blocks stay cached until a pass has built the new ones from them.
         self._earlier_caches.push(self._cache.pop_all())
         self._frame = self._cache.enter_context(cached(frame))
@@ -101,7 +85,7 @@ class Blocks:
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if matrices := [to_matrix(batch.column(0)) for batch in batches if batch.num_rows]:
         rows = np.concatenate(matrices)
-        yield _to_batch(Block(TaskContext.get().partitionId(), rows[:, :-1], rows[:, -1], np.zeros(0)))
+        yield _to_batch(Block(TaskContext.get().partitionId(), rows[:, :-1], rows[:, -1]))
 
 
 def _to_batch(block: Block) -> pa.RecordBatch:

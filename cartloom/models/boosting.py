@@ -1,205 +1,42 @@
-"""Gradient-boosted trees in a few dozen passes over the data.
+"""Gradient-boosted trees, grown by MLlib. Every split comes from statistics summed over all training rows.
 
-MLlib's boosting makes one pass per level of every tree: 5,000 passes for 500 trees of depth 10. Here the training rows
-lie in random blocks, and trees are added in groups, at two passes per group:
-
-1. The blocks take turns to choose the splits of the group's trees, side by side, each from its own rows. This is the
-   row subsampling of stochastic gradient boosting (Friedman, 2002).
-2. Every block sends all its rows through every tree of the group, and each leaf takes a Newton step from the gradients
-   summed over all blocks.
-
-Within a pass a block estimates leaf values from its own rows, so that each tree meets the residuals left by the trees
-before it. Between groups those estimates give way to the summed values. With one block this is classic boosting.
+That takes one pass over the cached rows per level of every tree, so 5,000 passes for 500 trees of depth 10.
 """
 
-import math
-from collections.abc import Callable
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
-
-from cartloom.functions.vectors import apply_to_matrix, vector
-from cartloom.models.base import LOG_ODDS, VALUE, Classifier, Learner, Regressor, TrainingSet, with_outputs
-from cartloom.models.binned_trees import MAX_BINS, GrowthLimits, TreeShape, grow, leaves_of, to_bins
-from cartloom.models.blocks import Block, Blocks
-from cartloom.operators.stage import Setting, TableStage
-from cartloom.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# Log loss flattens out near certainty, where a free Newton step would overshoot without bound.
-MAX_LOG_ODDS_STEP = 2.0
-
-# A tree's shape, and the value of each of its nodes.
-Tree = tuple[TreeShape, np.ndarray]
-
-
-class _Objective(NamedTuple):
-    """A loss, and the rule by which leaves descend on it."""
-
-    log_loss: bool
-    learning_rate: float
-    leaf_penalty: float
-
-    def derivatives(self, labels: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's residual, and the curvature of its loss."""
-        if not self.log_loss:
-            return labels - outputs, np.ones(len(labels))
-        chance = (1 + np.tanh(outputs / 2)) / 2
-        return labels - chance, chance * (1 - chance)
+from pyspark.ml import Estimator, PipelineModel, classification, regression
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        """The shrunken Newton step of each node, from its summed `derivatives`."""
-        steps = sums[0] / np.maximum(sums[1] + self.leaf_penalty, np.finfo(float).eps)
-        return self.learning_rate * (steps.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.log_loss else steps)
+from cartloom.models.base import Classifier, Regressor, TrainingSet
+from cartloom.models.trees import TreeLearner
+from cartloom.operators.stage import Setting
 
-    def try_tree(self, shape: TreeShape, block: Block) -> tuple[np.ndarray, Block]:
-        """The block's sums per node of a tree, and the block after the step that these sums alone would give."""
-        leaves = leaves_of(shape, block.features)
-        terms = self.derivatives(block.labels, block.outputs)
-        sums = np.array([np.bincount(leaves, term, len(shape.left)) for term in terms])
-        return sums, block._replace(outputs=block.outputs + self.leaf_values(sums)[leaves])
 
-
-class BoostedModel(TableStage, Model):
-    """A base value plus one leaf value per tree. `table` holds one row per tree."""
-
-    features = Setting("The feature columns.", ())
-    thresholds = Setting("The bin boundaries of each feature.")
-    base = Setting("The output before any tree.", 0.0)
-    output = Setting("What the sum is: 'value' or 'log_odds'.", VALUE)
-
-    @property
-    def trees(self) -> list[Tree]:
-        stored = self.table.toArrow().sort_by("tree").select([*TreeShape._fields, "value"])
-        arrays = ([cell.values.to_numpy() for cell in row] for row in zip(*stored.columns, strict=True))
-        return [(TreeShape(*shape), values) for *shape, values in arrays]
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        settings, trees = self.settings, self.trees
-
-        def predict(features: np.ndarray) -> np.ndarray:
-            return settings.base + _sum_of_trees(trees, to_bins(features, settings.thresholds))
-
-        return with_outputs(df, apply_to_matrix(predict, vector(settings.features), "double"), settings.output)
-
-
-class _Booster(Learner):
+class _Booster(TreeLearner):
     n_trees = Setting("The number of trees.", 100)
     max_depth = Setting("The deepest level of a tree.", 6)
-    max_leaves = Setting("If set, the most leaves of a tree; the splits that gain most come first.")
-    learning_rate = Setting("The share of its Newton step that a leaf takes.", 0.1)
-    min_leaf_rows = Setting("The fewest rows of its block that a split leaves on either side.", 20)
-    leaf_penalty = Setting("The L2 penalty on leaf values, added to each leaf's curvature.", 1.0)
-    max_bins = Setting(f"The most candidate thresholds per feature, plus one; up to {MAX_BINS}.", 64)
-    trees_per_group = Setting("How many trees are added per two passes over the data.", 32)
+    max_leaves = Setting("If set, the most leaves of a tree. Trees grow by whole levels, so it limits their depth.")
+    learning_rate = Setting("The weight of each tree after the first.", 0.1)
+    min_leaf_rows = Setting("The fewest training rows in a leaf.", 20)
+    max_bins = Setting("The most candidate thresholds per feature, plus one.", 32)
 
-    def _learn(self, training: TrainingSet) -> BoostedModel:
-        settings, classify = self.settings, isinstance(self, Classifier)
-        if not 2 <= settings.max_bins <= MAX_BINS:
-            raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}, but got {settings.max_bins}.")
-        max_leaves = settings.max_leaves or 2**settings.max_depth
-        limits = GrowthLimits(settings.max_bins, settings.max_depth, max_leaves, settings.min_leaf_rows)
-        objective = _Objective(classify, settings.learning_rate, settings.leaf_penalty)
+    def _depth(self) -> int:
+        max_leaves = self.settings.max_leaves
+        return min(super()._depth(), max_leaves.bit_length() - 1) if max_leaves else super()._depth()
 
-        trees: list[Tree] = []
-        with Blocks(training, self) as blocks:
-            mean_label, thresholds = _mean_label_and_thresholds(blocks, settings.max_bins)
-            base = math.log(mean_label / (1 - mean_label)) if classify else mean_label
-            blocks.update(_start(thresholds, base))
-            for turn, first in enumerate(range(0, settings.n_trees, settings.trees_per_group)):
-                n_new = min(settings.trees_per_group, settings.n_trees - first)
-                group = _fit_leaves(blocks, _choose_splits(blocks, turn, n_new, objective, limits), objective)
-                blocks.update(_advance(group))
-                trees += group
-        return BoostedModel(
-            training.rows.sparkSession.createDataFrame(_tree_table(trees)),
-            features=settings.features,
-            thresholds=thresholds,
-            base=base,
-            output=LOG_ODDS if classify else VALUE,
-        )
+    def _boost(self, grower: type[Estimator], training: TrainingSet, step_size: float) -> PipelineModel:
+        return self._grow(grower(maxIter=self.settings.n_trees, stepSize=step_size), training)
 
 
 class BoostedClassifier(_Booster, Classifier):
     """Boosted trees for log loss, with unweighted rows. Its score is the probability of label 1."""
 
+    def _learn(self, training: TrainingSet) -> PipelineModel:
+        unweighted = training._replace(class_weights=None)
+        return self._boost(classification.GBTClassifier, unweighted, self.settings.learning_rate)
+
 
 class BoostedRegressor(_Booster, Regressor):
     """Boosted trees for squared error."""
 
-
-def _mean_label_and_thresholds(blocks: Blocks, n_bins: int) -> tuple[float, list[list[float]]]:
-    """The mean label, and each feature's candidate thresholds: its quantiles, averaged over the random blocks."""
-
-    def measure(block: Block) -> tuple[float, np.ndarray]:
-        quantiles = np.quantile(block.features, np.arange(1, n_bins) / n_bins, axis=0)
-        return block.labels.sum(), len(block.labels) * quantiles
-
-    label_sum, weighted_quantiles = blocks.total(measure)
-    thresholds = weighted_quantiles / blocks.n_rows
-    # A threshold must not fall just below the repeated value that it stands for because averaging rounded down.
-    thresholds += 1e-9 * np.abs(thresholds)
-    return float(label_sum / blocks.n_rows), [np.unique(cuts).tolist() for cuts in thresholds.T]
-
-
-def _start(thresholds: list[list[float]], base: float) -> Callable[[Block], Block]:
-    def start(block: Block) -> Block:
-        return block._replace(features=to_bins(block.features, thresholds), outputs=np.full(len(block.labels), base))
-
-    return start
-
-
-def _advance(trees: list[Tree]) -> Callable[[Block], Block]:
-    return lambda block: block._replace(outputs=block.outputs + _sum_of_trees(trees, block.features))
-
-
-def _choose_splits(
-    blocks: Blocks, turn: int, n_new: int, objective: _Objective, limits: GrowthLimits
-) -> list[TreeShape]:
-    """The shapes of the next `n_new` trees, dealt out among the blocks whose turn it is.
-
-    About 1 / learning_rate trees can usefully start from the same residuals, so no more blocks than that take part.
-    Between two of its own trees, a block steps as far as the other blocks' trees in between will have gone.
-    """
-    width = min(blocks.n_blocks, n_new, math.ceil(1 / objective.learning_rate))
-    chosen = [(turn * width + offset) % blocks.n_blocks for offset in range(width)]
-    ahead = objective._replace(learning_rate=1 - (1 - objective.learning_rate) ** width)
-
-    def grow_trees(block: Block) -> list[tuple[int, tuple[np.ndarray, ...]]]:
-        shapes = []
-        for position in range(chosen.index(block.number), n_new, width):
-            residuals, _ = objective.derivatives(block.labels, block.outputs)
-            shape = grow(block.features, residuals, limits)
-            _, block = ahead.try_tree(shape, block)
-            shapes.append((position, tuple(shape)))
-        return shapes
-
-    by_position = dict(entry for answer in blocks.ask(chosen, grow_trees) for entry in answer)
-    return [TreeShape(*by_position[position]) for position in range(n_new)]
-
-
-def _fit_leaves(blocks: Blocks, shapes: list[TreeShape], objective: _Objective) -> list[Tree]:
-    """The shapes with leaf values from all training rows."""
-    per_block = objective._replace(leaf_penalty=objective.leaf_penalty / blocks.n_blocks)
-
-    def leaf_sums(block: Block) -> list[np.ndarray]:
-        all_sums = []
-        for shape in shapes:
-            sums, block = per_block.try_tree(shape, block)
-            all_sums.append(sums)
-        return all_sums
-
-    return list(zip(shapes, map(objective.leaf_values, blocks.total(leaf_sums)), strict=True))
-
-
-def _sum_of_trees(trees: list[Tree], bins: np.ndarray) -> np.ndarray:
-    return sum((values[leaves_of(shape, bins)] for shape, values in trees), np.zeros(len(bins)))
-
-
-def _tree_table(trees: list[Tree]) -> pa.Table:
-    rows = [{"tree": number, **shape._asdict(), "value": values} for number, (shape, values) in enumerate(trees)]
-    return pa.Table.from_pylist(rows)
+    def _learn(self, training: TrainingSet) -> PipelineModel:
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        return self._boost(regression.GBTRegressor, training, self.settings.learning_rate / 2)

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.columns import column, number, numeric_columns
-from cartloom.models.trees import ForestRegressor
+from cartloom.models.trees import MLLIB_MAX_DEPTH, ForestRegressor
 from cartloom.operators.imputation import Imputer
 from cartloom.operators.sampling import SEED
 
 
 def impute_with_forest(
-    df: DataFrame, name: str, keys: Sequence[str] = (), n_trees: int = 50, max_depth: int = 8, seed: int = SEED
+    df: DataFrame,
+    name: str,
+    keys: Sequence[str] = (),
+    n_trees: int = 50,
+    max_depth: int = MLLIB_MAX_DEPTH,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fill column `name`, as a double, by a random forest on all other numeric columns, ids included.
 
     The forest trains on every row that has a value, and scores only the others. A missing predictor counts as its
-    column's mean. Nothing is filled if there is no predictor or no value to learn from. `max_depth` keeps the forest
-    from growing with the table.
+    column's mean. Nothing is filled if there is no predictor or no value to learn from. At full depth the forest
+    grows with the table, so lower `max_depth` for one whose rows would not fit on a single machine.
     """
     if name not in df.columns:
         return df

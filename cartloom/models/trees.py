@@ -1,7 +1,5 @@
 """Decision trees and random forests, grown by MLlib."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, regression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,94 +19,84 @@ from cartloom.models.base import (
 )
 from cartloom.operators.sampling import class_weight
 from cartloom.operators.stage import Setting, Stage
-from cartloom.session import MAX_CONCURRENT_ACTIONS, map_concurrently
 from cartloom.sources.store import cached, shared_folder
 
 MLLIB_MAX_DEPTH = 30
 
-# Each partition ships a histogram per open node whatever its size, so small partitions only add work.
-_MIN_PARTITION_ROWS = 100_000
-_FEATURES, _WEIGHT = "_features", "_weight"
+_FEATURES, _WEIGHT, _OUTPUT = "_features", "_weight", "_output"
 
 
 class TreeOutputs(Stage, Transformer):
-    """Averages the outputs of the MLlib models before it into this package's output columns."""
+    """Turns the output of the MLlib model before it into this package's output columns."""
 
-    tree_counts = Setting("The output column of each of those models, with its number of trees.")
-    classify = Setting("Whether the outputs are class probabilities rather than values.", False)
+    classify = Setting("Whether that output holds class probabilities rather than a value.", False)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        counts, classify = self.settings.tree_counts, self.settings.classify
-        values = {name: vector_to_array(F.col(name))[1] if classify else F.col(name) for name in counts}
-        mean = sum(values[name] * count for name, count in counts.items()) / sum(counts.values())
-        return with_outputs(df, mean, SHARE if classify else VALUE).drop(_FEATURES, *counts)
+        raw, output = (vector_to_array(F.col(_OUTPUT))[1], SHARE) if self.settings.classify else (F.col(_OUTPUT), VALUE)
+        return with_outputs(df, raw, output).drop(_FEATURES, _OUTPUT)
+
 
+class TreeLearner(Learner):
+    """What single trees, forests and boosting share: their limits, and how the rows are handed to MLlib."""
 
-class _Tree(Learner):
     max_depth = Setting(f"The deepest level of a tree; by default MLlib's limit of {MLLIB_MAX_DEPTH}.")
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 1)
     max_bins = Setting("The most candidate thresholds per feature, plus one.", 64)
 
-    def _grow(self, growers: Sequence[Estimator], training: TrainingSet) -> PipelineModel:
+    def _depth(self) -> int:
+        return MLLIB_MAX_DEPTH if self.settings.max_depth is None else self.settings.max_depth
+
+    def _grow(self, grower: Estimator, training: TrainingSet) -> PipelineModel:
         settings, classify = self.settings, isinstance(self, Classifier)
         assembler = VectorAssembler(inputCols=list(settings.features), outputCol=_FEATURES)
-        rows = deal_rows(training.rows, partition_count(training, _MIN_PARTITION_ROWS), settings.keys, settings.seed)
+        rows = deal_rows(training.rows, partition_count(training.n_rows), settings.keys, settings.seed)
         instances = assembler.transform(rows).select(_FEATURES, settings.label)
-        if classify:
+        grower.setParams(
+            featuresCol=_FEATURES,
+            labelCol=settings.label,
+            predictionCol=_OUTPUT,
+            maxDepth=self._depth(),
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+        )
+        if training.class_weights:
             instances = instances.withColumn(_WEIGHT, class_weight(training.class_weights, settings.label))
-
-        tree_counts = {}
-        for index, grower in enumerate(growers):
-            output = f"_output_{index}"
-            tree_counts[output] = grower.getNumTrees() if grower.hasParam("numTrees") else 1
-            grower.setParams(
-                featuresCol=_FEATURES,
-                labelCol=settings.label,
-                predictionCol=output,
-                maxDepth=MLLIB_MAX_DEPTH if settings.max_depth is None else settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                maxBins=settings.max_bins,
-                # MLlib adds the partition number to a seed, so the growers' seeds have to lie far apart.
-                seed=settings.seed + (index << 32),
-            )
-            if classify:
-                # With only probabilities asked for, a row goes through the trees once.
-                grower.setParams(weightCol=_WEIGHT, probabilityCol=output, rawPredictionCol="", predictionCol="")
+            grower.setWeightCol(_WEIGHT)
+        # MLlib cuts the lineage of long fits with checkpoints in the shared folder.
+        shared_folder(rows.sparkSession)
         with cached(instances):
-            models = map_concurrently(rows.sparkSession, lambda grower: grower.fit(instances), growers)
-        return PipelineModel([assembler, *models, TreeOutputs(tree_counts=tree_counts, classify=classify)])
+            model = grower.fit(instances)
+        if classify:
+            # With only probabilities asked for, a row goes through the trees once.
+            model.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")
+        return PipelineModel([assembler, model, TreeOutputs(classify=classify)])
 
 
-class _Forest(_Tree):
+class _Forest(TreeLearner):
     n_trees = Setting("The number of trees, each grown on a bootstrap draw of all training rows.", 100)
     features_per_split = Setting("How many features a split tries: 'sqrt', 'all' or another MLlib strategy.", "sqrt")
     max_bins = Setting("The most candidate thresholds per feature, plus one.", 32)
 
     def _grow_forest(self, grower: type[Estimator], training: TrainingSet) -> PipelineModel:
-        """If the rows fill only some of the task slots, the trees are shared among forests that grow side by side."""
-        settings, spark = self.settings, training.rows.sparkSession
-        n_fitting = spark.sparkContext.defaultParallelism // partition_count(training, _MIN_PARTITION_ROWS)
-        # A forest leaves its slots idle between levels, so nearly twice as many run as would fit at once.
-        n_parts = max(min(2 * n_fitting - 1, MAX_CONCURRENT_ACTIONS, settings.n_trees), 1)
-        sizes = [len(range(part, settings.n_trees, n_parts)) for part in range(n_parts)]
-        # Remembering each row's node halves the time of deep forests. MLlib checkpoints that in the shared folder.
-        shared_folder(spark)
-        options = {"featureSubsetStrategy": settings.features_per_split, "cacheNodeIds": True}
-        return self._grow([grower(numTrees=size, **options) for size in sizes], training)
-
-
-class TreeClassifier(_Tree, Classifier):
+        settings = self.settings
+        # Remembering each row's node halves the time of deep forests.
+        forest = grower(numTrees=settings.n_trees, featureSubsetStrategy=settings.features_per_split, cacheNodeIds=True)
+        return self._grow(forest, training)
+
+
+class TreeClassifier(TreeLearner, Classifier):
     """One class-balanced Gini tree. Its score is the weighted share of label 1 in the row's leaf."""
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow([classification.DecisionTreeClassifier()], training)
+        return self._grow(classification.DecisionTreeClassifier(), training)
 
 
-class TreeRegressor(_Tree, Regressor):
+class TreeRegressor(TreeLearner, Regressor):
     """One squared-error tree. It predicts the mean training label in the row's leaf."""
 
     def _learn(self, training: TrainingSet) -> PipelineModel:
-        return self._grow([regression.DecisionTreeRegressor()], training)
+        return self._grow(regression.DecisionTreeRegressor(), training)
 
 
 class ForestClassifier(_Forest, Classifier):

@@ -2,20 +2,19 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
-from cartloom.models import base, binned_trees, blocks
+from cartloom.models import base, blocks
 from cartloom.models.boosting import BoostedClassifier, BoostedRegressor
 from cartloom.models.knn import NeighboursClassifier, NeighboursRegressor
 from cartloom.models.linear import ElasticNetRegressor, LeastSquaresRegressor, LogisticClassifier, RidgeClassifier
 from cartloom.models.svm import KernelSvmClassifier, KernelSvmRegressor, LinearSvmClassifier, LinearSvmRegressor
 from cartloom.models.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, table_of, values_of
+from tests.support import rows_of, table_of, values_of
 
 FEATURES = ["x", "y", "noise"]
 COLUMNS = {"features": FEATURES, "keys": ["id"]}
@@ -55,6 +54,10 @@ def terms(model):
     return np.array(list(model.terms.values()))
 
 
+def pretend_task_slots(monkeypatch, n_slots):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", n_slots)
+
+
 def class_name(value):
     return type(value).__name__
 
@@ -169,65 +172,46 @@ def test_a_tree_predicts_the_mean_of_its_leaf(spark):
     assert all(value == approx(data.labels[predictions == value].mean()) for value in set(predictions))
 
 
-@pytest.mark.parametrize(("n_rows", "group"), [(10_000, 1), (1500, 5)], ids=["several blocks", "one block"])
-def test_boosted_leaves_take_their_step_from_all_rows(spark, n_rows, group):
-    data = Planted(spark, plane, n_rows)
-    model = BoostedRegressor(n_trees=12, trees_per_group=group, learning_rate=0.3, **COLUMNS).fit(data.table)
-    bins = binned_trees.to_bins(data.features, model.settings.thresholds)
-    outputs = np.full(len(bins), data.labels.mean())
-    for shape, values in model.trees:
-        leaves = binned_trees.leaves_of(shape, bins)
-        steps = np.bincount(leaves, data.labels - outputs) / (np.bincount(leaves) + 1)
-        assert values[leaves] == approx(0.3 * steps[leaves])
-        outputs += values[leaves]
-    assert len(model.trees) == 12 and data.outputs(model) == approx(outputs)
-
-
-def test_boosting_in_groups_is_as_accurate_as_mllib(spark):
-    def rule(x, y, error):
-        return np.sin(2 * x) * y + 0.3 * error
-
-    data, held_out = Planted(spark, rule, 6000), Planted(spark, rule, seed=1)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    mllib = Pipeline(stages=[assembler, GBTRegressor(maxIter=40, maxDepth=5, seed=0)]).fit(data.table)
-    grouped = BoostedRegressor(n_trees=40, max_depth=5, **COLUMNS).fit(data.table)
-    ours, theirs = (brute_force.r_squared(held_out.labels, held_out.outputs(model)) for model in (grouped, mllib))
-    assert ours > theirs - 0.03
-
-
-@pytest.mark.parametrize(("max_depth", "max_leaves"), [(10, 30), (3, 30), (10, 2), (10, 1)])
-def test_grown_trees_equal_best_first_growth(max_depth, max_leaves):
-    draw = np.random.default_rng(0)
-    bins = draw.integers(0, 8, (2000, 3)).astype(np.uint8)
-    residuals = np.exp(bins[:, 0] / 3) * (bins[:, 1] % 3) + draw.normal(size=2000)
-
-    def best_split(rows, depth):
-        sides = [bins[rows, feature] <= cut for feature in range(3) for cut in range(7)]
-        splits = [(rows[side], rows[~side]) for side in sides if depth < max_depth and 5 <= side.sum() <= len(rows) - 5]
-        spread = len(rows) * residuals[rows].var()
-        gains = [spread - sum(len(part) * residuals[part].var() for part in parts) for parts in splits]
-        return max(zip(gains, splits), key=lambda option: option[0], default=(0, ()))
-
-    leaves = [(*best_split(np.arange(2000), 0), np.arange(2000), 0)]
-    while len(leaves) < max_leaves and leaves[-1][0] > 0:
-        _, parts, _, depth = leaves.pop()
-        leaves += [(*best_split(rows, depth + 1), rows, depth + 1) for rows in parts]
-        leaves.sort(key=lambda leaf: leaf[0])
-
-    shape = binned_trees.grow(bins, residuals, binned_trees.GrowthLimits(8, max_depth, max_leaves, min_leaf_rows=5))
-    ends = binned_trees.leaves_of(shape, bins)
-    assert {tuple(np.flatnonzero(ends == leaf)) for leaf in set(ends)} == {tuple(leaf[2]) for leaf in leaves}
+@pytest.mark.parametrize("n_slots", [1, 4, 16])
+def test_boosting_finds_a_rare_signal_in_all_the_rows(spark, monkeypatch, n_slots):
+    pretend_task_slots(monkeypatch, n_slots)
+    flag = (F.col("id") % 400 == 0).cast("double")
+    rows = spark.range(48_000).withColumns({"x": flag, "y": F.sin("id"), "noise": F.cos("id"), "label": 100 * flag})
+    model = BoostedRegressor(n_trees=4, max_depth=3, **COLUMNS).fit(rows)
+    assert dict(model.transform(rows).groupBy("x").avg("prediction").collect()) == approx({0: 0, 1: 100})
+
+
+def test_each_boosted_tree_fits_the_residuals_of_all_rows(spark):
+    data = Planted(spark, plane, 12_000)
+    one, two = (BoostedRegressor(n_trees=n, max_depth=2, learning_rate=0.5, **COLUMNS) for n in (1, 2))
+    before, after = (data.outputs(learner.fit(data.table)) for learner in (one, two))
+    steps = (after - before).round(9)
+    assert len(set(steps)) == 4
+    assert all(step == approx(0.5 * (data.labels - before)[steps == step].mean()) for step in set(steps))
+
+
+@pytest.mark.parametrize(("max_depth", "max_leaves", "n_leaves"), [(10, 30, 16), (10, 8, 8), (2, 30, 4)])
+def test_boosted_trees_keep_to_their_budget_of_leaves(spark, max_depth, max_leaves, n_leaves):
+    learner = BoostedRegressor(n_trees=2, max_depth=max_depth, max_leaves=max_leaves, min_leaf_rows=1, **COLUMNS)
+    trees = learner.fit(Planted(spark, lambda x, y, error: x + y).table).stages[1].trees
+    assert max((tree.numNodes + 1) // 2 for tree in trees) == n_leaves
 
 
 @pytest.mark.parametrize(
     "learner",
-    [ForestRegressor(n_trees=3, max_depth=4, **COLUMNS), BoostedRegressor(n_trees=5, **COLUMNS)],
+    [
+        ForestRegressor(n_trees=6, max_depth=4, **COLUMNS),
+        BoostedRegressor(n_trees=3, max_depth=3, **COLUMNS),
+        NeighboursRegressor(reach=0.3, **COLUMNS),
+    ],
     ids=class_name,
 )
-def test_random_fits_do_not_depend_on_the_layout_of_their_input(spark, learner):
-    table = Planted(spark, wave).table
-    first, second = (learner.fit(rows) for rows in (table, table.orderBy("noise").repartition(5)))
-    assert_same_rows(first.transform(table), second.transform(table))
+def test_fits_depend_neither_on_the_cluster_nor_on_the_layout_of_their_input(spark, monkeypatch, learner):
+    table, held_out, outputs = Planted(spark, wave, 12_000).table, Planted(spark, wave, 300, seed=1), []
+    for n_slots in (1, 4, 16):
+        pretend_task_slots(monkeypatch, n_slots)
+        outputs.append(held_out.outputs(learner.fit(table.orderBy("noise").repartition(n_slots))))
+    assert outputs[0] == approx(outputs[1]) and outputs[0] == approx(outputs[2])
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -251,9 +235,9 @@ def test_no_neighbours_give_no_prediction(spark):
     assert values_of(NeighboursRegressor(features=["x"]).fit(table.limit(0)).transform(table), "prediction") == [None]
 
 
-def test_boosting_is_unchanged_by_losing_its_cached_blocks(spark, monkeypatch):
-    data, learner = Planted(spark, wave, 7000), BoostedRegressor(n_trees=10, trees_per_group=2, **COLUMNS)
-    undisturbed = data.outputs(learner.fit(data.table))
+def test_a_fit_is_unchanged_by_losing_its_cached_blocks(spark, monkeypatch):
+    data, learner = Planted(spark, ring, 7000), KernelSvmClassifier(n_landmarks=16, **COLUMNS)
+    undisturbed = data.outputs(learner.fit(data.table), "score")
     total = blocks.Blocks.total
 
     def total_after_loss(self, measure):
@@ -262,8 +246,7 @@ def test_boosting_is_unchanged_by_losing_its_cached_blocks(spark, monkeypatch):
         return total(self, measure)
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_loss)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 3)
-    assert (data.outputs(learner.fit(data.table)) == undisturbed).all()
+    assert (data.outputs(learner.fit(data.table), "score") == undisturbed).all()
 
 
 def test_fits_release_their_caches(spark):
