@@ -11,7 +11,7 @@ from cartloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Every radius is widened by this, so that a point which ties with the furthest neighbour is never pruned.
-_TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
+TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 _LEAF_POINTS = 512
 _QUERIES_PER_STEP = 512
 
@@ -71,13 +71,23 @@ class Cells:
                 continue
             gaps = points[rows]
             gaps -= gaps.clip(self.low[node], self.high[node])
-            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= (radii[rows] + _TIE_MARGIN) ** 2]
+            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= (radii[rows] + TIE_MARGIN) ** 2]
             cell = node - 2**self.depth
             if cell < 0:
                 pending += [(2 * node, rows), (2 * node + 1, rows)]
             else:
                 yield cell, rows[homes[rows] != cell]
 
+    def ranked_visits(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Aligned arrays of a point, a cell within its radius, and that cell's rank by distance; its home has 0."""
+        visits = [(np.arange(len(points)), self.locate(points), np.full(len(points), -1.0))]
+        for cell, rows in self.within_reach(points, radii):
+            gaps = points[rows] - points[rows].clip(self.low[cell + 2**self.depth], self.high[cell + 2**self.depth])
+            visits.append((rows, np.full(len(rows), cell), np.einsum("ij,ij->i", gaps, gaps)))
+        rows, cells, distances = map(np.concatenate, zip(*visits, strict=True))
+        order = np.lexsort((distances, rows))
+        return rows[order], cells[order], np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+
 
 def depth_for(n_points: int, points_per_cell: int) -> int:
     """The fewest halvings that bring the average cell down to `points_per_cell`."""
@@ -131,7 +141,7 @@ class _BestSoFar:
         if len(members) > self.k and np.isinf(radii).any():
             kth = np.partition(squares, self.k - 1, axis=1)[:, self.k - 1] + query_norms
             radii = np.minimum(radii, np.sqrt(np.maximum(kth + slack, 0)))
-        close = np.flatnonzero(squares <= ((radii + _TIE_MARGIN) ** 2 + slack - query_norms)[:, None])
+        close = np.flatnonzero(squares <= ((radii + TIE_MARGIN) ** 2 + slack - query_norms)[:, None])
         return rows[close // len(members)], members[close % len(members)]
 
     def _merge(self, rows: np.ndarray, indices: np.ndarray) -> None:

@@ -2,26 +2,31 @@
 
 1. Space is cut into cells of about equal population, and both sides are grouped by cell.
 2. Each query searches its home cell. Its k-th distance there bounds the radius in which a nearer point could lie.
-3. The query then visits only the other cells whose bounding box is within that radius.
+3. It visits the few nearest other cells, which tightens that radius.
+4. It visits those of the remaining cells whose bounding box is still within the radius.
 
-Copies of one vector are first thinned to the k that could ever be chosen. A cell that is still crowded on either
-side is split into shards that all meet each other, so a task's input stays bounded and no candidate is lost.
+Copies of one vector are first thinned to the k that could ever be chosen. A cell that is still crowded is cut into
+slabs, of which a query visits only those within its radius, so a task's input stays bounded and no candidate is lost.
+The cells follow from the points alone, so approximate results too are the same on any cluster.
 """
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartloom.functions.arithmetic import TIE_DECIMALS
 from cartloom.functions.rows import small_table
 from cartloom.functions.vectors import apply_to_matrix, to_matrix, vector
-from cartloom.operators.cells import Cells, depth_for, search
+from cartloom.operators.cells import TIE_MARGIN, Cells, depth_for, search
 from cartloom.operators.sampling import sample_rows
 from cartloom.sources.store import materialize, materialize_all
 
@@ -37,6 +42,15 @@ class Layout:
     # Bounds what is collected and broadcast: 2 ** max_depth boxes, and a few sampled vectors to place each cell.
     max_depth: int = 15
     samples_per_cell: int = 32
+    # How many cells a query visits before it settles on its radius for the rest.
+    nearest_cells: int = 3
+
+
+class _Slabs(NamedTuple):
+    """How a cell is cut across a unit `direction`. A cell that fits into one task has no `cuts`."""
+
+    direction: list[float]
+    cuts: list[float]
 
 
 def nearest_neighbours(
@@ -68,17 +82,19 @@ def nearest_neighbours(
     )
     queries, points = materialize_all(*[side.withColumn("cell", home) for side in (numbered, _thin_copies(points, k))])
     boxes = _bounding_boxes(points, len(features)).toArrow()
-    populations = dict(zip(boxes["cell"].to_pylist(), boxes["n_points"].to_pylist(), strict=True))
-
-    vectors = queries.select("query", "vector", "cell")
-    found = _search_cells(vectors.withColumn("radius", F.lit(math.inf)), points, populations, k, layout)
-    if cells.depth > 0:
-        found = materialize(_keep_nearest(found, k))
-        radius = F.coalesce(F.get("found", k - 1)["distance"], F.lit(math.inf)).alias("radius")
-        bounded = vectors.join(found, "query", "left").select("query", "vector", radius)
-        boxed = cells.boxed(boxes["cell"].to_numpy(), to_matrix(boxes["low"]), to_matrix(boxes["high"]))
-        visits = materialize(_further_visits(bounded, boxed, reach))
-        found = found.unionByName(_search_cells(visits, points, populations, k, layout))
+    slabs = _cut_slabs(points, boxes, layout)
+
+    at_home = queries.select("query", "vector", "cell", F.lit(math.inf).alias("radius"), F.lit(True).alias("is_home"))
+    found = _search_cells(at_home, points, slabs, range(1), k, layout)
+    crowded = [cell for cell, slab in slabs.items() if slab.cuts]
+    boxed = cells.boxed(boxes["cell"].to_numpy(), to_matrix(boxes["low"]), to_matrix(boxes["high"]))
+    for ranks in (range(1, layout.nearest_cells + 1), range(layout.nearest_cells + 1, sys.maxsize)):
+        if ranks.start < 2**cells.depth or crowded:
+            found = materialize(_keep_nearest(found, k))
+            radius = F.coalesce(F.get("found", k - 1)["distance"], F.lit(math.inf)).alias("radius")
+            bounded = queries.join(found, "query", "left").select("query", "vector", radius)
+            visits = materialize(_further_visits(bounded, boxed, crowded, reach, ranks))
+            found = found.unionByName(_search_cells(visits, points, slabs, ranks, k, layout))
 
     neighbours = F.coalesce(F.transform("found", lambda entry: entry.dropFields("rounded")), F.array())
     return queries.join(_keep_nearest(found, k), "query", "left").select("row.*", neighbours.alias("neighbours"))
@@ -92,9 +108,9 @@ def _thin_copies(points: DataFrame, k: int) -> DataFrame:
 
 
 def _draw_cells(points: DataFrame, layout: Layout) -> Cells:
-    """About two cells per task slot, as long as each keeps a worthwhile number of points."""
-    n_points, n_slots = points.count(), points.sparkSession.sparkContext.defaultParallelism
-    cell_rows = min(max(math.ceil(n_points / (2 * n_slots)), layout.min_cell_rows), layout.max_cell_rows)
+    """The number of cells and their size both grow with the root of the points, until the cells are full."""
+    n_points = points.count()
+    cell_rows = min(max(math.isqrt(n_points * layout.min_cell_rows), layout.min_cell_rows), layout.max_cell_rows)
     depth = min(depth_for(n_points, cell_rows), layout.max_depth)
     sample = sample_rows(points, layout.samples_per_cell * 2**depth).select("vector")
     return Cells.around(np.unique(to_matrix(sample.toArrow()["vector"]), axis=0), depth)
@@ -109,44 +125,76 @@ def _bounding_boxes(points: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _further_visits(queries: DataFrame, cells: Cells, reach: float) -> DataFrame:
-    """A copy of each query for every cell, other than its home, that could hold a nearer point."""
+def _cut_slabs(points: DataFrame, boxes: pa.Table, layout: Layout) -> dict[int, _Slabs]:
+    """For each populated cell, slabs of about `shard_rows` points at most, cut across the diagonal of its box."""
+    slabs, n_slabs = {}, {}
+    for cell, n_points, low, high in zip(*boxes.to_pydict().values(), strict=True):
+        # The uneven stretch keeps points on a grid from sharing their height along the diagonal.
+        diagonal = np.subtract(high, low) * np.sqrt(np.linspace(2, 3, len(low)))
+        if n_points > layout.shard_rows and diagonal.any():
+            n_slabs[cell] = math.ceil(n_points / layout.shard_rows)
+        slabs[cell] = _Slabs((diagonal / np.linalg.norm(diagonal)).tolist() if cell in n_slabs else [], [])
+    if n_slabs:
+        directions = [(cell, slabs[cell].direction) for cell in n_slabs]
+        directions = small_table(points.sparkSession, directions, "cell long, direction array<double>")
+        n_steps = 4 * max(n_slabs.values())
+        heights = F.percentile_approx(_height(), [step / n_steps for step in range(n_steps)])
+        for cell, quantiles in points.join(directions, "cell").groupBy("cell").agg(heights).collect():
+            slabs[cell].cuts.extend(quantiles[cut * n_steps // n_slabs[cell]] for cut in range(1, n_slabs[cell]))
+    return slabs
+
+
+def _height() -> Column:
+    """How far `vector` lies along `direction`. Two vectors are at least as far apart as their heights."""
+    terms = F.transform("direction", lambda weight, axis: weight * F.col("vector")[axis])
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _further_visits(queries: DataFrame, cells: Cells, crowded: list[int], reach: float, ranks: range) -> DataFrame:
+    """A copy of each query for every cell that could hold a nearer point, and whose rank by distance is in `ranks`.
+
+    Rank 0 is the query's home. It returns there too if that has other slabs.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            radii = batch["radius"].to_numpy() * reach
-            if visits := list(cells.within_reach(to_matrix(batch["vector"]), radii)):
-                targets, rows = zip(*visits, strict=True)
-                yield batch.take(np.concatenate(rows)).append_column("cell", np.repeat(targets, list(map(len, rows))))
+            rows, targets, rank = cells.ranked_visits(to_matrix(batch["vector"]), batch["radius"].to_numpy() * reach)
+            due = (ranks.start <= rank) & (rank < ranks.stop) | (rank == 0) & np.isin(targets, crowded)
+            yield batch.take(rows[due]).append_column("cell", targets[due]).append_column("is_home", rank[due] == 0)
 
-    return queries.mapInArrow(route, "query long, vector array<double>, radius double, cell long")
+    return queries.mapInArrow(route, "query long, vector array<double>, radius double, cell long, is_home boolean")
 
 
 def _search_cells(
-    visits: DataFrame, points: DataFrame, populations: dict[int, int], k: int, layout: Layout
+    visits: DataFrame, points: DataFrame, slabs: dict[int, _Slabs], ranks: range, k: int, layout: Layout
 ) -> DataFrame:
-    """Per visit and shard of its cell, `found`: up to `k` points within the visit's radius, if there are any.
+    """Per visit and slab within its radius, `found`: up to `k` points within that radius, if there are any.
 
-    Every pairing of a cell's shard of visits with one of its shards of points is a task of its own.
+    At home, a query visits only the slabs whose rank is in `ranks`: its own has 0, the two beside it 2, and so on.
+    The visits of a cell are cut into shards of bounded size. Each pairing of a shard and a slab is a task of its own.
     """
     plan, n_tasks = [], 0
     for cell, n_visits in visits.groupBy("cell").count().collect():
-        if cell in populations:
-            visit_shards, point_shards = (math.ceil(n / layout.shard_rows) for n in (n_visits, populations[cell]))
-            plan.append((cell, n_tasks, visit_shards, point_shards))
-            n_tasks += visit_shards * point_shards
-    # One row per cell, so at most 2 ** max_depth.
-    columns = "cell long, first_task int, visit_shards int, point_shards int"
+        if cell in slabs:
+            n_shards = math.ceil(n_visits / layout.shard_rows)
+            plan.append((cell, n_tasks, n_shards, *slabs[cell]))
+            n_tasks += n_shards * (len(slabs[cell].cuts) + 1)
+    # One row per cell, so at most 2 ** max_depth, and one cut per task.
+    columns = "cell long, first_task int, n_shards int, direction array<double>, cuts array<double>"
     grid = F.broadcast(small_table(visits.sparkSession, plan, columns))
 
-    def by_task(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        spread = rows.join(grid, "cell").withColumn(f"{own}_shard", F.pmod(F.hash(key), F.col(f"{own}_shards")))
-        copied = spread.withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
-        task = F.expr("first_task + visit_shard * point_shards + point_shard").alias("task")
-        routed = copied.select(task, *rows.drop("cell").columns)
+    def slab_at(shift: Column | int) -> Column:
+        return F.size(F.filter("cuts", lambda cut: cut < F.col("height") + shift))
+
+    def by_task(rows: DataFrame, kept: list[str], in_slabs: Column, in_shards: Column) -> GroupedData:
+        placed = rows.join(grid, "cell").withColumn("height", _height()).withColumn("own_slab", slab_at(0))
+        copied = placed.withColumn("slab", F.explode(in_slabs)).withColumn("shard", F.explode(in_shards))
+        routed = copied.select(F.expr("first_task + slab * n_shards + shard").alias("task"), *kept)
         return routed.repartitionById(max(n_tasks, 1), "task").groupBy("task")
 
     def search_shard(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(residents):
+            return to_arrow_schema(schema).empty_table()
         tie_order = [(field.name, "ascending") for field in residents["point"].type]
         residents = residents.take(pc.sort_indices(pa.Table.from_struct_array(residents["point"]), tie_order))
         from_vectors, to_vectors = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
@@ -160,8 +208,12 @@ def _search_cells(
 
     entry = F.struct(F.lit(0.0).alias("rounded"), "point", F.lit(0.0).alias("distance"))
     schema = points.select(F.col("cell").alias("query"), F.array(entry).alias("found")).schema.toNullable()
-    paired = by_task(visits, "query", "visit", "point").cogroup(by_task(points, "vector", "point", "visit"))
-    return paired.applyInArrow(search_shard, schema)
+    radius, own = F.col("radius") + TIE_MARGIN, F.col("own_slab")
+    in_reach = F.sequence(slab_at(-radius), slab_at(radius))
+    due = F.filter(in_reach, lambda slab: ~F.col("is_home") | (2 * F.abs(slab - own)).between(ranks[0], ranks[-1]))
+    visitors = by_task(visits, ["query", "vector", "radius"], due, F.array(F.pmod(F.hash("query"), "n_shards")))
+    residents = by_task(points, ["vector", "point"], F.array(own), F.sequence(F.lit(0), F.col("n_shards") - 1))
+    return visitors.cogroup(residents).applyInArrow(search_shard, schema)
 
 
 def _keep_nearest(found: DataFrame, k: int) -> DataFrame:

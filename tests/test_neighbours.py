@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from cartloom.operators import cells
+from cartloom.operators import cells, neighbours
 from cartloom.operators.neighbours import Layout, nearest_neighbours
 from tests import brute_force
 from tests.support import table_of, values_of
@@ -14,7 +14,8 @@ FEATURES = ["x", "y", "z"]
 LAYOUTS = {
     "one cell": Layout(),
     "cells smaller than k": Layout(min_cell_rows=4, max_cell_rows=4, max_depth=5, samples_per_cell=1),
-    "sharded cells": Layout(min_cell_rows=10, max_depth=2, shard_rows=60),
+    "crowded cells": Layout(min_cell_rows=10, max_depth=2, shard_rows=60),
+    "one crowded cell": Layout(max_depth=0, shard_rows=50),
 }
 
 
@@ -47,6 +48,24 @@ def test_a_shorter_reach_keeps_its_distance_guarantee(spark):
     assert (distances[:, -1] <= brute_force.neighbours(queries, points, 9)[1][:, -1] / 0.5 + 1e-8).all()
 
 
+@pytest.mark.parametrize(
+    ("layout", "most_visits"),
+    [(Layout(min_cell_rows=125, max_cell_rows=125), 3.5), (Layout(max_depth=0, shard_rows=250), 7)],
+    ids=["64 cells", "32 slabs"],
+)
+def test_a_query_visits_only_a_few_cells_and_slabs(spark, monkeypatch, layout, most_visits):
+    n_visits, search_in_task = spark.sparkContext.accumulator(0), cells.search
+
+    def counted_search(queries, *rest):
+        n_visits.add(len(queries))
+        return search_in_task(queries, *rest)
+
+    monkeypatch.setattr(neighbours, "search", counted_search)
+    queries, points = np.split(np.random.default_rng(0).random((8200, 3)), [200])
+    assert (search(spark, queries, points, 9, layout=layout)[0] == brute_force.neighbours(queries, points, 9)[0]).all()
+    assert n_visits.value / len(queries) <= most_visits
+
+
 @pytest.mark.parametrize("n_points", [0, 4])
 def test_fewer_points_than_neighbours(spark, n_points):
     indices, _ = search(spark, awkward_points(5, seed=1), awkward_points(n_points, seed=2), 9)
