@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,11 @@ from cartloom.plans import (
     ingest,
     preparation,
     reorders,
+    scoring,
     selection,
     study,
 )
+from cartloom.plans.workspace import Settings
 from cartloom.session import build_session
 from cartloom.sources.store import Store
 
@@ -34,9 +37,17 @@ _JOB_MODULES = (
     baselines,
     reorders,
     gaps,
+    scoring,
     incremental,
 )
 
+# The keywords that some jobs take, with their types and meanings.
+_SETTINGS = {field.name: (field.type, f"{field.metadata['meaning']} ({field.default})") for field in fields(Settings)}
+_JOB_OPTIONS = _SETTINGS | {
+    "model_dir": (str, "an earlier output folder, whose model a scoring job is to use"),
+    "max_depth": (int, "the deepest level of the trees that fill missing values (30)"),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of `cartloom.plans` that take a session and a data folder."""
@@ -52,14 +63,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartloom").setLevel(logging.INFO)
 
     job = jobs()[arguments.job]
+    accepted = set(inspect.signature(job).parameters)
+    accepted |= set(_SETTINGS) if "settings" in accepted else set()
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if refused := sorted(set(options) - accepted):
+        parser.error(f"{arguments.job} does not take {', '.join(map(_flag, refused))}")
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output
+
     spark = build_session(arguments.master, dict(arguments.conf))
-    writes_outputs = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data_dir, **({"output_dir": arguments.output} if writes_outputs else {}))
+    result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result = Store(spark, arguments.output).write(f"results/{arguments.job}", result)
     result.show(arguments.show, truncate=60)
@@ -79,9 +98,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
+    settings = parser.add_argument_group("settings, for the jobs that they apply to")
+    for name, (kind, meaning) in _JOB_OPTIONS.items():
+        settings.add_argument(_flag(name), type=kind, help=meaning)
     return parser
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

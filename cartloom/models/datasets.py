@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cartloom.functions.rows import small_table, union_all
 from cartloom.models.base import Learner
 from cartloom.operators.correlation import CollinearityPruner
-from cartloom.operators.sampling import SEED, TEST, TRAIN, holdout_split, in_split
+from cartloom.operators.sampling import SEED, TEST, TRAIN, in_split
 from cartloom.operators.scaling import Scaler
 from cartloom.session import map_concurrently
-from cartloom.sources.store import Store, materialize
+from cartloom.sources.store import materialize
 
 
 @dataclass(frozen=True)
@@ -22,9 +22,13 @@ class Dataset:
 
     rows: DataFrame
     keys: list[str]
-    features: list[str]
     label: str
     preparation: PipelineModel
+    seed: int = SEED
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.preparation.stages[-1].settings.statistics)
 
     @property
     def train(self) -> DataFrame:
@@ -42,7 +46,8 @@ class Dataset:
     def fit(self, learner: Learner) -> Transformer:
         """The learner fitted on the training rows. The model expects prepared rows; see `with_preparation`."""
         columns = {learner.features: self.features, learner.label: self.label, learner.keys: self.keys}
-        return learner.fit(self.train, columns)
+        own_seed = {} if learner.isSet(learner.seed) else {learner.seed: self.seed}
+        return learner.fit(self.train, columns | own_seed)
 
     def with_preparation(self, model: Transformer) -> PipelineModel:
         """The model as a pipeline that scores unscaled rows."""
@@ -65,28 +70,30 @@ class Dataset:
         return small_table(spark, terms, "model string, term string, coefficient double")
 
 
-def prepare_dataset(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    label: str,
-    store: Store,
-    name: str,
-    pruner: CollinearityPruner | None = None,
-    test_share: float = 0.25,
-    seed: int = SEED,
-) -> Dataset:
-    """Hold out a share of users, prune if asked to, standardise, and write both sets as partitions of one table.
-
-    A missing feature value becomes 0, the training mean. `rows` is read several times, so pass a stored table.
-    """
-    split = holdout_split(rows, test_share, seed)
-    train = split.where(in_split(TRAIN))
+def fit_preparation(
+    train: DataFrame, features: Sequence[str], pruner: CollinearityPruner | None = None
+) -> PipelineModel:
+    """The steps that prune the features, if asked to, and standardise them. A missing value becomes 0, the mean."""
     stages, features = [], list(features)
     if pruner:
         stages.append(pruner.fit(train, {pruner.columns: features}))
         features = stages[0].settings.kept
-    stages.append(Scaler(columns=features, fill_value=0.0).fit(train))
-    preparation = PipelineModel(stages)
-    stored = store.write(name, preparation.transform(split), partition_by="split")
-    return Dataset(stored, list(keys), features, label, preparation)
+    return PipelineModel([*stages, Scaler(columns=features, fill_value=0.0).fit(train)])
+
+
+def cross_validated_predictions(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, learners: Mapping[str, Learner]
+) -> DataFrame:
+    """Every row's output under each `model`, which was fitted, scaling included, on the rows of the other folds.
+
+    `rows` is a stored table with unscaled features, and a `fold` column that takes at least two values.
+    """
+
+    def predict(fold: int) -> DataFrame:
+        split = rows.withColumn("split", F.when(F.col("fold") == fold, TEST).otherwise(TRAIN))
+        preparation = fit_preparation(split.where(in_split(TRAIN)), features)
+        dataset = Dataset(preparation.transform(split), list(keys), label, preparation)
+        return dataset.predictions(learners, dataset.test)
+
+    folds = [row.fold for row in rows.select("fold").distinct().collect()]
+    return union_all(map_concurrently(rows.sparkSession, predict, folds))

@@ -21,7 +21,8 @@ WIDE_BYTES = 8
 CATEGORY_LIMIT = 10
 NULL_CODE = -1
 
-DICTIONARY = "category_dictionary"
+# The folder of an output that holds the compacted tables, and the table in it that decodes them.
+COMPACT_FOLDER, DICTIONARY = "compact", "category_dictionary"
 
 Categories = dict[str, list[str]]
 
@@ -114,10 +115,11 @@ def narrow(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def encode_tables(tables: Mapping[str, DataFrame], store: Store) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the tables with their repetitive text coded, and the dictionary. Returns both as stored."""
-    dictionary = store.write(DICTIONARY, category_dictionary(tables))
+    compact = Store(store.spark, store.path(COMPACT_FOLDER))
+    dictionary = compact.write(DICTIONARY, category_dictionary(tables))
     categories = categories_by_table(dictionary)
     coded = {table: encode(df, categories.get(table, {})) for table, df in tables.items()}
-    return Store(store.spark, store.path("compact")).write_all(coded), dictionary
+    return compact.write_all(coded), dictionary
 
 
 def compact_tables(tables: Mapping[str, DataFrame], store: Store) -> Compacted:

@@ -103,9 +103,17 @@ def gap_training_rows(tables: BasketTables, users: DataFrame | None = None) -> D
 
 
 def order_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row of totals per known order with lines."""
+    """One row of totals per known order with lines. Same-day orders add nothing to the sum and count of gaps."""
     totals = lines.groupBy("order_id").agg(F.count("*").alias("n_lines"), *_sum_and_count("reordered"))
-    return totals.join(order_sequence(orders), "order_id").withColumn("n_orders", F.lit(1))
+    gap = F.col(GAP)
+    of_the_order = {
+        "n_orders": F.lit(1),
+        "gap_sum": F.when(gap > 0, gap),
+        "gap_count": F.when(gap > 0, 1),
+        "last_gap": F.when(gap.isNotNull(), F.struct("order_number", "order_id", GAP)),
+        "last_order_number": F.col("order_number"),
+    }
+    return totals.join(order_sequence(orders), "order_id").withColumns(of_the_order).drop("order_number", GAP)
 
 
 def purchase_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -130,10 +138,10 @@ def pair_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return known.select(*PAIR, *_PAIR_SUMS, "last_order_number")
 
 
-def merge_pair_totals(totals: DataFrame) -> DataFrame:
-    """Add up `pair_totals` rows that come from different sets of lines."""
-    sums = [F.sum(name).alias(name) for name in _PAIR_SUMS]
-    return totals.groupBy(PAIR).agg(*sums, F.max("last_order_number").alias("last_order_number"))
+def merge_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals at a coarser grain, or of several sets of lines. Columns named `last_*` are maxima, the others sums."""
+    merges = {name: F.max if name.startswith("last_") else F.sum for name in totals.columns if name not in keys}
+    return totals.groupBy(keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
@@ -144,21 +152,19 @@ def order_sequence(orders: DataFrame) -> DataFrame:
 
 
 def summarise_users(totals: DataFrame) -> DataFrame:
-    """User features, and `user_last_order_number`, from totals in which exactly one row carries each order's gap.
+    """User features, and `user_last_order_number`, from totals in which each order and its gap count once.
 
     The mean gap ignores same-day orders. The last gap is that of the latest order that has one: the highest order
     number, null lowest, then the highest order id.
     """
-    gap = F.col(GAP)
-    latest_gap = F.max_by(gap, F.when(gap.isNotNull(), F.struct("order_number", "order_id")))
     return totals.groupBy("user_id").agg(
         F.sum("n_orders").alias("user_total_orders"),
         F.sum("n_lines").alias("user_total_items"),
         _mean("reordered").alias("user_reorder_rate"),
         (F.sum("n_lines") / F.sum("n_orders")).alias("user_avg_basket_size"),
-        F.coalesce(F.avg(F.when(gap > 0, gap)), F.lit(0.0)).alias("mean_days_between_orders"),
-        F.coalesce(latest_gap, F.lit(0.0)).alias("last_days_since_prior"),
-        F.max("order_number").alias("user_last_order_number"),
+        F.coalesce(_mean("gap"), F.lit(0.0)).alias("mean_days_between_orders"),
+        F.coalesce(F.max("last_gap")[GAP], F.lit(0.0)).alias("last_days_since_prior"),
+        F.max("last_order_number").alias("user_last_order_number"),
     )
 
 

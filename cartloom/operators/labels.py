@@ -8,6 +8,7 @@ from cartloom.sources.schemas import GAP
 from cartloom.sources.tables import BasketTables
 
 PAIR = ["user_id", "product_id"]
+LABEL = "reordered"
 
 
 def with_user(lines: DataFrame, orders: DataFrame) -> DataFrame:

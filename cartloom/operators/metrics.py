@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ def score_predictions(model: Transformer, df: DataFrame) -> DataFrame:
     predicted = model.transform(df)
     if "score" in predicted.columns:
         return predicted
-    vectors = [name for name in ("probability", "rawPrediction") if name in predicted.columns]
-    return predicted.withColumn("score", vector_to_array(F.col(vectors[0]))[1] if vectors else F.col("prediction"))
+    best = next(name for name in ("probability", "rawPrediction", "prediction") if name in predicted.columns)
+    per_class = isinstance(predicted.schema[best].dataType, VectorUDT)
+    return predicted.withColumn("score", vector_to_array(F.col(best))[1] if per_class else F.col(best).cast("double"))
 
 
 def classification_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

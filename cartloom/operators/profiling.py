@@ -1,13 +1,14 @@
-"""Counting missing values."""
+"""Profiles of columns: what is missing, and what the values look like."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cartloom.functions.arithmetic import percent
-from cartloom.functions.columns import present
-from cartloom.functions.rows import as_rows, record
+from cartloom.functions.columns import column, present
+from cartloom.functions.rows import as_rows, record, union_all
 
 
 def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -21,6 +22,28 @@ def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+def value_profile(tables: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
+    """One row per `table_name` and `column_name` with `n_rows`, `n_missing` and the measures, from a scan per table.
+
+    The measures are any of `n_distinct`, `min_value`, `max_value` and `mean_value`. In the last three, text counts as
+    its length.
+    """
+
+    def profile(table: str, df: DataFrame, name: str) -> Column:
+        value = present(df, name)
+        size = (F.length(column(name)) if isinstance(df.schema[name].dataType, StringType) else value).cast("double")
+        offered = {
+            "n_distinct": F.count_distinct(value),
+            "min_value": F.min(size),
+            "max_value": F.max(size),
+            "mean_value": F.avg(size),
+        }
+        counts = {"n_rows": F.count("*"), "n_missing": F.count("*") - F.count(value)}
+        return record(table_name=table, column_name=name, **counts, **{key: offered[key] for key in measures})
+
+    return union_all(df.select(as_rows(profile(key, df, name) for name in df.columns)) for key, df in tables.items())
+
+
 def columns_with_missing(df: DataFrame) -> list[str]:
     """The names of the columns that have a missing value, in table order."""
     names = {row.column_name for row in missing_profile(df).where("needs_filling").collect()}

@@ -50,12 +50,17 @@ def holdout_split(df: DataFrame, test_share: float = 0.25, seed: int = SEED, gro
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, but got {test_share}.")
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(group).cast("string")))
+    digest = _group_digest(group, seed)
     with cached(df.select(group).distinct().select(digest.alias("digest"))) as digests:
         boundary = _digest_at_share(digests, Fraction(test_share).limit_denominator(10**12))
     return df.withColumn("split", F.when(digest <= boundary, TEST).otherwise(TRAIN))
 
 
+def fold_of(n_folds: int, seed: int = SEED, group: str = "user_id") -> Column:
+    """Each group's fold, from the last digits of its digest, which are independent of its side in `holdout_split`."""
+    return (F.conv(F.right(_group_digest(group, seed), F.lit(8)), 16, 10).cast("long") % n_folds).cast("int")
+
+
 def in_split(side: str) -> Column:
     return F.col("split") == side
 
@@ -78,6 +83,10 @@ def class_weight(weights: dict[int, float], label: str) -> Column:
     return F.when(F.col(label) == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
 
 
+def _group_digest(group: str, seed: int) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(group).cast("string")))
+
+
 def _digest_at_share(digests: DataFrame, share: Fraction) -> str:
     """A bound that exactly the lowest `share` of the digests, rounded up, do not exceed.
 

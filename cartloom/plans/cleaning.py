@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.models.forest_imputer import impute_with_forest
+from cartloom.models.trees import MLLIB_MAX_DEPTH
 from cartloom.operators import joins, outliers
 from cartloom.operators.features import REORDER_FEATURES, feature_matrix
 from cartloom.operators.imputation import Imputer
 from cartloom.operators.labels import PAIR
 from cartloom.operators.profiling import fill_report
+from cartloom.plans.workspace import Settings, Workspace
 from cartloom.sources.schemas import GAP
 from cartloom.sources.store import Store, materialize
 from cartloom.sources.tables import BasketTables
@@ -31,29 +33,30 @@ FENCE_TOLERANCE = 1e-9
 
 class CleanedLines(NamedTuple):
     rows: DataFrame
+    bounds: dict[str, list[float | None]]
     fill_report: DataFrame
     clip_report: DataFrame
 
 
-def clean_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Write the analysis table: `order_lines_wide` with missing numbers filled and its two long tails clipped.
 
     A missing gap marks a first order and becomes 0; any other missing number becomes its column's median. Gap and
-    cart position are then clipped to their 5th and 95th percentiles. No row is dropped.
+    cart position are then clipped, by default to their 5th and 95th percentiles. No row is dropped.
     """
-    return write_cleaned_lines(BasketTables.read(spark, data_dir), Store(spark, output_dir)).rows
+    return write_cleaned_lines(Workspace(spark, data_dir, output_dir, **settings)).rows
 
 
-def winsorize_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def winsorize_report(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Report the clipping bounds of `clean_order_lines`, and how many values they touch."""
     filled = _filled_long_tails(spark, data_dir)
-    return outliers.Winsorizer(columns=LONG_TAILED).fit(filled).report(filled)
+    return _clipper(LONG_TAILED, Settings(**settings)).fit(filled).report(filled)
 
 
-def outlier_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_histogram(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Give 30-bin distributions of gap and cart position, with and without the values that cleaning would clip."""
     filled = _filled_long_tails(spark, data_dir)
-    return outliers.Winsorizer(columns=LONG_TAILED).fit(filled).histogram(filled)
+    return _clipper(LONG_TAILED, Settings(**settings)).fit(filled).histogram(filled)
 
 
 def remove_outliers_iqr(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +81,10 @@ def trim_feature_outliers(spark: SparkSession, data_dir: str, output_dir: str |
     return fences.report(matrix).withColumnsRenamed({"step_no": "round_no", "column_name": "feature"})
 
 
-def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def winsorize_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Clip three long-tailed reorder features to their 5th and 95th percentiles, without losing rows."""
     matrix = materialize(feature_matrix(BasketTables.read(spark, data_dir)).select(*PAIR, *LONG_TAILED_FEATURES))
-    return outliers.Winsorizer(columns=LONG_TAILED_FEATURES).fit(matrix).transform(matrix)
+    return _clipper(LONG_TAILED_FEATURES, Settings(**settings)).fit(matrix).transform(matrix)
 
 
 def impute_mean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,27 +115,34 @@ def impute_sentinel(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _fill_and_report(orders, columns, Store(spark, output_dir), strategy="sentinel", constants={GAP: 0.0})
 
 
-def impute_by_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def impute_by_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = MLLIB_MAX_DEPTH
+) -> DataFrame:
     """Fill missing order hours with a random forest's predictions from the orders' other numeric columns."""
     orders = BasketTables.read(spark, data_dir).orders.withColumn("was_missing", F.col(HOUR).isNull())
     store = Store(spark, output_dir)
-    filled = impute_with_forest(orders, HOUR, keys=["order_id"]).select("order_id", "order_dow", HOUR, "was_missing")
-    filled = store.write("filled_order_hours", filled)
+    filled = impute_with_forest(orders, HOUR, keys=["order_id"], max_depth=max_depth)
+    filled = store.write("filled_order_hours", filled.select("order_id", "order_dow", HOUR, "was_missing"))
     store.write("forest_fill_report", fill_report(orders, filled, [HOUR]))
     return filled
 
 
-def write_cleaned_lines(tables: BasketTables, store: Store) -> CleanedLines:
+def write_cleaned_lines(work: Workspace) -> CleanedLines:
     """The lines are joined to their orders once; every statistic is then a scan of a few stored columns."""
+    tables, store = work.tables, work.store
     lines = materialize(joins.matched_lines(tables.prior_lines, tables))
     filled = _fill_measures(lines)
-    clipper = outliers.Winsorizer(columns=LONG_TAILED).fit(filled)
+    clipper = _clipper(LONG_TAILED, work.settings).fit(filled)
     cleaned = store.write("clean_order_lines", joins.with_catalog(clipper.transform(filled), tables))
     reports = {
         "cleaning_fill_report": fill_report(joins.with_catalog(lines, tables), cleaned),
         "cleaning_clip_report": clipper.report(filled),
     }
-    return CleanedLines(cleaned, *store.write_all(reports).values())
+    return CleanedLines(cleaned, clipper.settings.bounds, *store.write_all(reports).values())
+
+
+def _clipper(columns: Sequence[str], settings: Settings) -> outliers.Winsorizer:
+    return outliers.Winsorizer(columns=columns, limits=(settings.clip_lower, settings.clip_upper))
 
 
 def _stored_lines(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cartloom.operators import features, labels
 from cartloom.operators.joins import order_history
-from cartloom.sources.store import Store
+from cartloom.plans.workspace import Workspace
 from cartloom.sources.tables import BasketTables
 
-# 2 ** 13 buckets give a standard error near 1%. A sketch stays a short, almost exact list for a rare product.
-REACH_SKETCH_BITS = 13
+# The relative standard error of the distinct counts. Their estimate depends on the set of values alone.
+REACH_ERROR = 0.02
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,8 @@ def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each product's distinct orders and users from sketches, which spares the shuffles of exact counts."""
     tables = BasketTables.read(spark, data_dir)
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(f"{unit}_id", REACH_SKETCH_BITS)).alias(f"approx_{unit}s")
-        for unit in ("order", "user")
-    ]
+    units = ("order", "user")
+    estimates = [F.approx_count_distinct(f"{unit}_id", REACH_ERROR).alias(f"approx_{unit}s") for unit in units]
     products = order_history(tables.prior_lines, tables.orders).groupBy("product_id")
     return products.agg(F.count("*").alias("n_lines"), *estimates)
 
@@ -59,7 +57,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the labelled table of 18 user, product and pair features that the reorder models learn from."""
-    return write_feature_matrix(BasketTables.read(spark, data_dir), Store(spark, output_dir))
+    return Workspace(spark, data_dir, output_dir).reorder_matrix()
 
 
 def gap_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +65,5 @@ def gap_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.gap_training_rows(BasketTables.read(spark, data_dir))
 
 
-def write_feature_matrix(tables: BasketTables, store: Store) -> DataFrame:
-    return store.write("reorder_features", features.feature_matrix(tables))
-
-
 def _candidates_and_next_products(tables: BasketTables) -> tuple[DataFrame, DataFrame]:
     return labels.candidate_pairs(tables), labels.next_order_products(tables.train_lines, tables.orders)

@@ -1,7 +1,8 @@
 """Jobs that predict the gap: the days until a user's next order.
 
 Each single-model job fits on the training users, stores the model together with its scaling under
-`models/<job name>`, and returns its prediction for every labelled order, training and test.
+`models/<job name>`, and returns its prediction for every labelled order, training and test. All jobs take the fields
+of `workspace.Settings` as keywords, and reuse a dataset that `output_dir` holds for the same input and settings.
 """
 
 from collections.abc import Mapping
@@ -9,21 +10,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.functions.rows import one_row_each
+from cartloom.functions.arithmetic import TIE_DECIMALS
+from cartloom.functions.rows import one_row_each, small_table
 from cartloom.models.base import Regressor
 from cartloom.models.boosting import BoostedRegressor
-from cartloom.models.datasets import Dataset, prepare_dataset
+from cartloom.models.datasets import cross_validated_predictions
 from cartloom.models.kernels import KERNELS
 from cartloom.models.knn import NeighboursRegressor
 from cartloom.models.linear import ElasticNetRegressor, LeastSquaresRegressor
 from cartloom.models.svm import KernelSvmRegressor, LinearSvmRegressor
 from cartloom.models.trees import ForestRegressor, TreeRegressor
-from cartloom.operators.features import USER_FEATURES, gap_training_rows, user_features
+from cartloom.operators.features import USER_FEATURES
 from cartloom.operators.metrics import ERROR_MEASURES, regression_metrics
-from cartloom.operators.sampling import TEST, TRAIN, in_split
+from cartloom.operators.sampling import TEST, TRAIN, fold_of, in_split
+from cartloom.plans.workspace import Workspace
 from cartloom.sources.schemas import GAP
-from cartloom.sources.store import Store, materialize
-from cartloom.sources.tables import BasketTables
+from cartloom.sources.store import materialize
 
 SQUARED_ERROR_REGRESSORS = {
     "gap_least_squares": LeastSquaresRegressor(),
@@ -43,130 +45,140 @@ REGRESSORS = COMPARED_REGRESSORS | {
     "gap_leaf_limited_boosting": BoostedRegressor(n_trees=300, max_depth=10, max_leaves=30, learning_rate=0.05),
 }
 
+# What cross-validation chooses from, by model and setting.
+CANDIDATES = {("gap_ridge", alpha): LeastSquaresRegressor(alpha=alpha) for alpha in (1, 10, 100)}
+CANDIDATES |= {("gap_knn", k): NeighboursRegressor(k=k) for k in (3, 9, 27)}
+N_FOLDS = 5
+
 REGRESSOR_MEASURES = [*ERROR_MEASURES, "train_accuracy", "test_accuracy"]
 
 
-def gap_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Write the training and test sets, with a quarter of users held out, and store the fitted scaling."""
-    dataset, store = _prepare(spark, data_dir, output_dir)
-    store.save_model("models/gap_preparation", dataset.preparation)
+    dataset = Workspace(spark, data_dir, output_dir, **settings).gap_dataset()
     return dataset.rows.select("order_id", "user_id", "split", *USER_FEATURES, GAP)
 
 
-def gap_regressor_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_regressor_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Train ten regressors on one dataset, and write their errors and how often they land within three days."""
-    return compare_regressors(*_prepare(spark, data_dir, output_dir))
+    return compare_regressors(Workspace(spark, data_dir, output_dir, **settings))
 
 
-def gap_kernel_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_kernel_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Train the kernel regressor with each of the four kernels, and write their errors and three-day hit rates."""
     learner = REGRESSORS["gap_kernel_svm"]
     learners = {kernel: learner.copy({learner.kernel: kernel}) for kernel in KERNELS}
-    return compare_regressors(*_prepare(spark, data_dir, output_dir), learners, "kernel_comparison")
+    return compare_regressors(Workspace(spark, data_dir, output_dir, **settings), learners, "kernel_comparison")
 
 
-def gap_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Show how each penalty shrinks or drops features: the terms of the four squared-error models, in days."""
-    dataset, _ = _prepare(spark, data_dir, output_dir)
+    dataset = Workspace(spark, data_dir, output_dir, **settings).gap_dataset()
     return dataset.coefficients(SQUARED_ERROR_REGRESSORS)
 
 
-def gap_least_squares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_least_squares(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap by ordinary least squares."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_least_squares")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_least_squares")
 
 
-def gap_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with a linear model under a penalty that can drop features."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_lasso")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_lasso")
 
 
-def gap_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap by ridge regression."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_ridge")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_ridge")
 
 
-def gap_elastic_net(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_elastic_net(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with a linear model that mixes the lasso and ridge penalties."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_elastic_net")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_elastic_net")
 
 
-def gap_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with a linear support vector model, which very long gaps barely sway."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_linear_svm")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_linear_svm")
 
 
-def gap_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap by support vector regression with a Gaussian kernel."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_kernel_svm")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_kernel_svm")
 
 
-def gap_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap as the mean over exactly the nine nearest training rows."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_knn")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_knn")
 
 
-def gap_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with one regression tree."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_decision_tree")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_decision_tree")
 
 
-def gap_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with a forest of 150 trees."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_random_forest")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_random_forest")
 
 
-def gap_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict the gap with 500 boosted trees."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_boosted_trees")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_boosted_trees")
 
 
-def gap_leaf_limited_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gap_leaf_limited_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Predict the gap with 300 boosted trees of at most 30 leaves each."""
-    return _predict_labelled_orders(spark, data_dir, output_dir, "gap_leaf_limited_boosting")
-
-
-def forecast_next_order_gap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ridge model, reload it, and write its forecast for every user with a history, labelled or not."""
-    tables, store = BasketTables.read(spark, data_dir), Store(spark, output_dir)
-    users = materialize(user_features(tables.prior_lines, tables.orders))
-    dataset = build_gap_dataset(gap_training_rows(tables, users), store)
-    model_name = "models/gap_ridge"
-    store.save_model(model_name, dataset.with_preparation(dataset.fit(REGRESSORS["gap_ridge"])))
-
-    sides = dataset.rows.select("user_id", "split").distinct()
-    forecasts = store.load_model(model_name).transform(users).withColumnRenamed("prediction", "predicted_days")
-    forecasts = forecasts.join(sides, "user_id", "left").fillna("unlabelled", ["split"])
-    return store.write("gap_forecasts", forecasts.select("user_id", "split", "predicted_days"))
-
-
-def build_gap_dataset(training_rows: DataFrame, store: Store) -> Dataset:
-    return prepare_dataset(materialize(training_rows), ["order_id"], USER_FEATURES, GAP, store, "gap_dataset")
+    return _predict_labelled_orders(Workspace(spark, data_dir, output_dir, **settings), "gap_leaf_limited_boosting")
+
+
+def gap_model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
+    """Choose among ridge and neighbour models by cross-validation over training users, and test the winner once.
+
+    Errors that agree to nine decimals tie, and the candidate listed first wins. The winner is refitted on all training
+    rows and stored as `models/gap_selected`. With fewer than two occupied folds nothing is measured or chosen.
+    """
+    work = Workspace(spark, data_dir, output_dir, **settings)
+    dataset = work.gap_dataset()
+    training = work.gap_rows().join(dataset.train, "order_id", "left_semi")
+    training = materialize(training.withColumn("fold", fold_of(N_FOLDS, work.settings.seed)))
+    learners = {f"{model} {setting}": learner for (model, setting), learner in CANDIDATES.items()}
+
+    errors, test_errors = {}, {}
+    if training.select("fold").distinct().count() > 1:
+        predicted = cross_validated_predictions(training, dataset.keys, USER_FEATURES, GAP, learners)
+        errors = dict(regression_metrics(predicted, GAP, by=["model"]).select("model", "rmse").collect())
+        best = min(learners, key=lambda name: round(errors[name], TIE_DECIMALS))
+        winner = work.fit("gap_selected", learners[best], dataset)
+        test_errors[best] = regression_metrics(winner.transform(dataset.test), GAP).first().rmse
+    rows = [
+        (*candidate, errors.get(name), name in test_errors, test_errors.get(name))
+        for candidate, name in zip(CANDIDATES, learners, strict=True)
+    ]
+    report = small_table(spark, rows, "model string, setting int, cv_rmse double, chosen boolean, test_rmse double")
+    return work.store.write("gap_model_selection", report)
 
 
 def compare_regressors(
-    dataset: Dataset,
-    store: Store,
-    learners: Mapping[str, Regressor] = COMPARED_REGRESSORS,
-    table: str = "regressor_comparison",
+    work: Workspace, learners: Mapping[str, Regressor] = COMPARED_REGRESSORS, table: str = "regressor_comparison"
 ) -> DataFrame:
     """Write one row per regressor: the sizes of the dataset, its test errors, and its hit rate on either side."""
-    by_side = regression_metrics(dataset.predictions(learners, dataset.rows), dataset.label, by=["model", "split"])
+    dataset = work.gap_dataset()
+    predicted = dataset.predictions(learners, dataset.rows)
+    by_side = regression_metrics(predicted, dataset.label, ["model", "split"], work.settings.tolerance_days)
     measured = by_side.groupBy("model").agg(
         *[F.max(F.when(in_split(TEST), F.col(name))).alias(name) for name in ERROR_MEASURES],
         *[F.max(F.when(in_split(side), F.col("accuracy"))).alias(f"{side}_accuracy") for side in (TRAIN, TEST)],
     )
     comparison = one_row_each("model", learners, measured)
-    return store.write(table, comparison.select("model", *dataset.size_columns(), *REGRESSOR_MEASURES))
-
-
-def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Store]:
-    store = Store(spark, output_dir)
-    return build_gap_dataset(gap_training_rows(BasketTables.read(spark, data_dir)), store), store
+    return work.store.write(table, comparison.select("model", *dataset.size_columns(), *REGRESSOR_MEASURES))
 
 
-def _predict_labelled_orders(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    dataset, store = _prepare(spark, data_dir, output_dir)
-    model = dataset.fit(REGRESSORS[name])
-    store.save_model(f"models/{name}", dataset.with_preparation(model))
+def _predict_labelled_orders(work: Workspace, name: str) -> DataFrame:
+    dataset = work.gap_dataset()
+    model = work.fit(name, REGRESSORS[name], dataset)
     return model.transform(dataset.rows).select("order_id", "user_id", "split", GAP, "prediction")

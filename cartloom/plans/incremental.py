@@ -1,18 +1,20 @@
 """Jobs that keep stored tables current, batch by batch.
 
 Each streaming job replays a stored table as a stream, drains it, and returns the table that it maintains. Run again
-with the same `output_dir`, it resumes from its checkpoint and neither loses nor doubles a row.
+with the same `output_dir`, it takes in the files added since, and neither loses nor doubles a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartloom.operators.features import PAIR_FEATURES, purchase_share_rule
-from cartloom.operators.joins import wide_lines
 from cartloom.operators.labels import PAIR
 from cartloom.sources.keyed_table import KeyedTable
-from cartloom.sources.store import Store, materialize
+from cartloom.sources.store import Store, digest_label
 from cartloom.sources.tables import BasketTables
-from cartloom.streaming import features, monitoring
+from cartloom.streaming.features import RunningProductFeatures, RunningUserFeatures, merge_pair_features
+from cartloom.streaming.lines import WideLines
+from cartloom.streaming.monitoring import RunningReorderMetrics
 from cartloom.streaming.orders import CurrentOrders
 from cartloom.streaming.runner import replay, start
 
@@ -22,58 +24,59 @@ def stream_order_upserts(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     orders = CurrentOrders(store)
     orders.start_from(BasketTables.read(spark, data_dir).orders)
-    start(orders.writer(replay(data_dir, "csv_lines", store)), store, orders.table.name).awaitTermination()
+    start(replay(data_dir, "csv_lines", store), orders.apply, store, orders.table.name).awaitTermination()
     return orders.read()
 
 
 def stream_order_lines_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving order lines, with their order and catalog entry, to the exploration table."""
-    tables, store, name = BasketTables.read(spark, data_dir), Store(spark, output_dir), "order_lines_wide"
-    wide = wide_lines(replay(data_dir, "prior_lines", store), tables)
-    start(wide.writeStream.format("parquet").option("path", store.path(name)), store, name).awaitTermination()
-    return spark.read.schema(wide.schema).parquet(store.path(name))
+    store = Store(spark, output_dir)
+    wide = WideLines(BasketTables.read(spark, data_dir), store)
+    start(replay(data_dir, "prior_lines", store), wide.apply, store, wide.name).awaitTermination()
+    return wide.read()
 
 
 def stream_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's history features current as order lines arrive, in any order."""
-    tables, store = BasketTables.read(spark, data_dir), Store(spark, output_dir)
-    running = features.running_user_features(replay(data_dir, "prior_lines", store), tables.orders)
-    return _maintain(running, KeyedTable(store, "current_user_features", ["user_id"]))
+    store = Store(spark, output_dir)
+    users = RunningUserFeatures(BasketTables.read(spark, data_dir).orders, store)
+    start(replay(data_dir, "prior_lines", store), users.apply, store, users.table.name).awaitTermination()
+    return users.table.read()
 
 
 def stream_product_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each product's reach, reorder rate and trend current as order lines arrive."""
-    tables, store = BasketTables.read(spark, data_dir), Store(spark, output_dir)
-    running = features.running_product_features(replay(data_dir, "prior_lines", store), tables.orders)
-    return _maintain(running, KeyedTable(store, "current_product_features", ["product_id"]))
+    store = Store(spark, output_dir)
+    products = RunningProductFeatures(BasketTables.read(spark, data_dir).orders, store)
+    start(replay(data_dir, "prior_lines", store), products.apply, store, products.table.name).awaitTermination()
+    return products.table.read()
 
 
 def stream_reorder_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the quality of the purchase-share rule's standing predictions as users' next orders arrive."""
-    tables, store, name = BasketTables.read(spark, data_dir), Store(spark, output_dir), "running_reorder_metrics"
-    # A resumed run must judge the same predictions as the run that it continues.
-    if not store.versions("standing_predictions"):
-        store.write("standing_predictions", monitoring.event_effects(materialize(purchase_share_rule(tables))))
-    lines = replay(data_dir, "train_lines", store)
-    running = monitoring.running_metrics(lines, tables.orders, store.read("standing_predictions"))
-    start(monitoring.record_metrics(running, store, name), store, name).awaitTermination()
-    return store.read(name)
-
-
-def refresh_user_product_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "next-orders"
-) -> DataFrame:
+    tables, store = BasketTables.read(spark, data_dir), Store(spark, output_dir)
+    metrics = RunningReorderMetrics(lambda: purchase_share_rule(tables), tables.orders, store)
+    start(replay(data_dir, "train_lines", store), metrics.apply, store, metrics.name).awaitTermination()
+    return store.read(metrics.name)
+
+
+def refresh_user_product_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the user-product features of the past lines, then merge in the next orders' lines as new history.
 
-    Each step applies once per `output_dir`. To merge a later set of `train_lines`, give it a `batch` name of its own.
+    A batch is known by its rows. So a later run with the same `output_dir` merges other `train_lines` as a further
+    batch, and the same ones not at all. Past lines other than those that the table started from are a `ValueError`.
     """
     tables = BasketTables.read(spark, data_dir)
     stored = KeyedTable(Store(spark, output_dir), "current_user_product_features", PAIR)
-    features.merge_pair_features(stored, tables.prior_lines, tables.orders, "history")
-    features.merge_pair_features(stored, tables.train_lines, tables.orders, batch)
+    history = f"history-{_digest_of_rows(tables.prior_lines)}"
+    if stored.exists() and not stored.has_batch(history):
+        raise ValueError("prior_lines has changed since the features were stored; use a new output folder.")
+    merge_pair_features(stored, tables.prior_lines, tables.orders, history)
+    merge_pair_features(stored, tables.train_lines, tables.orders, _digest_of_rows(tables.train_lines))
     return stored.read().select(*PAIR, *PAIR_FEATURES)
 
 
-def _maintain(running: DataFrame, table: KeyedTable) -> DataFrame:
-    start(features.upsert_changes(running, table), table.store, table.name).awaitTermination()
-    return table.read()
+def _digest_of_rows(rows: DataFrame) -> str:
+    """The same for the same rows, in any order and any files."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19)")
+    return digest_label(*rows.agg(F.count("*"), F.sum(row_hash)).first())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.operators import compaction
+from cartloom.operators.profiling import value_profile
 from cartloom.sources import deliveries
 from cartloom.sources.schemas import BASKET_SCHEMAS
 from cartloom.sources.store import Store
@@ -20,9 +21,15 @@ def load_basket_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
     return deliveries.load_report(lines, deliveries.load_deliveries(lines, Store(spark, output_dir)))
 
 
+def profile_basket_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the missing and distinct values of every input column; CSV files are first loaded by header name."""
+    tables = BasketTables.read(spark, data_dir, Store(spark, output_dir))
+    return value_profile(tables.named(), ["n_distinct", "mean_value"])
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of each delivered file, to notice a sender who has changed the format."""
-    return deliveries.infer_column_types(read_delivered_lines(spark, data_dir))
+    return deliveries.infer_column_types(read_delivered_lines(spark, data_dir, by_header=False))
 
 
 def parse_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +59,8 @@ def encode_low_cardinality(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def compact_basket_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the six tables with narrowed numbers and coded text, and report the bytes that this saves."""
+    """Write the six tables with narrowed numbers and coded text, and report the bytes that this saves.
+
+    Other jobs can take `output_dir` as their data folder.
+    """
     return compaction.compact_tables(BasketTables.read(spark, data_dir).named(), Store(spark, output_dir)).report

@@ -156,3 +156,19 @@ SELECT coalesce(table_name, 'total') AS table_name, sum(n)::BIGINT AS n_rows, su
     sum(compact_size)::BIGINT AS bytes_after, 100 * sum(size - compact_size) / nullif(sum(size), 0) AS pct_saved
 FROM tables GROUP BY ROLLUP (tables.table_name)
 """
+
+
+def value_profile(text: str = "{0}") -> str:
+    """The profile of every input column. `text` is a template for what a text column holds."""
+    values = {"string": text, "double": "CASE WHEN NOT isnan({0}) THEN {0} END"}
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS n_rows,
+            count(*) - count(x) AS n_missing, count(DISTINCT x) AS n_distinct,
+            avg({"length(x)" if field.dataType.typeName() == "string" else "x"}) AS mean_value
+        FROM (SELECT {values.get(field.dataType.typeName(), "{0}").format(field.name)} AS x FROM {table})"""
+        for table, schema in BASKET_SCHEMAS.items()
+        for field in schema
+    )
+
+
+VALUE_PROFILE = value_profile()

@@ -1,7 +1,8 @@
 """Jobs that predict which products a user will buy again.
 
 Each single-model job fits on the training users, stores the model together with its pruning and scaling under
-`models/<job name>`, and returns its score and prediction for every pair of the held-out users.
+`models/<job name>`, and returns its score and prediction for every pair of the held-out users. All jobs take the
+fields of `workspace.Settings` as keywords, and reuse a dataset that `output_dir` holds for the same input and settings.
 """
 
 from collections.abc import Mapping
@@ -13,21 +14,16 @@ from cartloom.functions.arithmetic import double
 from cartloom.functions.rows import one_row_each, record, small_table
 from cartloom.models.base import Classifier
 from cartloom.models.boosting import BoostedClassifier
-from cartloom.models.datasets import Dataset, prepare_dataset
 from cartloom.models.knn import APPROXIMATE_REACH, NeighboursClassifier
 from cartloom.models.linear import LogisticClassifier, RidgeClassifier
 from cartloom.models.svm import KernelSvmClassifier, LinearSvmClassifier
 from cartloom.models.trees import ForestClassifier, TreeClassifier
-from cartloom.operators.correlation import CollinearityPruner
 from cartloom.operators.features import REORDER_FEATURES
-from cartloom.operators.labels import PAIR
+from cartloom.operators.labels import LABEL, PAIR
 from cartloom.operators.metrics import CLASSIFIER_MEASURES, CONFUSION_RATES, classification_metrics
 from cartloom.operators.neighbours import nearest_neighbours
-from cartloom.plans.features import write_feature_matrix
-from cartloom.sources.store import Store
-from cartloom.sources.tables import BasketTables
+from cartloom.plans.workspace import Workspace
 
-LABEL = "reordered"
 N_NEIGHBOURS = 9
 
 LINEAR_CLASSIFIERS = {
@@ -50,84 +46,92 @@ COMPARED_CLASSIFIERS = {name: model for name, model in CLASSIFIERS.items() if na
 COMPARED_CLASSIFIERS["reorder_knn"] = NeighboursClassifier(k=N_NEIGHBOURS, reach=APPROXIMATE_REACH)
 
 
-def reorder_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Write the training and test sets: a quarter of users held out, collinear features pruned, the rest standardised.
 
     The fitted steps and the list of kept and removed features are stored too. In the result a removed feature is a
     column of nulls, so that its schema does not depend on the data.
     """
-    dataset, store = _prepare(spark, data_dir, output_dir)
-    store.save_model("models/reorder_preparation", dataset.preparation)
+    work = Workspace(spark, data_dir, output_dir, **settings)
+    dataset = work.reorder_dataset()
     selection = [(name, name in dataset.features) for name in REORDER_FEATURES]
-    store.write("reorder_feature_selection", small_table(spark, selection, "feature string, kept boolean"))
+    work.store.write("reorder_feature_selection", small_table(spark, selection, "feature string, kept boolean"))
     features = [name if kept else double(None).alias(name) for name, kept in selection]
     return dataset.rows.select(*PAIR, "split", LABEL, *features)
 
 
-def reorder_classifier_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_classifier_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Train nine classifiers on one dataset, and write their metrics on the held-out users."""
-    return compare_classifiers(*_prepare(spark, data_dir, output_dir))
+    return compare_classifiers(Workspace(spark, data_dir, output_dir, **settings))
 
 
-def reorder_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_model_coefficients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Show which scaled features drive each of the four linear classifiers; a positive weight speaks for a reorder."""
-    dataset, _ = _prepare(spark, data_dir, output_dir)
+    dataset = Workspace(spark, data_dir, output_dir, **settings).reorder_dataset()
     return dataset.coefficients(LINEAR_CLASSIFIERS)
 
 
-def reorder_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with class-balanced logistic regression."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_logistic")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_logistic")
 
 
-def reorder_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with class-balanced logistic regression under a penalty that can drop features."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_lasso")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_lasso")
 
 
-def reorder_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders by ridge regression on labels of +1 and -1."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_ridge")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_ridge")
 
 
-def reorder_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with a class-balanced linear support vector machine."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_linear_svm")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_linear_svm")
 
 
-def reorder_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders, with probabilities, by a class-balanced support vector machine with a Gaussian kernel."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_kernel_svm")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_kernel_svm")
 
 
-def reorder_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders by the vote of exactly the nine nearest training pairs."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_knn")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_knn")
 
 
-def reorder_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with one class-balanced decision tree."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_decision_tree")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_decision_tree")
 
 
-def reorder_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with a class-balanced forest of 100 trees."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_random_forest")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_random_forest")
 
 
-def reorder_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Predict reorders with 500 boosted trees."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_boosted_trees")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_boosted_trees")
 
 
-def reorder_leaf_limited_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reorder_leaf_limited_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Predict reorders with 300 boosted trees of at most 30 leaves each."""
-    return _score_test_users(spark, data_dir, output_dir, "reorder_leaf_limited_boosting")
+    return _score_test_users(Workspace(spark, data_dir, output_dir, **settings), "reorder_leaf_limited_boosting")
 
 
-def approx_nearest_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_nearest_neighbours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """List nine near training pairs for every held-out pair, trading a few exact matches for a cheaper search."""
-    dataset, _ = _prepare(spark, data_dir, output_dir)
+    dataset = Workspace(spark, data_dir, output_dir, **settings).reorder_dataset()
     candidates = dataset.train.select(*PAIR, LABEL, *dataset.features)
     found = nearest_neighbours(dataset.test, candidates, dataset.features, N_NEIGHBOURS, APPROXIMATE_REACH)
     distance_first = F.transform("neighbours", lambda entry: record(distance=entry["distance"], point=entry["point"]))
@@ -139,28 +143,9 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def score_withheld_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the logistic model, reload it, and write its predictions for the orders whose lines are withheld."""
-    tables, store = BasketTables.read(spark, data_dir), Store(spark, output_dir)
-    matrix = write_feature_matrix(tables, store)
-    dataset = build_reorder_dataset(matrix, store)
-    model_name = "models/reorder_logistic"
-    store.save_model(model_name, dataset.with_preparation(dataset.fit(CLASSIFIERS["reorder_logistic"])))
-
-    withheld = tables.orders.where(F.col("eval_set") == "test").select("order_id", "user_id")
-    scored = store.load_model(model_name).transform(matrix.join(withheld, "user_id"))
-    predictions = scored.select("order_id", "product_id", "user_id", "score", "prediction")
-    return store.write("withheld_predictions", predictions)
-
-
-def build_reorder_dataset(stored_matrix: DataFrame, store: Store) -> Dataset:
-    return prepare_dataset(stored_matrix, PAIR, REORDER_FEATURES, LABEL, store, "reorder_dataset", CollinearityPruner())
-
-
-def compare_classifiers(
-    dataset: Dataset, store: Store, learners: Mapping[str, Classifier] = COMPARED_CLASSIFIERS
-) -> DataFrame:
+def compare_classifiers(work: Workspace, learners: Mapping[str, Classifier] = COMPARED_CLASSIFIERS) -> DataFrame:
     """Write one row per classifier: the sizes of the dataset, and the metrics on its test rows."""
+    dataset = work.reorder_dataset()
     measured = classification_metrics(dataset.predictions(learners, dataset.test), dataset.label, by=["model"])
     every_model = one_row_each("model", learners, measured).fillna(0, ["tp", "fn", *CONFUSION_RATES])
     comparison = every_model.select(
@@ -170,16 +155,10 @@ def compare_classifiers(
         F.lit(len(dataset.features)).alias("n_features"),
         *CLASSIFIER_MEASURES,
     )
-    return store.write("classifier_comparison", comparison)
-
-
-def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Store]:
-    store = Store(spark, output_dir)
-    return build_reorder_dataset(write_feature_matrix(BasketTables.read(spark, data_dir), store), store), store
+    return work.store.write("classifier_comparison", comparison)
 
 
-def _score_test_users(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    dataset, store = _prepare(spark, data_dir, output_dir)
-    model = dataset.fit(CLASSIFIERS[name])
-    store.save_model(f"models/{name}", dataset.with_preparation(model))
+def _score_test_users(work: Workspace, name: str) -> DataFrame:
+    dataset = work.reorder_dataset()
+    model = work.fit(name, CLASSIFIERS[name], dataset)
     return model.transform(dataset.test).select(*PAIR, LABEL, "score", "prediction")

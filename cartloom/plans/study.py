@@ -1,46 +1,103 @@
-"""The whole study as one job."""
+"""Jobs that run several stages of the study in a row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.rows import as_rows, record, small_table, union_all
-from cartloom.operators.compaction import compact_tables
-from cartloom.operators.features import REORDER_FEATURES, gap_training_rows
+from cartloom.operators.compaction import COMPACT_FOLDER, compact_tables
+from cartloom.operators.features import REORDER_FEATURES
 from cartloom.operators.metrics import CLASSIFIER_MEASURES
-from cartloom.plans.cleaning import write_cleaned_lines
-from cartloom.plans.features import write_feature_matrix
-from cartloom.plans.gaps import REGRESSOR_MEASURES, build_gap_dataset, compare_regressors
-from cartloom.plans.reorders import build_reorder_dataset, compare_classifiers
+from cartloom.operators.profiling import value_profile
+from cartloom.plans.cleaning import LONG_TAILED, write_cleaned_lines
+from cartloom.plans.gaps import REGRESSOR_MEASURES, REGRESSORS, compare_regressors
+from cartloom.plans.reorders import CLASSIFIERS, compare_classifiers
 from cartloom.plans.selection import strongest_correlations
+from cartloom.plans.workspace import Settings, Workspace
 from cartloom.session import map_concurrently
 from cartloom.sources.store import Store
-from cartloom.sources.tables import BasketTables
 
+SWEEP = {
+    "default": Settings(),
+    "strict": Settings(test_share=0.5, seed=7, corr_threshold=0.7, clip_lower=0.1, clip_upper=0.2, tolerance_days=1),
+    "loose": Settings(test_share=0.125, seed=99, corr_threshold=0.95, clip_lower=0, clip_upper=0.01, tolerance_days=7),
+}
 
-def basket_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+_FINDINGS = """run_name string, gap_lower double, gap_upper double, cart_lower double, cart_upper double,
+    n_test_pairs long, n_features int, roc_auc double, n_test_gaps long, rmse double, test_accuracy double"""
+_SETTINGS = """settings struct<test_share double, seed long, corr_threshold double, clip_lower double,
+    clip_upper double, tolerance_days double>"""
+
+
+def basket_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Check, compact and clean the six tables, train and compare all nineteen models, and write one report.
 
     The report has one row per stage, item and measure. Every stage also leaves its own tables in `output_dir`.
-    The models learn from the uncleaned lines: filling and clipping serve exploration only.
+    The models learn from the uncleaned lines: filling and clipping serve exploration only. The reorder models read
+    the compacted tables. The stages that use the gap read the originals, since compaction rounds it.
+    """
+    work = Workspace(spark, data_dir, output_dir, **settings)
+    work.tables.check()
+    footprint, compacted = _compact(work)
+    sections = [_figures("compact", footprint, F.col("table_name"), ["bytes_before", "bytes_after"]), _cleaning(work)]
+    both_questions = [lambda: _reorder_models(compacted), lambda: _gap_models(work)]
+    sections += map_concurrently(spark, lambda stage: stage(), both_questions)
+    return work.store.write("study_report", union_all(sections).hint("rebalance"))
+
+
+def datasets_from_compacted_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
+    """Compact the tables, build the cleaned lines and both tables of features from them alone, and profile those."""
+    _, work = _compact(Workspace(spark, data_dir, output_dir, **settings))
+    builders = {
+        "clean_order_lines": lambda: write_cleaned_lines(work).rows,
+        "reorder_feature_matrix": work.reorder_matrix,
+        "gap_training_rows": work.gap_rows,
+    }
+    results = dict(zip(builders, map_concurrently(spark, lambda build: build(), builders.values()), strict=True))
+    profile = value_profile(results, ["min_value", "max_value", "mean_value"])
+    return profile.withColumnRenamed("table_name", "result_name")
+
+
+def study_settings_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Mapping[str, Settings] | None = None,
+    **settings,
+) -> DataFrame:
+    """Run cleaning, both datasets and both ridge models under several settings, and show how the findings move.
+
+    `runs` names the settings, by default those of `SWEEP`. Settings given as keywords add a run named 'custom'. Each
+    run leaves its tables in `<output_dir>/runs/<name>`, and the stored report lists the settings beside the findings.
     """
-    store = Store(spark, output_dir)
-    tables = BasketTables.read(spark, data_dir, store)
-    tables.check()
-    sections = []
-    for independent_stages in ((_compaction, _cleaning), (_reorder_models, _gap_models)):
-        sections += map_concurrently(spark, lambda stage: stage(tables, store), independent_stages)
-    return store.write("study_report", union_all(sections).hint("rebalance"))
+    store, runs = Store(spark, output_dir), dict(SWEEP if runs is None else runs)
+    if settings:
+        runs["custom"] = Settings(**settings)
+
+    def findings(name: str) -> tuple:
+        work = Workspace(spark, data_dir, store.path(f"runs/{name}"), **asdict(runs[name]))
+        bounds = write_cleaned_lines(work).bounds
+        pairs = compare_classifiers(work, {"reorder_ridge": CLASSIFIERS["reorder_ridge"]}).first()
+        gaps = compare_regressors(work, {"gap_ridge": REGRESSORS["gap_ridge"]}).first()
+        figures = (pairs.n_test, pairs.n_features, pairs.roc_auc, gaps.n_test, gaps.rmse, gaps.test_accuracy)
+        return name, *[bound for column in LONG_TAILED for bound in bounds[column]], *figures, asdict(runs[name])
+
+    report = small_table(spark, map_concurrently(spark, findings, runs), f"{_FINDINGS}, {_SETTINGS}")
+    return store.write("settings_sweep", report).drop("settings")
 
 
-def _compaction(tables: BasketTables, store: Store) -> DataFrame:
-    report = compact_tables(tables.named(), store).report
-    return _figures("compact", report, F.col("table_name"), ["bytes_before", "bytes_after"])
+def _compact(work: Workspace) -> tuple[DataFrame, Workspace]:
+    """Write the compacted tables. Returns their footprint, and a workspace like this one that reads only them."""
+    footprint, store = compact_tables(work.tables.named(), work.store).report, work.store
+    return footprint, Workspace(work.spark, store.path(COMPACT_FOLDER), store.root, **asdict(work.settings))
 
 
-def _cleaning(tables: BasketTables, store: Store) -> DataFrame:
-    cleaned = write_cleaned_lines(tables, store)
+def _cleaning(work: Workspace) -> DataFrame:
+    cleaned = write_cleaned_lines(work)
     missing = cleaned.fill_report.withColumnRenamed("n_missing_before", "n_missing")
     return union_all(
         [
@@ -50,24 +107,22 @@ def _cleaning(tables: BasketTables, store: Store) -> DataFrame:
     )
 
 
-def _reorder_models(tables: BasketTables, store: Store) -> DataFrame:
-    matrix = write_feature_matrix(tables, store)
-    correlations = store.write("top_feature_correlations", strongest_correlations(matrix))
-    dataset = build_reorder_dataset(matrix, store)
-    removals = [(name, name not in dataset.features) for name in REORDER_FEATURES]
-    pruning = small_table(store.spark, removals, "feature string, removed boolean")
+def _reorder_models(work: Workspace) -> DataFrame:
+    correlations = work.store.write("top_feature_correlations", strongest_correlations(work.reorder_matrix()))
+    kept = work.reorder_dataset().features
+    removals = [(name, name not in kept) for name in REORDER_FEATURES]
+    pruning = small_table(work.spark, removals, "feature string, removed boolean")
     return union_all(
         [
             _figures("correlation", correlations, F.concat_ws(":", "feature_a", "feature_b"), ["abs_corr"]),
             _figures("pruning", pruning, F.col("feature"), ["removed"]),
-            _figures("classifier", compare_classifiers(dataset, store), F.col("model"), CLASSIFIER_MEASURES),
+            _figures("classifier", compare_classifiers(work), F.col("model"), CLASSIFIER_MEASURES),
         ]
     )
 
 
-def _gap_models(tables: BasketTables, store: Store) -> DataFrame:
-    comparison = compare_regressors(build_gap_dataset(gap_training_rows(tables), store), store)
-    return _figures("regressor", comparison, F.col("model"), REGRESSOR_MEASURES)
+def _gap_models(work: Workspace) -> DataFrame:
+    return _figures("regressor", compare_regressors(work), F.col("model"), REGRESSOR_MEASURES)
 
 
 def _figures(stage: str, rows: DataFrame, item: Column, measures: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ its own, so one huge file spreads over the cluster like any other, and the same
 """
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StringType
 from cartloom.functions import csv_fields
 from cartloom.functions.arithmetic import total
 from cartloom.functions.rows import union_all
-from cartloom.sources.schemas import BASKET_SCHEMAS, REQUIRED_IDS
+from cartloom.sources.schemas import BASKET_SCHEMAS, REQUIRED_IDS, UNIQUE_IDS
 from cartloom.sources.store import Store, materialize
 
 QUARANTINE = "rejected_lines"
@@ -32,12 +33,29 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
+def with_header_layouts(lines: DataFrame) -> DataFrame:
+    """The lines with the `layout` of their file: how many fields its header has, and where it puts each column.
+
+    Names must match exactly, and unknown ones are ignored. A header that lacks or repeats a column is a `ValueError`.
+    """
+    names = F.coalesce("fields", F.array())
+    wanted = _by_table({table: F.lit(schema.names) for table, schema in BASKET_SCHEMAS.items()})
+    places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    faults = F.filter(wanted, lambda name: F.size(names) - F.size(F.array_remove(names, name)) != 1)
+    layout = F.struct(F.size(names).alias("n_fields"), places.alias("places")).alias("layout")
+    file = ["source_table", "file_name"]
+    headers = materialize(_with_fields(lines.where("line_no = 1")).select(*file, layout, faults.alias("faults")))
+    if faulty := headers.where(F.size("faults") > 0).orderBy("file_name").first():
+        raise ValueError(f"The header of {faulty.file_name} must name {', '.join(faulty.faults)} exactly once.")
+    return lines.join(headers.drop("faults"), file).select(*lines.columns, "layout")
+
+
 def parse_lines(lines: DataFrame, *tables: str) -> DataFrame:
     """The data lines delivered for the given tables, with those tables' typed columns and `rejection` added.
 
     A column is null in the lines of a table that lacks it. `rejection` is null for a readable line. Otherwise it is
     'unclosed_quote', 'field_count', 'bad_number' or 'missing_id', whichever applies first, and the typed columns are
-    not to be trusted.
+    not to be trusted. Fields stand in their table's column order, unless the lines come from `with_header_layouts`.
     """
     schemas = {table: BASKET_SCHEMAS[table] for table in tables}
     types = {field.name: field.dataType for schema in schemas.values() for field in schema}
@@ -57,6 +75,8 @@ def parse_lines(lines: DataFrame, *tables: str) -> DataFrame:
         .when(reduce(operator.or_, absent), "missing_id")
     )
     own_lines = _with_fields(data_lines(lines).where(F.col("source_table").isin(*tables)))
+    if "layout" in lines.columns:
+        own_lines = own_lines.withColumn("fields", _in_table_order(F.col("fields"), F.col("layout")))
     parsed = own_lines.withColumns(texts).withColumns(values)
     return parsed.select(*lines.columns, *types, _evaluated_once(rejection).alias("rejection"))
 
@@ -87,6 +107,27 @@ def load_deliveries(lines: DataFrame, store: Store) -> LoadedDeliveries:
     return LoadedDeliveries({table: stored[table] for table in BASKET_SCHEMAS}, stored[QUARANTINE])
 
 
+def apply_deliveries(tables: Mapping[str, DataFrame], lines: DataFrame, store: Store) -> LoadedDeliveries:
+    """Write the six tables as they stand after the deliveries, and the quarantine.
+
+    The tables of order lines gain every readable line. In the others, the line of an id that was exported last, and
+    then has the highest `line_id`, replaces its whole row or adds one. The result depends only on the set of lines,
+    so their order does not matter, and a second run changes nothing.
+    """
+    parsed = materialize(parse_lines(lines, *BASKET_SCHEMAS), partition_by="source_table")
+
+    def updated(table: str) -> DataFrame:
+        known, delivered = tables[table], accepted_lines(parsed).where(F.col("source_table") == table)
+        if key := UNIQUE_IDS.get(table):
+            newest = F.max_by(F.struct(*known.columns), F.struct("exported_at", "line_id"))
+            delivered = delivered.groupBy(key).agg(newest.alias("newest")).select("newest.*")
+            known = known.join(delivered, key, "left_anti")
+        return known.unionByName(delivered.select(known.columns))
+
+    stored = store.write_all({table: updated(table) for table in BASKET_SCHEMAS} | {QUARANTINE: rejected_lines(parsed)})
+    return LoadedDeliveries({table: stored[table] for table in BASKET_SCHEMAS}, stored[QUARANTINE])
+
+
 def load_report(lines: DataFrame, loaded: LoadedDeliveries) -> DataFrame:
     """One row per table: files seen, lines loaded and rejected, and control totals of what was written."""
     known_files = lines.where(F.col("source_table").isin(*BASKET_SCHEMAS))
@@ -128,9 +169,15 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_table(numbers: dict[str, int]) -> Column:
-    """The number given for the line's `source_table`, or null."""
-    return F.coalesce(*[F.when(F.col("source_table") == table, number) for table, number in numbers.items()])
+def _by_table(values: dict[str, int | Column]) -> Column:
+    """The value given for the line's `source_table`, or null."""
+    return F.coalesce(*[F.when(F.col("source_table") == table, value) for table, value in values.items()])
+
+
+def _in_table_order(fields: Column, layout: Column) -> Column:
+    """The fields that the table needs. A line that does not fit its header keeps none, which gets it rejected."""
+    picked = F.transform(layout.places, lambda place: F.get(fields, place))
+    return F.when(F.size(fields) == layout.n_fields, picked).when(fields.isNotNull(), F.array())
 
 
 def _evaluated_once(value: Column) -> Column:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.rows import union_all
-from cartloom.sources.store import Store, Version
-
-_SNAPSHOT = "snapshot"
+from cartloom.sources.store import SNAPSHOT, Store
 
 
 class KeyedTable:
@@ -32,32 +30,27 @@ class KeyedTable:
         return bool(self.store.versions(self.name))
 
     def has_batch(self, batch: int | str) -> bool:
-        return any(version.label == f"batch-{batch}" for version in self.store.versions(self.name))
+        return self.store.has(self.name, f"batch-{batch}")
 
     def upsert(self, rows: DataFrame, batch: int | str) -> bool:
         """Insert or replace `rows`, at most one per key. Returns False, changing nothing, for a batch seen before."""
         if self.has_batch(batch):
             return False
         self.store.write(self.name, rows, f"batch-{batch}")
-        if len(self._live_versions()) > self.max_versions:
+        if len(self.store.live_versions(self.name)) > self.max_versions:
             self.compact()
         return True
 
     def compact(self) -> DataFrame:
         """Write the current rows as one snapshot, which supersedes all earlier versions."""
-        return self.store.write(self.name, self.read(), _SNAPSHOT)
+        return self.store.write(self.name, self.read(), SNAPSHOT)
 
     def read(self) -> DataFrame:
         newest = self.store.read(self.name)
-        versions = self._live_versions()
+        versions = self.store.live_versions(self.name)
         if len(versions) == 1:
             return newest
         reader = self.store.spark.read.schema(newest.schema)
         rows = union_all(reader.parquet(path).withColumn("_version", F.lit(number)) for number, _, path in versions)
         best_first = Window.partitionBy(*self.keys).orderBy(*[F.desc(name) for name in (*self.precedence, "_version")])
         return rows.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank", "_version")
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.store.versions(self.name)
-        start = max((index for index, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
-        return versions[start:]

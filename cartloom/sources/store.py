@@ -4,14 +4,16 @@ Everything is plain Parquet on a file system that all executors share, so losing
 overwritten: each write goes to a new folder, and counts only once Spark has marked that folder `_SUCCESS`.
 """
 
+import hashlib
 import logging
 import re
 import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -24,10 +26,14 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# In a table that is stored batch by batch, a version whose label starts with this holds all that came before it.
+SNAPSHOT = "snapshot"
+
 _LABEL = r"[\w.-]+"
 _VERSION_FOLDER = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<label>{_LABEL})-[0-9a-f]{{12}})/_SUCCESS")
 _lock = threading.Lock()
 _cache_holders: Counter[int] = Counter()
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,20 +50,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, on any file system that Spark can read."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def describe_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of last change of each file that matches, or that Spark would read in a folder that does."""
+    files = []
+    for status in _matches(spark, folder, pattern):
+        path = status.getPath().toString()
+        if status.isFile():
+            files.append((path, status.getLen(), status.getModificationTime()))
+        else:
+            files += describe_files(spark, path, "[^_.]*")
+    return sorted(files)
+
+
+def digest_label(*parts: object) -> str:
+    """A short label for a version that stands for the given plain values."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    """A new, empty folder inside the shared one. It is removed with its `scratch_scope`, or else the application."""
     folder = f"{shared_folder(spark)}/cartloom-scratch-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scratch_scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a `with` block when it ends. Store what is to outlive the block."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table, so that later passes scan only the columns they need."""
     return _write_and_reopen(df, f"{scratch_folder(df.sparkSession)}/rows", partition_by)
@@ -115,33 +147,48 @@ class Store:
         self, name: str, df: DataFrame, label: str = "full", partition_by: str | None = None, **options
     ) -> DataFrame:
         """Store `df` as the next version of a table, with any Parquet writer options, and return the stored rows."""
-        return _write_and_reopen(df, self._next_path(name, label), partition_by, **options)
+        return _write_and_reopen(df, self.next_path(name, label), partition_by, **options)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side, and return the stored rows by name."""
         stored = map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._newest_path(name))
+    def read(self, name: str, label: str | None = None) -> DataFrame:
+        """The newest version of a table, or the newest with the given label."""
+        return self.spark.read.parquet(self._newest_path(name, label))
+
+    def has(self, name: str, label: str) -> bool:
+        return any(version.label == label for version in self.versions(name))
 
     def versions(self, name: str) -> list[Version]:
         """The complete versions of a table, oldest first."""
         matches = map(_VERSION_FOLDER.fullmatch, list_paths(self.spark, self.path(name), "v*/_SUCCESS"))
         return sorted(Version(int(match["number"]), match["label"], match["path"]) for match in matches if match)
 
-    def save_model(self, name: str, model: Transformer) -> None:
+    def live_versions(self, name: str) -> list[Version]:
+        """The newest snapshot of a table, if there is one, and the versions after it."""
+        versions = self.versions(name)
+        snapshots = [index for index, version in enumerate(versions) if version.label.startswith(SNAPSHOT)]
+        return versions[max(snapshots, default=0) :]
+
+    def pattern(self, name: str, versions: Sequence[Version]) -> str:
+        """A glob pattern for exactly these versions of a table, for readers that take a single path."""
+        return f"{_literal(self.path(name))}/{{{','.join(path.rpartition('/')[2] for _, _, path in versions)}}}"
+
+    def save_model(self, name: str, model: Transformer, label: str = "model") -> None:
         """Store a fitted model or pipeline as the next version of `name`, one `pyspark.ml` folder per stage."""
-        path, stages = self._next_path(name, "model"), _stages_of(model)
+        path, stages = self.next_path(name, label), _stages_of(model)
         map_concurrently(self.spark, lambda index: stages[index].save(f"{path}/stage-{index:03d}"), range(len(stages)))
         file_system, marker = _locate(self.spark, f"{path}/_SUCCESS")
         file_system.createNewFile(marker)
 
-    def load_model(self, name: str) -> PipelineModel:
-        folders = sorted(list_paths(self.spark, self._newest_path(name), "stage-*"))
+    def load_model(self, name: str, label: str | None = None) -> PipelineModel:
+        folders = sorted(list_paths(self.spark, self._newest_path(name, label), "stage-*"))
         return PipelineModel([DefaultParamsReader.loadParamsInstance(folder, self.spark) for folder in folders])
 
-    def _next_path(self, name: str, label: str) -> str:
+    def next_path(self, name: str, label: str) -> str:
+        """The folder for the next version of a table."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', but got {label!r}.")
         versions = self.versions(name)
@@ -150,8 +197,8 @@ class Store:
         log.info("Writing %s to %s", name, path)
         return path
 
-    def _newest_path(self, name: str) -> str:
-        versions = self.versions(name)
+    def _newest_path(self, name: str, label: str | None) -> str:
+        versions = [version for version in self.versions(name) if label in (None, version.label)]
         if not versions:
             raise FileNotFoundError(f"{self.path(name)} has no complete version.")
         return versions[-1].path
@@ -169,6 +216,15 @@ def _write_and_reopen(df: DataFrame, path: str, partition_by: str | None, **opti
     return stored.select(df.columns) if partition_by else stored
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _locate(spark, f"{_literal(folder)}/{pattern}")
+    return file_system.globStatus(path) or ()
+
+
+def _literal(folder: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.columns import present
 from cartloom.functions.rows import union_all
+from cartloom.operators.compaction import COMPACT_FOLDER, DICTIONARY, categories_by_table, decode
 from cartloom.sources.csv_files import read_csv_lines
-from cartloom.sources.deliveries import QUARANTINE, load_deliveries
+from cartloom.sources.deliveries import QUARANTINE, load_deliveries, with_header_layouts
 from cartloom.sources.schemas import BASKET_SCHEMAS, GAP, REQUIRED_IDS, SCHEMAS, UNIQUE_IDS
-from cartloom.sources.store import Store, list_paths
+from cartloom.sources.store import Store, describe_files, list_paths
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ EXPORT_FILE_NAMES = {
     "train_lines": "order_products__train.csv",
 }
 
+_ANY_TABLE = "{" + ",".join(BASKET_SCHEMAS) + "}"
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
@@ -33,11 +36,26 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
-def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw CSV lines of a folder: its `csv_lines` table if it has one, otherwise the lines of its six CSV files."""
+def read_delivered_lines(spark: SparkSession, folder: str, by_header: bool = True) -> DataFrame:
+    """The raw CSV lines of a folder: its `csv_lines` table if it has one, otherwise the lines of its CSV files.
+
+    The fields of `csv_lines` stand in their table's order. Those of real files are matched `by_header`.
+    """
     if list_paths(spark, folder, "csv_lines.parquet"):
         return read_table(spark, folder, "csv_lines")
-    return read_csv_lines(spark, {table: _csv_path(spark, folder, table) for table in BASKET_SCHEMAS})
+    lines = read_csv_lines(spark, {table: _csv_path(spark, folder, table) for table in BASKET_SCHEMAS})
+    return with_header_layouts(lines) if by_header else lines
+
+
+def input_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of the files behind `BasketTables.read`. Any change to the tables changes this list."""
+    names = [f"{table}.{suffix}" for table in BASKET_SCHEMAS for suffix in ("parquet", "csv")]
+    given = "{" + ",".join([*names, *EXPORT_FILE_NAMES.values()]) + "}"
+    stored = f"{_ANY_TABLE}/v*/_SUCCESS"
+    for pattern in (given, stored, f"{COMPACT_FOLDER}/{stored}", "csv_lines.parquet"):
+        if files := describe_files(spark, folder, pattern):
+            return files
+    return []
 
 
 class BasketTables:
@@ -53,21 +71,27 @@ class BasketTables:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, store: Store | None = None) -> "BasketTables":
-        """The tables of a folder that holds `<table>.parquet`, the output of an earlier load, or six CSV files.
+        """The tables of a folder that holds `<table>.parquet`, the output of a load or a compaction, or CSV files.
 
-        CSV files are validated and loaded into `store` first, where their unreadable lines are quarantined.
+        Compacted tables are decoded and widened as they are read. `<table>.csv` is a file or a folder of files, whose
+        columns are found by their headers. They are loaded into `store` first, where unreadable lines are quarantined.
         """
-        any_table = "{" + ",".join(BASKET_SCHEMAS) + "}"
-        if list_paths(spark, folder, f"{any_table}.parquet"):
+        if list_paths(spark, folder, f"{_ANY_TABLE}.parquet"):
             return cls(lambda table: read_table(spark, folder, table))
-        if list_paths(spark, folder, any_table):
-            return cls(Store(spark, folder).read)
+        for root in (folder, f"{folder}/{COMPACT_FOLDER}"):
+            if list_paths(spark, root, _ANY_TABLE):
+                return cls._stored(Store(spark, root))
         store = store or Store(spark)
         loaded = load_deliveries(read_delivered_lines(spark, folder), store)
         if n_rejected := loaded.rejected.count():
             log.warning("Set %d unreadable lines aside in %s", n_rejected, store.path(QUARANTINE))
         return cls.of(loaded.tables)
 
+    @classmethod
+    def _stored(cls, store: Store) -> "BasketTables":
+        categories = categories_by_table(store.read(DICTIONARY)) if store.versions(DICTIONARY) else {}
+        return cls(lambda table: decode(store.read(table), categories.get(table, {})).to(BASKET_SCHEMAS[table]))
+
     @property
     def departments(self) -> DataFrame:
         return self["departments"]

@@ -1,63 +1,69 @@
 """Feature tables kept current as order lines arrive.
 
-Sums and maxima are running aggregates in Spark's state store. Distinct counts are sums over first sightings. There is
-no watermark, because no line may be dropped for lateness; state therefore grows with the distinct keys, and a large
-deployment should use the RocksDB state store.
+A batch is reduced to totals by the operators of the batch jobs, so its hot keys are combined and split like theirs.
+The state is on storage, not on the heap: one bucketed table of each batch's totals, and one of the keys seen so far,
+which keeps distinct counts exact however late a line comes. Neither they nor the orders are ever shuffled by a batch.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cartloom.functions.rows import as_rows, record, union_all
+from cartloom.functions.rows import union_all
 from cartloom.operators import features
+from cartloom.operators.labels import PAIR
+from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.keyed_table import KeyedTable
-from cartloom.sources.schemas import GAP
-from cartloom.sources.store import materialize
-from cartloom.streaming.combining import first_sightings, partial_sums
+from cartloom.sources.store import Store, materialize
+from cartloom.streaming.runner import Batch
 
 
-def running_user_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """`features.user_features` of all lines so far. An order's gap enters once, when its first line arrives."""
-    line_totals = _line_totals(lines, ["order_id"], ["reordered"])
-    new_orders = first_sightings(lines.select("order_id")).withColumn("n_orders", F.lit(1))
-    totals = union_all([line_totals, new_orders]).join(features.order_sequence(orders), "order_id")
-    once_per_order = totals.withColumn(GAP, F.when(F.col("n_orders") == 1, F.col(GAP)))
-    return features.summarise_users(once_per_order).select("user_id", *features.USER_FEATURES)
+class RunningUserFeatures:
+    """`features.user_features` of all lines so far. An order and its gap count once, when its first line arrives."""
 
+    def __init__(self, orders: DataFrame, store: Store):
+        self.orders = BucketedTable.of(features.order_sequence(orders), ["order_id"])
+        self.table = KeyedTable(store, "current_user_features", ["user_id"])
 
-def running_product_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """`features.product_features` of all lines so far, with exact distinct counts."""
-    purchases = _line_totals(lines, ["order_id", "product_id"], ["reordered", "add_to_cart_order"])
-    order_number, n_lines = F.col("order_number"), F.col("n_lines")
-    history = purchases.join(features.order_sequence(orders), "order_id", "left").withColumns(
-        {
-            "order_number_sum": order_number * n_lines,
-            "order_number_count": F.when(order_number.isNotNull(), n_lines),
-            "last_order_number": order_number,
-        }
-    )
-    # Orders and users share one state store; the two counters tell them apart.
-    buyers = [record(id=F.col("order_id"), n_orders=1, n_users=0), record(id=F.col("user_id"), n_orders=0, n_users=1)]
-    new_buyers = first_sightings(history.select("product_id", as_rows(buyers)).where(F.col("id").isNotNull()))
-    return features.summarise_products(union_all([history, new_buyers]))
-
+    def apply(self, lines: DataFrame, batch: Batch) -> None:
+        state = batch.state(self.table.store)
+        seen, history = BucketedTable(state, "orders", ["order_id"]), BucketedTable(state, "totals", ["user_id"])
+        totals = materialize(features.order_totals(lines, self.orders.matching(lines)))
+        new_orders, once = seen.unseen(totals), ["n_orders", "gap_sum", "gap_count"]
+        of_new_orders = totals.join(new_orders, "order_id").select("user_id", *once)
+        changes = union_all([totals.drop("order_id", *once), of_new_orders])
+        # In this order, a batch that is run again still finds its orders unseen if its totals are missing.
+        history.append(features.merge_totals(changes, ["user_id"]), batch.number)
+        seen.append(new_orders, batch.number)
+        users = features.summarise_users(history.matching(totals))
+        self.table.upsert(users.select("user_id", *features.USER_FEATURES), batch.label)
 
-def upsert_changes(running: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the rows that each batch changes. A batch replayed after a crash is written once."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(changed, batch_id):
-            # Spark commits a batch's state only when its output is read.
-            changed.write.format("noop").mode("append").save()
+class RunningProductFeatures:
+    """`features.product_features` of all lines so far, with exact distinct counts."""
 
-    return running.writeStream.outputMode("update").foreachBatch(upsert)
+    def __init__(self, orders: DataFrame, store: Store):
+        self.orders = BucketedTable.of(features.order_sequence(orders), ["order_id"])
+        self.table = KeyedTable(store, "current_product_features", ["product_id"])
+
+    def apply(self, lines: DataFrame, batch: Batch) -> None:
+        state = batch.state(self.table.store)
+        seen = BucketedTable(state, "buyers", ["product_id", "id", "n_users"])
+        history = BucketedTable(state, "totals", ["product_id"])
+        totals = materialize(features.purchase_totals(lines, materialize(self.orders.matching(lines))))
+        # Orders and users share one table of seen keys, in which `n_users` tells them apart.
+        buyers = totals.where("n_users = 1").select("product_id", F.col("user_id").alias("id"), "n_users")
+        new_buyers = materialize(seen.unseen(buyers.union(lines.select("product_id", "order_id", F.lit(0)))))
+        counts = new_buyers.select("product_id", "n_users", (1 - F.col("n_users")).alias("n_orders"))
+        changes = union_all([totals.drop("user_id", "n_users"), counts])
+        history.append(features.merge_totals(changes, ["product_id"]), batch.number)
+        seen.append(new_buyers, batch.number)
+        self.table.upsert(features.summarise_products(history.matching(totals)), batch.label)
 
 
 def merge_pair_features(table: KeyedTable, lines: DataFrame, orders: DataFrame, batch: int | str) -> None:
     """Merge a batch of order lines into stored pair features, or start the table with it; at most once per `batch`.
 
-    The table keeps the totals behind its features, so old lines are never read again. Only the users in the batch
+    The table keeps the totals behind its features, so old lines are never needed again. Only the users in the batch
     are rewritten, but all of their pairs are, because a new order ages the products that it does not contain.
     """
     if table.has_batch(batch):
@@ -65,14 +71,6 @@ def merge_pair_features(table: KeyedTable, lines: DataFrame, orders: DataFrame,
     totals = materialize(features.pair_totals(lines, orders))
     if table.exists():
         earlier = table.read().join(totals.select("user_id").distinct(), "user_id", "left_semi")
-        totals = materialize(features.merge_pair_totals(earlier.select(totals.columns).unionByName(totals)))
+        totals = materialize(features.merge_totals(earlier.select(totals.columns).unionByName(totals), PAIR))
     users = materialize(totals.groupBy("user_id").agg(F.max("last_order_number").alias("user_last_order_number")))
     table.upsert(features.summarise_pairs(totals, users).select(*totals.columns, *features.PAIR_FEATURES), batch)
-
-
-def _line_totals(lines: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Partial totals per key: the number of lines, and the sum and count of each measure."""
-    terms = {"n_lines": F.lit(1)}
-    for name in measures:
-        terms |= {f"{name}_sum": F.col(name), f"{name}_count": F.col(name).isNotNull()}
-    return partial_sums(lines.select(*keys, *[term.cast("long").alias(name) for name, term in terms.items()]), keys)

@@ -1,48 +1,71 @@
 """The quality of standing reorder predictions, kept current as users' next orders arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.arithmetic import total
 from cartloom.functions.rows import union_all
 from cartloom.operators.labels import PAIR, with_user
 from cartloom.operators.metrics import with_confusion_rates
-from cartloom.sources.store import Store
-from cartloom.streaming.combining import first_sightings
+from cartloom.sources.bucketed_table import BucketedTable
+from cartloom.sources.store import Store, materialize
+from cartloom.streaming.runner import Batch
 
 _COUNTS = ["n_users", "tp", "fp", "fn", "tn"]
+# An event is the arrival of a user, or the reorder of one of their products.
+_EVENT = [*PAIR, "is_arrival"]
+
+
+class RunningReorderMetrics:
+    """The users seen so far, and the confusion counts and rates over all their pairs; one version per batch.
+
+    `predict` gives a `prediction` per pair. It is called only the first time, as a resumed run must measure the same
+    predictions as the run that it continues.
+    """
 
+    name = "running_reorder_metrics"
 
-def event_effects(predictions: DataFrame) -> DataFrame:
-    """How the confusion counts move at each event that can happen once. Store it: every batch looks events up in it.
+    def __init__(self, predict: Callable[[], DataFrame], orders: DataFrame, store: Store):
+        self.store = store
+        self.orders = BucketedTable.of(orders.select("order_id", "user_id"), ["order_id"])
+        self.effects = BucketedTable(store, "standing_predictions", _EVENT)
+        if not store.versions(self.effects.name):
+            self.effects.append(_event_effects(materialize(predict())), "all")
 
-    A user's first line, listed under a null product, brings in all their pairs as not reordered. A pair's first
-    reordered line then moves that pair to the other column.
+    def apply(self, next_lines: DataFrame, batch: Batch) -> None:
+        state, label = batch.state(self.store), f"batch-{batch.number}"
+        seen = BucketedTable(state, "events", _EVENT)
+        lines = with_user(next_lines, materialize(self.orders.matching(next_lines)))
+        new_events = materialize(seen.unseen(union_all([_arrivals(lines), _reorders(lines.where("reordered = 1"))])))
+        if not state.has("counts", label):
+            earlier = [state.read("counts")] if state.versions("counts") else []
+            changes = union_all([*earlier, self.effects.matching(new_events)])
+            state.write("counts", changes.agg(*[total(name).alias(name) for name in _COUNTS]), label)
+        seen.append(new_events, batch.number)
+        self.store.write(self.name, with_confusion_rates(state.read("counts")), batch.label)
+
+
+def _event_effects(predictions: DataFrame) -> DataFrame:
+    """How the confusion counts move at each event, which can happen only once.
+
+    A user's first line brings in all their pairs as not reordered. A pair's first reordered line then moves that pair
+    to the other column.
     """
     flagged, passed = F.col("prediction").cast("long"), 1 - F.col("prediction").cast("long")
-    user_arrives = predictions.groupBy("user_id").agg(
+    users = predictions.groupBy("user_id").agg(
         F.lit(1).alias("n_users"), F.sum(flagged).alias("fp"), F.sum(passed).alias("tn")
     )
-    pair_is_reordered = predictions.select(
+    pairs = predictions.select(
         *PAIR, flagged.alias("tp"), (-flagged).alias("fp"), passed.alias("fn"), (-passed).alias("tn")
     )
-    return union_all([user_arrives, pair_is_reordered])
-
-
-def running_metrics(next_lines: DataFrame, orders: DataFrame, effects: DataFrame) -> DataFrame:
-    """One row: the users seen so far, and the confusion counts and rates over all pairs of those users."""
-    reordered_product = F.when(F.col("reordered") == 1, F.col("product_id"))
-    events = with_user(next_lines, orders).select("user_id", F.explode(F.array(F.lit(None), reordered_product)))
-    new_events = first_sightings(events.toDF("event_user", "event_product"))
-    matches = (F.col("event_user") == F.col("user_id")) & F.col("event_product").eqNullSafe(F.col("product_id"))
-    return with_confusion_rates(new_events.join(effects, matches).agg(*[total(name).alias(name) for name in _COUNTS]))
+    return union_all([_arrivals(users), _reorders(pairs)])
 
 
-def record_metrics(running: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A writer that stores the metrics after each batch as a new version of a table, so the newest is current."""
+def _arrivals(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"product_id": F.lit(0).cast("long"), "is_arrival": F.lit(True)})
 
-    def record(metrics: DataFrame, batch_id: int) -> None:
-        store.write(name, metrics, f"batch-{batch_id}")
 
-    return running.writeStream.outputMode("complete").foreachBatch(record)
+def _reorders(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_arrival", F.lit(False))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.sources.deliveries import accepted_lines, parse_lines, rejected_lines
 from cartloom.sources.keyed_table import KeyedTable
 from cartloom.sources.schemas import BASKET_SCHEMAS
 from cartloom.sources.store import Store, cached
+from cartloom.streaming.runner import Batch
 
 ORDER_COLUMNS = BASKET_SCHEMAS["basket_orders"].names
 
@@ -27,17 +27,14 @@ class CurrentOrders:
         undelivered = [F.lit(None).cast(kind).alias(name) for name, kind in RECENCY.items()]
         self.table.upsert(orders.select(*ORDER_COLUMNS, *undelivered), "initial")
 
-    def apply(self, lines: DataFrame, batch: int | str) -> None:
+    def apply(self, lines: DataFrame, batch: Batch) -> None:
         """Upsert a batch's readable order lines and quarantine the others; at most once per `batch`."""
         with cached(parse_lines(lines, "basket_orders")) as parsed:
-            self.quarantine.upsert(rejected_lines(parsed), batch)
+            self.quarantine.upsert(rejected_lines(parsed), batch.label)
             delivered = accepted_lines(parsed).withColumnRenamed("line_id", "source_line_id")
             newest = F.max_by(F.struct(*ORDER_COLUMNS, *RECENCY), F.struct(*RECENCY))
-            self.table.upsert(delivered.groupBy("order_id").agg(newest.alias("newest")).select("newest.*"), batch)
-
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        """A writer that applies a stream of delivered lines."""
-        return lines.writeStream.foreachBatch(self.apply)
+            winners = delivered.groupBy("order_id").agg(newest.alias("newest")).select("newest.*")
+            self.table.upsert(winners, batch.label)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ORDER_COLUMNS, "source_line_id")

@@ -1,55 +1,87 @@
-"""Reading tables as streams, and starting queries that resume where they stopped."""
+"""Reading tables as streams, and running batch by batch so that a query resumes where it stopped."""
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.functions.rows import small_table
 from cartloom.sources.schemas import SCHEMAS
-from cartloom.sources.store import Store
-from cartloom.sources.tables import read_table, table_path
+from cartloom.sources.store import Store, describe_files, digest_label, scratch_scope
+from cartloom.sources.tables import table_path
 
 MAX_FILES_PER_BATCH = 1000
 REPLAY_FILE_ROWS = 250_000
 
 
+class Batch(NamedTuple):
+    """Which batch of which query this is. A query keeps its id until its checkpoint is reset, and then starts over."""
+
+    query_id: str
+    number: int
+
+    @property
+    def label(self) -> str:
+        return f"{self.query_id}.{self.number}"
+
+    def state(self, store: Store) -> Store:
+        """Where this query keeps what it has gathered so far."""
+        return Store(store.spark, store.path(f"state/{self.query_id}"))
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder, however old, as a stream with the declared schema of `table`."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
 def replay(data_dir: str, table: str, store: Store, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `n_batches` batches, or more if it is huge, to backfill a streaming job.
+    """A stored table of any number of files as a stream, to backfill a streaming job or to let it catch up.
 
-    A table of enough files is streamed where it lies, and a later run picks up the files added since. A smaller one
-    is first cut into files in the store, once, so that a restarted job finds the files that its checkpoint names.
+    The files that are new since the last call are first cut into pieces in the store, enough for about `n_batches`
+    batches, or more if they are huge. A file that has changed or gone since it was read is a `ValueError`, because
+    its old rows cannot be taken back.
     """
-    spark, folder, landing = store.spark, table_path(data_dir, table), f"landing/{table}"
-    rows = read_table(spark, data_dir, table)
-    if store.versions(landing) or len(rows.inputFiles()) < max(n_batches, 2):
-        folder = _cut_into_files(rows, store, landing, n_batches)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = min(max(round(len(rows.inputFiles()) / n_batches), 1), MAX_FILES_PER_BATCH)
-    return read_stream(spark, folder, table, files_per_batch)
+    copies = f"landing/{table}"
+    _land_new_files(data_dir, table, store, copies, n_batches)
+    n_files = len(describe_files(store.spark, store.versions(copies)[-1].path, "part-*"))
+    files_per_batch = min(max(round(n_files / n_batches), 1), MAX_FILES_PER_BATCH)
+    return read_stream(store.spark, store.pattern(copies, store.versions(copies)), table, files_per_batch)
 
 
-def start(writer: DataStreamWriter, store: Store, name: str, interval: str | None = None) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint in the store.
+def start(
+    stream: DataFrame, apply: Callable[[DataFrame, Batch], None], store: Store, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start a query that hands each batch to `apply`, and resumes from its checkpoint in the store.
 
-    It stops once it has read what is there, or, given an `interval` such as '1 minute', keeps looking for more.
+    It stops once it has read what is there, or, given an `interval` such as '1 minute', keeps looking for more. The
+    batch that a crash interrupts is handed over again, so `apply` must take effect at most once per `Batch`.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()
+
+    def run(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", store.path(f"checkpoints/{name}"))
+    return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
 
 
-def _cut_into_files(rows: DataFrame, store: Store, name: str, n_batches: int) -> str:
-    """The folder of a copy of the rows that has enough files for the batches."""
-    n_rows = rows.count()
-    label = f"{n_rows}-rows"
-    if not store.versions(name):
+def _land_new_files(data_dir: str, table: str, store: Store, copies: str, n_batches: int) -> None:
+    """Each copy is labelled like the listing of all files up to it, so a listing counts once its copy is complete."""
+    spark, listings, landed = store.spark, f"{copies}_files", store.versions(copies)
+    files = describe_files(spark, data_dir, f"{table}.parquet")
+    if not files:
+        raise FileNotFoundError(f"{table_path(data_dir, table)} has no files.")
+    known = set(map(tuple, store.read(listings, landed[-1].label).collect())) if landed else set()
+    if changed := known.difference(files):
+        raise ValueError(f"{min(changed)[0]} has changed or gone since it was read; use a new output folder.")
+    if new_paths := [file[0] for file in files if file not in known]:
+        store.write(listings, small_table(spark, files, "path string, size long, changed long"), digest_label(files))
+        # Below a folder, the names of subfolders may hold the values of partition columns.
+        base = {} if files[0][0].endswith(f"/{table}.parquet") else {"basePath": table_path(data_dir, table)}
+        rows = spark.read.schema(SCHEMAS[table]).options(**base).parquet(*new_paths)
+        n_rows = rows.count()
         n_files = n_batches * max(math.ceil(n_rows / n_batches / REPLAY_FILE_ROWS), 1)
-        store.write(name, rows, label, maxRecordsPerFile=math.ceil(n_rows / n_files))
-    copy = store.versions(name)[-1]
-    if copy.label != label:
-        raise ValueError(f"The table has changed since it was copied to {copy.path}; use a new output folder.")
-    return copy.path
+        store.write(copies, rows, digest_label(files), maxRecordsPerFile=math.ceil(n_rows / n_files))

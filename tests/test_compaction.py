@@ -3,8 +3,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cartloom.operators import compaction
+from cartloom.plans import features, ingest
+from cartloom.plans.features_sql import GAP_TRAINING_ROWS
 from cartloom.sources.tables import BasketTables
-from tests.support import assert_same_rows, table_of, values_of
+from tests.support import assert_same_rows, run_sql, table_of, values_of
 
 
 def test_limits_must_strictly_enclose_the_values(spark):
@@ -40,3 +42,9 @@ def test_compacted_tables_give_back_every_value(spark, odd_shop, store):
     for name, original in tables.items():
         restored = compaction.decode(compacted.tables[name], categories.get(name, {})).to(original.schema)
         assert_same_rows(restored, original, tolerance=1e-6)
+
+
+def test_jobs_take_the_output_of_a_compaction_as_their_input(spark, odd_shop, store):
+    ingest.compact_basket_tables(spark, odd_shop, store.root)
+    for folder in (store.root, store.path(compaction.COMPACT_FOLDER)):
+        assert_same_rows(features.gap_training_rows(spark, folder), run_sql(GAP_TRAINING_ROWS, odd_shop), 1e-6)

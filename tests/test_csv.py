@@ -106,6 +106,33 @@ def test_jobs_read_csv_files_and_loaded_stores_like_parquet(spark, tmp_path):
     assert_same_rows(features.user_features(spark, loaded.root), from_parquet)
 
 
+def write_in_two_layouts(folder):
+    """Each table as two files: one with its columns reversed, and one with an unknown column and a short line."""
+    for table, rows in shops.TINY.items():
+        header, *lines = shops.csv_lines_of(table, rows)
+        (folder / f"{table}.csv").mkdir()
+        backwards = [",".join(line.split(",")[::-1]) for line in [header, *lines[::2]]]
+        (folder / f"{table}.csv" / "a.csv").write_text("\n".join(backwards), encoding="utf-8-sig")
+        with_note = [f'"no,te",{line}' for line in [header, *lines[1::2]]]
+        (folder / f"{table}.csv" / "b.csv").write_text("\n".join([*with_note, lines[0]]))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, store):
+    write_in_two_layouts(tmp_path)
+    tables = BasketTables.read(spark, str(tmp_path), store)
+    for table, rows in shops.TINY.items():
+        assert_same_rows(tables[table], shops.frame(spark, table, rows))
+    assert [row.rejection for row in store.read(deliveries.QUARANTINE).collect()] == ["field_count"] * 6
+
+
+@pytest.mark.parametrize("header", ["aisle_id,Aisle", "aisle,aisle_id,aisle"])
+def test_a_header_that_lacks_or_repeats_a_column_is_an_error(spark, tmp_path, header):
+    write_in_two_layouts(tmp_path)
+    (tmp_path / "aisles.csv" / "c.csv").write_text(header)
+    with pytest.raises(ValueError, match="aisles.csv/c.csv must name aisle exactly once"):
+        BasketTables.read(spark, str(tmp_path))
+
+
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="departments"):
         BasketTables.read(spark, str(tmp_path))

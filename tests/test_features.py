@@ -9,6 +9,7 @@ from cartloom.operators import features
 from cartloom.plans import features as feature_jobs
 from cartloom.plans import features_sql
 from cartloom.sources.schemas import GAP
+from cartloom.sources.tables import BasketTables
 from tests import shops
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -86,3 +87,11 @@ def test_estimated_reach_is_close_to_the_exact_one(spark, request, shop):
         error = (reach[f"approx_{unit}"] - truth).abs()
         assert (error <= (0.05 * truth).clip(lower=2)).mean() >= 0.99
         assert (error <= (0.15 * truth).clip(lower=5)).all()
+
+
+def test_estimated_reach_ignores_repeats_and_the_layout_of_the_lines(spark, large_shop, tmp_path):
+    tables = BasketTables.read(spark, large_shop)
+    tables.orders.write.parquet(str(tmp_path / "basket_orders.parquet"))
+    tables.prior_lines.union(tables.prior_lines).repartition(7).write.parquet(str(tmp_path / "prior_lines.parquet"))
+    once, twice = (feature_jobs.approx_product_reach(spark, folder) for folder in (large_shop, str(tmp_path)))
+    assert_same_rows(once.drop("n_lines"), twice.drop("n_lines"))

@@ -23,6 +23,8 @@ from cartloom.plans import (
     reorders_sql,
     selection,
     selection_sql,
+    study,
+    study_sql,
 )
 from cartloom.session import map_concurrently
 from tests.support import assert_same_rows, run_sql
@@ -32,6 +34,7 @@ STATEMENTS = {
     ingest.infer_csv_column_types: ingest_sql.INFERRED_COLUMN_TYPES,
     ingest.parse_product_csv: ingest_sql.PARSED_PRODUCTS,
     ingest.check_basket_tables: ingest_sql.TABLE_INTEGRITY,
+    ingest.profile_basket_tables: ingest_sql.VALUE_PROFILE,
     ingest.narrow_numeric_types: ingest_sql.NARROW_TYPES,
     ingest.encode_low_cardinality: ingest_sql.CATEGORY_DICTIONARY,
     ingest.compact_basket_tables: ingest_sql.FOOTPRINT_REPORT,
@@ -84,6 +87,7 @@ STATEMENTS = {
     incremental.stream_product_features: features_sql.PRODUCT_FEATURES,
     incremental.stream_reorder_metrics: incremental_sql.FINAL_REORDER_METRICS,
     incremental.refresh_user_product_features: incremental_sql.REFRESHED_PAIR_FEATURES,
+    study.datasets_from_compacted_tables: study_sql.PROFILE_OF_COMPACTED_RESULTS,
 }
 
 

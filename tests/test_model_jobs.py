@@ -1,16 +1,17 @@
 """The models of the study, at their full settings, against brute force or against held-out users."""
 
+from hashlib import md5
+
 import numpy as np
 import pytest
 from pytest import approx
 
-from cartloom.operators.features import USER_FEATURES, gap_training_rows
+from cartloom.operators.features import USER_FEATURES
 from cartloom.operators.labels import PAIR
-from cartloom.plans import features_sql, gaps, gaps_sql, reorders, reorders_sql
-from cartloom.plans.features import write_feature_matrix
+from cartloom.plans import features_sql, gaps, gaps_sql, reorders, reorders_sql, scoring
+from cartloom.session import map_concurrently
 from cartloom.sources.schemas import GAP
 from cartloom.sources.store import Store
-from cartloom.sources.tables import BasketTables
 from tests import brute_force
 from tests.support import run_sql
 
@@ -53,14 +54,9 @@ def expected_gaps(data_dir):
 
 
 @pytest.fixture(scope="module")
-def pair_dataset(spark, medium_shop):
-    store = Store(spark)
-    return reorders.build_reorder_dataset(write_feature_matrix(BasketTables.read(spark, medium_shop), store), store)
-
-
-@pytest.fixture(scope="module")
-def gap_dataset(spark, large_shop):
-    return gaps.build_gap_dataset(gap_training_rows(BasketTables.read(spark, large_shop)), Store(spark))
+def shared_store(spark):
+    """One output folder for many jobs, so that each dataset is built once."""
+    return Store(spark)
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "odd_shop"])
@@ -86,40 +82,63 @@ def test_coefficients_lie_at_the_exact_minimum(spark, request, shop, job, expect
     ("name", "min_auc", "min_recall"),
     [("reorder_kernel_svm", 0.83, 0.7), ("reorder_decision_tree", 0.77, 0.65), ("reorder_random_forest", 0.85, 0.55)],
 )
-def test_balanced_classifiers_find_most_reorders(pair_dataset, name, min_auc, min_recall):
-    scored = pair_dataset.fit(reorders.CLASSIFIERS[name]).transform(pair_dataset.test).toPandas()
+def test_balanced_classifiers_find_most_reorders(spark, medium_shop, shared_store, name, min_auc, min_recall):
+    scored = getattr(reorders, name)(spark, medium_shop, shared_store.root).toPandas()
     assert scored.score.between(0, 1).all()
     assert scored[scored.prediction == 0].score.max() <= scored[scored.prediction == 1].score.min()
     assert brute_force.roc_auc(scored.reordered, scored.score) >= min_auc
     assert scored[scored.reordered == 1].prediction.mean() >= min_recall
 
 
+def explains_gaps(predicted, min_test_r2):
+    r2 = {side: brute_force.r_squared(rows[GAP], rows.prediction) for side, rows in predicted.groupby("split")}
+    return r2["train"] >= 0.55 and r2["test"] >= min_test_r2
+
+
+@pytest.fixture(scope="module")
+def boosted(spark, medium_shop, large_shop, shared_store):
+    """The four boosting jobs at their full settings. Each takes thousands of short passes, so they run side by side."""
+    runs = {reorders.reorder_boosted_trees: medium_shop, reorders.reorder_leaf_limited_boosting: medium_shop}
+    runs |= {gaps.gap_boosted_trees: large_shop, gaps.gap_leaf_limited_boosting: large_shop}
+    results = map_concurrently(spark, lambda job: job(spark, runs[job], shared_store.root).toPandas(), runs)
+    return {job.__name__: result for job, result in zip(runs, results, strict=True)}
+
+
 @pytest.mark.parametrize("name", ["reorder_boosted_trees", "reorder_leaf_limited_boosting"])
-def test_boosted_classifiers_rank_well_and_are_calibrated(pair_dataset, name):
-    settings = reorders.CLASSIFIERS[name].settings
-    model = pair_dataset.fit(reorders.CLASSIFIERS[name])
-    n_leaves = [(len(values) + 1) // 2 for _, values in model.trees]
+def test_boosted_classifiers_rank_well_and_are_calibrated(boosted, shared_store, name):
+    settings, scored = reorders.CLASSIFIERS[name].settings, boosted[name]
+    n_leaves = [(tree.numNodes + 1) // 2 for tree in shared_store.load_model(f"models/{name}").stages[-2].trees]
     assert len(n_leaves) == settings.n_trees and max(n_leaves) <= (settings.max_leaves or 1024)
-
-    scored = model.transform(pair_dataset.test).toPandas()
     assert brute_force.roc_auc(scored.reordered, scored.score) >= 0.85
     assert scored.score.mean() == approx(scored.reordered.mean(), abs=0.04)
 
 
+@pytest.mark.parametrize("name", ["gap_boosted_trees", "gap_leaf_limited_boosting"])
+def test_boosted_regressors_explain_the_gaps_of_held_out_users(boosted, name):
+    assert explains_gaps(boosted[name], 0.45)
+
+
 @pytest.mark.parametrize(
-    ("name", "min_test_r2"),
-    [
-        ("gap_kernel_svm", 0.45),
-        ("gap_decision_tree", 0.22),
-        ("gap_random_forest", 0.52),
-        ("gap_boosted_trees", 0.45),
-        ("gap_leaf_limited_boosting", 0.45),
-    ],
+    ("name", "min_test_r2"), [("gap_kernel_svm", 0.45), ("gap_decision_tree", 0.22), ("gap_random_forest", 0.52)]
 )
-def test_regressors_explain_the_gaps_of_held_out_users(gap_dataset, name, min_test_r2):
-    predicted = gap_dataset.fit(gaps.REGRESSORS[name]).transform(gap_dataset.rows).toPandas()
-    r2 = {side: brute_force.r_squared(rows[GAP], rows.prediction) for side, rows in predicted.groupby("split")}
-    assert r2["train"] >= 0.55 and r2["test"] >= min_test_r2
+def test_regressors_explain_the_gaps_of_held_out_users(spark, large_shop, shared_store, name, min_test_r2):
+    assert explains_gaps(getattr(gaps, name)(spark, large_shop, shared_store.root).toPandas(), min_test_r2)
+
+
+@pytest.mark.parametrize("name", EXACT_CLASSIFIERS)
+def test_each_linear_classifier_job_scores_with_its_own_model(spark, odd_shop, shared_store, name):
+    data = expected_pairs(odd_shop)
+    margins = data.linear_outputs(EXACT_CLASSIFIERS[name], data.test)
+    expected = brute_force.sigmoid(margins) if name in ("reorder_logistic", "reorder_lasso") else margins
+    scored = getattr(reorders, name)(spark, odd_shop, shared_store.root).orderBy(PAIR).toPandas()
+    assert scored.score.to_numpy() == approx(expected, abs=1e-3) and shared_store.versions(f"models/{name}")
+
+
+@pytest.mark.parametrize("name", EXACT_REGRESSORS)
+def test_each_linear_regressor_job_predicts_with_its_own_model(spark, odd_shop, shared_store, name):
+    data = expected_gaps(odd_shop)
+    predicted = getattr(gaps, name)(spark, odd_shop, shared_store.root).orderBy("order_id").toPandas()
+    assert predicted.prediction.to_numpy() == approx(data.linear_outputs(EXACT_REGRESSORS[name], data.rows), abs=1e-3)
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "odd_shop"])
@@ -162,7 +181,7 @@ def test_withheld_baskets_are_scored_by_the_stored_model(spark, odd_shop):
     data = expected_pairs(odd_shop)
     withheld = run_sql("SELECT order_id, user_id FROM basket_orders WHERE eval_set = 'test'", odd_shop).to_pandas()
     expected = data.rows.merge(withheld).sort_values(["order_id", "product_id"], ignore_index=True)
-    scored = reorders.score_withheld_baskets(spark, odd_shop).orderBy("order_id", "product_id").toPandas()
+    scored = scoring.score_withheld_baskets(spark, odd_shop).orderBy("order_id", "product_id").toPandas()
     assert len(scored) and scored[["order_id", *PAIR]].equals(expected[["order_id", *PAIR]])
     log_odds = data.linear_outputs(EXACT_CLASSIFIERS["reorder_logistic"], expected)
     assert scored.score.to_numpy() == approx(brute_force.sigmoid(log_odds), abs=1e-4)
@@ -175,11 +194,41 @@ def test_every_user_with_a_history_gets_a_forecast(spark, odd_shop):
     scaled = ((users - fitted_on.mean()) / fitted_on.std(ddof=0)).fillna(0)
     sides = dict(zip(data.rows.user_id, data.rows.split))
 
-    forecasts = gaps.forecast_next_order_gap(spark, odd_shop).orderBy("user_id").toPandas()
+    forecasts = scoring.forecast_next_order_gap(spark, odd_shop).orderBy("user_id").toPandas()
     assert forecasts.split.tolist() == [sides.get(user, "unlabelled") for user in users.index]
     assert forecasts.predicted_days.to_numpy() == approx(data.linear_outputs(EXACT_REGRESSORS["gap_ridge"], scaled))
 
 
+def test_model_selection_equals_plain_cross_validation(spark, odd_shop, store):
+    data = expected_gaps(odd_shop)
+    rows = run_sql(features_sql.GAP_TRAINING_ROWS, odd_shop).to_pandas().sort_values("order_id", ignore_index=True)
+    train, test = (rows[data.rows.split == side] for side in ("train", "test"))
+    folds = np.array([int(md5(f"42:{user}".encode()).hexdigest()[-8:], 16) % 5 for user in train.user_id])
+
+    def errors(model, setting, fitted_on, asked):
+        mean, spread = fitted_on[USER_FEATURES].mean(), fitted_on[USER_FEATURES].std(ddof=0)
+        x, at = (((part[USER_FEATURES] - mean) / spread).fillna(0).to_numpy() for part in (fitted_on, asked))
+        y = fitted_on[GAP].to_numpy()
+        if model == "gap_ridge":
+            return brute_force.with_intercept(at) @ brute_force.ridge(x, y, setting) - asked[GAP]
+        return y[brute_force.neighbours(at, x, setting)[0]].mean(axis=1) - asked[GAP]
+
+    def rmse(parts):
+        return np.sqrt(np.mean(np.concatenate(parts) ** 2))
+
+    splits = [(train[folds != fold], train[folds == fold]) for fold in set(folds)]
+    expected = {key: rmse([errors(*key, *split) for split in splits]) for key in gaps.CANDIDATES}
+    best, report = min(expected, key=expected.get), gaps.gap_model_selection(spark, odd_shop, store.root).collect()
+    assert {row[:2]: row.cv_rmse for row in report} == approx(expected)
+    (chosen,) = (row for row in report if row.chosen)
+    assert chosen[:2] == best and chosen.test_rmse == approx(rmse([errors(*best, train, test)]))
+    assert store.versions("models/gap_selected")
+
+
+def test_nothing_is_selected_without_two_folds(spark, empty_shop):
+    assert [row[2:] for row in gaps.gap_model_selection(spark, empty_shop).collect()] == [(None, False, None)] * 6
+
+
 def test_kernels_are_compared_on_held_out_users(spark, medium_shop):
     r2 = {row.model: row.r2 for row in gaps.gap_kernel_comparison(spark, medium_shop).collect()}
     assert set(r2) == {"rbf", "linear", "poly", "sigmoid"} and min(r2["rbf"], r2["linear"]) >= 0.2

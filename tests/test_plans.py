@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from cartloom.operators import features, joins
 from cartloom.plans import features as feature_jobs
+from cartloom.sources import store as store_module
 from cartloom.sources.store import materialize
 from cartloom.sources.tables import BasketTables
-from cartloom.streaming import combining
-from tests.support import rows_of, session_settings
+from cartloom.streaming.features import RunningProductFeatures, RunningUserFeatures
+from cartloom.streaming.lines import WideLines
+from cartloom.streaming.monitoring import RunningReorderMetrics
+from cartloom.streaming.runner import Batch
+from tests import shops
+from tests.support import session_settings
 
 # Makes Spark treat a few hundred kilobytes as it would treat terabytes.
 AS_IF_HUGE = {
@@ -32,18 +37,31 @@ def a_third_hot(seed, n_values):
     return F.when(F.hash("id", F.lit(seed)) % 3 == 0, 0).otherwise(F.pmod(F.xxhash64("id", F.lit(seed)), n_values))
 
 
-@pytest.mark.parametrize(
-    ("build", "n_split_joins"), [(features.pair_features, 2), (features.product_features, 1)], ids=["pairs", "products"]
-)
-def test_joins_on_a_hot_order_or_user_are_split(spark, build, n_split_joins):
+def hot_shop(spark):
     orders = spark.range(20_000).select(F.col("id").alias("order_id"), a_third_hot(1, 2000).alias("user_id"))
     lines = spark.range(300_000).select(
         a_third_hot(2, 20_000).alias("order_id"),
         a_third_hot(3, 10**6).alias("product_id"),
-        *[F.lit(1).alias(name) for name in ("add_to_cart_order", "reordered")],
+        F.hash("id").alias("add_to_cart_order"),
+        F.lit(1).alias("reordered"),
     )
+    products = spark.range(20_000).selectExpr("id AS product_id", "1L AS aisle_id", "1L AS department_id")
+    large = {"basket_orders": orders, "prior_lines": lines, "products": products}
+    shelves = shops.in_memory(spark, shops.TINY).named("aisles", "departments")
+    return BasketTables.of(shelves | {table: materialize(rows) for table, rows in large.items()})
+
+
+def all_predicted(tables):
+    return features.pair_totals(tables.prior_lines, tables.orders).withColumn("prediction", F.lit(1))
+
+
+@pytest.mark.parametrize(
+    ("build", "n_split_joins"), [(features.pair_features, 2), (features.product_features, 1)], ids=["pairs", "products"]
+)
+def test_joins_on_a_hot_order_or_user_are_split(spark, build, n_split_joins):
+    tables = hot_shop(spark)
     with session_settings(spark, AS_IF_HUGE):
-        plan = final_plan(build(materialize(lines), materialize(orders)))
+        plan = final_plan(build(tables.prior_lines, tables.orders))
     assert plan.count("Join(skew=true)") == plan.count("MergeJoin") == n_split_joins
 
 
@@ -59,7 +77,33 @@ def test_labels_read_only_the_columns_that_they_need(spark, small_shop):
     assert read == {"order_id", "user_id", "product_id", "aisle_id", "department_id", "reordered"}
 
 
-def test_stream_rows_are_combined_within_bounded_chunks(spark, monkeypatch):
-    monkeypatch.setattr(combining, "CHUNK_ROWS", 20_000)
-    rows = spark.range(0, 50_000, numPartitions=1).select(F.lit(7).alias("key"), F.lit(1).cast("long").alias("n"))
-    assert rows_of(combining.partial_sums(rows, ["key"])) == [(7, 10_000), (7, 20_000), (7, 20_000)]
+@pytest.mark.parametrize(
+    ("start", "n_split_joins"),
+    [
+        (lambda tables, store: RunningUserFeatures(tables.orders, store), 0),
+        (lambda tables, store: RunningProductFeatures(tables.orders, store), 1),
+        (lambda tables, store: RunningReorderMetrics(lambda: all_predicted(tables), tables.orders, store), 1),
+        (WideLines, 2),
+    ],
+    ids=["users", "products", "metrics", "wide lines"],
+)
+def test_a_stream_batch_shuffles_no_stored_table_and_splits_hot_keys(spark, store, monkeypatch, start, n_split_joins):
+    plans, write = [], store_module._write_and_reopen
+
+    def write_and_keep_plan(df, *arguments, **options):
+        plans.append(final_plan(df))
+        return write(df, *arguments, **options)
+
+    tables = hot_shop(spark)
+    with session_settings(spark, AS_IF_HUGE):
+        job = start(tables, store)
+        job.apply(tables.prior_lines.limit(10), Batch("query", 0))
+        monkeypatch.setattr(store_module, "_write_and_reopen", write_and_keep_plan)
+        job.apply(tables.prior_lines, Batch("query", 1))
+
+    steps = "\n".join(plans).splitlines()
+    lookups = [number for number, step in enumerate(steps) if "default.cartloom_" in step]
+    assert lookups and all("Bucketed: true" in steps[number] for number in lookups)
+    for number in lookups:
+        assert "ShuffledHashJoin" in next(step for step in steps[number::-1] if re.search("Join|Exchange", step))
+    assert "".join(plans).count("Join(skew=true)") >= n_split_joins

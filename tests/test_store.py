@@ -6,10 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartloom.functions.rows import small_table
+from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.keyed_table import KeyedTable
-from cartloom.sources.store import Store, cached, materialize, shared_folder
+from cartloom.sources.store import Store, cached, materialize, materialize_all, scratch_scope, shared_folder
 from tests import shops
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def test_scratch_and_default_outputs_lie_in_the_shared_folder(spark):
@@ -64,6 +65,27 @@ def test_upserts_replace_by_precedence_then_by_age_also_across_snapshots(spark,
     assert rows_of(table.read()) == rows_of(table.compact()) == [(1, 1, "b"), (2, 5, "a"), (3, 1, "d")]
 
 
+def test_a_bucketed_table_adds_each_batch_once_also_across_snapshots_and_sessions(spark, store):
+    for number in (0, 1, 2, 3, 1):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 + number)}):
+            rows = spark.range(10 * number, 10 * number + 9)
+            BucketedTable(store, "seen", ["id"], max_versions=2).append(rows, number)
+    table, asked = BucketedTable(store, "seen", ["id"]), spark.range(40).union(spark.range(40))
+    assert len(store.live_versions("seen")) == 2 and table.matching(asked).count() == 36
+    assert rows_of(table.unseen(asked)) == [(9,), (19,), (29,), (39,)]
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize_all(spark.range(2), spark.range(3))
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
+
+
 def test_the_input_check_names_null_and_repeated_ids(spark):
     shops.in_memory(spark, shops.TINY).check()
     broken = shops.TINY | {"aisles": [(1, "a"), (1, "b")], "train_lines": [(14, None, 1, 1)]}

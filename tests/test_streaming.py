@@ -8,9 +8,10 @@ import pytest
 from cartloom.operators.labels import PAIR
 from cartloom.plans import exploration_sql, features_sql, incremental, incremental_sql, ingest_sql
 from cartloom.sources.keyed_table import KeyedTable
-from cartloom.streaming.features import merge_pair_features
+from cartloom.sources.schemas import SCHEMAS
+from cartloom.streaming.features import RunningUserFeatures, merge_pair_features
 from cartloom.streaming.orders import CurrentOrders
-from cartloom.streaming.runner import replay
+from cartloom.streaming.runner import replay, start
 from tests import shops
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -45,10 +46,10 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_late_rows(spark, tmp_path,
         for part in parts:
             shops.write_file(streamed, arriving[part::5], tmp_path / f"{streamed}.parquet" / f"{part}.parquet")
 
-    deliver([0, 1, 2])
+    deliver([0])
     job(spark, str(tmp_path), store.root)
     forget_last_commit(store)
-    deliver([3, 4])
+    deliver([1, 2, 3, 4])
     for _ in range(2):
         assert_same_rows(job(spark, str(tmp_path), store.root), run_sql(statement, str(tmp_path)))
 
@@ -67,6 +68,40 @@ def test_a_replay_refuses_a_table_that_changed_after_it_was_copied(tmp_path, sto
         replay(str(tmp_path), "prior_lines", store)
 
 
+def test_a_replay_refuses_a_file_that_was_replaced_by_one_of_equal_length(tmp_path, store):
+    replay(shops.write_parquet(shops.TINY, tmp_path), "prior_lines", store)
+    shops.write_file("prior_lines", shops.TINY["prior_lines"][::-1], tmp_path / "prior_lines.parquet")
+    with pytest.raises(ValueError, match="prior_lines.parquet has changed"):
+        replay(str(tmp_path), "prior_lines", store)
+
+
+def test_a_stream_with_a_new_checkpoint_starts_over_without_skipping_or_doubling(spark, tmp_path, store):
+    tables = shops.TINY.copy()
+    lines = tables.pop("prior_lines")
+    for table in SCHEMAS.keys() - {"prior_lines"}:
+        shops.write_file(table, tables.get(table, []), tmp_path / f"{table}.parquet")
+    users = RunningUserFeatures(shops.in_memory(spark, shops.TINY).orders, store)
+    for part in (0, 1):
+        shops.write_file("prior_lines", lines[part::2], tmp_path / "prior_lines.parquet" / f"{part}.parquet")
+        stream = replay(str(tmp_path), "prior_lines", store, n_batches=1)
+        start(stream, users.apply, store, f"checkpoint-{part}").awaitTermination()
+    assert_same_rows(users.table.read(), run_sql(features_sql.USER_FEATURES, str(tmp_path)))
+
+
+def test_a_refresh_knows_a_batch_by_its_rows(spark, tmp_path, store):
+    def refresh(folder, **changes):
+        data_dir = shops.write_parquet(shops.TINY | changes, tmp_path / folder)
+        return incremental.refresh_user_product_features(spark, data_dir, store.root)
+
+    first, later = shops.TINY["train_lines"], [(23, 103, 1, 0)]
+    refresh("first")
+    refresh("later", train_lines=later)
+    both = shops.write_parquet(shops.TINY | {"train_lines": first + later}, tmp_path / "both")
+    assert_same_rows(refresh("again", train_lines=first[::-1]), run_sql(incremental_sql.REFRESHED_PAIR_FEATURES, both))
+    with pytest.raises(ValueError, match="prior_lines has changed"):
+        refresh("other past", prior_lines=later)
+
+
 def test_metrics_are_recorded_after_every_batch(spark, odd_shop, store):
     incremental.stream_reorder_metrics(spark, odd_shop, store.root)
     history = [spark.read.parquet(version.path).first() for version in store.versions("running_reorder_metrics")]
