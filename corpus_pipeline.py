@@ -17,7 +17,7 @@ from cartloom.llm.language_id import fit_language_identifier
 from cartloom.llm.near_duplicates import drop_near_duplicates
 from cartloom.llm.tables import read_table
 from cartloom.session import build_session
-from cartloom.sources.store import Store
+from cartloom.sources.store import Store, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's `documents`. Each result is stored as Parquet, and read by the next stage."""
     store, docs = Store(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store.write(name, stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
