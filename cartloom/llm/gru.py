@@ -17,6 +17,8 @@ from cartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SCORING_LANES = 512
+
 
 class Architecture(NamedTuple):
     """The sizes of the network, and of the windows that it reads."""
@@ -46,19 +48,40 @@ class Architecture(NamedTuple):
         ]
 
 
+class _Softmax:
+    """The softmax of each column of logits in bits, and the row that came true. It works in the array it is given."""
+
+    def __init__(self, logits: np.ndarray, truths: np.ndarray):
+        logits -= logits.max(axis=0)
+        self.odds = np.exp2(logits, out=logits)
+        self.totals, self.true_cells = self.odds.sum(axis=0), truths * np.intp(len(truths)) + np.arange(len(truths))
+
+    def of_truths(self) -> np.ndarray:
+        return self.odds.take(self.true_cells) / self.totals
+
+    def errors(self) -> np.ndarray:
+        """The probabilities less the truth, which is the gradient of the natural logits."""
+        self.odds.ravel()[self.true_cells] -= self.totals
+        self.odds *= 1 / self.totals
+        return self.odds
+
+
 class _Trace(NamedTuple):
-    """What reading a window leaves for backpropagation. Gates and states are laid out as (step, unit, lane)."""
+    """What reading a window leaves for backpropagation.
+
+    Gates and states are laid out as (step, unit, lane). `outputs` has one column for each of the `cells`, a pair of
+    step and lane, that has a target.
+    """
 
     inputs: np.ndarray
-    embedded: np.ndarray
     states_before: np.ndarray
-    recurrent: np.ndarray
+    recalled: np.ndarray
     gates: np.ndarray
     cells: np.ndarray
-    targets: np.ndarray
     outputs: np.ndarray
-    class_probabilities: np.ndarray
-    member_probabilities: np.ndarray
+    class_parts: list[tuple[int, slice]]
+    classes: _Softmax
+    members: _Softmax
 
 
 class Network:
@@ -89,14 +112,12 @@ class Network:
 
     def log_likelihoods(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document, given where they start in `symbols`."""
-        lane_length = max(np.diff(starts, append=len(symbols)).max(), len(symbols) // self.architecture.n_lanes)
-        lane_starts = starts[np.flatnonzero(np.diff(starts // lane_length, prepend=-1))]
-        per_symbol = np.zeros(len(symbols))
-        for places, trace in self._read(symbols, lane_starts):
-            (classes, members), each = np.divmod(trace.targets, self.architecture.class_size), np.arange(len(places))
-            of_class, of_member = trace.class_probabilities[classes, each], trace.member_probabilities[members, each]
-            per_symbol[places] = np.log(of_class) + np.log(of_member)
-        return np.add.reduceat(per_symbol, starts)
+        # A lane holds whole documents. How lanes and windows are cut changes no result here, only the speed.
+        lane_starts = starts[np.flatnonzero(np.diff(starts * _SCORING_LANES // len(symbols), prepend=-1))]
+        per_symbol = np.zeros(len(symbols), self.weights.dtype)
+        for places, trace in self._read(symbols, lane_starts, _SCORING_LANES):
+            per_symbol[places] = np.log(trace.classes.of_truths()) + np.log(trace.members.of_truths())
+        return np.add.reduceat(per_symbol, starts, dtype=float)
 
     def trained_on(self, symbols: np.ndarray, first_rate: float, last_rate: float) -> "Network":
         """A copy after one pass of Adam over the symbols, with one update per window."""
@@ -115,110 +136,119 @@ class Network:
         return network
 
     def gradients(self, symbols: np.ndarray, lane_starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Window by window, the gradient of its summed negative log probability at the weights of that moment."""
+        """Window by window, the gradient of its summed negative log probability at the weights of that moment.
+
+        The same array is filled anew each time.
+        """
+        gradient = self.with_weights(np.empty_like(self.weights))
         for _, trace in self._read(symbols, lane_starts):
-            gradient = self.with_weights(np.zeros_like(self.weights))
             self._back_through_time(trace, self._back_through_softmax(trace, gradient), gradient)
             yield gradient.weights
 
-    def _read(self, symbols: np.ndarray, lane_starts: np.ndarray) -> Iterator[tuple[np.ndarray, _Trace]]:
-        """For each window, the places in `symbols` that it predicts, ordered by class, and its trace."""
+    def _read(
+        self, symbols: np.ndarray, lane_starts: np.ndarray, width: int = 1
+    ) -> Iterator[tuple[np.ndarray, _Trace]]:
+        """For each window, the places in `symbols` that it predicts, ordered by class, and its trace.
+
+        Once fewer than `width` lanes are left, the windows grow longer in proportion.
+        """
         lengths = np.diff(lane_starts, append=len(symbols))
         longest_first = np.argsort(-lengths, kind="stable")
         lane_starts, lengths = lane_starts[longest_first], lengths[longest_first]
-        state = np.zeros((self.architecture.state_size, len(lengths)), self.weights.dtype)
-        for first in range(0, lengths[0], self.architecture.window_steps):
-            n_lanes, steps = (lengths > first).sum(), first + np.arange(self.architecture.window_steps)[:, None]
+        state, end = np.zeros((self.architecture.state_size, len(lengths)), self.weights.dtype), 0
+        while n_lanes := (lengths > end).sum():
+            first, end = end, min(end + self.architecture.window_steps * max(1, width // n_lanes), lengths[0])
+            steps = np.arange(first, end)[:, None]
             places = np.minimum(lane_starts[:n_lanes] + steps, len(symbols) - 1)
             # The last symbol is an end, so index -1 gives the first document the same input as all the others.
             inputs = symbols[places - 1]
-            embedded = self.embeddings.take(inputs, axis=0)
-            states, *recurrence = self._recur(embedded, inputs != self.end_symbol, state[:, :n_lanes])
+            states, *recurrence = self._recur(inputs, state[:, :n_lanes])
             state = states[-1]
 
             cells = np.flatnonzero(steps < lengths[:n_lanes])
-            cells = cells[np.argsort(symbols[places.ravel()[cells]], kind="stable")]
-            places = places.ravel()[cells]
-            with_ones = np.ones((*inputs.shape, len(state) + 1), state.dtype)
-            with_ones[:, :, :-1] = states.transpose(0, 2, 1)
-            outputs, targets = with_ones.reshape(inputs.size, -1).take(cells, axis=0), symbols[places]
-            probabilities = self._predict(outputs, targets)
-            yield places, _Trace(inputs, embedded, *recurrence, cells, targets, outputs, *probabilities)
-
-    def _recur(self, embedded: np.ndarray, continues: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        size, continues = len(state), continues.astype(state.dtype)
-        gates = self.from_input @ embedded.transpose(0, 2, 1)
-        gates += self.bias
+            cells = cells.take(np.argsort(symbols.take(places.take(cells)), kind="stable"))
+            places = places.take(cells)
+            outputs, targets = np.ones((len(state) + 1, len(cells)), state.dtype), symbols.take(places)
+            states.transpose(1, 0, 2).reshape(len(state), -1).take(cells, axis=1, out=outputs[:-1], mode="clip")
+            yield places, _Trace(inputs, *recurrence, cells, outputs, *self._predict(outputs, targets))
+
+    def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        size, continues = len(state), (inputs != self.end_symbol).astype(state.dtype)
+        # The two switches are sigmoids, computed as (1 + tanh(x / 2)) / 2, so their weights are halved beforehand.
+        halves = np.repeat(np.array([[0.5], [0.5], [1]], state.dtype), size, axis=0)
+        per_symbol, weights = (self.embeddings @ self.from_input.T + self.bias.T) * halves.T, halves * self.from_state
+        gates = np.ascontiguousarray(per_symbol.take(inputs, axis=0).transpose(0, 2, 1))
         recurrent = np.empty_like(gates)
         states, states_before = np.empty((2, len(gates), *state.shape), state.dtype)
         for step, (gate, from_state) in enumerate(zip(gates, recurrent)):
             before = np.multiply(state, continues[step], out=states_before[step])
-            np.matmul(self.from_state, before, out=from_state)
+            np.dot(weights, before, out=from_state)
             switches, update, reset, proposal = gate[: 2 * size], gate[:size], gate[size : 2 * size], gate[2 * size :]
             switches += from_state[: 2 * size]
-            switches *= 0.5
             np.tanh(switches, out=switches)
             switches *= 0.5
             switches += 0.5
-            proposal += reset * from_state[2 * size :]
+            proposal += np.multiply(reset, from_state[2 * size :], out=from_state[2 * size :])
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, update * (before - proposal), out=states[step])
-        return states, states_before, recurrent, gates
-
-    def _predict(self, outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One column per output: the probabilities of all classes, and of the members of its target's class."""
-        members = np.empty((self.architecture.class_size, len(targets)), outputs.dtype)
-        for number, part in self._class_slices(targets):
-            np.matmul(self.to_member[number], outputs[part].T, out=members[:, part])
-        return _softmax(self.to_class @ outputs.T), _softmax(members)
+            state = np.subtract(before, proposal, out=states[step])
+            state *= update
+            state += proposal
+        return states, states_before, recurrent[:, 2 * size :], gates
+
+    def _predict(self, outputs: np.ndarray, targets: np.ndarray) -> tuple[list[tuple[int, slice]], _Softmax, _Softmax]:
+        """Which outputs have a target in which class, their softmax over the classes, and that within this class."""
+        n_classes, class_size = self.to_member.shape[:2]
+        bounds = np.searchsorted(targets, np.arange(n_classes + 1) * class_size).tolist()
+        parts = [(number, slice(*ends)) for number, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
+        # Scaled to bits, the logits go through exp2, which is twice as fast as exp.
+        scaled, of_members = outputs * math.log2(math.e), np.empty((class_size, len(targets)), outputs.dtype)
+        for number, part in parts:
+            np.matmul(self.to_member[number], scaled[:, part], out=of_members[:, part])
+        classes = targets // class_size
+        return parts, _Softmax(self.to_class @ scaled, classes), _Softmax(of_members, targets - classes * class_size)
 
     def _back_through_softmax(self, trace: _Trace, gradient: "Network") -> np.ndarray:
         """Fill in the gradient of the output weights, and return that of the states."""
-        class_errors, member_errors = trace.class_probabilities, trace.member_probabilities
-        (classes, members), each = np.divmod(trace.targets, self.architecture.class_size), np.arange(len(trace.cells))
-        class_errors[classes, each] -= 1
-        member_errors[members, each] -= 1
-        np.matmul(class_errors, trace.outputs, out=gradient.to_class)
-        of_outputs = class_errors.T @ self.to_class
-        for number, part in self._class_slices(trace.targets):
-            np.matmul(member_errors[:, part], trace.outputs[part], out=gradient.to_member[number])
-            of_outputs[part] += member_errors[:, part].T @ self.to_member[number]
-        of_cells = np.zeros((trace.inputs.size, of_outputs.shape[1]), of_outputs.dtype)
-        of_cells[trace.cells] = of_outputs
-        return np.ascontiguousarray(of_cells.reshape(*trace.inputs.shape, -1)[:, :, :-1].transpose(0, 2, 1))
+        class_errors, member_errors = trace.classes.errors(), trace.members.errors()
+        output_rows, of_outputs = np.ascontiguousarray(trace.outputs.T), np.empty_like(trace.outputs[:-1])
+        from_member = np.ascontiguousarray(self.to_member[:, :, :-1].transpose(0, 2, 1))
+        gradient.to_member[:] = 0
+        for number, part in trace.class_parts:
+            np.matmul(member_errors[:, part], output_rows[part], out=gradient.to_member[number])
+            np.matmul(from_member[number], member_errors[:, part], out=of_outputs[:, part])
+        np.matmul(class_errors, output_rows, out=gradient.to_class)
+        of_outputs += self.to_class[:, :-1].T @ class_errors
+
+        # Cells beyond the end of their lane take the column of zeros that is added here.
+        columns = np.full(trace.inputs.size, len(trace.cells))
+        columns[trace.cells] = np.arange(len(trace.cells))
+        of_cells = np.column_stack([of_outputs, 0 * of_outputs[:, 0]]).take(columns, axis=1, mode="clip")
+        return np.ascontiguousarray(of_cells.reshape(-1, *trace.inputs.shape).transpose(1, 0, 2))
 
     def _back_through_time(self, trace: _Trace, of_states: np.ndarray, gradient: "Network") -> None:
         n_steps, size, n_lanes = of_states.shape
         of_gates, of_recurrent = np.empty((2, *trace.gates.shape), of_states.dtype)
         continues, carried = (trace.inputs != self.end_symbol).astype(of_states.dtype), 0
+        to_state = np.ascontiguousarray(self.from_state.T)
         for step in reversed(range(n_steps)):
             update, reset, proposal = trace.gates[step].reshape(3, size, n_lanes)
             of_update, of_reset, of_proposal = of_gates[step].reshape(3, size, n_lanes)
-            of_state = of_states[step] + carried
+            of_state = of_states[step]
+            of_state += carried
             kept = of_state * update
-            taken = of_state - kept
-            np.multiply(taken, 1 - proposal * proposal, out=of_proposal)
-            np.multiply(taken * update, trace.states_before[step] - proposal, out=of_update)
+            of_state -= kept
+            np.multiply(of_state, 1 - proposal * proposal, out=of_proposal)
+            np.multiply(of_state * update, trace.states_before[step] - proposal, out=of_update)
             let_through = np.multiply(of_proposal, reset, out=of_recurrent[step, 2 * size :])
-            np.multiply(let_through * (1 - reset), trace.recurrent[step, 2 * size :], out=of_reset)
+            np.multiply(of_proposal - let_through, trace.recalled[step], out=of_reset)
             of_recurrent[step, : 2 * size] = of_gates[step, : 2 * size]
-            carried = (kept + self.from_state.T @ of_recurrent[step]) * continues[step]
+            carried = np.dot(to_state, of_recurrent[step])
+            carried += kept
+            carried *= continues[step]
 
         gradient.from_state[:] = (of_recurrent @ trace.states_before.transpose(0, 2, 1)).sum(axis=0)
-        gradient.from_input[:] = (of_gates @ trace.embedded).sum(axis=0)
+        gradient.from_input[:] = (of_gates @ self.embeddings.take(trace.inputs, axis=0)).sum(axis=0)
         gradient.bias[:, 0] = of_gates.sum(axis=0).sum(axis=1)
-        inputs, of_embedded = trace.inputs.ravel().astype(np.intp), self.from_input.T @ of_gates
+        inputs, of_embedded = trace.inputs.ravel().astype(np.intp), np.ascontiguousarray(self.from_input.T) @ of_gates
         for column, total in enumerate(gradient.embeddings.T):
-            total[:] = np.bincount(inputs, of_embedded[:, column].ravel(), len(total))
-
-    def _class_slices(self, sorted_targets: np.ndarray) -> list[tuple[int, slice]]:
-        firsts = np.arange(self.architecture.n_classes + 1) * self.architecture.class_size
-        bounds = np.searchsorted(sorted_targets, firsts).tolist()
-        return [(number, slice(*ends)) for number, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+            total[:] = np.bincount(inputs, of_embedded[:, column].astype(float).ravel(), len(total))

@@ -60,14 +60,22 @@ class _Vocabulary(NamedTuple):
     pool_symbols: np.ndarray
     pool_masses: np.ndarray
 
-    def encode(self, texts: pa.LargeBinaryArray) -> pa.StructArray:
+    def encode(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its symbols, the sums over its frequent tokens, and the `rare` tokens, whose counts are missing."""
-        words = split_words(texts)
-        distinct = pa.concat_arrays([words.vocabulary, self.tokens[:1]])
-        codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary)).astype(np.intp)
-        bounds = offsets_of(words.counts + 1)
-
-        ranks = pc.index_in(distinct, self.tokens).fill_null(-1).to_numpy()
+        chunks = [
+            (pa.concat_arrays([words.vocabulary, self.tokens[:1]]), words.codes, words.counts + 1)
+            for words in map(split_words, in_chunks(texts))
+        ]
+        # Each lookup hashes all the frequent tokens anew, so the chunks share one.
+        ranks = pc.index_in(pa.chunked_array([chunk[0] for chunk in chunks]), self.tokens).fill_null(-1).to_numpy()
+        ranks = np.split(ranks, np.cumsum([len(chunk[0]) for chunk in chunks]))
+        return pa.concat_arrays([self._encode_chunk(*chunk, of_chunk) for chunk, of_chunk in zip(chunks, ranks)])
+
+    def _encode_chunk(
+        self, distinct: pa.LargeBinaryArray, word_codes: np.ndarray, n_tokens: np.ndarray, ranks: np.ndarray
+    ) -> pa.StructArray:
+        codes = np.insert(word_codes, np.cumsum(n_tokens - 1), len(distinct) - 1).astype(np.intp)
+        bounds = offsets_of(n_tokens)
         pools = _pools(distinct, len(self.pool_symbols))
         is_rare, is_pooled = ranks < 0, (ranks < 0) | (ranks >= len(self.own_symbols))
         symbols = np.where(is_pooled, self.pool_symbols[pools], self.own_symbols.take(ranks, mode="clip"))
@@ -80,10 +88,10 @@ class _Vocabulary(NamedTuple):
         buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(symbols.astype("<u2")[codes])]
         rare = np.flatnonzero(is_rare[codes])
         fields = {
-            "symbols": pa.Array.from_buffers(pa.binary(), len(texts), buffers),
-            "n_tokens": words.counts + 1,
+            "symbols": pa.Array.from_buffers(pa.binary(), len(n_tokens), buffers),
+            "n_tokens": n_tokens,
             **{name: np.add.reduceat(values[codes], bounds[:-1]) for name, values in per_token.items()},
-            "rare": as_lists(distinct.take(codes[rare]), np.searchsorted(bounds, rare, "right") - 1, len(texts)),
+            "rare": as_lists(distinct.take(codes[rare]), np.searchsorted(bounds, rare, "right") - 1, len(n_tokens)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -96,7 +104,8 @@ class RecurrentLanguageModel:
             raise ValueError("The network needs from 8 to 65,536 symbols, and no more than the shipped tokens.")
         learns = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
         partial_counts = docs.where(learns).select("text").mapInArrow(_count_tokens, "token binary, n long")
-        self._counts = materialize(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
+        # The tasks have combined their counts already, so Spark need not try again before the shuffle.
+        self._counts = materialize(partial_counts.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
         self.n_tokens, self.n_distinct = self._counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
         self._vocabulary, frequencies = _build_vocabulary(self._counts, training)
@@ -122,9 +131,10 @@ class RecurrentLanguageModel:
             symbols = np.frombuffer(b"".join(documents.to_pylist()), "<u2")
             return pa.array(network.log_likelihoods(symbols, starts) / math.log(10))
 
+        # Each token has one row of counts, so those spread evenly, and hashing them spares sorting the occurrences.
         known_rare = (
             encoded.select("row", F.explode("rare").alias("token"))
-            .join(self._counts, "token")
+            .join(self._counts.hint("shuffle_hash"), "token")
             .groupBy("row")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
         )
@@ -146,7 +156,7 @@ class RecurrentLanguageModel:
 
         @F.arrow_udf(_ENCODED)
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([vocabulary.encode(chunk) for chunk in in_chunks(texts)])
+            return vocabulary.encode(texts)
 
         encoded = docs.select("doc_id", (~learns).alias("held_out"), encode("text").alias("encoded"))
         # The row numbers are stored at once, so that a retried task cannot hand out different ones.
