@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartloom.llm.frames import broadcast_if_small
 from cartloom.llm.words import ASCII_NON_ALPHANUMERIC, as_lists, hash_words, in_chunks, split_words
+from cartloom.operators.sampling import sample_rows
 from cartloom.session import map_concurrently, ship_with_tasks
 from cartloom.sources.store import materialize
 
@@ -110,7 +111,7 @@ def _sample_examples(
 ) -> DataFrame:
     flags = [F.max((F.col(category).cast("int") > 0).cast("int")).alias(name) for name, category in categories.items()]
     labelled = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(*flags)
-    sampled = materialize(labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows))
+    sampled = materialize(sample_rows(labelled, max_rows, ["doc_id"], seed))
     examples = materialize(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(broadcast_if_small(sampled), "doc_id")
