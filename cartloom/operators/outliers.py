@@ -11,9 +11,13 @@ from cartloom.functions.columns import column, number, numbered_cells, numeric_c
 from cartloom.functions.rows import small_table, with_counts
 from cartloom.operators.quantiles import exact_quantiles
 from cartloom.operators.stage import Setting, Stage
+from cartloom.sources.store import materialize, scratch_scope
 
 HISTOGRAM_BINS = 30
 
+# The surviving rows are stored this often, so that later steps need not read and filter the earlier columns again.
+_STEPS_PER_COPY = 5
+
 
 class WinsorizerModel(Stage, Model):
     """Clips columns to fixed bounds, as doubles. All rows stay, and so do nulls."""
@@ -114,11 +118,14 @@ class IqrFilter(Stage, Estimator):
     tolerance = Setting("How far outside a fence a value may lie, to allow for rounding in computed columns.", 0.0)
 
     def _fit(self, df: DataFrame) -> IqrFilterModel:
-        steps = []
-        for name in numeric_columns(df, self.settings.columns):
-            q1, q3 = exact_quantiles(df, [name], [0.25, 0.75])[name]
-            steps.append({"column": name, "q1": q1, "q3": q3, "fences": self._fences(q1, q3)})
-            df = df.where(_passes(steps[-1]))
+        names, steps = numeric_columns(df, self.settings.columns), []
+        with scratch_scope():
+            for position, name in enumerate(names):
+                if position and position % _STEPS_PER_COPY == 0:
+                    df = materialize(df.select(*map(column, dict.fromkeys(names[position:]))))
+                q1, q3 = exact_quantiles(df, [name], [0.25, 0.75])[name]
+                steps.append({"column": name, "q1": q1, "q3": q3, "fences": self._fences(q1, q3)})
+                df = df.where(_passes(steps[-1]))
         return IqrFilterModel(steps=steps)
 
     def _fences(self, q1: float | None, q3: float | None) -> list[float | None] | None:

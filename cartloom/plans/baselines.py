@@ -7,6 +7,7 @@ from cartloom.functions.rows import as_rows, one_row_each, record
 from cartloom.operators import metrics
 from cartloom.operators.features import REORDER_FEATURES, feature_matrix, gap_training_rows, purchase_share_rule
 from cartloom.operators.sampling import holdout_split
+from cartloom.plans.workspace import Settings
 from cartloom.sources.schemas import GAP
 from cartloom.sources.store import materialize
 from cartloom.sources.tables import BasketTables
@@ -42,10 +43,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_baseline.select("baseline", "n_rows", *metrics.ERROR_MEASURES)
 
 
-def tolerance_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerance_accuracy(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Report how often the mean and last gap land within three days of the next, for training and held-out users."""
-    rows = holdout_split(materialize(gap_training_rows(BasketTables.read(spark, data_dir))))
-    measured = metrics.regression_metrics(_gap_forecasts(rows), GAP, by=["baseline", "split"])
+    chosen, rows = Settings(**settings), materialize(gap_training_rows(BasketTables.read(spark, data_dir)))
+    forecasts = _gap_forecasts(holdout_split(rows, chosen.test_share, chosen.seed))
+    measured = metrics.regression_metrics(forecasts, GAP, ["baseline", "split"], chosen.tolerance_days)
     return measured.select("baseline", "split", "n_rows", "n_within", "accuracy")
 
 

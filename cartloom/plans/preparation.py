@@ -8,6 +8,7 @@ from cartloom.operators import sampling
 from cartloom.operators.labels import PAIR
 from cartloom.operators.scaling import METHODS, Scaler
 from cartloom.plans.features import reorder_labels, user_features, user_product_features
+from cartloom.plans.workspace import Settings
 from cartloom.sources.schemas import GAP
 from cartloom.sources.store import Store, materialize
 from cartloom.sources.tables import BasketTables
@@ -20,9 +21,10 @@ def sample_labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_rows(materialize(reorder_labels(spark, data_dir)), SAMPLE_PAIRS, PAIR)
 
 
-def user_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_holdout_split(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Assign every order to 'train' or 'test', holding out a quarter of the users with all their orders."""
-    return sampling.holdout_split(BasketTables.read(spark, data_dir).orders.select("order_id", "user_id"))
+    chosen, orders = Settings(**settings), BasketTables.read(spark, data_dir).orders
+    return sampling.holdout_split(orders.select("order_id", "user_id"), chosen.test_share, chosen.seed)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

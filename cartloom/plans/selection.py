@@ -10,7 +10,8 @@ from cartloom.operators.labels import PAIR
 from cartloom.operators.quantiles import approximate_quantiles
 from cartloom.operators.sampling import TRAIN, holdout_split, in_split, sample_rows
 from cartloom.plans.cleaning import LINE_MEASURES
-from cartloom.sources.store import Store, materialize
+from cartloom.plans.workspace import Settings, Workspace
+from cartloom.sources.store import materialize
 from cartloom.sources.tables import BasketTables
 
 SAMPLE_ROWS = 5000
@@ -47,11 +48,14 @@ def line_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(statistics).toDF("column_a", "column_b", "n_rows", "abs_corr")
 
 
-def prune_collinear_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prune_collinear_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Decide on the training users which reorder features nearly repeat another, and write the table without them."""
-    matrix = materialize(_matrix(spark, data_dir))
-    store = Store(spark, output_dir)
-    decisions = store.write("pruning_decisions", correlation.pruning_decisions(_training_statistics(matrix)))
+    work = Workspace(spark, data_dir, output_dir, **settings)
+    matrix, store = work.reorder_matrix(), work.store
+    decisions = correlation.pruning_decisions(_training_statistics(matrix, work.settings), work.settings.corr_threshold)
+    decisions = store.write("pruning_decisions", decisions)
     pruner = correlation.PrunerModel.from_decisions(decisions, REORDER_FEATURES)
     store.write("pruned_reorder_features", pruner.transform(matrix))
     return decisions
@@ -67,15 +71,19 @@ def sampled_pruning_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.join(sampled.withColumnRenamed("removed", "removed_by_sample"), "feature")
 
 
-def collinear_pair_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def collinear_pair_ranking(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Rank the ten strongest pairs behind `prune_collinear_features`, with the feature that each one removes."""
-    return correlation.collinear_ranking(_training_statistics(materialize(_matrix(spark, data_dir))))
+    chosen = Settings(**settings)
+    statistics = _training_statistics(materialize(_matrix(spark, data_dir)), chosen)
+    return correlation.collinear_ranking(statistics, threshold=chosen.corr_threshold)
 
 
-def kept_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_feature_correlations(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Show the correlations that remain among the features that pruning keeps, on the training users."""
-    statistics = materialize(_training_statistics(materialize(_matrix(spark, data_dir))))
-    pruner = correlation.PrunerModel.from_decisions(correlation.pruning_decisions(statistics), REORDER_FEATURES)
+    chosen = Settings(**settings)
+    statistics = materialize(_training_statistics(materialize(_matrix(spark, data_dir)), chosen))
+    decisions = correlation.pruning_decisions(statistics, chosen.corr_threshold)
+    pruner = correlation.PrunerModel.from_decisions(decisions, REORDER_FEATURES)
     both_kept = F.col("feature_a").isin(pruner.settings.kept) & F.col("feature_b").isin(pruner.settings.kept)
     return correlation.correlation_matrix(statistics.where(both_kept))
 
@@ -88,5 +96,6 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(BasketTables.read(spark, data_dir))
 
 
-def _training_statistics(stored_matrix: DataFrame) -> DataFrame:
-    return correlation.pair_statistics(holdout_split(stored_matrix).where(in_split(TRAIN)), REORDER_FEATURES)
+def _training_statistics(stored_matrix: DataFrame, settings: Settings) -> DataFrame:
+    train = holdout_split(stored_matrix, settings.test_share, settings.seed).where(in_split(TRAIN))
+    return correlation.pair_statistics(train, REORDER_FEATURES)
