@@ -107,13 +107,13 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def partition_count(n_rows: int) -> int:
+def partition_count(n_rows: int, single_partition_rows: int = SINGLE_PARTITION_ROWS) -> int:
     """How many partitions a fit uses. Random draws follow the partitions, so the cluster has no say in their number.
 
     Every partition ships its statistics whatever its size. So number and size both grow with the root of the rows,
     until the partitions are full.
     """
-    return math.ceil(max(math.sqrt(n_rows / SINGLE_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
+    return math.ceil(max(math.sqrt(n_rows / single_partition_rows), n_rows / MAX_PARTITION_ROWS))
 
 
 def deal_rows(df: DataFrame, n_partitions: int, keys: Sequence[str], seed: int) -> DataFrame:

@@ -18,12 +18,16 @@ class _Booster(TreeLearner):
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 20)
     max_bins = Setting("The most candidate thresholds per feature, plus one.", 32)
 
+    # A pass serves one level of one tree, which is so little work per row that small partitions do not pay.
+    _single_partition_rows = 30_000
+
     def _depth(self) -> int:
         max_leaves = self.settings.max_leaves
         return min(super()._depth(), max_leaves.bit_length() - 1) if max_leaves else super()._depth()
 
     def _boost(self, grower: type[Estimator], training: TrainingSet, step_size: float) -> PipelineModel:
-        return self._grow(grower(maxIter=self.settings.n_trees, stepSize=step_size), training)
+        # Every task carries all the trees since the last checkpoint, which costs more than writing one per tree.
+        return self._grow(grower(maxIter=self.settings.n_trees, stepSize=step_size, checkpointInterval=1), training)
 
 
 class BoostedClassifier(_Booster, Classifier):

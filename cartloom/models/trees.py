@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartloom.models.base import (
     SHARE,
+    SINGLE_PARTITION_ROWS,
     VALUE,
     Classifier,
     Learner,
@@ -43,13 +44,16 @@ class TreeLearner(Learner):
     min_leaf_rows = Setting("The fewest training rows in a leaf.", 1)
     max_bins = Setting("The most candidate thresholds per feature, plus one.", 64)
 
+    _single_partition_rows = SINGLE_PARTITION_ROWS
+
     def _depth(self) -> int:
         return MLLIB_MAX_DEPTH if self.settings.max_depth is None else self.settings.max_depth
 
     def _grow(self, grower: Estimator, training: TrainingSet) -> PipelineModel:
         settings, classify = self.settings, isinstance(self, Classifier)
         assembler = VectorAssembler(inputCols=list(settings.features), outputCol=_FEATURES)
-        rows = deal_rows(training.rows, partition_count(training.n_rows), settings.keys, settings.seed)
+        n_partitions = partition_count(training.n_rows, self._single_partition_rows)
+        rows = deal_rows(training.rows, n_partitions, settings.keys, settings.seed)
         instances = assembler.transform(rows).select(_FEATURES, settings.label)
         grower.setParams(
             featuresCol=_FEATURES,
