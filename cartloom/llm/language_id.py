@@ -31,7 +31,7 @@ _TEMPERATURES = tuple(2 ** (step / 2) for step in range(-4, 9))
 _LEAST_DOCUMENT_VARIANCE, _LEAST_CHARACTER_VARIANCE = 0.01, 4.0
 _UNSEEN_CHARACTER_PROBABILITY = 2.0**-16
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-_WINDOW_CHARS = 4 << 20
+_WINDOW_CHARS = 2 << 20
 _FOLDING = bytes.maketrans(bytes(range(32)) + b"123456789", b" " * 32 + b"0" * 9)
 
 
@@ -227,10 +227,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for group in pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([]).to_pylist():
             chosen = pc.and_(*[pc.equal(batch[name], value) for name, value in group.items()])
-            for texts in _normalised(batch["text"].filter(chosen)):
-                for grams, codes, _, _ in _gram_windows(texts, order):
-                    labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
-                    yield pa.record_batch(labels | {"gram": grams.view(f"<U{order}").ravel(), "n": np.bincount(codes)})
+            parts = [
+                pa.table({"gram": grams.view(f"<U{order}").ravel(), "n": np.bincount(codes)})
+                for texts in _normalised(batch["text"].filter(chosen))
+                for grams, codes, _, _ in _gram_windows(texts, order)
+            ]
+            sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+            labels = {name: pa.repeat(value, len(sums)) for name, value in group.items()}
+            yield from pa.table(labels | {"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
 
 
 def _normalised(texts: pa.Array) -> Iterator[list[str]]:

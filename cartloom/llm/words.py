@@ -58,6 +58,9 @@ def in_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Larg
     cuts = [0, *np.flatnonzero(np.diff(starts // max_bytes)) + 1, len(texts)]
     for first, end in zip(cuts, cuts[1:]):
         yield texts[first:end]
+    # A worker lives on between tasks, and both allocators would keep its largest working set for good.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def split_words(texts: pa.LargeBinaryArray, separators: bytes = WHITE_SPACE) -> Words:
