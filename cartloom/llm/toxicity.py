@@ -4,6 +4,7 @@ A later model learns from out-of-fold probabilities of the earlier categories. I
 teach it to trust them more than they deserve on new documents.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm.frames import broadcast_if_small
-from cartloom.llm.words import ASCII_NON_ALPHANUMERIC, as_lists, hash_words, in_chunks, split_words
+from cartloom.llm.words import ASCII_NON_ALPHANUMERIC, Words, as_lists, hash_words, in_chunks, split_words
 from cartloom.operators.sampling import sample_rows
 from cartloom.session import map_concurrently, ship_with_tasks
 from cartloom.sources.store import materialize
@@ -25,13 +26,16 @@ ship_with_tasks(__name__)
 
 # Besides whole words, their first bytes are features, so that an insult is recognised under an unseen ending.
 _PREFIX_BYTES = (4, 5, 6, 7)
+# Shouting and spam show in how a text is written, so it is also marked by the shares that these kinds of bytes reach.
+_STYLE_BYTES = tuple(kind.encode() for kind in (string.punctuation, string.ascii_uppercase, string.digits))
+_STYLE_SHARES = (0.04, 0.08, 0.16, 0.32, 0.64)
 _NO_FOLD = -1
 # Five features per word take about forty times the memory of the text.
 _CHUNK_BYTES = 1 << 20
 
 
 class _Features(NamedTuple):
-    """A sparse matrix with a row per text. A value is the root of a feature's occurrences per hundred words."""
+    """A sparse matrix with a row per text. A word has the root of its occurrences per hundred words, a style mark 1."""
 
     n_rows: int
     rows: np.ndarray
@@ -184,16 +188,29 @@ def _featurise(
     words = split_words(texts, ASCII_NON_ALPHANUMERIC)
     hashes = hash_words(words.vocabulary, _PREFIX_BYTES).view(np.int64)
     exists = pc.binary_length(words.vocabulary).to_numpy() >= np.array([0, *_PREFIX_BYTES])[:, None]
-    vocabulary = pd.unique(hashes[exists]) if vocabulary is None else vocabulary
-    columns = np.full(hashes.shape, -1)
-    columns[exists] = pd.Index(vocabulary).get_indexer(hashes[exists])
+    marked_rows, marks = np.nonzero(_style_marks(texts, words))
+    vocabulary = pd.unique(np.append(hashes[exists], marks)) if vocabulary is None else vocabulary
+    index, columns = pd.Index(vocabulary), np.full(hashes.shape, -1)
+    columns[exists], mark_columns = index.get_indexer(hashes[exists]), index.get_indexer(marks)
 
     relevant = np.flatnonzero((columns >= 0).any(axis=0)[words.codes])
     found = columns[:, words.codes[relevant]]
     cells, counts = np.unique((words.owners[relevant] << 32 | found)[found >= 0], return_counts=True)
-    rows = cells >> 32
-    values = np.sqrt(100 * counts / np.maximum(words.counts[rows], 100))
-    return vocabulary, _Features(len(texts), rows, cells & 0xFFFFFFFF, values), words.counts
+    values = np.sqrt(100 * counts / np.maximum(words.counts[cells >> 32], 100))
+
+    marked = np.sort((marked_rows << 32 | mark_columns)[mark_columns >= 0])
+    places = np.searchsorted(cells, marked)
+    cells, values = np.insert(cells, places, marked), np.insert(values, places, 1.0)
+    return vocabulary, _Features(len(texts), cells >> 32, cells & 0xFFFFFFFF, values), words.counts
+
+
+def _style_marks(texts: pa.LargeBinaryArray, words: Words) -> np.ndarray:
+    """A row per text: whether its symbols, capitals, digits and directly repeated words reach each of the shares."""
+    raw, owners = texts.to_pylist(), words.owners
+    shares = [[1 - len(text.translate(None, kind)) / len(text) if text else 0 for text in raw] for kind in _STYLE_BYTES]
+    repeats = (np.diff(words.codes) == 0) & (np.diff(owners) == 0)
+    shares.append(np.bincount(owners[1:][repeats], minlength=len(raw)) / np.maximum(words.counts, 1))
+    return np.hstack([np.greater_equal.outer(share, _STYLE_SHARES) for share in shares])
 
 
 def _chained(features: _Features, n_features: int, earlier: Sequence[np.ndarray]) -> _Features:

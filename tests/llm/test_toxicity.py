@@ -5,6 +5,8 @@ import pytest
 
 from cartloom.functions.rows import small_table
 from cartloom.llm import toxicity
+from cartloom.llm.jobs import toxicity_chain
+from cartloom.llm.tables import read_table
 from cartloom.llm.toxicity import fit_classifier_chain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
@@ -55,6 +57,28 @@ def test_odd_and_very_long_texts(spark, chain):
     assert (chances[:4] == 0).all() and (chances[:-1] < 0.5).all() and chances[-1] > 0.5
 
 
+def test_a_category_that_shows_only_in_style_is_learned(spark):
+    # Deliberately corrupted prose, made up for the test: shouted, studded with symbols, or stuck on its first word.
+    spoilers = [str.upper, lambda text: text.replace(" ", "%% "), lambda text: f"{text.split()[0]} " * 80]
+    texts = [spoilers[seed % 3](prose(80, seed)) if seed % 4 == 0 else prose(80, seed) for seed in range(360)]
+    labels = small_table(spark, [(seed, int(seed % 4 == 0)) for seed in range(240)], "doc_id long, spam int")
+    chain = fit_classifier_chain(documents(spark, texts), labels, ["spam"])
+    assert list(predict(spark, chain, texts[240:])[:, 0] >= 0.5) == [seed % 4 == 0 for seed in range(240, 360)]
+
+
+def test_both_links_of_the_production_chain_hold_on_unseen_labelled_documents(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = read_table(spark, folder, "documents")
+    chances = toxicity_chain(docs.where("doc_id % 4 > 0"), folder).probabilities("text").alias("chances")
+    unseen = docs.where("doc_id % 4 = 0").join(read_table(spark, folder, "labels"), "doc_id")
+    rows = unseen.select("quality", "toxic", chances).collect()
+    labelled = np.array([(row.quality == 0, row.toxic == 1) for row in rows])
+    flagged = np.array([row.chances for row in rows]) >= 0.5
+    n_right = (labelled & flagged).sum(axis=0)
+    assert (n_right >= np.array([0.7, 0.9]) * labelled.sum(axis=0)).all()
+    assert (n_right >= np.array([0.9, 0.98]) * flagged.sum(axis=0)).all()
+
+
 def test_earlier_probabilities_are_out_of_fold_and_the_sample_is_bounded(spark, monkeypatch):
     """The first label is noise that a model can only memorise. Out of fold, its probability says nothing about it."""
     draw, fits = random.Random(0), []
