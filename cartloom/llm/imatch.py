@@ -18,12 +18,27 @@ NEAR_COPY_SHARES = (2 / 3,) * 10
 GRADED_SHARES = tuple(2 ** (-4 - step / 6) for step in range(31))
 
 _SEPARATOR = "."
+_SHINGLE_WORDS = 5
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Every `term` whose `idf`, ln(rows / rows with the term in `text`), lies within the band, bounds included."""
-    idf = F.log(F.lit(docs.count()) / F.count("*")).alias("idf")
-    frequencies = docs.select(F.explode_outer(_terms("text")).alias("term")).groupBy("term").agg(idf)
+    """Every `term` whose `idf`, ln(texts / texts with the term), lies within the band, bounds included.
+
+    A group of exact or near copies counts as one `text`, or a large one would push all its terms out of the band.
+    Rows form a group if they share their MinHash, and each of a group's n rows weighs 1 / n.
+    """
+    grouped = docs.select(_words(F.coalesce("text", F.lit(""))).alias("words")).withColumn("group", _min_hash("words"))
+    sizes = materialize(grouped.groupBy("group").agg(F.count("*").alias("n")))
+    # Decimals add up to the same sum in any order, and rounding makes a group's weights a whole one again.
+    weight = (1 / F.coalesce("n", F.lit(1))).cast("decimal(19, 18)")
+    idf = F.log(F.try_divide(F.lit(sizes.count()), F.round(F.sum("weight"), 8).cast("double")))
+    frequencies = (
+        grouped.join(broadcast_if_small(sizes.where("n > 1")), "group", "left")
+        .withColumn("weight", weight)
+        .select("weight", F.explode_outer(F.array_distinct("words")).alias("term"))
+        .groupBy("term")
+        .agg(idf.alias("idf"))
+    )
     return materialize(frequencies.where((F.col("term") != "") & F.col("idf").between(*idf_band)))
 
 
@@ -40,18 +55,23 @@ def fingerprint_documents(
 
     Terms are the distinct lower-cased runs of letters, marks, digits and underscores. A fingerprint is a list of
     signatures with dots between them. The first hashes the sorted terms that are in the lexicon. Each further one
-    hashes those in one random subset of it, and is empty if there are none. With fewer than `min_terms` terms in the
-    lexicon the first hashes the whole text, so that short texts do not all match. Null counts as an empty text.
+    hashes those in one random subset of it, and is empty if there are none. A text with fewer than `min_terms` terms
+    in the lexicon signs all its terms, in the subsets too, so that it matches its near copies but not every other such
+    text. Only where there is no term at all does the first hash the text itself. Null counts as an empty text.
 
     Equal texts have equal fingerprints under the same lexicon. Where `docs` is already partitioned by some of the
     `keys` and the lexicon is small enough to broadcast, nothing is shuffled.
     """
-    members = materialize(lexicon.select(F.col("term").alias("_term"), _entries(subset_shares, seed).alias("_entries")))
+
+    def entries_of(term: Column) -> Column:
+        return _entries(term, subset_shares, seed)
+
+    members = materialize(lexicon.select(F.col("term").alias("_term"), entries_of(F.col("term")).alias("_entries")))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         *keys,
         F.xxhash64(text, F.to_json(F.struct(*keys, *keep))).alias("_row"),
-        F.struct(F.xxhash64(text).alias("_text_hash"), *keep).alias("_kept"),
+        F.struct(text.alias("_text"), *keep).alias("_kept"),
         _terms(text).alias("_terms"),
     )
     # A document's first term carries its kept columns, and so tells how many equal rows there are.
@@ -65,18 +85,20 @@ def fingerprint_documents(
         .agg(
             F.first("_kept", ignorenulls=True).alias("_kept"),
             F.count_if(is_first).cast("int").alias("_copies"),
-            F.collect_list("_entries").alias("_entries"),
+            F.array_distinct(F.collect_list("_entries")).alias("_entries"),
         )
     )
+    of_all_terms = F.transform(F.array_remove(_terms("_kept._text"), ""), entries_of)
+    entries = F.when(F.size("_entries") < max(min_terms, 1), of_all_terms).otherwise(F.col("_entries"))
+
     # One sort orders the terms of all subsets, and puts each subset's end mark behind them.
     n_parts = len(subset_shares) + 1
     end_marks = ",".join(f"{_tag(subset)};" for subset in range(n_parts))
-    in_order = F.sort_array(F.split(F.concat_ws(",", "_entries", F.lit(end_marks)), ","))
+    in_order = F.sort_array(F.split(F.concat_ws(",", entries, F.lit(end_marks)), ","))
     parts = F.slice(F.split(F.array_join(in_order, ","), ";"), 1, n_parts)
 
     def signature(part: Column, subset: Column) -> Column:
-        too_short = (subset == 0) & (F.size("_entries") < max(min_terms, 1))
-        return F.hex(F.when(too_short, F.col("_kept._text_hash")).when(part.contains(":"), F.xxhash64(part)))
+        return F.hex(F.when(part.contains(":"), F.xxhash64(part)).when(subset == 0, F.xxhash64("_kept._text")))
 
     fingerprint = F.array_join(F.transform(parts, signature), _SEPARATOR, null_replacement="")
     once = gathered.select(*keys, "_kept", "_copies", fingerprint.alias("_fingerprint"))
@@ -92,17 +114,31 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(F.array_remove(matches, False)) / F.array_size(matches)
 
 
+def _words(text: Column | str) -> Column:
+    return F.split(F.lower(text), r"\P{javaUnicodeIdentifierPart}++")
+
+
 def _terms(text: Column | str) -> Column:
     """The distinct terms, and perhaps an empty string. Only a null text has neither."""
-    return F.array_distinct(F.split(F.lower(text), r"\P{javaUnicodeIdentifierPart}++"))
+    return F.array_distinct(_words(text))
+
+
+def _min_hash(words: str) -> Column:
+    """The least hash of a run of words. Two texts share it with a probability equal to the overlap of their runs."""
+
+    def shingle_hash(start: Column) -> Column:
+        return F.xxhash64(*[F.get(words, start + step) for step in range(_SHINGLE_WORDS)])
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0)))
+    return F.array_min(F.transform(starts, shingle_hash))
 
 
-def _entries(shares: Sequence[float], seed: int) -> Column:
+def _entries(term: Column, shares: Sequence[float], seed: int) -> Column:
     """`<subset>:<term>` for the whole lexicon, which is subset 0, and for each random subset that holds the term."""
     entries = []
     for subset, share in enumerate([1.0, *shares]):
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(subset), "term"), 32)
-        entries.append(F.when(draw < share * 2**32, F.concat(F.lit(f"{_tag(subset)}:"), "term")))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(subset), term), 32)
+        entries.append(F.when(draw < share * 2**32, F.concat(F.lit(f"{_tag(subset)}:"), term)))
     return F.concat_ws(",", *entries)
 
 

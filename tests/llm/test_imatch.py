@@ -1,6 +1,8 @@
 import math
+import random
 from collections import Counter
 from itertools import combinations
+from statistics import mean
 
 import pytest
 from pytest import approx
@@ -23,12 +25,64 @@ def fingerprints(spark, lexicon, texts, **settings):
     return [row[1] for row in rows_of(fingerprint_documents(documents(spark, texts), lexicon, **settings))]
 
 
+def near_copy(text, n_changes, seed):
+    """A corrupted copy, made up for the tests: some words give way to words of another text."""
+    draw, words = random.Random(seed), text.split()
+    for place in draw.sample(range(len(words)), n_changes):
+        words[place] = draw.choice(draw.choice(TEXTS).split())
+    return " ".join(words)
+
+
+def mean_likeness(spark, firsts, seconds):
+    return mean(values_of(table_of(spark, a=firsts, b=seconds).withColumn("likeness", likeness("a", "b")), "likeness"))
+
+
 def test_the_lexicon_is_the_band_of_document_frequencies(lexicon):
     frequencies = Counter(term for text in TEXTS for term in set(text.split()))
     in_band = {term: math.log(100 / n) for term, n in frequencies.items() if 2 <= n <= 22}
     assert dict(lexicon.collect()) == approx(in_band)
 
 
+def test_exact_copies_count_once_with_and_without_a_broadcast(spark, lexicon, monkeypatch):
+    docs = with_clashing_columns(documents(spark, TEXTS + [TEXTS[0]] * 50 + TEXTS[1:20] * 2))
+    assert rows_of(build_lexicon(docs, BAND)) == rows_of(lexicon)
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(build_lexicon(docs, BAND)) == rows_of(lexicon)
+
+
+@pytest.mark.parametrize("n_changes", [0, 2, 15])
+def test_copies_lose_no_likeness_when_they_hold_a_third_of_the_rows(spark, n_changes):
+    original = prose(290, 1000)
+    group = [near_copy(original, n_changes, seed) for seed in range(50)]
+    edited = [" ".join(text.split()[:218] + other.split()[:72]) for text, other in zip(group, TEXTS)]
+
+    def likenesses(corpus):
+        prints = fingerprints(spark, build_lexicon(documents(spark, corpus)), group + edited + TEXTS[:50])
+        own = prints[:50]
+        return [mean_likeness(spark, own, others) for others in (own[::-1], prints[50:100], prints[100:])]
+
+    to_copies, to_edited, to_strangers = likenesses(TEXTS + group)
+    assert [to_copies, to_edited, to_strangers] == approx(likenesses([*TEXTS, original]), abs=0.01)
+    assert to_copies > to_edited > 10 * to_strangers and to_strangers < 0.05
+
+
+def test_texts_outside_the_lexicon_sign_their_own_terms(spark, lexicon):
+    text, other = prose(290, 0, "zw"), prose(290, 1, "zw")
+    copies = [near_copy(text, 2, seed) for seed in range(10)]
+    own, shouted, of_other, *of_copies = fingerprints(spark, lexicon, [text, text.upper() + "!", other, *copies])
+    assert own == shouted
+    assert mean_likeness(spark, [own] * 10, of_copies) > 0.8
+    assert mean_likeness(spark, [own], [of_other]) < 0.1
+
+
+def test_repeating_a_row_does_not_lift_it_over_min_terms(spark, lexicon):
+    text = " ".join(row.term for row in lexicon.take(3)) + " unheard"
+    rows = rows_of(fingerprint_documents(documents(spark, [text] * 3, [1, 1, 2]), lexicon))
+    assert len(rows) == 3 and len({row[1] for row in rows}) == 1
+
+
 def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark, lexicon):
     reworded = ", ".join(reversed(TEXTS[0].upper().split() * 500)) + " ka unheard"
     first, second, third = fingerprints(spark, lexicon, [TEXTS[0], reworded, TEXTS[1]])
