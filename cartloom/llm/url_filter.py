@@ -117,34 +117,44 @@ def fit_url_model(examples: DataFrame, max_context: int = 4, min_context_count:
     """Learn from all distinct pairs of `url` and `verdict`; rows that lack either are left out.
 
     A context of up to `max_context` characters is used only if it was seen `min_context_count` times, which makes the
-    order variable. A fifth of the URLs is kept out of the counts, to fit Platt's sigmoid to their ratios.
+    order variable. Platt's sigmoid is fitted to a fifth of the URLs, scored by a draft model of the other four fifths.
+    The final model counts all of them.
     """
     examples = materialize(examples.select("url", "verdict").dropna().distinct())
     if examples.select("verdict").distinct().count() < 2:
         examples = examples.limit(0)
     calibrates = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
 
-    grams = materialize(
-        examples.where(~calibrates)
-        .select("verdict", F.explode(_grams("url", max_context)).alias("gram"))
+    counted = {"final": F.lit(True), "draft": ~F.col("calibrates")}
+    tallies = {
+        f"{version}_{verdict}": F.count_if(is_counted & (F.col("verdict") == verdict))
+        for version, is_counted in counted.items()
+        for verdict in (ALLOW, BLOCK)
+    }
+    counts = materialize(
+        examples.withColumn("calibrates", calibrates)
+        .select("verdict", "calibrates", F.explode(_grams("url", max_context)).alias("gram"))
         .groupBy("gram")
-        .agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)])
+        .agg(*[tally.alias(name) for name, tally in tallies.items()])
         .withColumn("suffix", F.explode(_suffixes("gram")))
         .groupBy("suffix")
-        .agg(*[F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)])
+        .agg(*[F.sum(name).alias(name) for name in tallies])
     )
-    contexts = grams.groupBy(_context("suffix").alias("context")).agg(
-        *[F.sum(verdict).alias(f"{verdict}_total") for verdict in (ALLOW, BLOCK)],
-        *[F.count_if(F.col(verdict) > 0).alias(f"{verdict}_successors") for verdict in (ALLOW, BLOCK)],
-    )
-    is_reliable = F.col(f"{ALLOW}_total") + F.col(f"{BLOCK}_total") >= min_context_count
-    model = UrlModel(grams, materialize(contexts.where(is_reliable)), max_context)
+
+    def model(version: str) -> UrlModel:
+        grams = counts.select("suffix", *[F.col(f"{version}_{verdict}").alias(verdict) for verdict in (ALLOW, BLOCK)])
+        contexts = grams.groupBy(_context("suffix").alias("context")).agg(
+            *[F.sum(verdict).alias(f"{verdict}_total") for verdict in (ALLOW, BLOCK)],
+            *[F.count_if(F.col(verdict) > 0).alias(f"{verdict}_successors") for verdict in (ALLOW, BLOCK)],
+        )
+        is_reliable = F.col(f"{ALLOW}_total") + F.col(f"{BLOCK}_total") >= min_context_count
+        return UrlModel(grams, materialize(contexts.where(is_reliable)), max_context)
 
     # Smoothing bounds the ratio per character, so this histogram has a bounded number of bins.
-    held_out = examples.where(calibrates)
-    bins = held_out.join(model.score(held_out), "url").groupBy(F.round("log_ratio", 2), "verdict").count().collect()
+    held_out, draft = examples.where(calibrates), model("draft")
+    bins = held_out.join(draft.score(held_out), "url").groupBy(F.round("log_ratio", 2), "verdict").count().collect()
     slope, intercept = _platt_sigmoid(sorted((ratio, verdict == ALLOW, n) for ratio, verdict, n in bins))
-    return model._replace(slope=slope, intercept=intercept)
+    return model("final")._replace(slope=slope, intercept=intercept)
 
 
 def _grams(url: str, max_context: int) -> Column:

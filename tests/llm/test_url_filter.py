@@ -9,7 +9,7 @@ from cartloom.llm import url_filter
 from cartloom.llm.jobs import URL_RULES
 from cartloom.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
 from tests.llm.corpus import runs_python, table, with_clashing_columns, words
-from tests.support import rows_of, table_of
+from tests.support import rows_of, table_of, values_of
 
 # All addresses here are made up for the tests.
 RULED = {
@@ -58,7 +58,7 @@ def test_ratios_equal_plain_witten_bell_also_for_grams_beyond_the_broadcast(spar
     urls = [address(seed, ("ka", "ro")[seed % 2], "test") for seed in range(40)]
     examples = table_of(spark, url=urls, verdict=[ALLOW, BLOCK] * 20)
     counts = {ALLOW: Counter(), BLOCK: Counter()}
-    for row in examples.where(F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect():
+    for row in examples.collect():
         padded = "^^" + row.url + "$"
         counts[row.verdict].update(padded[end - n : end] for end in range(3, len(padded) + 1) for n in (1, 2, 3))
     contexts = Counter(gram[:-1] for gram in (counts[ALLOW] + counts[BLOCK]).elements())
@@ -71,6 +71,15 @@ def test_ratios_equal_plain_witten_bell_also_for_grams_beyond_the_broadcast(spar
     assert {row.url: row.log_ratio for row in scored.collect()} == approx(expected) and not runs_python(scored)
 
 
+def test_a_host_seen_only_in_the_calibration_fifth_is_learnt(spark):
+    candidates = table_of(spark, url=[f"http://qjqjqjqjqjqjqjqj.invalid/{page}" for page in range(60)])
+    rare = values_of(candidates.where(F.pmod(F.xxhash64("url"), F.lit(5)) == 0), "url")
+    urls = [address(seed, ("ka", "zw")[seed % 2], "test") for seed in range(100)]
+    model = fit_url_model(table_of(spark, url=urls + rare, verdict=[ALLOW, BLOCK] * 50 + [BLOCK] * len(rare)))
+    assert model.grams.where("suffix = '//qjq'").select(ALLOW, BLOCK).collect() == [(0, len(rare))]
+    assert model.score(table_of(spark, url=["http://qjqjqjqjqjqjqjqj.example/"])).first().allow_probability < 0.1
+
+
 def test_unruled_urls_follow_the_class_that_they_resemble(spark):
     ruled = [address(seed, *kind) for seed in range(150) for kind in (("ka", "test"), ("zw", "invalid"))]
     unruled = [address(seed, language, "example") for seed in range(200, 230) for language in ("ka", "zw")]
