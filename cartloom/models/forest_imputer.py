@@ -9,6 +9,7 @@ from cartloom.functions.columns import column, number, numeric_columns
 from cartloom.models.trees import MLLIB_MAX_DEPTH, ForestRegressor
 from cartloom.operators.imputation import Imputer
 from cartloom.operators.sampling import SEED
+from cartloom.sources.store import Store, scratch_folder, scratch_scope
 
 
 def impute_with_forest(
@@ -23,7 +24,7 @@ def impute_with_forest(
 
     The forest trains on every row that has a value, and scores only the others. A missing predictor counts as its
     column's mean. Nothing is filled if there is no predictor or no value to learn from. At full depth the forest
-    grows with the table, so lower `max_depth` for one whose rows would not fit on a single machine.
+    grows with the table, so it is itself a distributed table, which is removed once the fills are stored.
     """
     if name not in df.columns:
         return df
@@ -46,7 +47,10 @@ def impute_with_forest(
         max_bins=32,
         features_per_split="all",
         seed=seed,
-    ).fit(rows.where(target.isNotNull()))
-
-    filled = forest.transform(rows.where(target.isNull())).withColumn(name, F.col("prediction"))
-    return df.where(target.isNotNull()).union(filled.select(*map(column, df.columns)))
+    )
+    folder = scratch_folder(df.sparkSession)
+    with scratch_scope():
+        predicted = forest.fit(rows.where(target.isNotNull())).transform(rows.where(target.isNull()))
+        filled = predicted.withColumn(name, F.col("prediction")).select(*map(column, df.columns))
+        filled = Store(df.sparkSession, folder).write("filled", filled)
+    return df.where(target.isNotNull()).union(filled)

@@ -5,8 +5,11 @@ import pytest
 from pytest import approx
 
 from cartloom.models import forests
+from cartloom.models.forest_imputer import impute_with_forest
 from cartloom.models.splits import Drawn, SplitRule, thresholds_of
 from cartloom.models.trees import ForestRegressor
+from cartloom.sources.store import list_paths, shared_folder
+from tests.support import table_of, values_of
 from tests.test_models import COLUMNS, Planted
 
 
@@ -55,3 +58,21 @@ def test_thresholds_separate_few_values_and_share_out_many():
     assert thresholds_of(np.array([1.0] * 99 + [2.0, 4.0]), 32) == [1.5, 3]
     assert thresholds_of(np.arange(100.0), 4) == [24.5, 49.5, 74.5]
     assert thresholds_of(np.zeros(5), 32) == []
+
+
+def test_the_imputer_grows_full_trees_in_pieces_and_keeps_only_the_fills(spark, monkeypatch):
+    sizes, transform = [], forests.ForestModel._transform
+
+    def transform_and_keep_sizes(model, df):
+        sizes.extend(row.n_nodes for row in model.table.select("n_nodes").collect())
+        return transform(model, df)
+
+    def scratch_tables():
+        return set(list_paths(spark, shared_folder(spark), "cartloom-scratch-*"))
+
+    monkeypatch.setattr(forests, "SUBTREE_ROWS", 700)
+    monkeypatch.setattr(forests.ForestModel, "_transform", transform_and_keep_sizes)
+    truth, earlier = np.arange(1000.0), scratch_tables()
+    filled = impute_with_forest(table_of(spark, y=np.where(truth % 10 == 0, np.nan, truth)), "y", ["id"], n_trees=2)
+    assert values_of(filled, "y") == approx(truth, abs=32) and len(scratch_tables() - earlier) == 1
+    assert len(sizes) == 4 and sum((size + 1) // 2 for size in sizes) == 2 * 32
