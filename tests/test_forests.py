@@ -7,7 +7,7 @@ from pytest import approx
 from cartloom.models import forests
 from cartloom.models.forest_imputer import impute_with_forest
 from cartloom.models.splits import Drawn, SplitRule, thresholds_of
-from cartloom.models.trees import ForestRegressor
+from cartloom.models.trees import ForestClassifier, ForestRegressor
 from cartloom.sources.store import list_paths, shared_folder
 from tests.support import table_of, values_of
 from tests.test_models import COLUMNS, Planted
@@ -76,3 +76,11 @@ def test_the_imputer_grows_full_trees_in_pieces_and_keeps_only_the_fills(spark,
     filled = impute_with_forest(table_of(spark, y=np.where(truth % 10 == 0, np.nan, truth)), "y", ["id"], n_trees=2)
     assert values_of(filled, "y") == approx(truth, abs=32) and len(scratch_tables() - earlier) == 1
     assert len(sizes) == 4 and sum((size + 1) // 2 for size in sizes) == 2 * 32
+
+
+@pytest.mark.parametrize("subtree_rows", [500, 10_000], ids=["in the crown", "in a subtree"])
+def test_both_classes_weigh_the_same_in_a_leaf_of_equal_rows(spark, monkeypatch, subtree_rows):
+    monkeypatch.setattr(forests, "SUBTREE_ROWS", subtree_rows)
+    table = table_of(spark, x=np.zeros(4000), label=(np.arange(4000) % 10 == 0) * 1)
+    scores = values_of(ForestClassifier(features=["x"], keys=["id"], n_trees=8).fit(table).transform(table), "score")
+    assert len(scores) == 4000 and list(set(scores)) == approx([0.5], abs=0.02)
