@@ -20,7 +20,7 @@ from cartloom.plans.reorders import CLASSIFIERS
 from cartloom.plans.workspace import Workspace
 from cartloom.sources.deliveries import apply_deliveries
 from cartloom.sources.schemas import GAP
-from cartloom.sources.store import Store
+from cartloom.sources.store import Store, materialize
 from cartloom.sources.tables import BasketTables, read_delivered_lines
 
 
@@ -29,9 +29,10 @@ def score_withheld_baskets(
 ) -> DataFrame:
     """Write the stored logistic model's predictions for the orders whose lines are withheld."""
     work = Workspace.lasting(spark, data_dir, output_dir, **settings)
-    withheld = work.tables.orders.where(F.col("eval_set") == "test").select("order_id", "user_id")
-    scored = _model(work, "reorder_logistic", model_dir).transform(work.reorder_matrix().join(withheld, "user_id"))
-    predictions = scored.select("order_id", "product_id", "user_id", "score", "prediction")
+    # Stored orders have a known size and are broadcast if few. Otherwise the join shuffles scores, not features.
+    withheld = materialize(work.tables.orders.where(F.col("eval_set") == "test").select("order_id", "user_id"))
+    scored = _model(work, "reorder_logistic", model_dir).transform(work.reorder_matrix())
+    predictions = scored.join(withheld, "user_id").select("order_id", "product_id", "user_id", "score", "prediction")
     return work.store.write("withheld_predictions", predictions)
 
 
