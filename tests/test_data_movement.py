@@ -2,8 +2,14 @@
 
 import re
 
-from cartloom.plans import scoring
+import pytest
+
+from cartloom import session
+from cartloom.plans import exploration, scoring
+from cartloom.sources import store as store_module
 from cartloom.sources.store import Store
+from cartloom.sources.tables import BasketTables, input_bytes
+from tests.support import session_settings
 
 
 def test_withheld_orders_meet_scores_rather_than_features(spark, odd_shop, store, monkeypatch):
@@ -17,3 +23,33 @@ def test_withheld_orders_meet_scores_rather_than_features(spark, odd_shop, store
     scoring.score_withheld_baskets(spark, odd_shop, store.root)
     joined = set(re.findall(r"(\w+)#", plans["withheld_predictions"].split("Join Inner")[0]))
     assert joined == {"order_id", "product_id", "user_id", "score", "prediction"}
+
+
+@pytest.fixture
+def outgrown(spark, odd_shop, monkeypatch):
+    """A new session of eight shuffle partitions, in which the odd shop needs twenty."""
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", input_bytes(spark, odd_shop) // 20)
+    return spark.newSession()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        exploration.join_loss_audit,
+    ],
+)
+def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop, monkeypatch, job):
+    frames, write = [], store_module._write_and_reopen
+    monkeypatch.setattr(store_module, "_write_and_reopen", lambda df, *rest: frames.append(df) or write(df, *rest))
+    frames.append(job(outgrown, odd_shop))
+    plans = "".join(df._jdf.queryExecution().executedPlan().toString() for df in frames)
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plans)) == {"20"}
+    assert {key: outgrown.conf.get(key) for key in session.TASK_SIZES} == session.TASK_SIZES
+
+
+def test_task_sizes_that_the_caller_chose_are_kept(spark, odd_shop):
+    fresh, chosen = spark.newSession(), dict.fromkeys(session.TASK_SIZES, "100m")
+    with session_settings(fresh, chosen):
+        BasketTables.read(fresh, odd_shop)
+        assert {key: fresh.conf.get(key) for key in chosen} == chosen
+        assert fresh.conf.get(session.INITIAL_PARTITIONS, None) is None
