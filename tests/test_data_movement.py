@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cartloom import session
-from cartloom.plans import exploration, scoring
+from cartloom.plans import exploration, features, scoring
 from cartloom.sources import store as store_module
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
@@ -36,6 +36,7 @@ def outgrown(spark, odd_shop, monkeypatch):
     "job",
     [
         exploration.join_loss_audit,
+        features.user_product_features,
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop, monkeypatch, job):
