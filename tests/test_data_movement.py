@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cartloom import session
-from cartloom.plans import exploration, features, incremental, scoring
+from cartloom.plans import exploration, features, incremental, preparation, scoring
 from cartloom.sources import store as store_module
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
@@ -38,6 +38,7 @@ def outgrown(spark, odd_shop, monkeypatch):
         exploration.join_loss_audit,
         features.user_product_features,
         incremental.refresh_user_product_features,
+        preparation.scale_minmax,
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop, monkeypatch, job):
