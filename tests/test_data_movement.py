@@ -40,6 +40,7 @@ def outgrown(spark, odd_shop, monkeypatch):
         incremental.refresh_user_product_features,
         preparation.scale_minmax,
         preparation.balanced_class_weights,
+        features.reorder_labels,
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop, monkeypatch, job):
