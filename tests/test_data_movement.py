@@ -41,6 +41,7 @@ def outgrown(spark, odd_shop, monkeypatch):
         preparation.scale_minmax,
         preparation.balanced_class_weights,
         features.reorder_labels,
+        preparation.sample_labelled_pairs,
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop, monkeypatch, job):
