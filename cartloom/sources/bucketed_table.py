@@ -6,10 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from cartloom.session import shuffle_partitions
 from cartloom.sources.store import SNAPSHOT, Store, scratch_folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class BucketedTable:
     """Append-only Parquet that Spark knows to be bucketed by `keys`, so a lookup shuffles only what it asks for.
@@ -56,7 +55,7 @@ class BucketedTable:
     def _n_buckets(self) -> int:
         """The session's number of shuffle partitions at the first write. Each version's label ends in it."""
         versions = self.store.versions(self.name)
-        return int(versions[0].label.split(".")[-1] if versions else self.store.spark.conf.get(_SHUFFLE_PARTITIONS))
+        return int(versions[0].label.split(".")[-1]) if versions else shuffle_partitions(self.store.spark)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         n_buckets, self._schema = self._n_buckets(), rows.schema.toNullable()

@@ -7,6 +7,7 @@ import pytest
 from cartloom import session
 from cartloom.plans import exploration, features, incremental, preparation, scoring
 from cartloom.sources import store as store_module
+from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests.support import session_settings
@@ -53,6 +54,12 @@ def test_the_number_of_tasks_follows_the_size_of_the_tables(outgrown, odd_shop,
     assert {key: outgrown.conf.get(key) for key in session.TASK_SIZES} == session.TASK_SIZES
 
 
+def test_stream_state_has_as_many_buckets_as_the_tables_need(outgrown, odd_shop):
+    orders = BasketTables.read(outgrown, odd_shop).orders
+    table = BucketedTable.of(orders, ["order_id"])
+    assert len(table.read().inputFiles()) == 20 and table.matching(orders).count() == orders.count()
+
+
 def test_task_sizes_that_the_caller_chose_are_kept(spark, odd_shop):
     fresh, chosen = spark.newSession(), dict.fromkeys(session.TASK_SIZES, "100m")
     with session_settings(fresh, chosen):
