@@ -5,12 +5,20 @@ import re
 import pytest
 
 from cartloom import session
+from cartloom.models.boosting import BoostedRegressor
 from cartloom.plans import exploration, features, incremental, preparation, scoring
 from cartloom.sources import store as store_module
 from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests.support import session_settings
+from tests.test_models import COLUMNS, Planted, plane
+
+
+def test_small_boosted_trees_are_checkpointed_less_often_than_large_ones(spark):
+    table = Planted(spark, plane, 12_000).table
+    small, large = (BoostedRegressor(n_trees=1, max_depth=depth, **COLUMNS).fit(table).stages[1] for depth in (2, 10))
+    assert (small.getCheckpointInterval(), large.getCheckpointInterval()) == (10, 1)
 
 
 def test_withheld_orders_meet_scores_rather_than_features(spark, odd_shop, store, monkeypatch):
