@@ -2,17 +2,22 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartloom import session
 from cartloom.models.boosting import BoostedRegressor
+from cartloom.operators import neighbours
 from cartloom.plans import exploration, features, incremental, preparation, scoring
 from cartloom.sources import store as store_module
 from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
+from tests import brute_force
 from tests.support import session_settings
 from tests.test_models import COLUMNS, Planted, plane
+from tests.test_neighbours import search
 
 
 def test_small_boosted_trees_are_checkpointed_less_often_than_large_ones(spark):
@@ -34,6 +39,19 @@ def test_withheld_orders_meet_scores_rather_than_features(spark, odd_shop, store
     assert joined == {"order_id", "product_id", "user_id", "score", "prediction"}
 
 
+def test_the_neighbour_join_stores_no_find_twice_and_one_vector_per_visitor(spark, monkeypatch):
+    stored, materialize = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    queries, points = np.split(np.random.default_rng(0).random((550, 3)), [50])
+    indices, _ = search(spark, queries, points, 9, layout=neighbours.Layout(min_cell_rows=70, max_cell_rows=70))
+    assert (indices == brute_force.neighbours(queries, points, 9)[0]).all()
+
+    finds = [table.select("query", F.explode("found.point.id")) for table in stored if "found" in table.columns]
+    finds = [row for table in finds for row in table.collect()]
+    assert len(finds) == len(set(finds)) >= indices.size
+    assert all(table.toPandas()["query"].is_unique for table in stored if "vector" in table.columns)
+
+
 @pytest.fixture
 def outgrown(spark, odd_shop, monkeypatch):
     """A new session of eight shuffle partitions, in which the odd shop needs twenty."""
