@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartloom import session
 from cartloom.models.boosting import BoostedRegressor
 from cartloom.operators import neighbours
-from cartloom.plans import exploration, features, incremental, preparation, scoring
+from cartloom.plans import exploration, features, incremental, preparation, scoring, study, workspace
 from cartloom.sources import store as store_module
 from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.store import Store
@@ -52,6 +52,13 @@ def test_the_neighbour_join_stores_no_find_twice_and_one_vector_per_visitor(spar
     assert all(table.toPandas()["query"].is_unique for table in stored if "vector" in table.columns)
 
 
+def test_a_sweep_builds_its_features_once(spark, odd_shop, monkeypatch):
+    builds, build = [], workspace.feature_matrix
+    monkeypatch.setattr(workspace, "feature_matrix", lambda tables: builds.append(tables) or build(tables))
+    runs = {name: study.SWEEP[name] for name in ("strict", "loose")}
+    assert study.study_settings_sweep(spark, odd_shop, runs=runs).count() == 2 and len(builds) == 1
+
+
 @pytest.fixture
 def outgrown(spark, odd_shop, monkeypatch):
     """A new session of eight shuffle partitions, in which the odd shop needs twenty."""
