@@ -5,9 +5,12 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pytest import approx
 
 from cartloom import session
+from cartloom.models import blocks
 from cartloom.models.boosting import BoostedRegressor
+from cartloom.models.svm import LinearSvmClassifier
 from cartloom.operators import neighbours
 from cartloom.plans import exploration, features, incremental, preparation, scoring, study, workspace
 from cartloom.sources import store as store_module
@@ -16,7 +19,7 @@ from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests import brute_force
 from tests.support import session_settings
-from tests.test_models import COLUMNS, Planted, plane
+from tests.test_models import COLUMNS, Planted, plane, rare_class, terms
 from tests.test_neighbours import search
 
 
@@ -99,3 +102,20 @@ def test_task_sizes_that_the_caller_chose_are_kept(spark, odd_shop):
         BasketTables.read(fresh, odd_shop)
         assert {key: fresh.conf.get(key) for key in chosen} == chosen
         assert fresh.conf.get(session.INITIAL_PARTITIONS, None) is None
+
+
+@pytest.mark.parametrize(
+    ("learner", "solve"),
+    [
+        (LinearSvmClassifier, brute_force.squared_hinge),
+    ],
+    ids=["svm", "logistic"],
+)
+def test_linear_classifiers_fit_in_small_blocks_without_a_shuffle(spark, monkeypatch, learner, solve):
+    data, n_blocks, total = Planted(spark, rare_class), set(), blocks.Blocks.total
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(blocks, "deal_rows", lambda *_: pytest.fail("The rows were shuffled."))
+    monkeypatch.setattr(blocks.Blocks, "total", lambda self, each: n_blocks.add(self.n_blocks) or total(self, each))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        model = learner(**COLUMNS).fit(data.table.coalesce(1))
+    assert n_blocks == {3} and terms(model) == approx(solve(data.features, data.labels), abs=1e-4)
