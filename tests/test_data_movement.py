@@ -10,6 +10,7 @@ from pytest import approx
 from cartloom import session
 from cartloom.models import blocks
 from cartloom.models.boosting import BoostedRegressor
+from cartloom.models.linear import LogisticClassifier
 from cartloom.models.svm import LinearSvmClassifier
 from cartloom.operators import neighbours
 from cartloom.plans import exploration, features, incremental, preparation, scoring, study, workspace
@@ -108,6 +109,7 @@ def test_task_sizes_that_the_caller_chose_are_kept(spark, odd_shop):
     ("learner", "solve"),
     [
         (LinearSvmClassifier, brute_force.squared_hinge),
+        (LogisticClassifier, lambda x, y: brute_force.logistic(x, y, l2=1)),
     ],
     ids=["svm", "logistic"],
 )
