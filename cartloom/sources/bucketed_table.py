@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cartloom.session import shuffle_partitions
 from cartloom.sources.store import SNAPSHOT, Store, scratch_folder
@@ -18,7 +19,7 @@ class BucketedTable:
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], max_versions: int = 16):
         self.store, self.name, self.keys, self.max_versions = store, name, list(keys), max_versions
-        self._schema = None
+        self._schema, self._schema_table = None, f"{name}/schema"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "BucketedTable":
@@ -35,7 +36,7 @@ class BucketedTable:
             self._write(self.read(), SNAPSHOT)
 
     def read(self) -> DataFrame:
-        spark, schema = self.store.spark, self._schema or self.store.read(self.name).schema
+        spark, schema = self.store.spark, self._schema or self._stored_schema()
         layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self._n_buckets()} BUCKETS"
         folders = {"folders": self.store.pattern(self.name, self.store.live_versions(self.name))}
         with self._catalog_entry() as entry:
@@ -57,8 +58,14 @@ class BucketedTable:
         versions = self.store.versions(self.name)
         return int(versions[0].label.split(".")[-1]) if versions else shuffle_partitions(self.store.spark)
 
+    def _stored_schema(self) -> StructType:
+        """A bucketed write of no rows leaves no file to learn the schema from, so an empty plain table keeps it."""
+        return self.store.read(self._schema_table if self.store.versions(self._schema_table) else self.name).schema
+
     def _write(self, rows: DataFrame, label: str) -> None:
         n_buckets, self._schema = self._n_buckets(), rows.schema.toNullable()
+        if not self.store.versions(self._schema_table):
+            self.store.write(self._schema_table, rows.limit(0))
         writer = rows.repartition(n_buckets, *self.keys).write.bucketBy(n_buckets, *self.keys)
         with self._catalog_entry() as entry:
             writer.saveAsTable(entry, "parquet", path=self.store.next_path(self.name, f"{label}.{n_buckets}"))
