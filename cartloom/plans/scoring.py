@@ -49,9 +49,10 @@ def score_after_deliveries(
     matrix = updated.write("reorder_features", feature_matrix(BasketTables.of(tables)))
 
     unscaled = F.struct(LABEL, "user_total_orders", "product_users", "up_purchase_count")
-    old_pairs = candidate_pairs(work.tables).withColumn("new_pair", F.lit(False))
     scored = _model(work, "reorder_logistic", model_dir).transform(matrix.withColumn("unscaled", unscaled))
-    marked = scored.join(old_pairs, PAIR, "left").fillna(True, ["new_pair"])
+    # A model of these tables has left their pairs behind in its feature matrix.
+    old_pairs = candidate_pairs(work.tables) if model_dir else work.reorder_matrix().select(PAIR)
+    marked = scored.join(old_pairs.withColumn("new_pair", F.lit(False)), PAIR, "left").fillna(True, ["new_pair"])
     predictions = marked.select(*PAIR, "new_pair", "unscaled.*", "score", "prediction")
     return work.store.write("predictions_after_deliveries", predictions)
 

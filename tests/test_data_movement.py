@@ -19,7 +19,7 @@ from cartloom.sources.bucketed_table import BucketedTable
 from cartloom.sources.store import Store
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests import brute_force
-from tests.support import session_settings
+from tests.support import assert_same_rows, session_settings
 from tests.test_models import COLUMNS, Planted, plane, rare_class, terms
 from tests.test_neighbours import search
 
@@ -121,3 +121,12 @@ def test_linear_classifiers_fit_in_small_blocks_without_a_shuffle(spark, monkeyp
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         model = learner(**COLUMNS).fit(data.table.coalesce(1))
     assert n_blocks == {3} and terms(model) == approx(solve(data.features, data.labels), abs=1e-4)
+
+
+def test_new_pairs_are_told_from_the_stored_matrix_without_joining_the_old_lines_again(
+    spark, odd_shop, store, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "candidate_pairs", lambda _: pytest.fail("The old lines were joined again."))
+        scored = scoring.score_after_deliveries(spark, odd_shop, store.root)
+    assert_same_rows(scored, scoring.score_after_deliveries(spark, odd_shop, store.path("other"), model_dir=store.root))
