@@ -1,6 +1,7 @@
 """Comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -69,3 +70,18 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def tasks_by_stage(spark):
+    """A list that, once the block has ended, holds the number of tasks of each stage that ran in it."""
+    context, group, n_tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield n_tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    n_tasks += filter(None, (stage and stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages)))
