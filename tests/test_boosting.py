@@ -12,7 +12,7 @@ from pytest import approx
 from cartloom.models import boosting, residuals
 from cartloom.models.base import TrainingSet
 from cartloom.models.boosting import BoostedClassifier, BoostedRegressor
-from cartloom.plans import reorders
+from cartloom.plans import gaps, reorders
 from tests.support import tasks_by_stage
 from tests.test_models import COLUMNS, Planted, plane, rare_class
 
@@ -89,3 +89,7 @@ def stages_of_a_further_tree(spark, learner, rule) -> int:
 
 def test_a_reorder_tree_takes_one_stage_per_level_and_a_checkpoint(spark):
     assert 0 < stages_of_a_further_tree(spark, reorders.CLASSIFIERS["reorder_boosted_trees"], noisy_class) <= 11
+
+
+def test_a_gap_tree_takes_one_stage_per_level_and_a_checkpoint(spark):
+    assert 0 < stages_of_a_further_tree(spark, gaps.REGRESSORS["gap_boosted_trees"], plane) <= 11
