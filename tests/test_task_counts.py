@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom import session
-from cartloom.plans import exploration
+from cartloom.plans import exploration, features
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests.support import tasks_by_stage
 
@@ -43,6 +43,7 @@ def test_a_larger_number_of_tasks_that_the_caller_chose_is_kept(roomy, odd_shop,
     "job",
     [
         exploration.join_loss_audit,
+        features.user_product_features,
     ],
 )
 def test_scans_follow_the_input_rather_than_the_cores(roomy, odd_shop, n_tasks, job):
