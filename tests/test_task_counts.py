@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom import session
-from cartloom.plans import exploration, features, incremental
+from cartloom.plans import exploration, features, incremental, preparation
 from cartloom.sources.tables import BasketTables, input_bytes
 from tests.support import tasks_by_stage
 
@@ -45,6 +45,7 @@ def test_a_larger_number_of_tasks_that_the_caller_chose_is_kept(roomy, odd_shop,
         exploration.join_loss_audit,
         features.user_product_features,
         incremental.refresh_user_product_features,
+        preparation.scale_minmax,
         features.reorder_labels,
     ],
 )
