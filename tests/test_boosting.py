@@ -1,5 +1,6 @@
 """Boosting gives MLlib's trees for less work."""
 
+import pickle
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -93,3 +94,15 @@ def test_a_reorder_tree_takes_one_stage_per_level_and_a_checkpoint(spark):
 
 def test_a_gap_tree_takes_one_stage_per_level_and_a_checkpoint(spark):
     assert 0 < stages_of_a_further_tree(spark, gaps.REGRESSORS["gap_boosted_trees"], plane) <= 11
+
+
+def test_a_small_block_fills_a_network_packet(spark, monkeypatch):
+    sizes, histograms = [], residuals.Residuals.histograms
+
+    def count_and_weigh(self, *arguments):
+        sizes.extend(len(pickle.dumps(block)) for block in self._rows.collect())
+        return histograms(self, *arguments)
+
+    monkeypatch.setattr(residuals.Residuals, "histograms", count_and_weigh)
+    BoostedRegressor(n_trees=2, max_depth=1, **COLUMNS).fit(Planted(spark, plane, 100).table)
+    assert len(sizes) == 2 and min(sizes) > 2**16
