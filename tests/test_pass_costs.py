@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from cartloom.models import residuals
@@ -13,3 +14,16 @@ def test_settling_a_worker_never_walks_its_frozen_objects(monkeypatch, n_objects
     monkeypatch.setattr(residuals, "gc", collector)
     residuals._settle_worker()
     assert collector.freeze.call_count == n_freezes
+
+
+def test_counting_finds_the_rows_of_each_distinct_split_once_and_those_of_the_root_never(monkeypatch):
+    random, pack = np.random.default_rng(0), Mock(wraps=np.packbits)
+    bins, labels = random.integers(4, size=(3, 500), dtype=np.uint8), random.normal(size=500)
+    monkeypatch.setattr(np, "packbits", pack)
+    quarters = {4: (bins[0] <= 1) & (bins[1] <= 2), 7: (bins[0] > 1) & (bins[1] > 2)}
+    for splits, members, n_bitmaps in (({}, {1: slice(None)}, 0), ({1: (0, 1), 2: (1, 2), 3: (1, 2)}, quarters, 3)):
+        counts, sums = residuals._count((bins, labels, labels, b""), residuals.plain_labels, splits, list(members), 4)
+        assert pack.call_count == n_bitmaps
+        for slot, rows in enumerate(members.values()):
+            assert (counts[slot] == [np.bincount(values[rows], None, 4) for values in bins]).all()
+            assert (sums[slot] == [np.bincount(values[rows], labels[rows], 4) for values in bins]).all()
