@@ -5,7 +5,8 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from cartloom.models import residuals
+from cartloom.models import datasets, residuals
+from cartloom.plans import reorders
 
 
 @pytest.mark.parametrize(("n_objects", "n_freezes"), [(100, 0), (100_000, 1)])
@@ -27,3 +28,10 @@ def test_counting_finds_the_rows_of_each_distinct_split_once_and_those_of_the_ro
         for slot, rows in enumerate(members.values()):
             assert (counts[slot] == [np.bincount(values[rows], None, 4) for values in bins]).all()
             assert (sums[slot] == [np.bincount(values[rows], labels[rows], 4) for values in bins]).all()
+
+
+def test_a_comparison_starts_its_boosted_model_before_any_other(spark, monkeypatch):
+    started, rows = [], spark.range(1)
+    monkeypatch.setattr(datasets, "map_concurrently", lambda _, fit, names: started.extend(names) or [rows])
+    datasets.Dataset(rows, ["id"], "label", None).predictions(reorders.COMPARED_CLASSIFIERS, rows)
+    assert started[0] == "reorder_boosted_trees" and sorted(started) == sorted(reorders.COMPARED_CLASSIFIERS)
