@@ -4,9 +4,12 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from cartloom.models import datasets, residuals
+from cartloom.models.boosting import BoostedRegressor
 from cartloom.plans import reorders
+from tests.test_models import COLUMNS, Planted, plane
 
 
 @pytest.mark.parametrize(("n_objects", "n_freezes"), [(100, 0), (100_000, 1)])
@@ -35,3 +38,11 @@ def test_a_comparison_starts_its_boosted_model_before_any_other(spark, monkeypat
     monkeypatch.setattr(datasets, "map_concurrently", lambda _, fit, names: started.extend(names) or [rows])
     datasets.Dataset(rows, ["id"], "label", None).predictions(reorders.COMPARED_CLASSIFIERS, rows)
     assert started[0] == "reorder_boosted_trees" and sorted(started) == sorted(reorders.COMPARED_CLASSIFIERS)
+
+
+def test_the_passes_of_a_tree_share_one_rdd_and_leave_no_request_behind(spark, monkeypatch):
+    table, collected, collect = Planted(spark, plane).table, [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(rdd.id()) or collect(rdd))
+    BoostedRegressor(n_trees=2, max_depth=3, **COLUMNS).fit(table)
+    assert len(collected) == 6 and len(set(collected)) == 2
+    assert spark.sparkContext.getLocalProperty(residuals._REQUEST) is None
