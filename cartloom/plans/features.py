@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartloom.operators import features, labels
 from cartloom.operators.joins import order_history
 from cartloom.plans.workspace import Workspace
+from cartloom.session import size_tasks_by_rows
 from cartloom.sources.tables import BasketTables
 
 # The relative standard error of the distinct counts. Their estimate depends on the set of values alone.
@@ -27,6 +28,7 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how often and how recently each user bought each product."""
     tables = BasketTables.read(spark, data_dir)
+    size_tasks_by_rows(tables.prior_lines)
     return features.pair_features(tables.prior_lines, tables.orders)
 
 
