@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.features import PAIR_FEATURES, purchase_share_rule
 from cartloom.operators.labels import PAIR
+from cartloom.session import size_tasks_by_rows
 from cartloom.sources.keyed_table import KeyedTable
 from cartloom.sources.store import Store, digest_label
 from cartloom.sources.tables import BasketTables
@@ -67,6 +68,7 @@ def refresh_user_product_features(spark: SparkSession, data_dir: str, output_dir
     batch, and the same ones not at all. Past lines other than those that the table started from are a `ValueError`.
     """
     tables = BasketTables.read(spark, data_dir)
+    size_tasks_by_rows(tables.prior_lines, tables.train_lines)
     stored = KeyedTable(Store(spark, output_dir), "current_user_product_features", PAIR)
     history = f"history-{_digest_of_rows(tables.prior_lines)}"
     if stored.exists() and not stored.has_batch(history):

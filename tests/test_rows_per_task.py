@@ -3,7 +3,7 @@
 import pytest
 
 from cartloom import session
-from cartloom.plans import features
+from cartloom.plans import features, incremental
 from cartloom.sources.tables import BasketTables
 from tests.support import assert_same_rows, tasks_by_stage
 
@@ -26,3 +26,7 @@ def assert_tasks_follow_rows(spark, odd_shop, monkeypatch):
 
 def test_pair_features(assert_tasks_follow_rows):
     assert_tasks_follow_rows(features.user_product_features)
+
+
+def test_refreshed_pair_features(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(incremental.refresh_user_product_features)
