@@ -3,7 +3,7 @@
 import pytest
 
 from cartloom import session
-from cartloom.plans import features, incremental
+from cartloom.plans import features, incremental, preparation
 from cartloom.sources.tables import BasketTables
 from tests.support import assert_same_rows, tasks_by_stage
 
@@ -30,3 +30,7 @@ def test_pair_features(assert_tasks_follow_rows):
 
 def test_refreshed_pair_features(assert_tasks_follow_rows):
     assert_tasks_follow_rows(incremental.refresh_user_product_features)
+
+
+def test_rescaled_pair_features(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(preparation.scale_minmax)
