@@ -49,7 +49,9 @@ def next_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every catalog product that a user has bought by whether their next order contains it again."""
-    return labels.label_pairs(*_candidates_and_next_products(BasketTables.read(spark, data_dir)))
+    tables = BasketTables.read(spark, data_dir)
+    size_tasks_by_rows(tables.prior_lines, tables.train_lines)
+    return labels.label_pairs(*_candidates_and_next_products(tables))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

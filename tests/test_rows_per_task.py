@@ -34,3 +34,7 @@ def test_refreshed_pair_features(assert_tasks_follow_rows):
 
 def test_rescaled_pair_features(assert_tasks_follow_rows):
     assert_tasks_follow_rows(preparation.scale_minmax)
+
+
+def test_labels(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(features.reorder_labels)
