@@ -38,3 +38,7 @@ def test_rescaled_pair_features(assert_tasks_follow_rows):
 
 def test_labels(assert_tasks_follow_rows):
     assert_tasks_follow_rows(features.reorder_labels)
+
+
+def test_class_weights(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(preparation.balanced_class_weights)
