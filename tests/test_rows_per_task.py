@@ -42,3 +42,7 @@ def test_labels(assert_tasks_follow_rows):
 
 def test_class_weights(assert_tasks_follow_rows):
     assert_tasks_follow_rows(preparation.balanced_class_weights)
+
+
+def test_sampled_labels(assert_tasks_follow_rows):
+    assert_tasks_follow_rows(preparation.sample_labelled_pairs)
