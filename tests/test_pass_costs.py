@@ -9,6 +9,7 @@ from pyspark import RDD
 from cartloom.models import datasets, residuals
 from cartloom.models.boosting import BoostedRegressor
 from cartloom.plans import reorders
+from cartloom.session import map_concurrently
 from tests.test_models import COLUMNS, Planted, plane
 
 
@@ -46,3 +47,10 @@ def test_the_passes_of_a_tree_share_one_rdd_and_leave_no_request_behind(spark, m
     BoostedRegressor(n_trees=2, max_depth=3, **COLUMNS).fit(table)
     assert len(collected) == 6 and len(set(collected)) == 2
     assert spark.sparkContext.getLocalProperty(residuals._REQUEST) is None
+
+
+def test_fits_side_by_side_keep_their_requests_apart(spark):
+    data = Planted(spark, plane)
+    learners = [BoostedRegressor(n_trees=3, max_depth=depth, **COLUMNS) for depth in (3, 5)]
+    for learner, model in zip(learners, map_concurrently(spark, lambda each: each.fit(data.table), learners)):
+        assert (data.outputs(model) == data.outputs(learner.fit(data.table))).all()
